@@ -163,3 +163,4 @@ def sum0(c: str | Column) -> Column:
 def count_true(cond: Column) -> Column:
     """Number of rows where ``cond`` holds, as bigint."""
     return F.count_if(cond).cast("bigint")
+

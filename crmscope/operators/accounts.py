@@ -230,3 +230,73 @@ def live_asset_counts(assets: DataFrame) -> DataFrame:
 def case_counts(cases: DataFrame) -> DataFrame:
     return count_rows(cases.where(F.col("AccountId").isNotNull()), "AccountId", "cases")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+ACCOUNT_SEARCH_SQL = """WITH hits AS (
+  SELECT * FROM accounts WHERE IsDeleted = 0 AND (
+    contains(lower(Name), 'ridge') OR contains(lower(Hospital_ID), 'ridge') OR contains(lower(BillingCity), 'ridge')
+    OR contains(lower(Phone), 'ridge') OR contains(lower(Id), 'ridge'))
+),
+lc AS (SELECT AccountId, count(*) AS n FROM contacts WHERE IsDeleted = 0 GROUP BY 1),
+oc AS (SELECT AccountId, count(*) AS n, sum(Amount) FILTER (WHERE IsWon = 1) AS w FROM opportunities GROUP BY 1)
+SELECT h.Id, h.Name, h.Partner, h.Hospital_ID, h.BillingState, h.BillingCity, h.Phone, h.US_Install_Date,
+  h.Ultrasound_System, coalesce(lc.n, 0) AS contacts, coalesce(oc.n, 0) AS opportunities,
+  CAST(coalesce(oc.w, 0) AS DOUBLE) AS won_total, (SELECT count(*) FROM hits) AS total_matches
+FROM hits h LEFT JOIN lc ON lc.AccountId = h.Id LEFT JOIN oc ON oc.AccountId = h.Id
+ORDER BY h.Partner DESC NULLS LAST, lower(h.Name), h.Id LIMIT 500"""
+
+FACET_VALUES_SQL = """SELECT DISTINCT facet, value FROM (
+  SELECT 'state' AS facet, BillingState AS value FROM accounts
+  UNION ALL SELECT 'system', Ultrasound_System FROM accounts
+) WHERE value IS NOT NULL AND value <> ''"""
+
+ACCOUNT_PROFILE_SQL = """WITH won AS (SELECT AccountId, sum(Amount) AS w FROM opportunities WHERE IsWon = 1 GROUP BY 1),
+lc AS (SELECT AccountId, count(*) AS n FROM contacts WHERE IsDeleted = 0 GROUP BY 1),
+oc AS (SELECT AccountId, count(*) AS n FROM opportunities GROUP BY 1)
+SELECT a.Id AS account_id,
+  CASE WHEN a.ParentId IS NOT NULL AND a.ParentId <> ''
+       THEN CASE WHEN p.Id IS NOT NULL THEN coalesce(p.Name, a.ParentId) END
+       ELSE CASE WHEN a.Corporate_Group <> '' THEN a.Corporate_Group END END AS parent_label,
+  CASE WHEN u.Id IS NOT NULL THEN u.Name || CASE WHEN u.IsActive = 1 THEN '' ELSE ' (inactive)' END END
+    AS owner_label,
+  CAST(coalesce(won.w, 0) AS DOUBLE) AS won_total, coalesce(lc.n, 0) AS live_contacts,
+  coalesce(oc.n, 0) AS opportunities,
+  concat_ws(', ', nullif(a.BillingStreet, ''), nullif(a.BillingCity, ''), nullif(a.BillingState, ''),
+            nullif(a.BillingPostalCode, '')) AS address
+FROM accounts a LEFT JOIN accounts p ON p.Id = a.ParentId LEFT JOIN users u ON u.Id = a.OwnerId
+LEFT JOIN won ON won.AccountId = a.Id LEFT JOIN lc ON lc.AccountId = a.Id LEFT JOIN oc ON oc.AccountId = a.Id"""
+
+ACCOUNT_FLAGS_SQL = """SELECT Id AS account_id, 'vip' AS flag, CAST(NULL AS VARCHAR) AS value FROM accounts WHERE VIP = 1
+UNION ALL SELECT Id, 'past_due', NULL FROM accounts WHERE Past_Due = 1
+UNION ALL SELECT Id, 'compliant', NULL FROM accounts WHERE Compliant = 1
+UNION ALL SELECT Id, 'non_compliant', NULL FROM accounts WHERE Compliant = 0 AND Partner = 1
+UNION ALL SELECT Id, 'has_ultrasound', NULL FROM accounts WHERE Has_Ultrasound = 1
+UNION ALL SELECT Id, 'tier', Clinic_Performance_Tier FROM accounts WHERE Clinic_Performance_Tier <> ''
+UNION ALL SELECT Id, 'specialty', Practice_Specialty FROM accounts WHERE Practice_Specialty <> ''
+UNION ALL SELECT Id, 'package', Scan_Package FROM accounts WHERE trim(Scan_Package) <> ''"""
+
+_ISO = (
+    "CASE WHEN regexp_matches(substr({c}, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+    "THEN try_cast(substr({c}, 1, 10) AS DATE) END"
+)
+
+CONTRACT_COUNTDOWN_SQL = f"""WITH e AS (
+  SELECT Id AS account_id, 'package' AS kind, {_ISO.format(c='Scan_Package_End_Date')} AS end_date FROM accounts
+  UNION ALL SELECT Id, 'ema_support', {_ISO.format(c='EMA_Support_End_Date')} FROM accounts
+  UNION ALL SELECT Id, 'ema_hardware', {_ISO.format(c='EMA_Hardware_End_Date')} FROM accounts
+)
+SELECT account_id, kind, end_date, CAST(datediff('day', DATE '2026-06-22', end_date) AS INTEGER) AS days,
+  CASE WHEN datediff('day', DATE '2026-06-22', end_date) < 0 THEN 'overdue'
+       WHEN datediff('day', DATE '2026-06-22', end_date) < 30 THEN 'warn'
+       WHEN datediff('day', DATE '2026-06-22', end_date) < 90 THEN 'info' ELSE 'far' END AS band
+FROM e WHERE end_date IS NOT NULL"""
+
+ACCOUNT_NAME_DUPLICATES_SQL = r"""WITH k AS (
+  SELECT trim(regexp_replace(lower(Name), '\s+', ' ', 'g')) AS name_key,
+    coalesce(trim(regexp_replace(lower(BillingCity), '\s+', ' ', 'g')), '') AS city_key, Id
+  FROM accounts WHERE IsDeleted = 0
+)
+SELECT name_key, city_key, count(*) AS accounts, string_agg(Id, ',' ORDER BY Id) AS ids
+FROM k GROUP BY ALL HAVING count(*) >= 2"""

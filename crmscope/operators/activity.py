@@ -82,3 +82,40 @@ def case_volume_by_month(cases: DataFrame) -> DataFrame:
         count_true(text_flag("STAT")).alias("stat_cases"),
         F.count("ClosedDate").alias("closed"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_STAT = "coalesce(lower(trim(STAT)) NOT IN ('', '0', 'false', 'no', 'n', 'f', 'none', 'nan', 'nat', 'null'), false)"
+
+EMAIL_LIST_SUMMARY_SQL = """WITH s AS (SELECT DISTINCT * FROM email_sends)
+SELECT ListEmailId AS list_email_id, count(DISTINCT Id) AS sends,
+  count(DISTINCT nullif(lower(trim(EmailAddress)), '')) AS recipients,
+  count(*) FILTER (WHERE Result IN ('Opened', 'Clicked')) AS opened, count(*) FILTER (WHERE Result = 'Clicked') AS clicked,
+  count(*) FILTER (WHERE Result = 'Bounced') AS bounced,
+  min(timezone('UTC', CreatedDate)) AS first_sent, max(timezone('UTC', CreatedDate)) AS last_sent
+FROM s GROUP BY 1"""
+
+CALL_OUTCOME_SUMMARY_SQL = """WITH c AS (SELECT DISTINCT * FROM call_logs)
+SELECT AgentName AS agent, count(*) AS calls, count(*) FILTER (WHERE ConnectedDuration > 0) AS connected,
+  CAST(coalesce(sum(ConnectedDuration) FILTER (WHERE ConnectedDuration > 0), 0) AS DOUBLE) AS talk_seconds,
+  count(*) FILTER (WHERE lower(CallType) = 'outbound') AS outbound
+FROM c GROUP BY 1"""
+
+CASE_CALLBACK_SLA_SQL = f"""WITH m AS (
+  SELECT Priority, (epoch_us(X1st_Callback_Time) - epoch_us(CreatedDate)) / 60000000.0 AS minutes,
+    row_number() OVER (PARTITION BY Priority ORDER BY (epoch_us(X1st_Callback_Time) - epoch_us(CreatedDate))) AS pos,
+    count(*) OVER (PARTITION BY Priority) AS n
+  FROM cases WHERE X1st_Callback_Time IS NOT NULL
+),
+med AS (SELECT Priority, minutes FROM m WHERE pos = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT c.Priority AS priority, count(*) AS cases, count(c.X1st_Callback_Time) AS called_back,
+  count(c.X1st_Callback_Completed_At) AS completed,
+  (SELECT minutes FROM med WHERE med.Priority IS NOT DISTINCT FROM c.Priority) AS median_minutes,
+  count(*) FILTER (WHERE {_STAT}) AS stat_cases
+FROM cases c GROUP BY c.Priority"""
+
+CASE_VOLUME_BY_MONTH_SQL = f"""SELECT CAST(date_trunc('month', timezone('UTC', CreatedDate)) AS DATE) AS month,
+  Type_of_Scan AS scan_type, count(*) AS cases, count(*) FILTER (WHERE {_STAT}) AS stat_cases,
+  count(ClosedDate) AS closed
+FROM cases GROUP BY 1, 2"""

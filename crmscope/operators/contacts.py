@@ -182,3 +182,105 @@ def contact_last_touch(contacts: DataFrame, tasks: DataFrame, call_logs: DataFra
         F.greatest(F.col("last_task"), F.col("last_call")).alias("last_touch"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_MISSING = "({c} IS NULL OR lower(trim({c})) IN ('nan', 'nat', 'none', 'null'))"
+_REAL = "(NOT " + _MISSING + " AND trim({c}) <> '')"
+_FLAG = "coalesce(lower(trim({c})) NOT IN ('', '0', 'false', 'no', 'n', 'f', 'none', 'nan', 'nat', 'null'), false)"
+
+
+def _safe_sql(c: str) -> str:
+    return f"CASE WHEN {_MISSING.format(c=c)} THEN NULL ELSE {c} END"
+
+
+ACCOUNT_CONTACTS_SQL = f"""WITH c AS (
+  SELECT Id, AccountId, {_safe_sql('Name')} AS nm, coalesce({_safe_sql('FirstName')}, '') AS fn,
+    coalesce({_safe_sql('LastName')}, '') AS ln, Title, Email, Phone
+  FROM contacts WHERE IsDeleted = 0 AND AccountId IS NOT NULL
+)
+SELECT Id AS contact_id, AccountId AS account_id,
+  CASE WHEN coalesce(trim(nm), '') <> '' THEN trim(nm)
+       WHEN trim(fn || ' ' || ln) <> '' THEN trim(fn || ' ' || ln) ELSE '(no name)' END AS display_name,
+  {_safe_sql('Title')} AS title, {_safe_sql('Email')} AS email, {_safe_sql('Phone')} AS phone
+FROM c"""
+
+_CONTACT_FLAG_ROWS = "\nUNION ALL ".join(
+    f"SELECT Id AS contact_id, '{name}' AS flag, "
+    + (f"CASE WHEN {_REAL.format(c='Confirmed_Date')} THEN substr(Confirmed_Date, 1, 10) END"
+       if name == "confirmed" else "CAST(NULL AS VARCHAR)")
+    + f" AS value FROM live WHERE {_FLAG.format(c=col)}"
+    for name, col in CONTACT_TEXT_FLAGS
+)
+
+CONTACT_FLAGS_SQL = f"""WITH live AS (SELECT * FROM contacts WHERE IsDeleted = 0)
+{_CONTACT_FLAG_ROWS}
+UNION ALL SELECT Id, 'bounced', NULL FROM live WHERE {_REAL.format(c='EmailBouncedDate')}
+UNION ALL SELECT Id, 'grade', pi_grade FROM live WHERE {_REAL.format(c='pi_grade')}"""
+
+
+def _slots_sql(slots) -> str:
+    return ", ".join(f"CASE WHEN {_REAL.format(c=s)} THEN substr({s}, 1, 10) END" if s else "NULL" for s in slots)
+
+
+TRAINING_MILESTONES_SQL = "\nUNION ALL ".join(
+    f"""SELECT contact_id, '{track}' AS track, CAST(len(v) AS INTEGER) AS filled, 5 AS total, list_max(v) AS latest
+FROM (SELECT Id AS contact_id, list_filter([{_slots_sql(slots)}], lambda x: x IS NOT NULL) AS v
+      FROM contacts WHERE IsDeleted = 0) WHERE len(v) > 0"""
+    for track, slots in TRAINING_TRACKS
+)
+
+CONTACT_ENGAGEMENT_SQL = """WITH p AS (
+  SELECT Id, AccountId, Name, Title FROM contacts WHERE IsDeleted = 0 AND AccountId IS NOT NULL AND Name IS NOT NULL
+),
+m AS (
+  SELECT ContactId, sum(coalesce(EmailsSent, 0)) AS sent, sum(coalesce(EmailsOpened, 0)) AS opens,
+    sum(coalesce(EmailsClicked, 0)) AS clicks, sum(coalesce(EmailsReplied, 0)) AS replies,
+    sum(coalesce(EmailsHardBounced, 0) + coalesce(EmailsSoftBounced, 0)) AS bounces,
+    sum(coalesce(CallsConnect, 0)) AS connected, sum(coalesce(CallsLeftVoicemail, 0)) AS voicemails,
+    max(timezone('UTC', EndDateTime)) AS last_window
+  FROM contact_metrics
+  WHERE (CASE WHEN regexp_matches(substr(Month, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN try_cast(substr(Month, 1, 10) AS DATE) END) >= DATE '2025-06-01'
+  GROUP BY 1
+),
+r AS (
+  SELECT p.AccountId AS account_id, p.Id AS contact_id, p.Name AS name, p.Title AS title,
+    CAST(coalesce(m.sent, 0) AS BIGINT) AS sent, CAST(coalesce(m.opens, 0) AS BIGINT) AS opens,
+    CAST(coalesce(m.clicks, 0) AS BIGINT) AS clicks, CAST(coalesce(m.replies, 0) AS BIGINT) AS replies,
+    CAST(coalesce(m.bounces, 0) AS BIGINT) AS bounces, CAST(coalesce(m.connected, 0) AS BIGINT) AS connected,
+    CAST(coalesce(m.voicemails, 0) AS BIGINT) AS voicemails, m.last_window
+  FROM p LEFT JOIN m ON m.ContactId = p.Id
+)
+SELECT *, opens + clicks + replies + connected AS score FROM r
+WHERE account_id IN (SELECT account_id FROM r GROUP BY 1 HAVING sum(sent + connected + voicemails) > 0)"""
+
+ENGAGEMENT_TREND_SQL = """SELECT c.AccountId AS account_id,
+  CASE WHEN regexp_matches(substr(m.Month, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+       THEN try_cast(substr(m.Month, 1, 10) AS DATE) END AS month,
+  count(DISTINCT m.ContactId) AS contacts,
+  CAST(sum(coalesce(EmailsSent, 0)) AS BIGINT) AS sent, CAST(sum(coalesce(EmailsOpened, 0)) AS BIGINT) AS opens,
+  CAST(sum(coalesce(EmailsClicked, 0)) AS BIGINT) AS clicks, CAST(sum(coalesce(EmailsReplied, 0)) AS BIGINT) AS replies,
+  CAST(sum(coalesce(CallsConnect, 0)) AS BIGINT) AS connected,
+  CAST(sum(coalesce(CallsLeftVoicemail, 0)) AS BIGINT) AS voicemails
+FROM contact_metrics m JOIN contacts c ON c.Id = m.ContactId
+WHERE c.IsDeleted = 0 AND c.AccountId IS NOT NULL GROUP BY 1, 2"""
+
+CONTACT_EMAIL_COLLISIONS_SQL = """SELECT lower(trim(Email)) AS address, count(DISTINCT Id) AS contacts,
+  count(DISTINCT AccountId) AS accounts
+FROM contacts WHERE IsDeleted = 0 AND Email IS NOT NULL AND lower(trim(Email)) <> ''
+GROUP BY 1 HAVING count(DISTINCT Id) >= 2"""
+
+CONTACT_LAST_TOUCH_SQL = """WITH t AS (
+  SELECT WhoId, count(DISTINCT Id) AS n, max(timezone('UTC', CreatedDate)) AS last_task FROM tasks GROUP BY 1
+),
+k AS (
+  SELECT ParentObjectId, count(DISTINCT Id) AS n,
+    max(timezone('UTC', coalesce(ActivityDate, CreatedDate))) AS last_call
+  FROM call_logs GROUP BY 1
+)
+SELECT c.Id AS contact_id, c.AccountId AS account_id, coalesce(t.n, 0) AS tasks, coalesce(k.n, 0) AS calls,
+  t.last_task, k.last_call, greatest(t.last_task, k.last_call) AS last_touch
+FROM contacts c LEFT JOIN t ON t.WhoId = c.Id LEFT JOIN k ON k.ParentObjectId = c.Id
+WHERE c.IsDeleted = 0"""

@@ -120,3 +120,42 @@ def group_rollup(
             F.coalesce(F.col("tasks"), F.lit(0)).cast("bigint").alias("tasks"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+HIERARCHY_CTE = """acc AS (SELECT Id, ParentId FROM accounts WHERE Id IS NOT NULL),
+valid AS (
+  SELECT a.Id, CASE WHEN a.ParentId <> '' AND a.ParentId IN (SELECT Id FROM acc) THEN a.ParentId END AS pid FROM acc a
+),
+walk AS (
+  WITH RECURSIVE w(start, cur, depth, path) AS (
+    SELECT Id, Id, 0, Id FROM valid
+    UNION ALL
+    SELECT w.start, v.pid, w.depth + 1, w.path || '>' || v.pid
+    FROM w JOIN valid v ON v.Id = w.cur
+    WHERE v.pid IS NOT NULL AND w.depth <= (SELECT count(*) FROM acc)
+  )
+  SELECT * FROM w
+),
+ends AS (SELECT w.* FROM walk w JOIN valid v ON v.Id = w.cur WHERE v.pid IS NULL),
+tree AS (
+  SELECT v.Id AS account_id, e.cur AS top_id, CAST(e.depth AS INTEGER) AS depth, e.path
+  FROM valid v LEFT JOIN ends e ON e.start = v.Id
+)"""
+
+ACCOUNT_HIERARCHY_SQL = f"""WITH {HIERARCHY_CTE}
+SELECT account_id, top_id, depth, path FROM tree"""
+
+GROUP_ROLLUP_SQL = f"""WITH {HIERARCHY_CTE},
+m AS (SELECT t.account_id, t.top_id, a.IsDeleted FROM tree t JOIN accounts a ON a.Id = t.account_id
+      WHERE t.top_id IS NOT NULL),
+won AS (SELECT m.top_id, sum(o.Amount) AS w FROM opportunities o JOIN m ON m.account_id = o.AccountId
+        WHERE o.IsWon = 1 GROUP BY 1),
+lc AS (SELECT m.top_id, count(*) AS n FROM contacts c JOIN m ON m.account_id = c.AccountId
+       WHERE c.IsDeleted = 0 GROUP BY 1),
+tk AS (SELECT m.top_id, count(DISTINCT t.Id) AS n FROM tasks t JOIN m ON m.account_id = t.AccountId GROUP BY 1)
+SELECT g.top_id, g.members, g.live_members, CAST(coalesce(won.w, 0) AS DOUBLE) AS won_total,
+  coalesce(lc.n, 0) AS live_contacts, coalesce(tk.n, 0) AS tasks
+FROM (SELECT top_id, count(*) AS members, count(*) FILTER (WHERE IsDeleted = 0) AS live_members FROM m GROUP BY 1) g
+LEFT JOIN won USING (top_id) LEFT JOIN lc USING (top_id) LEFT JOIN tk USING (top_id)"""

@@ -48,3 +48,27 @@ def field_history_log(
     return top.join(actors, "actor_id", "left").select(
         "account_id", "history_id", "rank", "created", "object_type", "field", "old_value", "new_value", "actor"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+FIELD_HISTORY_CTE = """acc AS (SELECT DISTINCT Id FROM accounts WHERE Id IS NOT NULL),
+links AS (
+  SELECT Id AS account_id, Id AS ref_id FROM acc
+  UNION ALL SELECT c.AccountId, c.Id FROM contacts c JOIN acc ON c.AccountId = acc.Id WHERE c.IsDeleted = 0
+  UNION ALL SELECT o.AccountId, o.Id FROM opportunities o JOIN acc ON o.AccountId = acc.Id
+  UNION ALL SELECT x.AccountId, x.Id FROM cases x JOIN acc ON x.AccountId = acc.Id
+),
+hist AS (
+  SELECT DISTINCT l.account_id, h.Id AS history_id, timezone('UTC', h.CreatedDate) AS created,
+    h.ParentSobjectType AS object_type, h.Field AS field, h.OldValue AS old_value, h.NewValue AS new_value,
+    h.CreatedById
+  FROM field_history h JOIN links l ON h.ParentId = l.ref_id
+)"""
+
+FIELD_HISTORY_LOG_SQL = f"""WITH {FIELD_HISTORY_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY created DESC NULLS LAST, history_id) AS rnk
+      FROM hist)
+SELECT r.account_id, r.history_id, CAST(r.rnk AS INTEGER) AS rank, r.created, r.object_type, r.field, r.old_value,
+  r.new_value, u.Name AS actor
+FROM r LEFT JOIN users u ON u.Id = r.CreatedById WHERE r.rnk <= 500"""

@@ -201,3 +201,81 @@ def stage_transitions(field_history: DataFrame) -> DataFrame:
     return changes.groupBy(F.col("OldValue").alias("old_stage"), F.col("NewValue").alias("new_stage")).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("ParentId").alias("opportunities")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+OPPORTUNITY_STATUS_SQL = """WITH won AS (
+  SELECT AccountId, sum(Amount) AS w FROM opportunities WHERE IsWon = 1 AND AccountId IS NOT NULL GROUP BY 1
+)
+SELECT o.Id AS opportunity_id, o.AccountId AS account_id,
+  CASE WHEN o.IsWon = 1 THEN 'Won' WHEN contains(lower(o.StageName), 'lost') THEN 'Lost' ELSE 'Open' END AS status,
+  o.StageName AS stage, o.Amount AS amount, o.CloseDate AS close_date,
+  CASE WHEN contains(lower(o.StageName), 'lost')
+       AND NOT (o.Reason_Lost IS NULL OR lower(trim(o.Reason_Lost)) IN ('nan', 'nat', 'none', 'null'))
+       THEN o.Reason_Lost ELSE '' END AS why_lost,
+  CAST(coalesce(won.w, 0) AS DOUBLE) AS account_won_total
+FROM opportunities o LEFT JOIN won ON won.AccountId = o.AccountId
+WHERE o.AccountId IS NOT NULL"""
+
+LOST_REASON_MIX_SQL = """WITH c AS (
+  SELECT AccountId AS account_id, Reason_Lost AS reason, count(*) AS n FROM opportunities
+  WHERE AccountId IS NOT NULL AND contains(lower(StageName), 'lost') AND trim(Reason_Lost) <> ''
+  GROUP BY ALL
+)
+SELECT account_id, reason, n, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY n DESC, reason) AS rnk FROM c
+) WHERE rnk <= 5"""
+
+SALES_KPIS_SQL = """SELECT count(*) AS opportunities, count(*) FILTER (WHERE IsWon = 1) AS won,
+  CAST(coalesce(sum(Amount) FILTER (WHERE IsWon = 1), 0) AS DOUBLE) AS won_total
+FROM opportunities"""
+
+WON_BY_YEAR_SQL = """SELECT substr(CloseDate, 1, 4) AS year, CAST(coalesce(sum(Amount), 0) AS DOUBLE) AS total,
+  count(*) AS n
+FROM opportunities WHERE IsWon = 1 AND CloseDate IS NOT NULL GROUP BY 1"""
+
+TOP_WON_ACCOUNTS_SQL = """WITH g AS (
+  SELECT coalesce(o.AccountId, '') AS account_id,
+    CASE WHEN a.Id IS NOT NULL THEN a.Name ELSE '(unknown clinic)' END AS clinic,
+    coalesce(CASE WHEN a.Id IS NOT NULL THEN a.BillingState END, '—') AS state,
+    CAST(coalesce(sum(o.Amount), 0) AS DOUBLE) AS amount
+  FROM opportunities o LEFT JOIN accounts a ON a.Id = o.AccountId
+  WHERE o.IsWon = 1 GROUP BY ALL
+)
+SELECT account_id, clinic, state, amount, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY amount DESC, account_id, clinic) AS rnk FROM g
+) WHERE rnk <= 50"""
+
+OPEN_DEALS_BY_STAGE_SQL = """SELECT StageName AS stage, count(*) AS deals,
+  CAST(coalesce(sum(Amount), 0) AS DOUBLE) AS amount, count(Amount) AS with_amount
+FROM opportunities WHERE IsClosed = 0 GROUP BY 1"""
+
+WIN_RATE_BY_SOURCE_SQL = """SELECT LeadSource AS lead_source, count(*) AS closed,
+  count(*) FILTER (WHERE IsWon = 1) AS won, count(*) FILTER (WHERE IsWon = 1) / count(*) AS win_rate,
+  CAST(coalesce(sum(Amount) FILTER (WHERE IsWon = 1), 0) AS DOUBLE) AS won_amount
+FROM opportunities WHERE IsClosed = 1 AND IsWon IS NOT NULL GROUP BY 1"""
+
+OWNER_LEADERBOARD_SQL = """WITH g AS (
+  SELECT OwnerId, count(*) AS won, CAST(coalesce(sum(Amount), 0) AS DOUBLE) AS won_total
+  FROM opportunities WHERE IsWon = 1 GROUP BY 1
+)
+SELECT g.OwnerId AS owner_id, u.Name AS owner_name,
+  CASE WHEN u.IsActive = 1 THEN true WHEN u.IsActive IS NOT NULL THEN false END AS active, g.won, g.won_total
+FROM g LEFT JOIN users u ON u.Id = g.OwnerId"""
+
+SNAPSHOT_KPIS_SQL = """SELECT
+  (SELECT count(*) FROM accounts WHERE IsDeleted = 0) AS accounts,
+  (SELECT count(*) FROM accounts WHERE IsDeleted = 0 AND Partner = 1) AS partners,
+  (SELECT count(*) FROM contacts WHERE IsDeleted = 0) AS contacts,
+  (SELECT count(*) FROM opportunities) AS opportunities,
+  (SELECT count(*) FROM tasks) AS tasks,
+  (SELECT CAST(coalesce(sum(Amount), 0) AS DOUBLE) FROM opportunities WHERE IsWon = 1) AS won_total"""
+
+STAGE_TRANSITIONS_SQL = """WITH h AS (
+  SELECT DISTINCT Id, ParentId, OldValue, NewValue FROM field_history
+  WHERE ParentSobjectType = 'Opportunity' AND Field = 'StageName'
+)
+SELECT OldValue AS old_stage, NewValue AS new_stage, count(DISTINCT Id) AS changes,
+  count(DISTINCT ParentId) AS opportunities
+FROM h GROUP BY ALL"""

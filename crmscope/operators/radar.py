@@ -210,3 +210,110 @@ def deal_hygiene(in_flight: DataFrame) -> DataFrame:
         .alias("warning"),
         "days_open", "open_deals",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+RADAR_CTE = """la AS (
+  SELECT *, coalesce(contains(lower(Ultrasound_System), 'velionone'), false) AS legacy
+  FROM assets WHERE IsDeleted = 0 AND AccountId IS NOT NULL
+),
+ag AS (
+  SELECT AccountId, count(*) FILTER (WHERE legacy) AS legacy_units,
+    string_agg(coalesce(SerialNumber, AssetSerialNumber), ', ' ORDER BY coalesce(SerialNumber, AssetSerialNumber))
+      FILTER (WHERE legacy) AS serials,
+    min(InstallDate) FILTER (WHERE legacy) AS first_install, max(InstallDate) FILTER (WHERE legacy) AS last_install,
+    count(*) FILTER (WHERE Ultrasound_System IS NOT NULL AND Ultrasound_System <> '' AND NOT legacy) AS other_units
+  FROM la GROUP BY 1
+),
+won AS (SELECT AccountId, sum(Amount) AS w FROM opportunities WHERE IsWon = 1 GROUP BY 1),
+d AS (
+  SELECT AccountId, count(*) FILTER (WHERE status = 'in_flight') AS in_flight_deals,
+    count(*) FILTER (WHERE status = 'installed') AS installed_deals,
+    min(hs_system) FILTER (WHERE trim(hs_system) <> '') AS hs_system
+  FROM upgrade_deals GROUP BY 1
+),
+radar AS (
+  SELECT a.Id AS account_id, a.Name AS clinic, a.BillingState AS state, a.BillingCity AS city, a.Partner AS partner,
+    a.Ultrasound_System AS primary_system, a.US_Install_Date AS primary_install, u.Name AS owner,
+    CAST(coalesce(ag.legacy_units, 0) AS BIGINT) AS legacy_units, ag.serials, ag.first_install, ag.last_install,
+    CAST(coalesce(ag.other_units, 0) AS BIGINT) AS other_units, CAST(coalesce(won.w, 0) AS DOUBLE) AS lifetime_won,
+    CASE WHEN d.in_flight_deals > 0 THEN 'in_flight' WHEN d.installed_deals > 0 THEN 'installed' END AS hs_status,
+    d.hs_system, CAST(coalesce(d.in_flight_deals, 0) AS BIGINT) AS in_flight_deals,
+    a.Territory, a.BillingStreet, a.Phone, a.Email, a.Last_OSR_Call_Visit
+  FROM accounts a LEFT JOIN ag ON ag.AccountId = a.Id LEFT JOIN won ON won.AccountId = a.Id
+  LEFT JOIN d ON d.AccountId = a.Id LEFT JOIN users u ON u.Id = a.OwnerId
+  WHERE a.IsDeleted = 0
+    AND (coalesce(contains(lower(a.Ultrasound_System), 'velionone'), false) OR coalesce(ag.legacy_units, 0) > 0)
+),
+state AS (
+  SELECT account_id,
+    (other_units > 0 OR hs_system IS NOT NULL OR coalesce(hs_status = 'in_flight', false)) AS already_upgraded,
+    CASE WHEN other_units > 0 THEN 'other_units' WHEN hs_system IS NOT NULL THEN 'external_system'
+         WHEN hs_status = 'in_flight' THEN 'in_flight' END AS reason
+  FROM radar
+),
+age AS (
+  SELECT account_id, install_date,
+    round(datediff('day', install_date, DATE '2026-06-23') / 365.25, 1) AS years_installed
+  FROM (
+    SELECT account_id, coalesce(
+      CASE WHEN trim(first_install) <> '' AND lower(trim(first_install)) <> 'nan' AND length(first_install) >= 10
+           AND regexp_matches(substr(first_install, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN try_cast(substr(first_install, 1, 10) AS DATE) END,
+      CASE WHEN trim(primary_install) <> '' AND lower(trim(primary_install)) <> 'nan' AND length(primary_install) >= 10
+           AND regexp_matches(substr(primary_install, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+           THEN try_cast(substr(primary_install, 1, 10) AS DATE) END) AS install_date
+    FROM radar)
+),
+flight AS (
+  SELECT g.hs_deal_id AS deal_id, g.AccountId AS account_id, r.clinic, r.state, r.owner,
+    g.hs_deal_product AS product, g.hs_deal_stage AS stage, g.hs_deal_amount AS amount,
+    CAST(datediff('day', CASE WHEN regexp_matches(substr(g.hs_deal_createdate, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+      THEN try_cast(substr(g.hs_deal_createdate, 1, 10) AS DATE) END, DATE '2026-06-23') AS INTEGER) AS days_open,
+    r.in_flight_deals AS open_deals
+  FROM upgrade_deals g JOIN radar r ON r.account_id = g.AccountId WHERE g.status = 'in_flight'
+)"""
+
+UPGRADE_RADAR_SQL = f"""WITH {RADAR_CTE}
+SELECT account_id, clinic, state, city, partner, primary_system, primary_install, owner, legacy_units, serials,
+  first_install, last_install, other_units, lifetime_won, hs_status, hs_system, in_flight_deals FROM radar"""
+
+UPGRADE_STATE_SQL = f"""WITH {RADAR_CTE}
+SELECT account_id, already_upgraded, reason FROM state"""
+
+INSTALL_AGE_SQL = f"""WITH {RADAR_CTE}
+SELECT account_id, install_date, years_installed FROM age"""
+
+RADAR_KPIS_SQL = f"""WITH {RADAR_CTE}
+SELECT count(*) AS clinics, count(*) FILTER (WHERE NOT s.already_upgraded) AS need_upgrade,
+  count(*) FILTER (WHERE r.hs_status = 'installed') AS hs_installed,
+  count(*) FILTER (WHERE r.hs_status = 'in_flight') AS hs_in_flight,
+  count(*) FILTER (WHERE r.partner = 1) AS active_partners, CAST(coalesce(sum(r.legacy_units), 0) AS BIGINT) AS legacy_units
+FROM radar r JOIN state s USING (account_id)"""
+
+RADAR_BY_TERRITORY_SQL = f"""WITH {RADAR_CTE}
+SELECT r.Territory AS territory, count(*) AS clinics, count(*) FILTER (WHERE NOT s.already_upgraded) AS need_upgrade,
+  CAST(sum(r.legacy_units) AS BIGINT) AS legacy_units, CAST(sum(r.lifetime_won) AS DOUBLE) AS lifetime_won
+FROM radar r JOIN state s USING (account_id) GROUP BY 1"""
+
+UPGRADE_CALL_LIST_SQL = f"""WITH {RADAR_CTE}
+SELECT r.account_id, r.clinic, r.BillingStreet AS street, r.city, r.state, r.owner, g.years_installed,
+  r.Last_OSR_Call_Visit AS last_osr_visit, r.Phone AS phone, r.Email AS email
+FROM radar r JOIN state s USING (account_id) JOIN age g USING (account_id)
+WHERE r.partner = 1 AND NOT s.already_upgraded
+ORDER BY g.years_installed DESC NULLS LAST, r.lifetime_won DESC NULLS LAST, r.account_id"""
+
+DEALS_IN_FLIGHT_SQL = f"""WITH {RADAR_CTE}
+SELECT deal_id, account_id, clinic, state, owner, product, stage, amount, days_open,
+  coalesce(days_open > 180, false) AS stale, open_deals > 1 AS duplicate,
+  CASE stage WHEN 'Close (Proposal)' THEN 0 WHEN 'Prove' THEN 1 WHEN 'Prove (Demo)' THEN 2
+             WHEN 'Prospecting' THEN 3 ELSE 99 END AS stage_rank
+FROM flight"""
+
+DEAL_HYGIENE_SQL = f"""WITH {RADAR_CTE}
+SELECT deal_id, account_id,
+  CASE WHEN coalesce(days_open > 180, false) AND open_deals > 1 THEN 'stale; duplicate'
+       WHEN coalesce(days_open > 180, false) THEN 'stale' ELSE 'duplicate' END AS warning,
+  days_open, open_deals
+FROM flight WHERE coalesce(days_open > 180, false) OR open_deals > 1"""

@@ -127,3 +127,23 @@ def orphan_records(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
         "amount",
         "is_won",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+ACCOUNT_EDGES_SQL = """WITH a AS (SELECT DISTINCT Id FROM accounts WHERE Id IS NOT NULL)
+SELECT DISTINCT account_id, record_type, record_id FROM (
+  SELECT Id AS account_id, 'account' AS record_type, Id AS record_id FROM a
+  UNION ALL SELECT c.AccountId, 'contact', c.Id FROM contacts c JOIN a ON c.AccountId = a.Id WHERE c.IsDeleted = 0
+  UNION ALL SELECT o.AccountId, 'opportunity', o.Id FROM opportunities o JOIN a ON o.AccountId = a.Id
+  UNION ALL SELECT x.AccountId, 'case', x.Id FROM cases x JOIN a ON x.AccountId = a.Id
+  UNION ALL SELECT a.Id, 'task', t.Id FROM tasks t JOIN a ON t.AccountId = a.Id
+  UNION ALL SELECT a.Id, 'task', t.Id FROM tasks t JOIN a ON t.WhatId = a.Id
+  UNION ALL SELECT s.AccountId, 'asset', s.Id FROM assets s JOIN a ON s.AccountId = a.Id WHERE s.IsDeleted = 0
+) WHERE record_id IS NOT NULL"""
+
+ORPHAN_RECORDS_SQL = """SELECT o.Id AS opportunity_id, o.AccountId AS account_id,
+  CASE WHEN o.AccountId IS NULL THEN 'no_account' ELSE 'unknown_account' END AS reason,
+  o.Amount AS amount, coalesce(o.IsWon = 1, false) AS is_won
+FROM opportunities o
+WHERE o.AccountId IS NULL OR o.AccountId NOT IN (SELECT Id FROM accounts WHERE Id IS NOT NULL)"""

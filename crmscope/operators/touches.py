@@ -292,3 +292,169 @@ def touch_kind_by_month(tasks: DataFrame) -> DataFrame:
     return per_kind.join(per_month, "month").select(
         "month", "kind", "tasks", (F.col("tasks") / F.col("_month_tasks")).alias("share")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_KIND_SQL = """CASE
+  WHEN lower(Type) = 'call' OR CallDurationInSeconds > 0 OR coalesce(CallType, '') <> ''
+    OR coalesce(Dialpad_Call_Recording_URL, '') <> ''
+    OR starts_with(s, 'call') OR starts_with(s, 'phone') OR starts_with(s, 'vm ') OR starts_with(s, 'voicemail')
+    OR starts_with(s, 'returning vm') OR starts_with(s, 'left vm') OR starts_with(s, 'missed call')
+    OR starts_with(s, 'outbound') OR starts_with(s, 'inbound') OR contains(s, 'dialpad') THEN 'Call'
+  WHEN lower(Type) = 'email' OR starts_with(s, 'email') OR starts_with(s, 're:') OR starts_with(s, 'fw:')
+    OR starts_with(s, 'fwd:') OR starts_with(s, 'sent email') OR starts_with(s, 're ') OR starts_with(s, 'fw ')
+    OR starts_with(s, 'fwd ') OR starts_with(s, 'e-mail') THEN 'Email'
+  WHEN starts_with(s, 'sms') OR starts_with(s, 'text:') OR starts_with(s, 'text message') OR starts_with(s, 'txt')
+    THEN 'SMS'
+  WHEN starts_with(s, 'visit') OR starts_with(s, 'in-person') OR starts_with(s, 'stopped by')
+    OR starts_with(s, 'drop in') OR starts_with(s, 'drop-in') OR starts_with(s, 'drop off')
+    OR starts_with(s, 'drop-off') OR starts_with(s, 'dropped off') THEN 'Visit'
+  WHEN contains(s, 'demo') OR contains(s, 'training') THEN 'Demo'
+  WHEN contains(s, 'meet') THEN 'Event'
+  ELSE 'Activity' END"""
+
+TASK_KINDS_CTE = f"""task_kinds AS (
+  SELECT DISTINCT Id AS task_id, {_KIND_SQL} AS kind,
+    CreatedDate, OwnerId, Subject, ActivityDate, AccountId, WhatId, WhoId
+  FROM (SELECT *, ltrim(lower(Subject)) AS s FROM tasks)
+)"""
+
+TASK_KIND_SQL = f"""WITH {TASK_KINDS_CTE}
+SELECT DISTINCT task_id, kind FROM task_kinds"""
+
+_TS19 = "substr(ActivityDate, 1, 19)"
+_TS10 = "substr(ActivityDate, 1, 10)"
+
+TOUCH_CANDIDATES_CTE = f"""acc AS (SELECT DISTINCT Id FROM accounts WHERE Id IS NOT NULL),
+links AS (
+  SELECT Id AS account_id, 'account' AS ref_type, Id AS ref_id FROM acc
+  UNION ALL SELECT c.AccountId, 'contact', c.Id FROM contacts c JOIN acc ON c.AccountId = acc.Id WHERE c.IsDeleted = 0
+  UNION ALL SELECT o.AccountId, 'opportunity', o.Id FROM opportunities o JOIN acc ON o.AccountId = acc.Id
+),
+{TASK_KINDS_CTE},
+tt AS (
+  SELECT DISTINCT l.account_id, t.task_id AS record_id, t.kind,
+    coalesce(
+      CASE WHEN regexp_matches({_TS19}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+           THEN try_cast(replace({_TS19}, 'T', ' ') AS TIMESTAMP) END,
+      CASE WHEN regexp_matches({_TS10}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+           THEN CAST(try_cast({_TS10} AS DATE) AS TIMESTAMP) END) AS touch_ts,
+    t.OwnerId AS owner_id, t.Subject AS subject
+  FROM task_kinds t JOIN links l
+    ON (l.ref_type = 'account' AND (t.AccountId = l.ref_id OR t.WhatId = l.ref_id))
+    OR (l.ref_type = 'opportunity' AND t.WhatId = l.ref_id)
+    OR (l.ref_type = 'contact' AND t.WhoId = l.ref_id)
+),
+call_pairs AS (
+  SELECT l.account_id, c.Id AS record_id FROM call_logs c JOIN links l ON c.ParentObjectId = l.ref_id
+  UNION
+  SELECT acc.Id, c.Id FROM call_logs c JOIN acc
+    ON length(acc.Id) = 18 AND contains(
+      translate(c.RelatedObjectIds, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      translate(acc.Id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+),
+tc AS (
+  SELECT DISTINCT p.account_id, p.record_id, 'Call' AS kind,
+    timezone('UTC', coalesce(c.ActivityDate, c.CreatedDate)) AS touch_ts,
+    CASE WHEN c.ConnectedDuration > 0 THEN c.ConnectedDuration WHEN c.CallDuration > 0 THEN c.CallDuration END
+      AS duration_s,
+    CASE WHEN lower(c.CallType) = 'outbound' THEN '→' WHEN lower(c.CallType) = 'inbound' THEN '←' ELSE '·' END
+      AS direction,
+    coalesce(c.AICallPurpose, c.CallDisposition, 'Call') AS title
+  FROM call_pairs p JOIN call_logs c ON c.Id = p.record_id
+),
+people AS (
+  SELECT c.Id, c.AccountId, c.Email FROM contacts c JOIN acc ON c.AccountId = acc.Id WHERE c.IsDeleted = 0
+),
+email_pairs AS (
+  SELECT p.AccountId AS account_id, e.Id AS record_id FROM email_sends e JOIN people p ON e.RecipientId = p.Id
+  UNION
+  SELECT p.AccountId, e.Id FROM email_sends e JOIN people p ON lower(e.EmailAddress) = lower(p.Email)
+  WHERE p.Email IS NOT NULL AND p.Email <> ''
+),
+email_rows AS (
+  SELECT DISTINCT ep.account_id, ep.record_id, 'Email' AS kind, timezone('UTC', e.CreatedDate) AS touch_ts,
+    e.ListEmailId AS list_email_id, e.Result AS result
+  FROM email_pairs ep JOIN email_sends e ON e.Id = ep.record_id
+),
+te AS (
+  SELECT account_id, record_id, kind, touch_ts, list_email_id, result FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY touch_ts DESC NULLS LAST, record_id) AS rn
+    FROM email_rows) WHERE rn <= 300
+),
+tcs AS (
+  SELECT x.AccountId AS account_id, x.Id AS record_id, 'Case' AS kind, timezone('UTC', x.CreatedDate) AS touch_ts,
+    'Case #' || x.CaseNumber || ': ' || coalesce(x.Subject, '') AS title,
+    coalesce(lower(trim(x.STAT)) NOT IN ('', '0', 'false', 'no', 'n', 'f', 'none', 'nan', 'nat', 'null'), false)
+      AS stat,
+    x.Priority AS priority, x.Level_of_Urgency AS urgency
+  FROM cases x JOIN acc ON x.AccountId = acc.Id
+),
+candidates AS (
+  SELECT account_id, record_id, kind, touch_ts, subject AS title FROM tt
+  UNION ALL SELECT account_id, record_id, kind, touch_ts, title FROM tc
+  UNION ALL SELECT account_id, record_id, kind, touch_ts, concat_ws(' · ', list_email_id, result) FROM te
+  UNION ALL SELECT account_id, record_id, kind, touch_ts, title FROM tcs
+)"""
+
+TOUCH_TASKS_SQL = f"""WITH {TOUCH_CANDIDATES_CTE}
+SELECT account_id, record_id, kind, touch_ts, owner_id, subject FROM tt"""
+
+TOUCH_CALLS_SQL = f"""WITH {TOUCH_CANDIDATES_CTE}
+SELECT account_id, record_id, kind, touch_ts, duration_s, direction FROM tc"""
+
+TOUCH_EMAILS_SQL = f"""WITH {TOUCH_CANDIDATES_CTE}
+SELECT account_id, record_id, kind, touch_ts, list_email_id, result FROM te"""
+
+TOUCH_CASES_SQL = f"""WITH {TOUCH_CANDIDATES_CTE}
+SELECT account_id, record_id, kind, touch_ts, title, stat, priority, urgency FROM tcs"""
+
+TOUCH_COUNTS_SQL = f"""WITH {TOUCH_CANDIDATES_CTE}
+SELECT account_id, kind, count(DISTINCT record_id) AS n FROM candidates GROUP BY account_id, kind"""
+
+TOUCH_TIMELINE_SQL = f"""WITH {TOUCH_CANDIDATES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY touch_ts DESC NULLS LAST, record_id) AS rnk
+  FROM candidates
+)
+SELECT account_id, CAST(rnk AS INTEGER) AS rank, record_id, kind, touch_ts, CAST(touch_ts AS DATE) AS touch_date,
+  substr(title, 1, 200) AS title
+FROM ranked WHERE rnk <= 300"""
+
+ACCOUNT_TOUCH_RECENCY_SQL = f"""WITH {TOUCH_CANDIDATES_CTE},
+last AS (
+  SELECT account_id, max(touch_ts) AS last_touch FROM candidates
+  WHERE touch_ts < TIMESTAMP '2026-03-26 00:00:00' GROUP BY account_id
+)
+SELECT a.Id AS account_id, l.last_touch,
+  CAST(datediff('day', CAST(l.last_touch AS DATE), DATE '2026-03-25') AS INTEGER) AS days_since,
+  CASE WHEN l.last_touch IS NULL THEN 'never'
+       WHEN datediff('day', CAST(l.last_touch AS DATE), DATE '2026-03-25') > 180 THEN 'stale'
+       ELSE 'recent' END AS band
+FROM accounts a LEFT JOIN last l ON l.account_id = a.Id
+WHERE a.IsDeleted = 0"""
+
+CALL_RELATED_IDS_SQL = """WITH tokens AS (
+  SELECT DISTINCT Id AS call_id, unnest(regexp_extract_all(RelatedObjectIds, '[A-Za-z0-9]+')) AS related_id
+  FROM call_logs WHERE RelatedObjectIds IS NOT NULL
+),
+ids AS (SELECT DISTINCT Id FROM accounts WHERE Id IS NOT NULL),
+short AS (SELECT substr(Id, 1, 15) AS s, min(Id) AS acc FROM ids GROUP BY 1)
+SELECT t.call_id, t.related_id, CAST(length(t.related_id) AS INTEGER) AS id_length,
+  substr(t.related_id, 1, 3) AS object_prefix,
+  CASE WHEN length(t.related_id) = 18 THEN (SELECT Id FROM ids WHERE ids.Id = t.related_id)
+       ELSE (SELECT acc FROM short WHERE short.s = t.related_id) END AS account_id
+FROM tokens t WHERE length(t.related_id) IN (15, 18)"""
+
+REP_ACTIVITY_WEEKLY_SQL = f"""WITH {TASK_KINDS_CTE}
+SELECT OwnerId AS owner_id,
+  CAST(date_trunc('week', CAST(timezone('UTC', CreatedDate) AS DATE)) AS DATE) AS week_start,
+  kind, count(DISTINCT task_id) AS tasks
+FROM task_kinds GROUP BY ALL"""
+
+TOUCH_KIND_BY_MONTH_SQL = f"""WITH {TASK_KINDS_CTE},
+u AS (SELECT DISTINCT task_id, kind, CAST(date_trunc('month', timezone('UTC', CreatedDate)) AS DATE) AS month
+      FROM task_kinds),
+k AS (SELECT month, kind, count(*) AS tasks FROM u GROUP BY ALL)
+SELECT month, kind, tasks, tasks / sum(tasks) OVER (PARTITION BY month) AS share FROM k"""

@@ -1,0 +1,80 @@
+"""Every job with a stated result is compared with its DuckDB reference SQL on the same tables.
+
+Runs on the sf0.01 snapshot and on the small snapshot with NULLs, repeated rows
+and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from crmscope.operators import accounts, activity, contacts, hierarchy, history, pipeline, quality, radar, reach
+from crmscope.operators import touches
+from crmscope.plans import jobs
+from tests.conftest import duck_for
+from tests.support import assert_same_rows, duck_rows, spark_rows
+
+CASES = {
+    "account_search": (jobs.account_search, accounts.ACCOUNT_SEARCH_SQL),
+    "facet_values": (jobs.facet_values, accounts.FACET_VALUES_SQL),
+    "account_profile": (jobs.account_profile, accounts.ACCOUNT_PROFILE_SQL),
+    "account_flags": (jobs.account_flags, accounts.ACCOUNT_FLAGS_SQL),
+    "contract_countdown": (jobs.contract_countdown, accounts.CONTRACT_COUNTDOWN_SQL),
+    "account_name_duplicates": (jobs.account_name_duplicates, accounts.ACCOUNT_NAME_DUPLICATES_SQL),
+    "account_contacts": (jobs.account_contacts, contacts.ACCOUNT_CONTACTS_SQL),
+    "contact_flags": (jobs.contact_flags, contacts.CONTACT_FLAGS_SQL),
+    "training_milestones": (jobs.training_milestones, contacts.TRAINING_MILESTONES_SQL),
+    "contact_engagement": (jobs.contact_engagement, contacts.CONTACT_ENGAGEMENT_SQL),
+    "engagement_trend": (jobs.engagement_trend, contacts.ENGAGEMENT_TREND_SQL),
+    "contact_email_collisions": (jobs.contact_email_collisions, contacts.CONTACT_EMAIL_COLLISIONS_SQL),
+    "contact_last_touch": (jobs.contact_last_touch, contacts.CONTACT_LAST_TOUCH_SQL),
+    "opportunity_status": (jobs.opportunity_status, pipeline.OPPORTUNITY_STATUS_SQL),
+    "lost_reason_mix": (jobs.lost_reason_mix, pipeline.LOST_REASON_MIX_SQL),
+    "sales_kpis": (jobs.sales_kpis, pipeline.SALES_KPIS_SQL),
+    "won_by_year": (jobs.won_by_year, pipeline.WON_BY_YEAR_SQL),
+    "top_won_accounts": (jobs.top_won_accounts, pipeline.TOP_WON_ACCOUNTS_SQL),
+    "open_deals_by_stage": (jobs.open_deals_by_stage, pipeline.OPEN_DEALS_BY_STAGE_SQL),
+    "win_rate_by_source": (jobs.win_rate_by_source, pipeline.WIN_RATE_BY_SOURCE_SQL),
+    "owner_leaderboard": (jobs.owner_leaderboard, pipeline.OWNER_LEADERBOARD_SQL),
+    "snapshot_kpis": (jobs.snapshot_kpis, pipeline.SNAPSHOT_KPIS_SQL),
+    "stage_transitions": (jobs.stage_transitions, pipeline.STAGE_TRANSITIONS_SQL),
+    "account_edges": (jobs.account_edges, reach.ACCOUNT_EDGES_SQL),
+    "orphan_records": (jobs.orphan_records, reach.ORPHAN_RECORDS_SQL),
+    "task_kind": (jobs.task_kind, touches.TASK_KIND_SQL),
+    "touch_tasks": (jobs.touch_tasks, touches.TOUCH_TASKS_SQL),
+    "touch_calls": (jobs.touch_calls, touches.TOUCH_CALLS_SQL),
+    "touch_emails": (jobs.touch_emails, touches.TOUCH_EMAILS_SQL),
+    "touch_cases": (jobs.touch_cases, touches.TOUCH_CASES_SQL),
+    "touch_counts": (jobs.touch_counts, touches.TOUCH_COUNTS_SQL),
+    "touch_timeline": (jobs.touch_timeline, touches.TOUCH_TIMELINE_SQL),
+    "account_touch_recency": (jobs.account_touch_recency, touches.ACCOUNT_TOUCH_RECENCY_SQL),
+    "call_related_ids": (jobs.call_related_ids, touches.CALL_RELATED_IDS_SQL),
+    "rep_activity_weekly": (jobs.rep_activity_weekly, touches.REP_ACTIVITY_WEEKLY_SQL),
+    "touch_kind_by_month": (jobs.touch_kind_by_month, touches.TOUCH_KIND_BY_MONTH_SQL),
+    "field_history_log": (jobs.field_history_log, history.FIELD_HISTORY_LOG_SQL),
+    "email_list_summary": (jobs.email_list_summary, activity.EMAIL_LIST_SUMMARY_SQL),
+    "call_outcome_summary": (jobs.call_outcome_summary, activity.CALL_OUTCOME_SUMMARY_SQL),
+    "case_callback_sla": (jobs.case_callback_sla, activity.CASE_CALLBACK_SLA_SQL),
+    "case_volume_by_month": (jobs.case_volume_by_month, activity.CASE_VOLUME_BY_MONTH_SQL),
+    "upgrade_radar": (jobs.upgrade_radar, radar.UPGRADE_RADAR_SQL),
+    "upgrade_state": (jobs.upgrade_state, radar.UPGRADE_STATE_SQL),
+    "install_age": (jobs.install_age, radar.INSTALL_AGE_SQL),
+    "radar_kpis": (jobs.radar_kpis, radar.RADAR_KPIS_SQL),
+    "radar_by_territory": (jobs.radar_by_territory, radar.RADAR_BY_TERRITORY_SQL),
+    "upgrade_call_list": (jobs.upgrade_call_list, radar.UPGRADE_CALL_LIST_SQL),
+    "deals_in_flight": (jobs.deals_in_flight, radar.DEALS_IN_FLIGHT_SQL),
+    "deal_hygiene": (jobs.deal_hygiene, radar.DEAL_HYGIENE_SQL),
+    "account_hierarchy": (jobs.account_hierarchy, hierarchy.ACCOUNT_HIERARCHY_SQL),
+    "group_rollup": (jobs.group_rollup, hierarchy.GROUP_ROLLUP_SQL),
+    "id_reference_check": (jobs.id_reference_check, quality.ID_REFERENCE_CHECK_SQL),
+}
+
+
+@pytest.mark.parametrize("snapshot", ["sf001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, request, snapshot, name):
+    base = request.getfixturevalue(snapshot)
+    job, sql = CASES[name]
+    got = spark_rows(job(spark, base))
+    want = duck_rows(duck_for(base), sql)
+    assert_same_rows(got, want)
