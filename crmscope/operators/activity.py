@@ -17,7 +17,8 @@ def recipient_address():
 
 def email_list_summary(email_sends: DataFrame) -> DataFrame:
     """Per marketing e-mail: sends, distinct recipients, opens, clicks, bounces and send window."""
-    sends = email_sends.dropDuplicates(["Id"])
+    # Rows sharing an Id are identical copies: a distinct over the used columns keeps one of each.
+    sends = email_sends.select("Id", "ListEmailId", "EmailAddress", "Result", "CreatedDate").distinct()
     result = F.col("Result")
     return sends.groupBy(F.col("ListEmailId").alias("list_email_id")).agg(
         F.count(F.lit(1)).alias("sends"),
@@ -43,7 +44,7 @@ def approx_list_reach(email_sends: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def call_outcome_summary(call_logs: DataFrame) -> DataFrame:
     """Per agent: distinct calls, connected calls, connected talk time and outbound calls."""
-    calls = call_logs.dropDuplicates(["Id"])
+    calls = call_logs.select("Id", "AgentName", "ConnectedDuration", "CallType").distinct()
     connected = F.coalesce(F.col("ConnectedDuration") > 0, F.lit(False))
     return calls.groupBy(F.col("AgentName").alias("agent")).agg(
         F.count(F.lit(1)).alias("calls"),

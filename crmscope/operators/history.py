@@ -13,22 +13,23 @@ def field_history_matches(
 ) -> DataFrame:
     """History rows on an account, its opportunities, live contacts or cases; one row per (account, history Id).
 
-    ParentId is looked up in the link table by plain equality (the record
-    types' ids never need a type hint here), then copies collapse in a
-    grouping that keeps the row's columns.
+    ParentId is looked up in the link table by plain equality (ids of
+    different objects never coincide), then copies collapse in one distinct.
     """
     links = parent_links(accounts, contacts, opportunities, cases).select(
         "account_id", F.col("record_id").alias("ParentId")
     )
     hits = field_history.where(F.col("ParentId").isNotNull()).join(links, "ParentId", "inner")
-    return hits.groupBy("account_id", F.col("Id").alias("history_id")).agg(
-        F.first("CreatedDate").alias("created"),
-        F.first("ParentSobjectType").alias("object_type"),
-        F.first("Field").alias("field"),
-        F.first("OldValue").alias("old_value"),
-        F.first("NewValue").alias("new_value"),
-        F.first("CreatedById").alias("actor_id"),
-    )
+    return hits.select(
+        "account_id",
+        F.col("Id").alias("history_id"),
+        F.col("CreatedDate").alias("created"),
+        F.col("ParentSobjectType").alias("object_type"),
+        F.col("Field").alias("field"),
+        F.col("OldValue").alias("old_value"),
+        F.col("NewValue").alias("new_value"),
+        F.col("CreatedById").alias("actor_id"),
+    ).distinct()
 
 
 def field_history_log(

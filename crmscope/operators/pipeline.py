@@ -197,7 +197,7 @@ def stage_transitions(field_history: DataFrame) -> DataFrame:
     """Counts of recorded opportunity stage changes from old to new value."""
     changes = field_history.where(
         (F.col("ParentSobjectType") == "Opportunity") & (F.col("Field") == "StageName")
-    ).dropDuplicates(["Id"])
+    ).select("Id", "ParentId", "OldValue", "NewValue").distinct()
     return changes.groupBy(F.col("OldValue").alias("old_stage"), F.col("NewValue").alias("new_stage")).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("ParentId").alias("opportunities")
     )

@@ -19,8 +19,8 @@ from crmscope.functions.columns import is_one
 
 
 def known_accounts(accounts: DataFrame) -> DataFrame:
-    """Distinct account ids present in the accounts table (deleted ones included)."""
-    return accounts.select(F.col("Id").alias("account_id")).where(F.col("account_id").isNotNull()).distinct()
+    """Account ids present in the accounts table, deleted ones included (Id is unique there)."""
+    return accounts.select(F.col("Id").alias("account_id")).where(F.col("account_id").isNotNull())
 
 
 def _owned(records: DataFrame, record_type: str, accounts_ids: DataFrame, live_only: bool) -> DataFrame:
@@ -90,26 +90,6 @@ def account_edges(
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def link_refs(refs: DataFrame, links: DataFrame, record_col: str) -> DataFrame:
-    """Resolve typed references to accounts.
-
-    ``refs`` holds (``record_col``, ref_id, ref_type): one row per way a record
-    may point at an account, a contact or an opportunity. The result is the
-    distinct (account_id, ``record_col``) pairs whose reference names a link of
-    that type. Two equi-join keys keep this a hash join; no OR condition is
-    ever planned as a nested loop.
-    """
-    keyed = links.select(
-        "account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id")
-    )
-    return (
-        refs.where(F.col("ref_id").isNotNull())
-        .join(keyed, ["ref_type", "ref_id"], "inner")
-        .select("account_id", record_col)
-        .distinct()
-    )
-
-
 def orphan_records(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     """Opportunities whose account is missing (NULL) or names no account: amounts a leaderboard loses."""
     ids = known_accounts(accounts).withColumn("_known", F.lit(True))

@@ -26,28 +26,23 @@ from crmscope.functions.columns import (
     week_monday,
 )
 from crmscope.functions.kinds import task_kind
-from crmscope.operators.reach import known_accounts, link_refs, parent_links
+from crmscope.operators.reach import known_accounts, parent_links
 
 CANDIDATE_COLUMNS = ("account_id", "record_id", "kind", "touch_ts", "title")
 ACCOUNT_ID_LENGTH = 18
 
 
-def unique_tasks(tasks: DataFrame) -> DataFrame:
-    """One row per task Id (rows sharing an Id are copies)."""
-    return tasks.dropDuplicates(["Id"])
-
-
 def task_kinds(tasks: DataFrame) -> DataFrame:
-    """Touch kind of every distinct task."""
-    return tasks.select(F.col("Id").alias("task_id"), task_kind().alias("kind")).dropDuplicates(["task_id"])
+    """Touch kind of every distinct task (rows sharing an Id are identical copies)."""
+    return tasks.select(F.col("Id").alias("task_id"), task_kind().alias("kind")).distinct()
 
 
 def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tasks reaching each account by AccountId, WhatId (account or its opportunity) or WhoId (live contact).
 
     The task's own columns are computed once per row before the reference
-    fan-out, and the distinct (account, task) step is a grouping that keeps
-    those columns, so task copies and multiple paths cost one shuffle.
+    fan-out and carried through the join, so task copies and several paths
+    to one account collapse in a single distinct (one shuffle).
     """
     links = parent_links(accounts, contacts, opportunities)
     rows = tasks.select(
@@ -67,21 +62,16 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
     ).select("record_id", "kind", "touch_ts", "owner_id", "subject", "ref.ref_id", "ref.ref_type")
     keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
     hits = rows.where(F.col("ref_id").isNotNull()).join(keyed, ["ref_type", "ref_id"], "inner")
-    # Copies of a task are identical, so any row of the group carries the right values.
-    return hits.groupBy("account_id", "record_id").agg(
-        F.first("kind").alias("kind"),
-        F.first("touch_ts").alias("touch_ts"),
-        F.first("owner_id").alias("owner_id"),
-        F.first("subject").alias("subject"),
-    )
+    # Copies of a task are identical rows, so a plain distinct (hash aggregate) leaves one per account.
+    return hits.select("account_id", "record_id", "kind", "touch_ts", "owner_id", "subject").distinct()
 
 
-def call_related_account_ids(call_logs: DataFrame) -> DataFrame:
-    """(call_id, key) for every 18-character alphanumeric window of RelatedObjectIds, ASCII case folded.
+def related_id_windows(calls: DataFrame, id_col: str, keep: list[str]) -> DataFrame:
+    """Every 18-character alphanumeric window of RelatedObjectIds, ASCII case folded, as column ``key``.
 
     "Contains the account id as a substring" becomes an equality on these
-    windows, which Spark plans as a hash join. The text is short (a few ids),
-    so the windows are few per call.
+    windows, which Spark plans as a hash join instead of a nested loop. The
+    text holds a few ids, so there are few windows per call.
     """
     text = ascii_lower("RelatedObjectIds")
     n = ACCOUNT_ID_LENGTH
@@ -90,39 +80,48 @@ def call_related_account_ids(call_logs: DataFrame) -> DataFrame:
         lambda i: F.substring(text, i, n),
     )
     return (
-        call_logs.where(F.length("RelatedObjectIds") >= n)
-        .select(F.col("Id").alias("call_id"), F.explode(F.array_distinct(windows)).alias("key"))
+        calls.where(F.length("RelatedObjectIds") >= n)
+        .select(*keep, F.explode(F.array_distinct(windows)).alias("key"))
         .where(F.col("key").rlike("^[0-9a-z]{18}$"))
     )
 
 
 def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, call_logs: DataFrame) -> DataFrame:
-    """Dialer calls reaching each account by parent record, or by the account id inside the related-ids text."""
+    """Dialer calls reaching each account by parent record, or by the account id inside the related-ids text.
+
+    Both paths carry the call's display columns, so the union needs a single
+    distinct to remove copies and double paths.
+    """
     links = parent_links(accounts, contacts, opportunities)
-    by_parent = link_refs(
-        call_logs.select(
-            F.col("Id").alias("call_id"),
-            F.col("ParentObjectId").alias("ref_id"),
-            F.explode(F.array(F.lit("account"), F.lit("contact"), F.lit("opportunity"))).alias("ref_type"),
-        ),
-        links,
-        "call_id",
-    )
-    acc_keys = known_accounts(accounts).where(F.length("account_id") == ACCOUNT_ID_LENGTH).select(
-        "account_id", ascii_lower("account_id").alias("key")
-    )
-    by_text = call_related_account_ids(call_logs).join(acc_keys, "key", "inner").select("account_id", "call_id")
-    pairs = by_parent.unionByName(by_text).distinct()
-    details = call_logs.select(
+    calls = call_logs.select(
         F.col("Id").alias("call_id"),
+        "ParentObjectId",
+        "RelatedObjectIds",
         F.coalesce(F.col("ActivityDate"), F.col("CreatedDate")).alias("touch_ts"),
         F.when(F.col("ConnectedDuration") > 0, F.col("ConnectedDuration"))
         .when(F.col("CallDuration") > 0, F.col("CallDuration"))
         .alias("duration_s"),
         direction_mark("CallType").alias("direction"),
         F.coalesce(F.col("AICallPurpose"), F.col("CallDisposition"), F.lit("Call")).alias("title"),
-    ).dropDuplicates(["call_id"])
-    return pairs.join(details, "call_id", "inner").select(
+    )
+    detail_cols = ["call_id", "touch_ts", "duration_s", "direction", "title"]
+    keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
+    by_parent = (
+        calls.where(F.col("ParentObjectId").isNotNull())
+        .select(*detail_cols, F.col("ParentObjectId").alias("ref_id"),
+                F.explode(F.array(F.lit("account"), F.lit("contact"), F.lit("opportunity"))).alias("ref_type"))
+        .join(keyed, ["ref_type", "ref_id"], "inner")
+        .select("account_id", *detail_cols)
+    )
+    acc_keys = known_accounts(accounts).where(F.length("account_id") == ACCOUNT_ID_LENGTH).select(
+        "account_id", ascii_lower("account_id").alias("key")
+    )
+    by_text = (
+        related_id_windows(calls, "call_id", detail_cols)
+        .join(acc_keys, "key", "inner")
+        .select("account_id", *detail_cols)
+    )
+    return by_parent.unionByName(by_text).distinct().select(
         "account_id", F.col("call_id").alias("record_id"), F.lit("Call").alias("kind"), "touch_ts",
         "duration_s", "direction", "title",
     )
@@ -139,22 +138,19 @@ def touch_emails(accounts: DataFrame, contacts: DataFrame, email_sends: DataFram
     people = contacts.where((F.col("IsDeleted") == 0) & F.col("AccountId").isNotNull()).select(
         F.col("Id").alias("contact_id"), F.col("AccountId").alias("account_id"), F.col("Email")
     ).join(ids, "account_id", "left_semi")
+    cols = ["record_id", "touch_ts", "list_email_id", "result"]
     sends = email_sends.select(
-        F.col("Id").alias("record_id"), "RecipientId", F.lower(F.col("EmailAddress")).alias("address")
+        F.col("Id").alias("record_id"), "RecipientId", F.lower(F.col("EmailAddress")).alias("address"),
+        F.col("CreatedDate").alias("touch_ts"), F.col("ListEmailId").alias("list_email_id"),
+        F.col("Result").alias("result"),
     )
     by_id = sends.join(people.select("account_id", F.col("contact_id").alias("RecipientId")), "RecipientId", "inner")
     addrs = people.where(F.col("Email").isNotNull() & (F.col("Email") != "")).select(
         "account_id", F.lower(F.col("Email")).alias("address")
     ).distinct()
     by_addr = sends.where(F.col("address").isNotNull()).join(addrs, "address", "inner")
-    pairs = by_id.select("account_id", "record_id").unionByName(by_addr.select("account_id", "record_id")).distinct()
-    details = email_sends.select(
-        F.col("Id").alias("record_id"),
-        F.col("CreatedDate").alias("touch_ts"),
-        F.col("ListEmailId").alias("list_email_id"),
-        F.col("Result").alias("result"),
-    ).dropDuplicates(["record_id"])
-    rows = pairs.join(details, "record_id", "inner")
+    # Copies of a send are identical rows: one distinct removes them and sends reached by both paths.
+    rows = by_id.select("account_id", *cols).unionByName(by_addr.select("account_id", *cols)).distinct()
     w = Window.partitionBy("account_id").orderBy(F.col("touch_ts").desc_nulls_last(), F.col("record_id").asc())
     return (
         rows.withColumn("_rank", F.row_number().over(w))
@@ -199,8 +195,9 @@ def touch_candidates(
         ),
         touch_cases(accounts, cases),
     ]
-    union = reduce(DataFrame.unionByName, [p.select(*CANDIDATE_COLUMNS) for p in parts])
-    return union.dropDuplicates(["account_id", "record_id"])
+    # Each source is distinct per (account_id, record_id) and record ids of different objects never
+    # coincide (the first three characters name the object type), so the union needs no further distinct.
+    return reduce(DataFrame.unionByName, [p.select(*CANDIDATE_COLUMNS) for p in parts])
 
 
 def touch_counts(candidates: DataFrame) -> DataFrame:
@@ -286,7 +283,7 @@ def rep_activity_weekly(tasks: DataFrame) -> DataFrame:
 
 def touch_kind_by_month(tasks: DataFrame) -> DataFrame:
     """Distinct tasks per UTC month and touch kind, with the kind's share of the month."""
-    rows = unique_tasks(tasks).select(utc_month("CreatedDate").alias("month"), task_kind().alias("kind"))
+    rows = tasks.select("Id", utc_month("CreatedDate").alias("month"), task_kind().alias("kind")).distinct()
     per_kind = rows.groupBy("month", "kind").agg(F.count(F.lit(1)).alias("tasks"))
     per_month = per_kind.groupBy("month").agg(F.sum("tasks").alias("_month_tasks"))
     return per_kind.join(per_month, "month").select(
