@@ -7,7 +7,7 @@ tried in order and the first that holds wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import any_of, col, non_empty
@@ -35,17 +35,10 @@ def _contains(s: Column, words: tuple[str, ...]) -> Column:
     return any_of([s.contains(w) for w in words])
 
 
-def task_kind(
-    subject: str | Column = "Subject",
-    task_type: str | Column = "Type",
-    seconds: str | Column = "CallDurationInSeconds",
-    call_type: str | Column = "CallType",
-    recording: str | Column = "Dialpad_Call_Recording_URL",
+def kind_from_normalized(
+    s: Column, y: Column, seconds: Column, call_type: Column, recording: Column
 ) -> Column:
-    """Kind of a logged task; a NULL subject or type matches no rule."""
-    s = F.ltrim(F.lower(col(subject)))
-    y = F.lower(col(task_type))
-    secs = col(seconds)
+    """Kind rule over a subject already lower-cased and left-trimmed (``s``) and a lower-cased type (``y``)."""
 
     def hold(c: Column) -> Column:
         return F.coalesce(c, F.lit(False))
@@ -53,7 +46,7 @@ def task_kind(
     is_call = any_of(
         [
             hold(y == "call"),
-            hold((secs > 0) & ~F.isnan(secs)),
+            hold((seconds > 0) & ~F.isnan(seconds)),
             non_empty(call_type),
             non_empty(recording),
             hold(_starts(s, CALL_PREFIXES)),
@@ -70,3 +63,35 @@ def task_kind(
         .when(hold(_contains(s, EVENT_WORDS)), F.lit("Event"))
         .otherwise(F.lit("Activity"))
     )
+
+
+def task_kind(
+    subject: str | Column = "Subject",
+    task_type: str | Column = "Type",
+    seconds: str | Column = "CallDurationInSeconds",
+    call_type: str | Column = "CallType",
+    recording: str | Column = "Dialpad_Call_Recording_URL",
+) -> Column:
+    """Kind of a logged task as one expression; a NULL subject or type matches no rule."""
+    return kind_from_normalized(
+        F.ltrim(F.lower(col(subject))), F.lower(col(task_type)), col(seconds), col(call_type), col(recording)
+    )
+
+
+def with_task_kind(tasks: DataFrame, out: str = "kind") -> DataFrame:
+    """Add the kind column, normalising the subject once per row.
+
+    The subject is lower-cased and trimmed in its own projection; Spark keeps
+    that projection (the value is used many times), so the prefix tests read
+    one prepared string instead of re-lowering the subject for every test.
+    """
+    staged = tasks.withColumn("_kind_s", F.ltrim(F.lower(F.col("Subject")))).withColumn(
+        "_kind_y", F.lower(F.col("Type"))
+    )
+    return staged.withColumn(
+        out,
+        kind_from_normalized(
+            F.col("_kind_s"), F.col("_kind_y"), F.col("CallDurationInSeconds"), F.col("CallType"),
+            F.col("Dialpad_Call_Recording_URL"),
+        ),
+    ).drop("_kind_s", "_kind_y")

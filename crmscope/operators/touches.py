@@ -25,7 +25,7 @@ from crmscope.functions.columns import (
     utc_month,
     week_monday,
 )
-from crmscope.functions.kinds import task_kind
+from crmscope.functions.kinds import with_task_kind
 from crmscope.operators.reach import known_accounts, parent_links
 
 CANDIDATE_COLUMNS = ("account_id", "record_id", "kind", "touch_ts", "title")
@@ -34,7 +34,7 @@ ACCOUNT_ID_LENGTH = 18
 
 def task_kinds(tasks: DataFrame) -> DataFrame:
     """Touch kind of every distinct task (rows sharing an Id are identical copies)."""
-    return tasks.select(F.col("Id").alias("task_id"), task_kind().alias("kind")).distinct()
+    return with_task_kind(tasks).select(F.col("Id").alias("task_id"), "kind").distinct()
 
 
 def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -45,23 +45,28 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
     to one account collapse in a single distinct (one shuffle).
     """
     links = parent_links(accounts, contacts, opportunities)
-    rows = tasks.select(
+    per_task = with_task_kind(tasks).select(
         F.col("Id").alias("record_id"),
-        task_kind().alias("kind"),
+        "kind",
         text_to_timestamp("ActivityDate").alias("touch_ts"),
         F.col("OwnerId").alias("owner_id"),
         F.col("Subject").alias("subject"),
-        F.explode(
+        F.filter(
             F.array(
                 F.struct(F.col("AccountId").alias("ref_id"), F.lit("account").alias("ref_type")),
                 F.struct(F.col("WhatId").alias("ref_id"), F.lit("account").alias("ref_type")),
                 F.struct(F.col("WhatId").alias("ref_id"), F.lit("opportunity").alias("ref_type")),
                 F.struct(F.col("WhoId").alias("ref_id"), F.lit("contact").alias("ref_type")),
-            )
-        ).alias("ref"),
+            ),
+            lambda r: r["ref_id"].isNotNull(),
+        ).alias("refs"),
+    )
+    # Per-task columns are computed above, once per task; the fan-out only copies them.
+    rows = per_task.select(
+        "record_id", "kind", "touch_ts", "owner_id", "subject", F.explode("refs").alias("ref")
     ).select("record_id", "kind", "touch_ts", "owner_id", "subject", "ref.ref_id", "ref.ref_type")
     keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
-    hits = rows.where(F.col("ref_id").isNotNull()).join(keyed, ["ref_type", "ref_id"], "inner")
+    hits = rows.join(keyed, ["ref_type", "ref_id"], "inner")
     # Copies of a task are identical rows, so a plain distinct (hash aggregate) leaves one per account.
     return hits.select("account_id", "record_id", "kind", "touch_ts", "owner_id", "subject").distinct()
 
@@ -274,16 +279,16 @@ def call_related_ids(call_logs: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def rep_activity_weekly(tasks: DataFrame) -> DataFrame:
     """Distinct tasks per owner, week (Monday start, UTC) and touch kind."""
-    rows = tasks.select(
+    rows = with_task_kind(tasks).select(
         F.col("Id"), F.col("OwnerId").alias("owner_id"), week_monday(utc_date("CreatedDate")).alias("week_start"),
-        task_kind().alias("kind"),
+        "kind",
     )
     return rows.groupBy("owner_id", "week_start", "kind").agg(F.countDistinct("Id").alias("tasks"))
 
 
 def touch_kind_by_month(tasks: DataFrame) -> DataFrame:
     """Distinct tasks per UTC month and touch kind, with the kind's share of the month."""
-    rows = tasks.select("Id", utc_month("CreatedDate").alias("month"), task_kind().alias("kind")).distinct()
+    rows = with_task_kind(tasks).select("Id", utc_month("CreatedDate").alias("month"), "kind").distinct()
     per_kind = rows.groupBy("month", "kind").agg(F.count(F.lit(1)).alias("tasks"))
     per_month = per_kind.groupBy("month").agg(F.sum("tasks").alias("_month_tasks"))
     return per_kind.join(per_month, "month").select(
