@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from crmscope.operators import accounts as acc_ops
 from crmscope.operators import activity, contacts as con_ops, hierarchy, history, pipeline, quality, radar, reach
-from crmscope.operators import touches
+from crmscope.operators import scoring, touches
 from crmscope.plans.account_360 import account_360 as build_account_360
-from crmscope.plans.storage import store_keyed
-from crmscope.sources.snapshot import Snapshot
+from crmscope.plans.storage import run_path, state_path, store_keyed
+from crmscope.sources import csv_export, incremental, typed_copy
+from crmscope.sources.snapshot import SCHEMAS, Snapshot, read_table, table_path
 
 
 def _snap(spark: SparkSession, base: str) -> Snapshot:
@@ -308,4 +309,35 @@ def id_reference_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.id_reference_check({n: s.table(n) for n in names})
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
+# ---------------------------------------------------------------- loads, exports, models
+
+
+def snapshot_load(spark: SparkSession, base: str) -> DataFrame:
+    """Typed copies of all tables in a new run folder, and per-table load statistics."""
+    return typed_copy.snapshot_load(spark, base, run_path(spark, "snapshot_load"))
+
+
+def upgrade_call_list_export(spark: SparkSession, base: str) -> DataFrame:
+    """The default upgrade call list written as CSV with a header into a new folder, read back."""
+    rows = upgrade_call_list(spark, base)
+    return csv_export.export_csv(rows, run_path(spark, "upgrade_call_list_export"))
+
+
+def incremental_task_load(spark: SparkSession, base: str, slices: int = 10, stop_after: int | None = None) -> DataFrame:
+    """Load tasks in ten slices into a target keyed by Id; a second call resumes (or finds all slices done)."""
+    source = table_path(base, "tasks")
+    target = state_path(spark, "incremental_task_load", source)
+    rows = read_table(spark, base, "tasks")
+    return incremental.load_in_slices(spark, rows, "Id", target, slices, stop_after).select(
+        *SCHEMAS["tasks"].fieldNames()
+    )
+
+
+def win_probability(spark: SparkSession, base: str) -> DataFrame:
+    return scoring.win_probability(_snap(spark, base).opportunities)
+
+
+__all__ = [
+    name for name, value in list(globals().items())
+    if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__
+]
