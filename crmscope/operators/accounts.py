@@ -69,7 +69,6 @@ def account_search(
     opp_src = opportunities.join(ids.withColumnRenamed("account_id", "AccountId"), "AccountId", "left_semi")
     opp = opportunity_counts(opp_src)
     won = won_totals_by_account(opp_src)
-    total = hits.agg(F.count(F.lit(1)).alias("total_matches"))
     rows = (
         hits.join(con, hits["Id"] == con["account_id"], "left").drop("account_id")
         .join(opp, hits["Id"] == opp["account_id"], "left").drop("account_id")
@@ -79,14 +78,15 @@ def account_search(
         rows.orderBy(F.col("Partner").desc_nulls_last(), F.lower(F.col("Name")).asc_nulls_first(), F.col("Id").asc())
         .limit(limit)
     )
-    # total_matches is a one-row aggregate; attaching it by a constant key keeps it an equi-join.
-    return top.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k").select(
+    # The true number of matches, as a scalar subquery evaluated once (not capped by the limit).
+    total = hits.select(F.count(F.lit(1))).scalar()
+    return top.select(
         "Id", "Name", "Partner", "Hospital_ID", "BillingState", "BillingCity", "Phone", "US_Install_Date",
         "Ultrasound_System",
         F.coalesce(F.col("live_contacts"), F.lit(0)).cast("bigint").alias("contacts"),
         F.coalesce(F.col("opportunities"), F.lit(0)).cast("bigint").alias("opportunities"),
         F.coalesce(F.col("won_total"), F.lit(0.0)).cast("double").alias("won_total"),
-        "total_matches",
+        total.alias("total_matches"),
     )
 
 

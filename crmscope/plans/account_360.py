@@ -53,3 +53,33 @@ def account_360(s: Snapshot) -> DataFrame:
         "last_touch",
         F.coalesce(F.col("history_changes"), F.lit(0)).cast("bigint").alias("history_changes"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+ACCOUNT_360_SQL = f"""WITH {touches.TOUCH_CANDIDATES_CTE},
+hlinks AS (
+  SELECT Id AS account_id, Id AS ref_id FROM acc
+  UNION ALL SELECT c.AccountId, c.Id FROM contacts c JOIN acc ON c.AccountId = acc.Id WHERE c.IsDeleted = 0
+  UNION ALL SELECT o.AccountId, o.Id FROM opportunities o JOIN acc ON o.AccountId = acc.Id
+  UNION ALL SELECT x.AccountId, x.Id FROM cases x JOIN acc ON x.AccountId = acc.Id
+),
+hist AS (
+  SELECT account_id, count(*) AS n FROM (
+    SELECT DISTINCT l.account_id, h.Id FROM field_history h JOIN hlinks l ON h.ParentId = l.ref_id)
+  GROUP BY 1
+),
+tstats AS (SELECT account_id, count(*) AS n, max(touch_ts) AS last_touch FROM candidates GROUP BY 1),
+won AS (SELECT AccountId, sum(Amount) AS w FROM opportunities WHERE IsWon = 1 GROUP BY 1),
+oc AS (SELECT AccountId, count(*) AS n FROM opportunities GROUP BY 1),
+lc AS (SELECT AccountId, count(*) AS n FROM contacts WHERE IsDeleted = 0 GROUP BY 1),
+la AS (SELECT AccountId, count(*) AS n FROM assets WHERE IsDeleted = 0 GROUP BY 1),
+cc AS (SELECT AccountId, count(*) AS n FROM cases GROUP BY 1)
+SELECT a.Id AS account_id, a.Name AS name, p.Name AS parent_name, u.Name AS owner_name,
+  CAST(coalesce(won.w, 0) AS DOUBLE) AS won_total, coalesce(oc.n, 0) AS opportunities,
+  coalesce(lc.n, 0) AS live_contacts, coalesce(la.n, 0) AS live_assets, coalesce(cc.n, 0) AS cases,
+  coalesce(tstats.n, 0) AS touches, tstats.last_touch, coalesce(hist.n, 0) AS history_changes
+FROM accounts a LEFT JOIN accounts p ON p.Id = a.ParentId LEFT JOIN users u ON u.Id = a.OwnerId
+LEFT JOIN won ON won.AccountId = a.Id LEFT JOIN oc ON oc.AccountId = a.Id LEFT JOIN lc ON lc.AccountId = a.Id
+LEFT JOIN la ON la.AccountId = a.Id LEFT JOIN cc ON cc.AccountId = a.Id
+LEFT JOIN tstats ON tstats.account_id = a.Id LEFT JOIN hist ON hist.account_id = a.Id"""

@@ -10,7 +10,7 @@ import pytest
 
 from crmscope.operators import accounts, activity, contacts, hierarchy, history, pipeline, quality, radar, reach
 from crmscope.operators import touches
-from crmscope.plans import jobs
+from crmscope.plans import account_360, jobs
 from tests.conftest import duck_for
 from tests.support import assert_same_rows, duck_rows, spark_rows
 
@@ -67,6 +67,8 @@ CASES = {
     "account_hierarchy": (jobs.account_hierarchy, hierarchy.ACCOUNT_HIERARCHY_SQL),
     "group_rollup": (jobs.group_rollup, hierarchy.GROUP_ROLLUP_SQL),
     "id_reference_check": (jobs.id_reference_check, quality.ID_REFERENCE_CHECK_SQL),
+    "schema_contract": (jobs.schema_contract, quality.SCHEMA_CONTRACT_SQL),
+    "account_360": (jobs.account_360, account_360.ACCOUNT_360_SQL),
 }
 
 
