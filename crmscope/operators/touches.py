@@ -190,8 +190,14 @@ def touch_candidates(
     email_sends: DataFrame,
     cases: DataFrame,
     email_cap: int = 300,
+    extra: list[DataFrame] | None = None,
 ) -> DataFrame:
-    """Union of the four touch sources as (account_id, record_id, kind, touch_ts, title), each pair once."""
+    """Union of the touch sources as (account_id, record_id, kind, touch_ts, title), each pair once.
+
+    Tasks, dialer calls, marketing e-mails and cases always feed it; ``extra``
+    adds further sources with the same columns (SMS, demo bookings, calendar
+    events and rep visits where an export carries them).
+    """
     parts = [
         touch_tasks(accounts, contacts, opportunities, tasks).withColumn("title", F.col("subject")),
         touch_calls(accounts, contacts, opportunities, call_logs),
@@ -200,6 +206,7 @@ def touch_candidates(
         ),
         touch_cases(accounts, cases),
     ]
+    parts.extend(extra or [])
     # Each source is distinct per (account_id, record_id) and record ids of different objects never
     # coincide (the first three characters name the object type), so the union needs no further distinct.
     return reduce(DataFrame.unionByName, [p.select(*CANDIDATE_COLUMNS) for p in parts])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crmscope.operators import accounts as acc_ops
 from crmscope.operators import history, touches
 from crmscope.operators.pipeline import won_totals_by_account
+from crmscope.plans.candidates import snapshot_candidates
 from crmscope.sources.snapshot import Snapshot
 
 COUNT_COLUMNS = ("opportunities", "live_contacts", "live_assets", "cases", "touches", "history_changes")
@@ -26,9 +27,7 @@ def account_360(s: Snapshot) -> DataFrame:
     )
     parents = s.accounts.select(F.col("Id").alias("ParentId"), F.col("Name").alias("parent_name"))
     owners = s.users.select(F.col("Id").alias("OwnerId"), F.col("Name").alias("owner_name"))
-    candidates = touches.touch_candidates(
-        s.accounts, s.contacts, s.opportunities, s.tasks, s.call_logs, s.email_sends, s.cases
-    )
+    candidates = snapshot_candidates(s)
     touch_stats = candidates.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("touches"), F.max("touch_ts").alias("last_touch")
     )

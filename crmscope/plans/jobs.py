@@ -9,12 +9,12 @@ table keyed by account in the shared folder and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crmscope.operators import accounts as acc_ops
 from crmscope.operators import activity, contacts as con_ops, hierarchy, history, pipeline, quality, radar, reach
 from crmscope.operators import scoring, touches
 from crmscope.plans.account_360 import account_360 as build_account_360
+from crmscope.plans.candidates import snapshot_candidates
 from crmscope.plans.storage import run_path, state_path, store_keyed
 from crmscope.sources import csv_export, incremental, typed_copy
 from crmscope.sources.snapshot import SCHEMAS, Snapshot, read_table, table_path
@@ -163,9 +163,7 @@ def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _candidates(s: Snapshot) -> DataFrame:
-    return touches.touch_candidates(
-        s.accounts, s.contacts, s.opportunities, s.tasks, s.call_logs, s.email_sends, s.cases
-    )
+    return snapshot_candidates(s)
 
 
 def task_kind(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from crmscope.sources.optional import OPTIONAL_SCHEMAS
+
 S = T.StringType()
 L = T.LongType()
 D = T.DoubleType()
@@ -169,9 +171,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def declared_schema(name: str) -> T.StructType:
+    """Schema of a core export table or of an optional object."""
+    if name in SCHEMAS:
+        return SCHEMAS[name]
+    return OPTIONAL_SCHEMAS[name]
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one export table with its declared schema; an absent table is empty."""
-    schema = SCHEMAS[name]
+    schema = declared_schema(name)
     path = table_path(base, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -187,8 +196,12 @@ class Snapshot:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_"):
             raise AttributeError(name)
+        try:
+            declared_schema(name)
+        except KeyError:
+            raise AttributeError(name) from None
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
