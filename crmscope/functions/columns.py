@@ -59,6 +59,14 @@ def is_one(c: str | Column) -> Column:
     return F.coalesce(col(c) == F.lit(1), F.lit(False))
 
 
+def equals_one(c: str | Column) -> Column:
+    """Filter form of ``is_one``: plain equality, which Spark pushes down to the Parquet scan.
+
+    In a WHERE clause a NULL comparison already drops the row, so no coalesce is needed.
+    """
+    return col(c) == F.lit(1)
+
+
 def non_empty(c: str | Column) -> Column:
     """Neither NULL nor the empty string (blanks count as text). Never NULL."""
     c = col(c)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import count_true, is_one
+from crmscope.functions.columns import count_true, equals_one
 from crmscope.plans.storage import shared_root
 
 SEP = ">"
@@ -93,7 +93,7 @@ def group_rollup(
     )
     # Pre-aggregate children per account, then roll the small per-account rows up the hierarchy.
     won = (
-        opportunities.where(is_one("IsWon") & F.col("AccountId").isNotNull())
+        opportunities.where(equals_one("IsWon") & F.col("AccountId").isNotNull())
         .groupBy(F.col("AccountId").alias("account_id"))
         .agg(F.sum("Amount").alias("_won"))
     )

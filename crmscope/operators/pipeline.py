@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import count_true, is_missing, is_one, sum0
+from crmscope.functions.columns import count_true, is_missing, equals_one, is_one, sum0
 
 
 def won_totals_by_account(opportunities: DataFrame) -> DataFrame:
     """(account_id, won_total) over won opportunities; partial aggregation keeps hot accounts cheap."""
     return (
-        opportunities.where(is_one("IsWon") & F.col("AccountId").isNotNull())
+        opportunities.where(equals_one("IsWon") & F.col("AccountId").isNotNull())
         .groupBy(F.col("AccountId").alias("account_id"))
         .agg(sum0("Amount").cast("double").alias("won_total"))
     )
@@ -68,7 +68,7 @@ def sales_kpis(opportunities: DataFrame) -> DataFrame:
 
 def won_by_year(opportunities: DataFrame) -> DataFrame:
     """Won amount and count by the first four characters of the close date text (NULL dates left out)."""
-    won = opportunities.where(is_one("IsWon") & F.col("CloseDate").isNotNull())
+    won = opportunities.where(equals_one("IsWon") & F.col("CloseDate").isNotNull())
     return won.groupBy(F.substring("CloseDate", 1, 4).alias("year")).agg(
         F.coalesce(F.sum("Amount"), F.lit(0.0)).cast("double").alias("total"),
         F.count(F.lit(1)).alias("n"),
@@ -81,7 +81,7 @@ def won_by_account_group(opportunities: DataFrame, accounts: DataFrame) -> DataF
     Group key: AccountId ('' when NULL), the account's Name or '(unknown clinic)',
     its BillingState or '—'. Uncapped, so the amounts add up to the won total.
     """
-    won = opportunities.where(is_one("IsWon")).select("AccountId", "Amount")
+    won = opportunities.where(equals_one("IsWon")).select("AccountId", "Amount")
     acc = accounts.select(F.col("Id").alias("AccountId"), F.col("Name").alias("_name"),
                           F.col("BillingState").alias("_state"), F.lit(True).alias("_hit"))
     joined = won.join(acc, "AccountId", "left")
@@ -136,7 +136,7 @@ def win_rate_by_source(opportunities: DataFrame) -> DataFrame:
 def owner_leaderboard(opportunities: DataFrame, users: DataFrame) -> DataFrame:
     """Won deals and won amount per owner, with the owner's name and active state."""
     per_owner = (
-        opportunities.where(is_one("IsWon"))
+        opportunities.where(equals_one("IsWon"))
         .groupBy(F.col("OwnerId").alias("owner_id"))
         .agg(F.count(F.lit(1)).alias("won"), F.coalesce(F.sum("Amount"), F.lit(0.0)).cast("double").alias("won_total"))
     )
@@ -152,7 +152,7 @@ def owner_leaderboard(opportunities: DataFrame, users: DataFrame) -> DataFrame:
 
 def deal_amount_quantiles(opportunities: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and 90th percentile of won amounts per deal type (bounded-memory sketch)."""
-    won = opportunities.where(is_one("IsWon") & F.col("Amount").isNotNull())
+    won = opportunities.where(equals_one("IsWon") & F.col("Amount").isNotNull())
     return won.groupBy(F.col("Type").alias("deal_type")).agg(
         F.count(F.lit(1)).alias("deals"),
         F.percentile_approx("Amount", [0.5, 0.9], accuracy).alias("_q"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import count_true, iso_date, is_one, non_blank, usable_date
+from crmscope.functions.columns import count_true, iso_date, equals_one, is_one, non_blank, usable_date
 from crmscope.operators.pipeline import won_totals_by_account
 
 # Installed-system family the radar looks for (matched as a case-blind substring).
@@ -167,7 +167,7 @@ def upgrade_call_list(
     if owners:
         rows = rows.where(F.col("owner").isin(*owners))
     if partner_only:
-        rows = rows.where(is_one("partner"))
+        rows = rows.where(equals_one("partner"))
     if hide_upgraded:
         rows = rows.where(~F.col("already_upgraded"))
     return rows.orderBy(F.col("years_installed").desc_nulls_last(), F.col("lifetime_won").desc_nulls_last(),

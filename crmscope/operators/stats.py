@@ -22,7 +22,7 @@ def _null_safe_on(keys: list[str]):
 
 
 def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, buckets: int = 1000,
-                   accuracy: int = 100_000, out: str = "quantile") -> DataFrame:
+                   accuracy: int = 10_000, out: str = "quantile") -> DataFrame:
     """Per group of ``keys``, the value at position ceil(q * n) in ascending order (NULL values skipped).
 
     For q = 0.5 this is the lower median. Groups are matched null-safely, so a

@@ -213,8 +213,12 @@ def touch_candidates(
 
 
 def touch_counts(candidates: DataFrame) -> DataFrame:
-    """Touches per account and kind before the timeline cap."""
-    return candidates.groupBy("account_id", "kind").agg(F.countDistinct("record_id").alias("n"))
+    """Touches per account and kind before the timeline cap.
+
+    Candidates hold each (account, record) once, so a plain count is the
+    number of distinct records: one partial aggregate and one small shuffle.
+    """
+    return candidates.groupBy("account_id", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
 def touch_timeline(candidates: DataFrame, cap: int = 300, kinds: list[str] | None = None,

@@ -72,7 +72,9 @@ def group_rollup(spark: SparkSession, base: str) -> DataFrame:
 def account_edges(spark: SparkSession, base: str) -> DataFrame:
     s = _snap(spark, base)
     edges = reach.account_edges(s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets)
-    return store_keyed(edges, "account_edges", "account_id")
+    # Readers join on the record id (ParentId, WhatId, ... = record_id); bucketing by it lets them skip the
+    # shuffle of the reach map, and it never piles one large account into a single writer task.
+    return store_keyed(edges, "account_edges", "record_id")
 
 
 def orphan_records(spark: SparkSession, base: str) -> DataFrame:
