@@ -232,6 +232,23 @@ def case_counts(cases: DataFrame) -> DataFrame:
 
 
 
+def installed_assets(assets: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Live equipment of each account: serial with fallback, contact name (deleted contacts too), competitor flag."""
+    names = contacts.select(F.col("Id").alias("ContactId"), F.col("Name").alias("contact_name"))
+    live = assets.where((F.col("IsDeleted") == 0) & F.col("AccountId").isNotNull())
+    return live.join(names, "ContactId", "left").select(
+        F.col("Id").alias("asset_id"),
+        F.col("AccountId").alias("account_id"),
+        F.col("Name").alias("name"),
+        F.col("Ultrasound_System").alias("system"),
+        F.coalesce(F.col("SerialNumber"), F.col("AssetSerialNumber")).alias("serial"),
+        "contact_name",
+        is_one("IsCompetitorProduct").alias("competitor"),
+        F.col("InstallDate").alias("install_date"),
+        F.col("Status").alias("status"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 ACCOUNT_SEARCH_SQL = """WITH hits AS (
@@ -300,3 +317,9 @@ ACCOUNT_NAME_DUPLICATES_SQL = r"""WITH k AS (
 )
 SELECT name_key, city_key, count(*) AS accounts, string_agg(Id, ',' ORDER BY Id) AS ids
 FROM k GROUP BY ALL HAVING count(*) >= 2"""
+
+INSTALLED_ASSETS_SQL = """SELECT a.Id AS asset_id, a.AccountId AS account_id, a.Name AS name, a.Ultrasound_System AS system,
+  coalesce(a.SerialNumber, a.AssetSerialNumber) AS serial, c.Name AS contact_name,
+  coalesce(a.IsCompetitorProduct = 1, false) AS competitor, a.InstallDate AS install_date, a.Status AS status
+FROM assets a LEFT JOIN contacts c ON c.Id = a.ContactId
+WHERE a.IsDeleted = 0 AND a.AccountId IS NOT NULL"""

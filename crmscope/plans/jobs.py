@@ -59,6 +59,11 @@ def account_name_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return acc_ops.account_name_duplicates(_snap(spark, base).accounts)
 
 
+def installed_assets(spark: SparkSession, base: str) -> DataFrame:
+    s = _snap(spark, base)
+    return acc_ops.installed_assets(s.assets, s.contacts)
+
+
 def account_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     return hierarchy.account_hierarchy(_snap(spark, base).accounts)
 

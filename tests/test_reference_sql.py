@@ -21,6 +21,7 @@ CASES = {
     "account_flags": (jobs.account_flags, accounts.ACCOUNT_FLAGS_SQL),
     "contract_countdown": (jobs.contract_countdown, accounts.CONTRACT_COUNTDOWN_SQL),
     "account_name_duplicates": (jobs.account_name_duplicates, accounts.ACCOUNT_NAME_DUPLICATES_SQL),
+    "installed_assets": (jobs.installed_assets, accounts.INSTALLED_ASSETS_SQL),
     "account_contacts": (jobs.account_contacts, contacts.ACCOUNT_CONTACTS_SQL),
     "contact_flags": (jobs.contact_flags, contacts.CONTACT_FLAGS_SQL),
     "training_milestones": (jobs.training_milestones, contacts.TRAINING_MILESTONES_SQL),
