@@ -6,8 +6,11 @@ contacts, opportunities, cases, tasks (by AccountId or WhatId), live assets,
 live contracts and converted leads. Each view picks the record types its
 screen uses and joins on the parent id, so an OR of sub-queries becomes one
 equi-join; copies and double paths collapse in a distinct on
-(account, record). Per-account lists carry a ``rank`` (newest first unless
-said otherwise) instead of being sorted as a whole.
+(account, record). Capped lists (the feed) carry a ``rank`` computed with a
+per-partition group limit; uncapped lists are returned unranked, because
+numbering every row of one very large account would gather that account in a
+single task. ``DISPLAY_ORDER`` gives the order a screen shows one account's
+rows in; ``for_account`` applies it after the account filter.
 """
 
 from __future__ import annotations
@@ -43,6 +46,21 @@ OBJECT_LABELS = (
 # Storage folders of file binaries: buckets named with the dated prefix belong to the later release family.
 DATED_BUCKET_PREFIX = "2026-06-22-"
 
+# Order in which a screen lists one account's rows of each uncapped view: (expression, direction);
+# descending keys put unknown values last.
+DISPLAY_ORDER = {
+    "account_notes": (("created", "desc"), ("note_id", "asc")),
+    "account_files": (("inline", "desc"), ("lower(title)", "asc"), ("file_id", "asc")),
+    "legacy_attachments": (("created", "desc"), ("attachment_id", "asc")),
+    "serial_numbers": (("recorded", "desc"), ("serial_id", "asc")),
+    "group_memberships": (("created", "desc"), ("membership_id", "asc")),
+    "contract_timeline": (("order_key", "desc"), ("contract_id", "asc")),
+    "web_behavior": (("visits", "desc"), ("contact_id", "asc")),
+    "account_quotes": (("created", "desc"), ("quote_id", "asc")),
+    "training_records": (("scheduled", "desc"), ("created", "desc"), ("training_id", "asc")),
+    "campaign_touches": (("start_date", "desc"), ("created", "desc"), ("member_id", "asc")),
+}
+
 
 def record_edges(
     accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, cases: DataFrame, tasks: DataFrame,
@@ -63,6 +81,12 @@ def record_edges(
     return account_edges(accounts, contacts, opportunities, cases, tasks, assets).unionByName(extra).distinct()
 
 
+def for_account(view: DataFrame, name: str, account_id: str) -> DataFrame:
+    """One account's rows of an uncapped view, in the order its screen lists them."""
+    keys = [F.expr(e).desc_nulls_last() if d == "desc" else F.expr(e).asc() for e, d in DISPLAY_ORDER[name]]
+    return view.where(F.col("account_id") == account_id).orderBy(*keys)
+
+
 def _reach(edges: DataFrame, types: tuple[str, ...], key: str) -> DataFrame:
     return edges.where(F.col("record_type").isin(*types)).select("account_id", F.col("record_id").alias(key))
 
@@ -98,7 +122,7 @@ def account_notes(notes: DataFrame, users: DataFrame, edges: DataFrame, author:
     rows = _account_notes_rows(notes, users, edges)
     if author is not None:
         rows = rows.where(F.col("author") == author)
-    return _ranked(rows, [F.col("created").desc_nulls_last(), F.col("note_id")])
+    return rows
 
 
 def notes_by_author(notes: DataFrame, users: DataFrame, edges: DataFrame) -> DataFrame:
@@ -208,7 +232,7 @@ def account_files(file_blobs: DataFrame, edges: DataFrame, early_base: str = "fi
         is_one("is_inline").alias("inline"),
         file_path(F.col("release_bucket"), F.col("content_version_id"), ext, early_base, late_base).alias("path"),
     ).distinct()
-    return _ranked(rows, [F.col("inline").desc(), F.lower(F.col("title")), F.col("file_id")])
+    return rows
 
 
 def legacy_attachments(attachments: DataFrame, edges: DataFrame) -> DataFrame:
@@ -221,7 +245,7 @@ def legacy_attachments(attachments: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("BodyLength").alias("size_bytes"), F.col("Description").alias("description"),
             F.col("CreatedDate").alias("created")]
     rows = by_account.select(*cols).unionByName(by_parent.select(*cols)).distinct()
-    return _ranked(rows, [F.col("created").desc_nulls_last(), F.col("attachment_id")])
+    return rows
 
 
 def known_accounts_from(edges: DataFrame) -> DataFrame:
@@ -241,8 +265,7 @@ def account_quotes(quotes: DataFrame, edges: DataFrame, users: DataFrame) -> Dat
             F.col("CreatedDate").alias("created"), F.col("CreatedById").alias("_creator")]
     rows = direct.select(*cols).unionByName(via_opp.select(*cols)).distinct()
     creators = users.select(F.col("Id").alias("_creator"), F.col("Name").alias("created_by"))
-    return _ranked(rows.join(creators, "_creator", "left").drop("_creator"),
-                   [F.col("created").desc_nulls_last(), F.col("quote_id")])
+    return rows.join(creators, "_creator", "left").drop("_creator")
 
 
 def stage_history(opp_history: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -267,7 +290,7 @@ def serial_numbers(serials: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     rows = live.select("account_id", F.col("Id").alias("serial_id"), F.col("Name").alias("serial"),
                        F.col("CreatedDate").alias("recorded"))
-    return _ranked(rows, [F.col("recorded").desc_nulls_last(), F.col("serial_id")])
+    return rows
 
 
 def group_memberships(memberships: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -277,7 +300,7 @@ def group_memberships(memberships: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("AccountId").alias("account_id"), F.col("Id").alias("membership_id"), F.col("Name").alias("name"),
         F.col("MembershipStatus").alias("status"), F.col("CreatedDate").alias("created"), "parent_account",
     )
-    return _ranked(rows, [F.col("created").desc_nulls_last(), F.col("membership_id")])
+    return rows
 
 
 def training_records(training: DataFrame, edges: DataFrame, contacts: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -296,8 +319,7 @@ def training_records(training: DataFrame, edges: DataFrame, contacts: DataFrame,
         F.col("Status").alias("status"), F.col("Sonographer").alias("sonographer"), "contact", "opportunity",
         F.col("CreatedDate").alias("created"),
     )
-    return _ranked(out, [F.col("scheduled").desc_nulls_last(), F.col("created").desc_nulls_last(),
-                         F.col("training_id")])
+    return out
 
 
 def contract_timeline(contracts: DataFrame) -> DataFrame:
@@ -315,7 +337,7 @@ def contract_timeline(contracts: DataFrame) -> DataFrame:
         F.when((term > 0) & ~F.isnan(term), term.cast("int")).alias("term_months"),
         text_flag("Shipped").alias("shipped"),
     )
-    return _ranked(rows, [F.col("order_key").desc_nulls_last(), F.col("contract_id")])
+    return rows
 
 
 # ---------------------------------------------------------------- people and marketing
@@ -334,7 +356,7 @@ def web_behavior(contacts: DataFrame, web: DataFrame) -> DataFrame:
         F.col("RecentConversionDate").alias("recent_conversion"), F.col("RecentConversionEvent").alias("recent_event"),
         F.col("RecentVisit").alias("recent_visit"), F.col("FoundSiteVia").alias("found_via"),
     )
-    return _ranked(rows, [F.col("visits").desc_nulls_last(), F.col("contact_id")])
+    return rows
 
 
 def campaign_touches(members: DataFrame, campaigns: DataFrame, contacts: DataFrame, leads: DataFrame,
@@ -365,8 +387,7 @@ def campaign_touches(members: DataFrame, campaigns: DataFrame, contacts: DataFra
         F.when(is_one("HasResponded"), F.lit("Yes")).otherwise(F.lit("")).alias("responded"),
         F.col("FirstRespondedDate").alias("first_responded"), F.col("CreatedDate").alias("created"),
     )
-    return _ranked(out, [F.col("start_date").desc_nulls_last(), F.col("created").desc_nulls_last(),
-                         F.col("member_id")])
+    return out
 
 
 # ---------------------------------------------------------------- more timeline sources
