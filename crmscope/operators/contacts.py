@@ -96,12 +96,6 @@ def training_milestones(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _metric_sums(metrics: DataFrame, keys: list) -> DataFrame:
-    aggs = [F.coalesce(F.sum(F.coalesce(F.col(src), F.lit(0))), F.lit(0)).cast("bigint").alias(name)
-            for name, src in ENGAGEMENT_SUMS]
-    return metrics.groupBy(*keys).agg(*aggs)
-
-
 def contact_engagement(contacts: DataFrame, metrics: DataFrame, since: str = "2025-06-01") -> DataFrame:
     """Per live named contact, engagement sums over monthly metrics since a date.
 

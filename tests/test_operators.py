@@ -162,3 +162,16 @@ def test_declared_schemas_match_snapshot_files(spark, sf001):
     for name, schema in SCHEMAS.items():
         found = spark.read.parquet(f"{sf001}/{name}.parquet").schema
         assert [f.name for f in found.fields] == schema.fieldNames(), name
+
+
+def test_timeline_kinds_are_the_known_kinds(spark, odd):
+    from crmscope.functions.kinds import KINDS
+
+    s_kinds = {r["kind"] for r in jobs_touch_counts(spark, odd).select("kind").distinct().collect()}
+    assert s_kinds <= set(KINDS)
+
+
+def jobs_touch_counts(spark, base):
+    from crmscope.plans import jobs
+
+    return jobs.touch_counts(spark, base)
