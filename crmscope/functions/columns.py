@@ -84,6 +84,34 @@ def ascii_lower(c: str | Column) -> Column:
     return F.translate(col(c), _UPPER, _LOWER)
 
 
+def num(c: str | Column) -> Column:
+    """A number read from any value: NULL for NULL, NaN or text that is not a number."""
+    v = col(c).try_cast("double")
+    return F.when(~F.isnan(v), v)
+
+
+def first_of(*cols: str | Column) -> Column:
+    """The first value that is not NULL, not the empty string and not zero (for numbers)."""
+    picks = []
+    for c in cols:
+        v = col(c)
+        picks.append(F.when(v.isNotNull() & (v.cast("string") != F.lit("")) & (v.cast("string") != F.lit("0"))
+                            & (v.cast("string") != F.lit("0.0")), v))
+    return F.coalesce(*picks)
+
+
+def looks_like_id(c: str | Column, strict: bool = False) -> Column:
+    """A value of 15 or 18 characters that reads as a record id. Never NULL.
+
+    By default only the first three characters must be letters or digits (the
+    export's own rule, so some 15- or 18-letter words count too); ``strict``
+    requires every character to be a letter or digit.
+    """
+    v = col(c)
+    pattern = "^[0-9A-Za-z]+$" if strict else "^[0-9A-Za-z]{3}"
+    return F.coalesce(F.length(v).isin(15, 18) & v.rlike(pattern), F.lit(False))
+
+
 def iso_date(c: str | Column) -> Column:
     """The first 10 characters read as a YYYY-MM-DD calendar date, else NULL."""
     head = F.substring(col(c), 1, 10)
@@ -113,6 +141,11 @@ def text_to_timestamp(c: str | Column) -> Column:
     return F.coalesce(as_ts, as_day)
 
 
+def years_between(start: str | Column, end: str | Column) -> Column:
+    """Whole days from ``start`` to ``end`` over 365.25, to one decimal (halves away from zero)."""
+    return F.round(F.datediff(col(end), col(start)) / F.lit(365.25), 1)
+
+
 def utc_date(c: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(col(c), F.current_timezone()))

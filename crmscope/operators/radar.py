@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import count_true, iso_date, equals_one, is_one, non_blank, usable_date
+from crmscope.functions.columns import count_true, iso_date, equals_one, is_one, non_blank, usable_date, years_between
 from crmscope.operators.pipeline import won_totals_by_account
 
 # Installed-system family the radar looks for (matched as a case-blind substring).
@@ -106,9 +106,8 @@ def upgrade_state(radar: DataFrame) -> DataFrame:
 def install_age(radar: DataFrame, as_of: str = "2026-06-23") -> DataFrame:
     """Years since the first legacy install (else the primary install), to one decimal, halves away from 0."""
     d = F.coalesce(usable_date("first_install"), usable_date("primary_install"))
-    days = F.datediff(F.lit(as_of).cast("date"), d)
     return radar.select(
-        "account_id", d.alias("install_date"), F.round(days / F.lit(365.25), 1).alias("years_installed")
+        "account_id", d.alias("install_date"), years_between(d, F.lit(as_of).cast("date")).alias("years_installed")
     )
 
 

@@ -18,6 +18,8 @@ from crmscope.functions.columns import (
     ascii_lower,
     cut,
     direction_mark,
+    join_non_empty,
+    safe,
     text_flag,
     text_to_timestamp,
     utc_date,
@@ -164,9 +166,29 @@ def touch_emails(accounts: DataFrame, contacts: DataFrame, email_sends: DataFram
     )
 
 
-def touch_cases(accounts: DataFrame, cases: DataFrame) -> DataFrame:
-    """Cases of known accounts as touches: 'Case #n: subject', STAT flag, priority and urgency."""
+def touch_cases(accounts: DataFrame, cases: DataFrame, redact: bool = False) -> DataFrame:
+    """Cases of known accounts as touches: 'Case #n: subject', STAT flag, priority, urgency and a body.
+
+    The body puts the area of concern, the description and the OPD notes
+    together; ``meta`` lists scan type and patient. ``redact=True`` leaves the
+    patient's name and age out of every column (cases carry animal and owner
+    names).
+    """
     ids = known_accounts(accounts).withColumnRenamed("account_id", "AccountId")
+    concern = safe("Immediate_Area_of_Concern")
+    notes = safe("Notes_on_OPD")
+    body = F.trim(F.concat_ws(
+        "\n\n",
+        F.when(F.coalesce(concern, F.lit("")) != "", F.concat(F.lit("Area of concern: "), concern)),
+        F.coalesce(safe("Description"), F.lit("")),
+        F.when(F.coalesce(notes, F.lit("")) != "", F.concat(F.lit("OPD notes: "), notes)),
+    ))
+    patient = F.lit(None).cast("string") if redact else F.when(
+        F.coalesce(safe("Patient_Name"), F.lit("")) != "",
+        F.concat(F.col("Patient_Name"),
+                 F.when(F.coalesce(safe("Patient_Age"), F.lit("")) != "",
+                        F.concat(F.lit(" (age "), F.col("Patient_Age"), F.lit(")"))).otherwise(F.lit(""))),
+    )
     return cases.join(ids, "AccountId", "left_semi").select(
         F.col("AccountId").alias("account_id"),
         F.col("Id").alias("record_id"),
@@ -178,6 +200,9 @@ def touch_cases(accounts: DataFrame, cases: DataFrame) -> DataFrame:
         text_flag("STAT").alias("stat"),
         F.col("Priority").alias("priority"),
         F.col("Level_of_Urgency").alias("urgency"),
+        join_non_empty(" · ", safe("Status"), safe("Sonographer_Call_Back_Log_Priority"), safe("Type_of_Scan"),
+                       patient).alias("meta"),
+        body.alias("body"),
     )
 
 

@@ -194,7 +194,7 @@ def touch_emails(spark: SparkSession, base: str) -> DataFrame:
 
 def touch_cases(spark: SparkSession, base: str) -> DataFrame:
     s = _snap(spark, base)
-    return touches.touch_cases(s.accounts, s.cases)
+    return touches.touch_cases(s.accounts, s.cases).drop("meta", "body")
 
 
 def touch_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -28,6 +28,7 @@ from crmscope.functions.columns import (
     is_real,
     iso_date,
     join_non_empty,
+    looks_like_id,
     non_blank,
     real,
     safe,
@@ -136,12 +137,6 @@ def notes_by_author(notes: DataFrame, users: DataFrame, edges: DataFrame) -> Dat
 # ---------------------------------------------------------------- feed
 
 
-def looks_like_id(c: str) -> Column:
-    """A 15- or 18-character value whose first three characters are letters or digits (a record id)."""
-    v = F.col(c)
-    return F.coalesce(F.length(v).isin(15, 18) & v.rlike("^[0-9A-Za-z]{3}"), F.lit(False))
-
-
 FEED_TYPES = ("account", "contact", "opportunity", "lead", "case", "task", "asset", "contract")
 
 

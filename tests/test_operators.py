@@ -175,3 +175,39 @@ def jobs_touch_counts(spark, base):
     from crmscope.plans import jobs
 
     return jobs.touch_counts(spark, base)
+
+
+def test_num_first_of_and_id_shapes(spark):
+    df = spark.createDataFrame(
+        [("12.5", None, "", "x"), ("NaN", "0", "b", "001ABCDEFGHIJKLMNO"), ("abc", None, None, "Veterinarianship")],
+        "n string, a string, b string, w string",
+    )
+    rows = df.select(
+        C.num("n").alias("num"), C.first_of("a", "b").alias("first"),
+        C.looks_like_id("w").alias("loose"), C.looks_like_id("w", strict=True).alias("strict"),
+    ).collect()
+    assert rows[0]["num"] == 12.5 and rows[1]["num"] is None and rows[2]["num"] is None
+    assert rows[0]["first"] is None and rows[1]["first"] == "b"
+    assert [r["loose"] for r in rows] == [False, True, False]
+    # A 16-letter word is no id; an 18-character value with a blank inside passes only the loose rule.
+    shapes = spark.createDataFrame([("Veterinary clinic!",)], "w string").select(
+        C.looks_like_id("w").alias("loose"), C.looks_like_id("w", strict=True).alias("strict")
+    ).first()
+    assert shapes["loose"] is True and shapes["strict"] is False
+
+
+def test_case_touch_body_and_redaction(spark):
+    from crmscope.sources.snapshot import SCHEMAS
+
+    # Made-up case: the patient is an invented animal and owner.
+    case = {f: None for f in SCHEMAS["cases"].fieldNames()}
+    case.update(Id="500A", AccountId="001A", CaseNumber="42", Subject="Abdomen read", STAT="Yes",
+                Immediate_Area_of_Concern="liver", Description="Please read", Notes_on_OPD="fasted",
+                Patient_Name="Biscuit Fernhall", Patient_Age="7")
+    cases = spark.createDataFrame([tuple(case[f] for f in SCHEMAS["cases"].fieldNames())], SCHEMAS["cases"])
+    accounts = spark.createDataFrame([("001A",)], "Id string")
+    shown = touches.touch_cases(accounts, cases).first()
+    assert shown["body"] == "Area of concern: liver\n\nPlease read\n\nOPD notes: fasted"
+    assert "Biscuit Fernhall (age 7)" in shown["meta"] and shown["stat"] is True
+    hidden = touches.touch_cases(accounts, cases, redact=True).first()
+    assert "Biscuit" not in (hidden["meta"] or "") and hidden["body"] == shown["body"]
