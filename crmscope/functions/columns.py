@@ -151,6 +151,11 @@ def utc_date(c: str | Column) -> Column:
     return F.to_date(F.to_utc_timestamp(col(c), F.current_timezone()))
 
 
+def utc_text(c: str | Column, pattern: str) -> Column:
+    """An instant rendered as UTC text with a datetime pattern, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(col(c), F.current_timezone()), pattern)
+
+
 def utc_month(c: str | Column) -> Column:
     """First day of the UTC month of an instant."""
     return F.trunc(utc_date(c), "month")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import count_true, equals_one
-from crmscope.plans.storage import shared_root
+from crmscope.plans.storage import has_shared_root, shared_root
 
 SEP = ">"
 
@@ -63,8 +63,15 @@ def _jump(state: DataFrame) -> DataFrame:
 def account_hierarchy(accounts: DataFrame) -> DataFrame:
     """Top-level account, depth and id path of every account; NULL for chains that run into a cycle."""
     spark = accounts.sparkSession
-    shared_root(spark)
-    state = _initial_state(accounts).checkpoint()
+    durable = has_shared_root(spark)
+    if durable:
+        shared_root(spark)
+
+    def cut(df: DataFrame) -> DataFrame:
+        # Reliable checkpoints go to the shared folder; without one the lineage stays (about log2(depth) joins).
+        return df.checkpoint() if durable else df
+
+    state = cut(_initial_state(accounts))
     total = state.count()
     walked = 1
     while True:
@@ -77,7 +84,7 @@ def account_hierarchy(accounts: DataFrame) -> DataFrame:
                 "depth", F.when(F.col("nxt").isNull(), F.col("depth"))
             ).withColumn("path", F.when(F.col("nxt").isNull(), F.col("path")))
             break
-        state = _jump(state).checkpoint()
+        state = cut(_jump(state))
         walked *= 2
     return state.select("account_id", "top_id", F.col("depth").cast("int").alias("depth"), "path")
 

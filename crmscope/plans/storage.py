@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 APP_FOLDER = "crmscope"
 
 
+def has_shared_root(spark: SparkSession) -> bool:
+    """True when the session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; also registers it for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
@@ -59,8 +64,13 @@ def store_keyed(df: DataFrame, name: str, key: str, buckets: int | None = None)
     Bucketing lays rows of one key into one file per bucket, so later joins and
     aggregations on ``key`` read the table without another shuffle. Reading
     back also cuts the lineage: a lost executor recomputes from the files.
+    Without a shared folder (``spark.checkpoint.dir`` unset) the result is
+    returned as a plan, unstored.
     """
     spark = df.sparkSession
+    if not has_shared_root(spark):
+        # Nowhere shared to keep it: hand the plan on unstored rather than write to a machine-local folder.
+        return df
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     table = f"{APP_FOLDER}_{name}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")  # metadata only: the table is external, its files stay

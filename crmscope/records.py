@@ -35,6 +35,7 @@ from crmscope.functions.columns import (
     strip_breaks,
     text_flag,
     text_to_timestamp,
+    utc_text,
 )
 from crmscope.operators.reach import account_edges, known_accounts, parent_links
 from crmscope.operators.touches import ACCOUNT_ID_LENGTH, related_id_windows
@@ -320,7 +321,7 @@ def training_records(training: DataFrame, edges: DataFrame, contacts: DataFrame,
 def contract_timeline(contracts: DataFrame) -> DataFrame:
     """Live contracts with start, co-signed, customer-signed and activated milestones, latest first."""
     live = contracts.where((F.col("IsDeleted") == 0) & F.col("AccountId").isNotNull())
-    created_day = F.date_format(F.col("CreatedDate"), "yyyy-MM-dd")
+    created_day = utc_text("CreatedDate", "yyyy-MM-dd")
     first_known = F.coalesce(real("ActivatedDate"), real("CustomerSignedDate"), real("StartDate"), created_day)
     term = F.col("ContractTerm")
     rows = live.select(
@@ -466,8 +467,8 @@ def touch_visits(accounts: DataFrame, waypoints: DataFrame, users: DataFrame, ro
     reps = users.select(F.col("Id").alias("OwnerId"), F.col("Name").alias("rep"))
     route = routes.select(F.col("Id").alias("RouteId"), F.col("Name").alias("route"),
                           F.col("TravelDistance").alias("route_miles"))
-    arrive = F.date_format("ArrivalTime", "HH:mm")
-    leave = F.date_format("DepartureTime", "HH:mm")
+    arrive = utc_text("ArrivalTime", "HH:mm")
+    leave = utc_text("DepartureTime", "HH:mm")
     span = F.when(arrive.isNotNull() & leave.isNotNull(), F.concat(arrive, F.lit("–"), leave)).otherwise(
         F.coalesce(arrive, leave)
     )
