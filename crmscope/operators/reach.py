@@ -23,16 +23,13 @@ def known_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.select(F.col("Id").alias("account_id")).where(F.col("account_id").isNotNull())
 
 
-def _owned(records: DataFrame, record_type: str, accounts_ids: DataFrame, live_only: bool) -> DataFrame:
+def _owned(records: DataFrame, record_type: str, live_only: bool) -> DataFrame:
     rows = records
     if live_only:
         rows = rows.where(F.col("IsDeleted") == 0)
-    rows = rows.select(F.col("AccountId").alias("account_id"), F.col("Id").alias("record_id")).where(
-        F.col("account_id").isNotNull() & F.col("record_id").isNotNull()
-    )
-    return rows.join(accounts_ids, "account_id", "left_semi").select(
-        "account_id", F.lit(record_type).alias("record_type"), "record_id"
-    )
+    return rows.select(
+        F.col("AccountId").alias("account_id"), F.lit(record_type).alias("record_type"), F.col("Id").alias("record_id")
+    ).where(F.col("account_id").isNotNull() & F.col("record_id").isNotNull())
 
 
 def parent_links(
@@ -45,17 +42,26 @@ def parent_links(
     """(account_id, record_type, record_id) for the account itself, its contacts, opportunities and cases.
 
     These are the records other objects point at (WhatId, WhoId, ParentId...).
-    Contacts are live ones only; opportunities and cases in any state.
+    Contacts are live ones only; opportunities and cases in any state. Rows
+    naming an account that is not in the accounts table are dropped by one
+    join of the union with the account ids (unique, so the join neither adds
+    nor repeats rows). A semi-join would be pushed below the union and read
+    the accounts once per part.
     """
     ids = known_accounts(accounts)
     parts = [
         ids.select("account_id", F.lit("account").alias("record_type"), F.col("account_id").alias("record_id")),
-        _owned(contacts, "contact", ids, live_contacts_only),
-        _owned(opportunities, "opportunity", ids, False),
+        _owned(contacts, "contact", live_contacts_only),
+        _owned(opportunities, "opportunity", False),
     ]
     if cases is not None:
-        parts.append(_owned(cases, "case", ids, False))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(_owned(cases, "case", False))
+    return keep_known(reduce(DataFrame.unionByName, parts), ids)
+
+
+def keep_known(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose account_id is a known account, as one equi-join on the unique account ids."""
+    return rows.join(ids, "account_id", "inner").select(*rows.columns)
 
 
 def account_edges(
@@ -78,13 +84,13 @@ def account_edges(
         F.col("Id").alias("record_id"),
         F.explode(F.array_distinct(F.array(F.col("AccountId"), F.col("WhatId")))).alias("account_id"),
     ).where(F.col("account_id").isNotNull() & F.col("record_id").isNotNull())
-    task_edges = task_refs.join(ids, "account_id", "left_semi").select(
-        "account_id", F.lit("task").alias("record_type"), "record_id"
-    )
     parts = [
         parent_links(accounts, contacts, opportunities, cases),
-        task_edges,
-        _owned(assets, "asset", ids, True),
+        keep_known(
+            task_refs.select("account_id", F.lit("task").alias("record_type"), "record_id")
+            .unionByName(_owned(assets, "asset", True)),
+            ids,
+        ),
     ]
     # Repeated input rows (copies of a task) and two paths to one record collapse here.
     return reduce(DataFrame.unionByName, parts).distinct()

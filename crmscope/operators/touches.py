@@ -39,14 +39,15 @@ def task_kinds(tasks: DataFrame) -> DataFrame:
     return with_task_kind(tasks).select(F.col("Id").alias("task_id"), "kind").distinct()
 
 
-def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame) -> DataFrame:
+def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame,
+                links: DataFrame | None = None) -> DataFrame:
     """Tasks reaching each account by AccountId, WhatId (account or its opportunity) or WhoId (live contact).
 
     The task's own columns are computed once per row before the reference
     fan-out and carried through the join, so task copies and several paths
     to one account collapse in a single distinct (one shuffle).
     """
-    links = parent_links(accounts, contacts, opportunities)
+    links = links if links is not None else parent_links(accounts, contacts, opportunities)
     per_task = with_task_kind(tasks).select(
         F.col("Id").alias("record_id"),
         "kind",
@@ -93,13 +94,14 @@ def related_id_windows(calls: DataFrame, id_col: str, keep: list[str]) -> DataFr
     )
 
 
-def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, call_logs: DataFrame) -> DataFrame:
+def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, call_logs: DataFrame,
+                links: DataFrame | None = None) -> DataFrame:
     """Dialer calls reaching each account by parent record, or by the account id inside the related-ids text.
 
     Both paths carry the call's display columns, so the union needs a single
     distinct to remove copies and double paths.
     """
-    links = parent_links(accounts, contacts, opportunities)
+    links = links if links is not None else parent_links(accounts, contacts, opportunities)
     calls = call_logs.select(
         F.col("Id").alias("call_id"),
         "ParentObjectId",
@@ -223,9 +225,11 @@ def touch_candidates(
     adds further sources with the same columns (SMS, demo bookings, calendar
     events and rep visits where an export carries them).
     """
+    # One link table feeds every source, so Spark reads and broadcasts it once.
+    links = parent_links(accounts, contacts, opportunities)
     parts = [
-        touch_tasks(accounts, contacts, opportunities, tasks).withColumn("title", F.col("subject")),
-        touch_calls(accounts, contacts, opportunities, call_logs),
+        touch_tasks(accounts, contacts, opportunities, tasks, links).withColumn("title", F.col("subject")),
+        touch_calls(accounts, contacts, opportunities, call_logs, links),
         touch_emails(accounts, contacts, email_sends, email_cap).withColumn(
             "title", F.concat_ws(" · ", F.col("list_email_id"), F.col("result"))
         ),
