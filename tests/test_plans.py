@@ -43,3 +43,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(IsDeleted), EqualTo(IsDeleted,0)" in scan
     assert "MobilePhone" not in scan
+
+
+def test_stored_reach_map_needs_no_shuffle_by_record(spark, sf001):
+    edges = jobs.account_edges(spark, sf001)
+    per_record = edges.groupBy("record_id").count()
+    executed = per_record._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in executed
+    assert per_record.count() == edges.select("record_id").distinct().count()
+
+
+def test_stored_timeline_needs_no_shuffle_by_account(spark, sf001):
+    timeline = jobs.touch_timeline(spark, sf001)
+    per_account = timeline.groupBy("account_id").count()
+    assert "Exchange hashpartitioning" not in per_account._jdf.queryExecution().executedPlan().toString()
