@@ -1,4 +1,4 @@
-"""Win probability: trained on closed deals, judged by ROC AUC on the held-out closed deals."""
+"""Win probability: trained on closed deals, measured by ROC AUC on the held-out closed deals."""
 
 from __future__ import annotations
 
