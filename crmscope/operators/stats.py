@@ -21,7 +21,25 @@ def _null_safe_on(keys: list[str]):
     return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
 
 
-def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, buckets: int = 1000,
+def bucket_of(df: DataFrame, bounds: str, value: str, size: int, out: str) -> DataFrame:
+    """Add ``out`` = how many of the sorted ``bounds`` (an array of ``size`` values) are below ``value``.
+
+    A binary search in powers of two: each step is one array lookup and one
+    comparison in its own projection, so a row costs log2(size) steps.
+    """
+    step = 1
+    while step * 2 <= size:
+        step *= 2
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        probe = F.col(out) + F.lit(step)
+        below = (probe <= F.lit(size)) & (F.element_at(F.col(bounds), probe) < F.col(value))
+        df = df.withColumn(out, F.when(F.coalesce(below, F.lit(False)), probe).otherwise(F.col(out)))
+        step //= 2
+    return df
+
+
+def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, buckets: int = 1024,
                    accuracy: int = 10_000, out: str = "quantile") -> DataFrame:
     """Per group of ``keys``, the value at position ceil(q * n) in ascending order (NULL values skipped).
 
@@ -38,9 +56,8 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, b
         F.percentile_approx("_v", fractions, accuracy).alias("_b"),
     )
     bk = bounds.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", "_b")
-    tagged = vals.join(bk, _null_safe_on(keys), "inner").select(
-        *keys, "_v", "_n", F.size(F.filter(F.col("_b"), lambda b: b < F.col("_v"))).alias("_bucket")
-    )
+    joined = vals.join(bk, _null_safe_on(keys), "inner").select(*keys, "_v", "_n", "_b")
+    tagged = bucket_of(joined, "_b", "_v", buckets - 1, "_bucket").select(*keys, "_v", "_n", "_bucket")
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
     cum = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (

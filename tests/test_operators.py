@@ -211,3 +211,12 @@ def test_case_touch_body_and_redaction(spark):
     assert "Biscuit Fernhall (age 7)" in shown["meta"] and shown["stat"] is True
     hidden = touches.touch_cases(accounts, cases, redact=True).first()
     assert "Biscuit" not in (hidden["meta"] or "") and hidden["body"] == shown["body"]
+
+
+def test_bucket_search_counts_bounds_below(spark):
+    rnd = random.Random(3)
+    bounds = sorted(rnd.choice([1.0, 2.0, 2.0, 5.5, 7.0, 9.0]) for _ in range(7))
+    values = [rnd.uniform(0, 10) for _ in range(200)] + bounds
+    df = spark.createDataFrame([(bounds, v) for v in values], "b array<double>, v double")
+    got = [(r["v"], r["k"]) for r in stats.bucket_of(df, "b", "v", len(bounds), "k").collect()]
+    assert all(k == sum(1 for b in bounds if b < v) for v, k in got)
