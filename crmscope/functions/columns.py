@@ -181,8 +181,12 @@ def all_of(conds: list[Column]) -> Column:
 
 
 def join_non_empty(sep: str, *parts: Column) -> Column:
-    """Join the parts that are neither NULL nor '' with ``sep`` ('' when none is left)."""
-    return F.array_join(F.filter(F.array(*parts), lambda v: v.isNotNull() & (v != F.lit(""))), sep)
+    """Join the parts that are neither NULL nor '' with ``sep`` ('' when none is left).
+
+    ``concat_ws`` skips NULLs; turning '' into NULL first makes it skip those
+    too, without an array and a per-row lambda.
+    """
+    return F.concat_ws(sep, *[F.when(p != F.lit(""), p) for p in parts])
 
 
 def cut(c: str | Column, n: int) -> Column:

@@ -166,8 +166,8 @@ def account_flags(accounts: DataFrame) -> DataFrame:
             for name, cond, value in flags
         ]
     )
-    return accounts.select(
-        F.col("Id").alias("account_id"), F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")
+    return accounts.select(F.col("Id").alias("account_id"), F.explode(entries).alias("e")).where(
+        F.col("e").isNotNull()
     ).select("account_id", "e.flag", "e.value")
 
 

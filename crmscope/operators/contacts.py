@@ -66,9 +66,8 @@ def contact_flags(contacts: DataFrame) -> DataFrame:
         entries.append(F.when(text_flag(c), F.struct(F.lit(name).alias("flag"), value.alias("value"))))
     entries.append(F.when(is_real("EmailBouncedDate"), F.struct(F.lit("bounced").alias("flag"), none.alias("value"))))
     entries.append(F.when(is_real("pi_grade"), F.struct(F.lit("grade").alias("flag"), F.col("pi_grade").alias("value"))))
-    return live_contacts(contacts).select(
-        F.col("Id").alias("contact_id"), F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
-    ).select("contact_id", "e.flag", "e.value")
+    rows = live_contacts(contacts).select(F.col("Id").alias("contact_id"), F.explode(F.array(*entries)).alias("e"))
+    return rows.where(F.col("e").isNotNull()).select("contact_id", "e.flag", "e.value")
 
 
 # Milestone slots of the two training tracks; the cardiac track has two slots that are never used.
@@ -82,16 +81,15 @@ def training_milestones(contacts: DataFrame) -> DataFrame:
     """Filled slots of five and latest date (as text) per live contact and track with any progress."""
     tracks = []
     for track, slots in TRAINING_TRACKS:
-        filled = F.filter(
-            F.array(*[F.when(is_real(s), cut(s, 10)) if s else F.lit(None).cast("string") for s in slots]),
-            lambda v: v.isNotNull(),
-        )
-        tracks.append(F.struct(F.lit(track).alias("track"), filled.alias("slots")))
+        used = [s for s in slots if s]
+        filled = sum((F.when(is_real(s), F.lit(1)).otherwise(F.lit(0)) for s in used), F.lit(0))
+        latest = F.greatest(*[F.when(is_real(s), cut(s, 10)) for s in used])
+        tracks.append(F.struct(F.lit(track).alias("track"), filled.alias("filled"), latest.alias("latest")))
     return (
         live_contacts(contacts)
         .select(F.col("Id").alias("contact_id"), F.explode(F.array(*tracks)).alias("t"))
-        .select("contact_id", "t.track", F.size("t.slots").alias("filled"), F.lit(5).alias("total"),
-                F.array_max("t.slots").alias("latest"))
+        .select("contact_id", "t.track", F.col("t.filled").cast("int").alias("filled"), F.lit(5).alias("total"),
+                F.col("t.latest").alias("latest"))
         .where(F.col("filled") > 0)
     )
 

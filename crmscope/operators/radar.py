@@ -72,7 +72,8 @@ def upgrade_radar(
         .join(deals, "account_id", "left")
         .join(owners, "OwnerId", "left")
     )
-    serials = F.array_sort(F.filter(F.coalesce(F.col("_serials"), F.array()), lambda v: v.isNotNull()))
+    # collect_list leaves NULL serials out already.
+    serials = F.array_sort(F.coalesce(F.col("_serials"), F.array()))
     return rows.select(
         "account_id", "clinic", "state", "city", "partner", "primary_system", "primary_install", "owner",
         F.coalesce(F.col("legacy_units"), F.lit(0)).cast("bigint").alias("legacy_units"),

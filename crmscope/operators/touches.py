@@ -54,20 +54,19 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
         text_to_timestamp("ActivityDate").alias("touch_ts"),
         F.col("OwnerId").alias("owner_id"),
         F.col("Subject").alias("subject"),
-        F.filter(
-            F.array(
-                F.struct(F.col("AccountId").alias("ref_id"), F.lit("account").alias("ref_type")),
-                F.struct(F.col("WhatId").alias("ref_id"), F.lit("account").alias("ref_type")),
-                F.struct(F.col("WhatId").alias("ref_id"), F.lit("opportunity").alias("ref_type")),
-                F.struct(F.col("WhoId").alias("ref_id"), F.lit("contact").alias("ref_type")),
-            ),
-            lambda r: r["ref_id"].isNotNull(),
+        F.array(
+            F.struct(F.col("AccountId").alias("ref_id"), F.lit("account").alias("ref_type")),
+            F.struct(F.col("WhatId").alias("ref_id"), F.lit("account").alias("ref_type")),
+            F.struct(F.col("WhatId").alias("ref_id"), F.lit("opportunity").alias("ref_type")),
+            F.struct(F.col("WhoId").alias("ref_id"), F.lit("contact").alias("ref_type")),
         ).alias("refs"),
     )
     # Per-task columns are computed above, once per task; the fan-out only copies them.
     rows = per_task.select(
         "record_id", "kind", "touch_ts", "owner_id", "subject", F.explode("refs").alias("ref")
-    ).select("record_id", "kind", "touch_ts", "owner_id", "subject", "ref.ref_id", "ref.ref_type")
+    ).select("record_id", "kind", "touch_ts", "owner_id", "subject", "ref.ref_id", "ref.ref_type").where(
+        F.col("ref_id").isNotNull()
+    )
     keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
     hits = rows.join(keyed, ["ref_type", "ref_id"], "inner")
     # Copies of a task are identical rows, so a plain distinct (hash aggregate) leaves one per account.
@@ -75,23 +74,21 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
 
 
 def related_id_windows(calls: DataFrame, id_col: str, keep: list[str]) -> DataFrame:
-    """Every 18-character alphanumeric window of RelatedObjectIds, ASCII case folded, as column ``key``.
+    """Every 18-character window of the letter-and-digit runs in RelatedObjectIds, ASCII case folded, as ``key``.
 
     "Contains the account id as a substring" becomes an equality on these
-    windows, which Spark plans as a hash join instead of a nested loop. The
-    text holds a few ids, so there are few windows per call.
+    windows, which Spark plans as a hash join instead of a nested loop. Only
+    runs of 18 or more letters and digits can hold an id, and the text holds a
+    few ids, so there are few windows per call.
     """
-    text = ascii_lower("RelatedObjectIds")
     n = ACCOUNT_ID_LENGTH
-    windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1))),
-        lambda i: F.substring(text, i, n),
-    )
-    return (
-        calls.where(F.length("RelatedObjectIds") >= n)
-        .select(*keep, F.explode(F.array_distinct(windows)).alias("key"))
-        .where(F.col("key").rlike("^[0-9a-z]{18}$"))
+    runs = calls.where(F.length("RelatedObjectIds") >= n).select(
+        *keep, F.explode(F.regexp_extract_all(ascii_lower("RelatedObjectIds"), F.lit(f"([0-9a-z]{{{n},}})"), 1))
+        .alias("_run")
     )
+    return runs.select(
+        *keep, "_run", F.explode(F.sequence(F.lit(1), F.length("_run") - F.lit(n - 1))).alias("_at")
+    ).select(*keep, F.substring("_run", F.col("_at"), F.lit(n)).alias("key"))
 
 
 def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, call_logs: DataFrame,
