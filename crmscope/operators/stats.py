@@ -1,11 +1,13 @@
 """Exact order statistics per group without gathering a group into one task.
 
-``percentile`` style aggregates keep every value of a group in one buffer.
-Here a bounded-memory sketch first splits each group's value range into about
-``buckets`` slices; counting rows per slice locates the slice that holds the
-wanted position, and only that slice's rows are ranked exactly. A group that
-holds a third of all rows is then ranked over roughly 1/``buckets`` of its
-rows.
+``percentile``-style aggregates keep every value of a group in one buffer.
+Here each group's value range is cut into equal-width bins; one pass counts
+rows per bin (with partial aggregation, so a group holding a third of all
+rows is counted on every executor), the bin holding the wanted position is
+kept and cut again. Each round narrows the range by the number of bins, so a
+handful of rounds leaves either a single value or few enough rows to rank
+exactly. Only the per-group state (one row per group) and the per-bin counts
+travel; no group's rows are collected anywhere.
 """
 
 from __future__ import annotations
@@ -15,63 +17,80 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_ROUNDS = 12
+
 
 def _null_safe_on(keys: list[str]):
     """Null-safe equality of ``keys`` with their ``_k_`` copies (still planned as a hash join)."""
     return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
 
 
-def bucket_of(df: DataFrame, bounds: str, value: str, size: int, out: str) -> DataFrame:
-    """Add ``out`` = how many of the sorted ``bounds`` (an array of ``size`` values) are below ``value``.
+def _bin(bins: int):
+    """Bin index of ``_v`` within [``_lo``, ``_hi``]: monotone in the value, 0..bins-1."""
+    width = F.col("_hi") - F.col("_lo")
+    raw = F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(bins))
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)).cast("int")
 
-    A binary search in powers of two: each step is one array lookup and one
-    comparison in its own projection, so a row costs log2(size) steps.
-    """
-    step = 1
-    while step * 2 <= size:
-        step *= 2
-    df = df.withColumn(out, F.lit(0))
-    while step >= 1:
-        probe = F.col(out) + F.lit(step)
-        below = (probe <= F.lit(size)) & (F.element_at(F.col(bounds), probe) < F.col(value))
-        df = df.withColumn(out, F.when(F.coalesce(below, F.lit(False)), probe).otherwise(F.col(out)))
-        step //= 2
-    return df
 
+def _settle(state: DataFrame) -> DataFrame:
+    """Cut the lineage of the small per-group state (reliable checkpoint when a shared folder is set)."""
+    return state.checkpoint() if state.sparkSession.sparkContext.getCheckpointDir() else state.cache()
 
-def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, buckets: int = 1024,
-                   accuracy: int = 10_000, out: str = "quantile") -> DataFrame:
+
+def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, bins: int = 1024,
+                   rank_rows: int = 200_000, out: str = "quantile") -> DataFrame:
     """Per group of ``keys``, the value at position ceil(q * n) in ascending order (NULL values skipped).
 
     For q = 0.5 this is the lower median. Groups are matched null-safely, so a
     NULL key is a group of its own. Returns ``keys`` + ``out``; groups without
-    values give no row. ``keys`` must not be empty.
+    values give no row. A group is ranked row by row only once at most
+    ``rank_rows`` of its rows remain in range. ``keys`` must not be empty.
     """
     if not keys:
         raise ValueError("lower_quantile needs at least one group key")
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_b"),
-    )
-    bk = bounds.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", "_b")
-    joined = vals.join(bk, _null_safe_on(keys), "inner").select(*keys, "_v", "_n", "_b")
-    tagged = bucket_of(joined, "_b", "_v", buckets - 1, "_bucket").select(*keys, "_v", "_n", "_bucket")
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-    cum = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = (
-        per_bucket.withColumn("_upto", F.sum("_c").over(cum))
-        .withColumn("_target", F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1)))
-        .where((F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_c") < F.col("_target")))
-        .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_k_bucket"),
-                (F.col("_target") - (F.col("_upto") - F.col("_c"))).alias("_pos"))
+    # Per group: wanted position, rows below the current range, rows inside it, and the range itself.
+    state = _settle(vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_in"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    ).select(
+        *keys, F.greatest(F.ceil(F.col("_in") * F.lit(q)), F.lit(1)).cast("bigint").alias("_target"),
+        F.lit(0).cast("bigint").alias("_below"), "_in", "_lo", "_hi",
+    ))
+    renamed = [F.col(k).alias(f"_k_{k}") for k in keys]
+    for _ in range(MAX_ROUNDS):
+        open_groups = state.where((F.col("_in") > rank_rows) & (F.col("_lo") < F.col("_hi")))
+        if open_groups.isEmpty():
+            break
+        inside = vals.join(open_groups.select(*renamed, "_lo", "_hi"), _null_safe_on(keys), "inner").where(
+            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+        )
+        hist = inside.groupBy(*keys, _bin(bins).alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
+        )
+        upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        reached = F.col("_below") + F.col("_cum")
+        chosen = (
+            hist.join(open_groups.select(*renamed, "_target", "_below"), _null_safe_on(keys), "inner")
+            .withColumn("_cum", F.sum("_c").over(upto))
+            .where((reached >= F.col("_target")) & (reached - F.col("_c") < F.col("_target")))
+            .select(*renamed, (reached - F.col("_c")).alias("_nbelow"), F.col("_c").alias("_nin"),
+                    F.col("_blo").alias("_nlo"), F.col("_bhi").alias("_nhi"))
+        )
+        # The chosen bin's own min and max become the range: bins are monotone in the value, so exactly
+        # that bin's rows fall inside it next round.
+        state = _settle(state.join(chosen, _null_safe_on(keys), "left").select(
+            *keys, "_target",
+            F.coalesce("_nbelow", "_below").alias("_below"), F.coalesce("_nin", "_in").alias("_in"),
+            F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"),
+        ))
+    # A single remaining value is the answer; otherwise rank the few rows left in range.
+    settled = state.where(F.col("_lo") == F.col("_hi")).select(*keys, F.col("_lo").alias(out))
+    pending = state.where(F.col("_lo") < F.col("_hi")).select(
+        *renamed, "_lo", "_hi", (F.col("_target") - F.col("_below")).alias("_pos")
     )
-    on2 = _null_safe_on(keys) & (F.col("_bucket") == F.col("_k_bucket"))
-    slice_rows = tagged.join(located, on2, "inner").select(*keys, "_v", "_pos")
-    w = Window.partitionBy(*keys).orderBy("_v")
-    return (
-        slice_rows.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == F.col("_pos"))
-        .select(*keys, F.col("_v").alias(out))
+    rows = vals.join(pending, _null_safe_on(keys), "inner").where(
+        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
+    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")))
+    picked = ranked.where(F.col("_r") == F.col("_pos")).select(*keys, F.col("_v").alias(out))
+    return settled.unionByName(picked)

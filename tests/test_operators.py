@@ -117,13 +117,19 @@ def test_lower_quantile_matches_brute_force(spark):
         for _ in range(n):
             rows.append((g, rnd.choice([None, rnd.uniform(-50, 50), float(rnd.randint(0, 5))])))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.5, buckets=16).collect()}
-    for g in ["a", "b", None, "skewed"]:
-        vals = sorted(v for k, v in rows if k == g and v is not None)
-        if not vals:
-            assert g not in got
-            continue
-        assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+    for bins, rank_rows in ((8, 20), (1024, 200_000)):
+        got = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.5, bins=bins,
+                                                                   rank_rows=rank_rows).collect()}
+        for g in ["a", "b", None, "skewed"]:
+            vals = sorted(v for k, v in rows if k == g and v is not None)
+            if not vals:
+                assert g not in got
+                continue
+            assert got[g] == vals[(len(vals) + 1) // 2 - 1], (bins, g)
+    # Other positions too: the 90th percentile with refinement rounds.
+    p90 = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.9, bins=4, rank_rows=10).collect()}
+    vals = sorted(v for k, v in rows if k == "skewed" and v is not None)
+    assert p90["skewed"] == vals[-(-len(vals) * 9 // 10) - 1]
 
 
 def test_approximate_reach_within_five_percent(spark, sf001):
@@ -211,12 +217,3 @@ def test_case_touch_body_and_redaction(spark):
     assert "Biscuit Fernhall (age 7)" in shown["meta"] and shown["stat"] is True
     hidden = touches.touch_cases(accounts, cases, redact=True).first()
     assert "Biscuit" not in (hidden["meta"] or "") and hidden["body"] == shown["body"]
-
-
-def test_bucket_search_counts_bounds_below(spark):
-    rnd = random.Random(3)
-    bounds = sorted(rnd.choice([1.0, 2.0, 2.0, 5.5, 7.0, 9.0]) for _ in range(7))
-    values = [rnd.uniform(0, 10) for _ in range(200)] + bounds
-    df = spark.createDataFrame([(bounds, v) for v in values], "b array<double>, v double")
-    got = [(r["v"], r["k"]) for r in stats.bucket_of(df, "b", "v", len(bounds), "k").collect()]
-    assert all(k == sum(1 for b in bounds if b < v) for v, k in got)
