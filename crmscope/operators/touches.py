@@ -40,20 +40,22 @@ def task_kinds(tasks: DataFrame) -> DataFrame:
 
 
 def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame,
-                links: DataFrame | None = None) -> DataFrame:
+                links: DataFrame | None = None, detail: bool = True) -> DataFrame:
     """Tasks reaching each account by AccountId, WhatId (account or its opportunity) or WhoId (live contact).
 
     The task's own columns are computed once per row before the reference
     fan-out and carried through the join, so task copies and several paths
-    to one account collapse in a single distinct (one shuffle).
+    to one account collapse in a single distinct (one shuffle). With
+    ``detail=False`` owner and subject are left empty, so jobs that only count
+    or date touches shuffle narrow rows.
     """
     links = links if links is not None else parent_links(accounts, contacts, opportunities)
     per_task = with_task_kind(tasks).select(
         F.col("Id").alias("record_id"),
         "kind",
         text_to_timestamp("ActivityDate").alias("touch_ts"),
-        F.col("OwnerId").alias("owner_id"),
-        F.col("Subject").alias("subject"),
+        (F.col("OwnerId") if detail else F.lit(None).cast("string")).alias("owner_id"),
+        (F.col("Subject") if detail else F.lit(None).cast("string")).alias("subject"),
         F.array(
             F.struct(F.col("AccountId").alias("ref_id"), F.lit("account").alias("ref_type")),
             F.struct(F.col("WhatId").alias("ref_id"), F.lit("account").alias("ref_type")),
@@ -92,7 +94,7 @@ def related_id_windows(calls: DataFrame, id_col: str, keep: list[str]) -> DataFr
 
 
 def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, call_logs: DataFrame,
-                links: DataFrame | None = None) -> DataFrame:
+                links: DataFrame | None = None, detail: bool = True) -> DataFrame:
     """Dialer calls reaching each account by parent record, or by the account id inside the related-ids text.
 
     Both paths carry the call's display columns, so the union needs a single
@@ -108,7 +110,8 @@ def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
         .when(F.col("CallDuration") > 0, F.col("CallDuration"))
         .alias("duration_s"),
         direction_mark("CallType").alias("direction"),
-        F.coalesce(F.col("AICallPurpose"), F.col("CallDisposition"), F.lit("Call")).alias("title"),
+        (F.coalesce(F.col("AICallPurpose"), F.col("CallDisposition"), F.lit("Call")) if detail
+         else F.lit(None).cast("string")).alias("title"),
     )
     detail_cols = ["call_id", "touch_ts", "duration_s", "direction", "title"]
     keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
@@ -215,20 +218,22 @@ def touch_candidates(
     cases: DataFrame,
     email_cap: int = 300,
     extra: list[DataFrame] | None = None,
+    detail: bool = True,
 ) -> DataFrame:
     """Union of the touch sources as (account_id, record_id, kind, touch_ts, title), each pair once.
 
     Tasks, dialer calls, marketing e-mails and cases always feed it; ``extra``
     adds further sources with the same columns (SMS, demo bookings, calendar
-    events and rep visits where an export carries them).
+    events and rep visits where an export carries them). ``detail=False``
+    leaves titles empty for jobs that only count or date touches.
     """
     # One link table feeds every source, so Spark reads and broadcasts it once.
     links = parent_links(accounts, contacts, opportunities)
     parts = [
-        touch_tasks(accounts, contacts, opportunities, tasks, links).withColumn("title", F.col("subject")),
-        touch_calls(accounts, contacts, opportunities, call_logs, links),
+        touch_tasks(accounts, contacts, opportunities, tasks, links, detail).withColumn("title", F.col("subject")),
+        touch_calls(accounts, contacts, opportunities, call_logs, links, detail),
         touch_emails(accounts, contacts, email_sends, email_cap).withColumn(
-            "title", F.concat_ws(" · ", F.col("list_email_id"), F.col("result"))
+            "title", F.concat_ws(" · ", F.col("list_email_id"), F.col("result")) if detail else F.lit(None)
         ),
         touch_cases(accounts, cases),
     ]

@@ -27,7 +27,7 @@ def account_360(s: Snapshot) -> DataFrame:
     )
     parents = s.accounts.select(F.col("Id").alias("ParentId"), F.col("Name").alias("parent_name"))
     owners = s.users.select(F.col("Id").alias("OwnerId"), F.col("Name").alias("owner_name"))
-    candidates = snapshot_candidates(s)
+    candidates = snapshot_candidates(s, detail=False)
     touch_stats = candidates.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("touches"), F.max("touch_ts").alias("last_touch")
     )

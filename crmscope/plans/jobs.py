@@ -169,8 +169,8 @@ def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- touches
 
 
-def _candidates(s: Snapshot) -> DataFrame:
-    return snapshot_candidates(s)
+def _candidates(s: Snapshot, detail: bool = True) -> DataFrame:
+    return snapshot_candidates(s, detail)
 
 
 def task_kind(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +198,7 @@ def touch_cases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def touch_counts(spark: SparkSession, base: str) -> DataFrame:
-    return touches.touch_counts(_candidates(_snap(spark, base)))
+    return touches.touch_counts(_candidates(_snap(spark, base), detail=False))
 
 
 def touch_timeline(spark: SparkSession, base: str, cap: int = 300) -> DataFrame:
@@ -208,7 +208,7 @@ def touch_timeline(spark: SparkSession, base: str, cap: int = 300) -> DataFrame:
 
 def account_touch_recency(spark: SparkSession, base: str, as_of: str = "2026-03-25") -> DataFrame:
     s = _snap(spark, base)
-    return touches.account_touch_recency(s.accounts, _candidates(s), as_of)
+    return touches.account_touch_recency(s.accounts, _candidates(s, detail=False), as_of)
 
 
 def call_related_ids(spark: SparkSession, base: str) -> DataFrame:
