@@ -338,6 +338,28 @@ def touch_kind_by_month(tasks: DataFrame) -> DataFrame:
     )
 
 
+def rep_coverage(accounts: DataFrame, recency: DataFrame, users: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per account owner: live accounts owned, touched within ``window_days`` of the as-of day, never touched.
+
+    ``recency`` is the output of ``account_touch_recency`` (one row per live
+    account). A sales manager reads it as "how much of each rep's book was
+    worked lately"; owners without a user row keep their id with no name.
+    """
+    owned = accounts.where(F.col("IsDeleted") == 0).select(F.col("Id").alias("account_id"),
+                                                          F.col("OwnerId").alias("owner_id"))
+    rows = owned.join(recency.select("account_id", "days_since"), "account_id", "left")
+    per_owner = rows.groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(F.col("days_since") <= window_days).cast("bigint").alias("touched_recently"),
+        F.count_if(F.col("days_since").isNull()).cast("bigint").alias("never_touched"),
+    )
+    names = users.select(F.col("Id").alias("owner_id"), F.col("Name").alias("owner_name"))
+    return per_owner.join(names, "owner_id", "left").select(
+        "owner_id", "owner_name", "accounts", "touched_recently", "never_touched",
+        (F.col("touched_recently") / F.col("accounts")).alias("coverage"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 _KIND_SQL = """CASE
@@ -502,3 +524,15 @@ u AS (SELECT DISTINCT task_id, kind, CAST(date_trunc('month', timezone('UTC', Cr
       FROM task_kinds),
 k AS (SELECT month, kind, count(*) AS tasks FROM u GROUP BY ALL)
 SELECT month, kind, tasks, tasks / sum(tasks) OVER (PARTITION BY month) AS share FROM k"""
+
+REP_COVERAGE_SQL = f"""WITH recency AS ({ACCOUNT_TOUCH_RECENCY_SQL}),
+per_owner AS (
+  SELECT a.OwnerId AS owner_id, count(*) AS accounts,
+    count(*) FILTER (WHERE r.days_since <= 90) AS touched_recently,
+    count(*) FILTER (WHERE r.days_since IS NULL) AS never_touched
+  FROM accounts a LEFT JOIN recency r ON r.account_id = a.Id
+  WHERE a.IsDeleted = 0 GROUP BY 1
+)
+SELECT p.owner_id, u.Name AS owner_name, p.accounts, p.touched_recently, p.never_touched,
+  p.touched_recently / p.accounts AS coverage
+FROM per_owner p LEFT JOIN users u ON u.Id = p.owner_id"""

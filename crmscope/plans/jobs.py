@@ -211,6 +211,12 @@ def account_touch_recency(spark: SparkSession, base: str, as_of: str = "2026-03-
     return touches.account_touch_recency(s.accounts, _candidates(s, detail=False), as_of)
 
 
+def rep_coverage(spark: SparkSession, base: str, as_of: str = "2026-03-25", window_days: int = 90) -> DataFrame:
+    s = _snap(spark, base)
+    recency = touches.account_touch_recency(s.accounts, _candidates(s, detail=False), as_of)
+    return touches.rep_coverage(s.accounts, recency, s.users, window_days)
+
+
 def call_related_ids(spark: SparkSession, base: str) -> DataFrame:
     s = _snap(spark, base)
     return touches.call_related_ids(s.call_logs, s.accounts)

@@ -49,6 +49,7 @@ CASES = {
     "touch_counts": (jobs.touch_counts, touches.TOUCH_COUNTS_SQL),
     "touch_timeline": (jobs.touch_timeline, touches.TOUCH_TIMELINE_SQL),
     "account_touch_recency": (jobs.account_touch_recency, touches.ACCOUNT_TOUCH_RECENCY_SQL),
+    "rep_coverage": (jobs.rep_coverage, touches.REP_COVERAGE_SQL),
     "call_related_ids": (jobs.call_related_ids, touches.CALL_RELATED_IDS_SQL),
     "rep_activity_weekly": (jobs.rep_activity_weekly, touches.REP_ACTIVITY_WEEKLY_SQL),
     "touch_kind_by_month": (jobs.touch_kind_by_month, touches.TOUCH_KIND_BY_MONTH_SQL),
