@@ -29,52 +29,63 @@ def _snap(spark: SparkSession, base: str) -> Snapshot:
 
 def account_search(spark: SparkSession, base: str, term: str = "ridge", state: str | None = None,
                    partner: str | None = None, system: str | None = None, limit: int = 500) -> DataFrame:
+    """Live accounts matching a text in five columns, with facets, counts and won total; first 500."""
     s = _snap(spark, base)
     return acc_ops.account_search(s.accounts, s.contacts, s.opportunities, term, state, partner, system, limit)
 
 
 def facet_values(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-empty state and system values offered as search facets."""
     return acc_ops.facet_values(_snap(spark, base).accounts)
 
 
 def snapshot_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """One row of snapshot totals: live accounts and partners, live contacts, opportunities, tasks, won amount."""
     s = _snap(spark, base)
     return pipeline.snapshot_kpis(s.accounts, s.contacts, s.opportunities, s.tasks)
 
 
 def account_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Header of every account: parent or group, owner, won total, live contacts, opportunities, address."""
     s = _snap(spark, base)
     return acc_ops.account_profile(s.accounts, s.users, s.contacts, s.opportunities)
 
 
 def account_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Status flags of every account in long form."""
     return acc_ops.account_flags(_snap(spark, base).accounts)
 
 
 def contract_countdown(spark: SparkSession, base: str, as_of: str = "2026-06-22") -> DataFrame:
+    """Days until each account's package, support and hardware contract end dates, with a band."""
     return acc_ops.contract_countdown(_snap(spark, base).accounts, as_of)
 
 
 def account_name_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of live accounts with the same normalised name and city."""
     return acc_ops.account_name_duplicates(_snap(spark, base).accounts)
 
 
 def installed_assets(spark: SparkSession, base: str) -> DataFrame:
+    """Live equipment of every account with serial fallback, contact name and competitor flag."""
     s = _snap(spark, base)
     return acc_ops.installed_assets(s.assets, s.contacts)
 
 
 def account_hierarchy(spark: SparkSession, base: str) -> DataFrame:
+    """Top-level account, depth and id path of every account (NULL on cycles)."""
     return hierarchy.account_hierarchy(_snap(spark, base).accounts)
 
 
 def group_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Won amount, live contacts, members and tasks rolled up to each top-level account."""
     s = _snap(spark, base)
     tree = hierarchy.account_hierarchy(s.accounts)
     return hierarchy.group_rollup(tree, s.accounts, s.contacts, s.opportunities, s.tasks)
 
 
 def account_edges(spark: SparkSession, base: str) -> DataFrame:
+    """The reach map, stored bucketed by record id for the jobs that join on it."""
     s = _snap(spark, base)
     edges = reach.account_edges(s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets)
     # Readers join on the record id (ParentId, WhatId, ... = record_id); bucketing by it lets them skip the
@@ -83,6 +94,7 @@ def account_edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, base: str) -> DataFrame:
+    """Opportunities without a known account, with their amounts."""
     s = _snap(spark, base)
     return reach.orphan_records(s.opportunities, s.accounts)
 
@@ -91,32 +103,39 @@ def orphan_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Live contacts with an account and a display name."""
     return con_ops.account_contacts(_snap(spark, base).contacts)
 
 
 def contact_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Flags of every live contact in long form."""
     return con_ops.contact_flags(_snap(spark, base).contacts)
 
 
 def training_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Training progress of every live contact on the abdominal and cardiac tracks."""
     return con_ops.training_milestones(_snap(spark, base).contacts)
 
 
 def contact_engagement(spark: SparkSession, base: str, since: str = "2025-06-01") -> DataFrame:
+    """Engagement sums per live contact since a date; silent accounts left out."""
     s = _snap(spark, base)
     return con_ops.contact_engagement(s.contacts, s.contact_metrics, since)
 
 
 def engagement_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly engagement per account over its live contacts."""
     s = _snap(spark, base)
     return con_ops.engagement_trend(s.contacts, s.contact_metrics)
 
 
 def contact_email_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses shared by several live contacts."""
     return con_ops.contact_email_collisions(_snap(spark, base).contacts)
 
 
 def contact_last_touch(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks and calls aimed at each live contact, with the latest times."""
     s = _snap(spark, base)
     return con_ops.contact_last_touch(s.contacts, s.tasks, s.call_logs)
 
@@ -125,44 +144,54 @@ def contact_last_touch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opportunity_status(spark: SparkSession, base: str) -> DataFrame:
+    """Opportunities labelled won, lost or open with the account's won total."""
     return pipeline.opportunity_status(_snap(spark, base).opportunities)
 
 
 def lost_reason_mix(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The most frequent loss reasons per account."""
     return pipeline.lost_reason_mix(_snap(spark, base).opportunities, n)
 
 
 def sales_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Opportunities, won opportunities and won amount over everything."""
     return pipeline.sales_kpis(_snap(spark, base).opportunities)
 
 
 def won_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Won amount and count by close year."""
     return pipeline.won_by_year(_snap(spark, base).opportunities)
 
 
 def top_won_accounts(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
+    """Leaderboard of accounts by won amount, unknown accounts kept as a group."""
     s = _snap(spark, base)
     return pipeline.top_won_accounts(s.opportunities, s.accounts, n)
 
 
 def open_deals_by_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Open deals by stage with amounts."""
     return pipeline.open_deals_by_stage(_snap(spark, base).opportunities)
 
 
 def win_rate_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Win rate and won amount of closed deals by lead source."""
     return pipeline.win_rate_by_source(_snap(spark, base).opportunities)
 
 
 def owner_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Won deals and amount per opportunity owner."""
     s = _snap(spark, base)
     return pipeline.owner_leaderboard(s.opportunities, s.users)
 
 
 def deal_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of won amounts per deal type."""
     return pipeline.deal_amount_quantiles(_snap(spark, base).opportunities)
 
 
 def stage_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of recorded stage changes from old to new stage."""
     return pipeline.stage_transitions(_snap(spark, base).field_history)
 
 
@@ -174,68 +203,82 @@ def _candidates(s: Snapshot, detail: bool = True) -> DataFrame:
 
 
 def task_kind(spark: SparkSession, base: str) -> DataFrame:
+    """Touch kind of every distinct task."""
     return touches.task_kinds(_snap(spark, base).tasks)
 
 
 def touch_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks reaching each account, with kind, time, owner and subject."""
     s = _snap(spark, base)
     return touches.touch_tasks(s.accounts, s.contacts, s.opportunities, s.tasks)
 
 
 def touch_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Dialer calls reaching each account by parent record or related-ids text."""
     s = _snap(spark, base)
     return touches.touch_calls(s.accounts, s.contacts, s.opportunities, s.call_logs).drop("title")
 
 
 def touch_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Marketing e-mails to each account's live contacts, latest 300 per account."""
     s = _snap(spark, base)
     return touches.touch_emails(s.accounts, s.contacts, s.email_sends)
 
 
 def touch_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Cases of each account as timeline touches."""
     s = _snap(spark, base)
     return touches.touch_cases(s.accounts, s.cases).drop("meta", "body")
 
 
 def touch_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Touches per account and kind before the timeline cap."""
     return touches.touch_counts(_candidates(_snap(spark, base), detail=False))
 
 
 def touch_timeline(spark: SparkSession, base: str, cap: int = 300) -> DataFrame:
+    """The ranked touch timeline (300 per account), stored bucketed by account."""
     timeline = touches.touch_timeline(_candidates(_snap(spark, base)), cap)
     return store_keyed(timeline, "touch_timeline", "account_id")
 
 
 def account_touch_recency(spark: SparkSession, base: str, as_of: str = "2026-03-25") -> DataFrame:
+    """Last touch of every live account and days since, with a neglect band."""
     s = _snap(spark, base)
     return touches.account_touch_recency(s.accounts, _candidates(s, detail=False), as_of)
 
 
 def rep_coverage(spark: SparkSession, base: str, as_of: str = "2026-03-25", window_days: int = 90) -> DataFrame:
+    """Per account owner, how much of the book was touched lately."""
     s = _snap(spark, base)
     recency = touches.account_touch_recency(s.accounts, _candidates(s, detail=False), as_of)
     return touches.rep_coverage(s.accounts, recency, s.users, window_days)
 
 
 def call_related_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Record ids inside each call's related-ids text and the accounts they name."""
     s = _snap(spark, base)
     return touches.call_related_ids(s.call_logs, s.accounts)
 
 
 def rep_activity_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct tasks per owner, week and kind."""
     return touches.rep_activity_weekly(_snap(spark, base).tasks)
 
 
 def touch_kind_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct tasks per month and kind with the month's share."""
     return touches.touch_kind_by_month(_snap(spark, base).tasks)
 
 
 def field_history_log(spark: SparkSession, base: str, cap: int = 500) -> DataFrame:
+    """Latest 500 field changes per account with the acting user."""
     s = _snap(spark, base)
     return history.field_history_log(s.accounts, s.opportunities, s.contacts, s.cases, s.field_history, s.users, cap)
 
 
 def account_360(spark: SparkSession, base: str) -> DataFrame:
+    """The account detail page as one wide row per account, stored bucketed by account."""
     wide = build_account_360(_snap(spark, base))
     return store_keyed(wide, "account_360", "account_id")
 
@@ -244,22 +287,27 @@ def account_360(spark: SparkSession, base: str) -> DataFrame:
 
 
 def email_list_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Sends, recipients, opens, clicks and bounces per marketing e-mail."""
     return activity.email_list_summary(_snap(spark, base).email_sends)
 
 
 def approx_list_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct recipients per marketing e-mail."""
     return activity.approx_list_reach(_snap(spark, base).email_sends)
 
 
 def call_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Calls, connected calls and talk time per agent."""
     return activity.call_outcome_summary(_snap(spark, base).call_logs)
 
 
 def case_callback_sla(spark: SparkSession, base: str) -> DataFrame:
+    """Callback counts and exact lower-median minutes to first callback per priority."""
     return activity.case_callback_sla(_snap(spark, base).cases)
 
 
 def case_volume_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Cases per month and scan type with STAT and closed counts."""
     return activity.case_volume_by_month(_snap(spark, base).cases)
 
 
@@ -271,38 +319,46 @@ def _radar(s: Snapshot) -> DataFrame:
 
 
 def upgrade_radar(spark: SparkSession, base: str) -> DataFrame:
+    """Live clinics running the legacy system family, with unit and deal facts."""
     return _radar(_snap(spark, base))
 
 
 def upgrade_state(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each radar clinic is already upgraded, and why."""
     return radar.upgrade_state(_radar(_snap(spark, base)))
 
 
 def install_age(spark: SparkSession, base: str, as_of: str = "2026-06-23") -> DataFrame:
+    """Years since each radar clinic's legacy install."""
     return radar.install_age(_radar(_snap(spark, base)), as_of)
 
 
 def radar_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline counts of the upgrade radar."""
     return radar.radar_kpis(_radar(_snap(spark, base)))
 
 
 def radar_by_territory(spark: SparkSession, base: str) -> DataFrame:
+    """Radar clinics, clinics needing upgrade and units per territory."""
     s = _snap(spark, base)
     return radar.radar_by_territory(_radar(s), s.accounts)
 
 
 def upgrade_call_list(spark: SparkSession, base: str, as_of: str = "2026-06-23", states=None, owners=None,
                       partner_only: bool = True, hide_upgraded: bool = True) -> DataFrame:
+    """Radar clinics to call about an upgrade, with filters."""
     s = _snap(spark, base)
     return radar.upgrade_call_list(_radar(s), s.accounts, as_of, states, owners, partner_only, hide_upgraded)
 
 
 def deals_in_flight(spark: SparkSession, base: str, as_of: str = "2026-06-23") -> DataFrame:
+    """Open external upgrade deals on radar clinics with warnings and stage rank."""
     s = _snap(spark, base)
     return radar.deals_in_flight(_radar(s), s.upgrade_deals, as_of).drop("open_deals")
 
 
 def deal_hygiene(spark: SparkSession, base: str, as_of: str = "2026-06-23") -> DataFrame:
+    """In-flight upgrade deals that are stale or duplicated."""
     s = _snap(spark, base)
     return radar.deal_hygiene(radar.deals_in_flight(_radar(s), s.upgrade_deals, as_of))
 
@@ -311,10 +367,12 @@ def deal_hygiene(spark: SparkSession, base: str, as_of: str = "2026-06-23") -> D
 
 
 def schema_contract(spark: SparkSession, base: str) -> DataFrame:
+    """Expected and found columns of every export table."""
     return quality.schema_contract(spark, base)
 
 
 def id_reference_check(spark: SparkSession, base: str) -> DataFrame:
+    """Non-null and dangling values of every record-id reference column."""
     s = _snap(spark, base)
     names = {t for ref in quality.ID_REFERENCES for t in (ref[0], ref[2])}
     return quality.id_reference_check({n: s.table(n) for n in names})
@@ -345,6 +403,7 @@ def incremental_task_load(spark: SparkSession, base: str, slices: int = 10, stop
 
 
 def win_probability(spark: SparkSession, base: str) -> DataFrame:
+    """Win probability of open and held-out closed deals from a model trained on closed deals."""
     return scoring.win_probability(_snap(spark, base).opportunities)
 
 

@@ -122,18 +122,22 @@ def contact_engagement_stream(spark: SparkSession, metrics_path: str, checkpoint
 
 
 def touch_counts_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the task-touch stream over a snapshot's tasks table (resumes from its checkpoint)."""
     return touch_counts_stream(spark, table_path(base, "tasks"))
 
 
 def field_change_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the field-change stream over a snapshot's field history (resumes from its checkpoint)."""
     return field_change_stream(spark, table_path(base, "field_history"))
 
 
 def email_sends_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the marketing-send stream over a snapshot's sends table (resumes from its checkpoint)."""
     return email_sends_stream(spark, table_path(base, "email_sends"))
 
 
 def contact_engagement_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the engagement stream over a snapshot's monthly metrics (resumes from its checkpoint)."""
     return contact_engagement_stream(spark, table_path(base, "contact_metrics"))
 
 
