@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "crmscope"
+# Version of the restart-state layout (stream checkpoints, slice logs). A stream's checkpoint only fits
+# the query that wrote it, so a change to a stateful job's query bumps this and starts fresh state.
+STATE_LAYOUT = "3"
 
 
 def has_shared_root(spark: SparkSession) -> bool:
@@ -49,8 +52,8 @@ def fingerprint(*values: str) -> str:
 
 
 def state_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Stable folder for a job's restart state over the given inputs."""
-    return app_path(spark, "state", job, fingerprint(*inputs))
+    """Stable folder for a job's restart state over the given inputs (and the current state layout)."""
+    return app_path(spark, "state", job, fingerprint(*inputs, STATE_LAYOUT))
 
 
 def run_path(spark: SparkSession, name: str) -> str:
@@ -74,8 +77,10 @@ def store_keyed(df: DataFrame, name: str, key: str, buckets: int | None = None)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     table = f"{APP_FOLDER}_{name}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")  # metadata only: the table is external, its files stay
+    # Hash-partitioning by the key first puts each bucket in one task, so the write makes one file per
+    # bucket instead of one per bucket per task.
     (
-        df.write.format("parquet")
+        df.repartition(n, key).write.format("parquet")
         .bucketBy(n, key)
         .sortBy(key)
         .option("path", run_path(spark, name))
