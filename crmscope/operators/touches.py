@@ -28,7 +28,7 @@ from crmscope.functions.columns import (
     week_monday,
 )
 from crmscope.functions.kinds import with_task_kind
-from crmscope.operators.reach import known_accounts, parent_links
+from crmscope.operators.reach import keep_known, known_accounts, parent_links
 
 CANDIDATE_COLUMNS = ("account_id", "record_id", "kind", "touch_ts", "title")
 ACCOUNT_ID_LENGTH = 18
@@ -40,9 +40,13 @@ def task_kinds(tasks: DataFrame) -> DataFrame:
 
 
 def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame,
-                links: DataFrame | None = None, detail: bool = True) -> DataFrame:
+                links: DataFrame | None = None, detail: bool = True, leads: DataFrame | None = None,
+                task_relations: DataFrame | None = None) -> DataFrame:
     """Tasks reaching each account by AccountId, WhatId (account or its opportunity) or WhoId (live contact).
 
+    Where an export carries them, two more paths count: WhoId naming a lead
+    converted into the account (``leads``), and a task relation naming the
+    account, one of its live contacts or opportunities (``task_relations``).
     The task's own columns are computed once per row before the reference
     fan-out and carried through the join, so task copies and several paths
     to one account collapse in a single distinct (one shuffle). With
@@ -50,6 +54,14 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
     or date touches shuffle narrow rows.
     """
     links = links if links is not None else parent_links(accounts, contacts, opportunities)
+    keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
+    if leads is not None:
+        converted = leads.select(
+            F.col("ConvertedAccountId").alias("account_id"), F.lit("lead").alias("ref_type"),
+            F.col("Id").alias("ref_id"),
+        ).where(F.col("ref_id").isNotNull())
+        keyed = keyed.unionByName(keep_known(converted, known_accounts(accounts)))
+    details = ["record_id", "kind", "touch_ts", "owner_id", "subject"]
     per_task = with_task_kind(tasks).select(
         F.col("Id").alias("record_id"),
         "kind",
@@ -61,18 +73,21 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
             F.struct(F.col("WhatId").alias("ref_id"), F.lit("account").alias("ref_type")),
             F.struct(F.col("WhatId").alias("ref_id"), F.lit("opportunity").alias("ref_type")),
             F.struct(F.col("WhoId").alias("ref_id"), F.lit("contact").alias("ref_type")),
+            F.struct(F.col("WhoId").alias("ref_id"), F.lit("lead").alias("ref_type")),
         ).alias("refs"),
     )
     # Per-task columns are computed above, once per task; the fan-out only copies them.
-    rows = per_task.select(
-        "record_id", "kind", "touch_ts", "owner_id", "subject", F.explode("refs").alias("ref")
-    ).select("record_id", "kind", "touch_ts", "owner_id", "subject", "ref.ref_id", "ref.ref_type").where(
-        F.col("ref_id").isNotNull()
-    )
-    keyed = links.select("account_id", F.col("record_type").alias("ref_type"), F.col("record_id").alias("ref_id"))
-    hits = rows.join(keyed, ["ref_type", "ref_id"], "inner")
+    rows = per_task.select(*details, F.explode("refs").alias("ref")).select(
+        *details, "ref.ref_id", "ref.ref_type"
+    ).where(F.col("ref_id").isNotNull())
+    hits = rows.join(keyed, ["ref_type", "ref_id"], "inner").select("account_id", *details)
+    if task_relations is not None:
+        related = task_relations.select(F.col("TaskId").alias("record_id"), F.col("RelationId").alias("ref_id")).join(
+            links.select("account_id", F.col("record_id").alias("ref_id")), "ref_id"
+        ).select("account_id", "record_id")
+        hits = hits.unionByName(related.join(per_task.select(*details), "record_id").select("account_id", *details))
     # Copies of a task are identical rows, so a plain distinct (hash aggregate) leaves one per account.
-    return hits.select("account_id", "record_id", "kind", "touch_ts", "owner_id", "subject").distinct()
+    return hits.distinct()
 
 
 def related_id_windows(calls: DataFrame, id_col: str, keep: list[str]) -> DataFrame:
@@ -219,6 +234,8 @@ def touch_candidates(
     email_cap: int = 300,
     extra: list[DataFrame] | None = None,
     detail: bool = True,
+    leads: DataFrame | None = None,
+    task_relations: DataFrame | None = None,
 ) -> DataFrame:
     """Union of the touch sources as (account_id, record_id, kind, touch_ts, title), each pair once.
 
@@ -230,7 +247,9 @@ def touch_candidates(
     # One link table feeds every source, so Spark reads and broadcasts it once.
     links = parent_links(accounts, contacts, opportunities)
     parts = [
-        touch_tasks(accounts, contacts, opportunities, tasks, links, detail).withColumn("title", F.col("subject")),
+        touch_tasks(accounts, contacts, opportunities, tasks, links, detail, leads, task_relations).withColumn(
+            "title", F.col("subject")
+        ),
         touch_calls(accounts, contacts, opportunities, call_logs, links, detail),
         touch_emails(accounts, contacts, email_sends, email_cap).withColumn(
             "title", F.concat_ws(" · ", F.col("list_email_id"), F.col("result")) if detail else F.lit(None)

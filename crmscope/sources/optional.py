@@ -3,7 +3,8 @@
 Notes, feed items, files, attachments, quotes, opportunity history, extra
 serial numbers, buying-group memberships, training records, contracts, SMS,
 demo bookings, calendar events, rep visit waypoints and routes, web tracking,
-campaigns, campaign members and leads. A snapshot without one of them reads it
+campaigns, campaign members, leads and task relations (extra records a task
+is about). A snapshot without one of them reads it
 as an empty DataFrame with this schema, so the views built on it return no
 rows instead of failing.
 """
@@ -73,5 +74,6 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "campaigns": _schema(*_strings("Id", "Name", "Type", "Status", "StartDate", "EndDate")),
     "campaign_members": _schema(*_strings("Id", "CampaignId", "ContactId", "LeadId", "Status", "FirstRespondedDate"),
                                 ("HasResponded", L), ("CreatedDate", TS)),
+    "task_relations": _schema(*_strings("Id", "TaskId", "RelationId")),
     "leads": _schema(*_strings("Id", "Company", "FirstName", "LastName", "ConvertedAccountId")),
 }

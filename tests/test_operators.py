@@ -217,3 +217,32 @@ def test_case_touch_body_and_redaction(spark):
     assert "Biscuit Fernhall (age 7)" in shown["meta"] and shown["stat"] is True
     hidden = touches.touch_cases(accounts, cases, redact=True).first()
     assert "Biscuit" not in (hidden["meta"] or "") and hidden["body"] == shown["body"]
+
+
+def test_task_paths_through_leads_and_relations(spark):
+    from crmscope.sources.optional import OPTIONAL_SCHEMAS
+    from crmscope.sources.snapshot import SCHEMAS
+
+    def frame(name, rows, schemas=SCHEMAS):
+        fields = schemas[name].fieldNames()
+        return spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], schemas[name])
+
+    # Made-up records: account A with contact C and opportunity O; lead L converted into A; account B.
+    accounts = frame("accounts", [{"Id": "001A", "Name": "A", "IsDeleted": 0}, {"Id": "001B", "Name": "B", "IsDeleted": 0}])
+    contacts = frame("contacts", [{"Id": "003C", "AccountId": "001A", "IsDeleted": 0},
+                                  {"Id": "003D", "AccountId": "001B", "IsDeleted": 1}])
+    opps = frame("opportunities", [{"Id": "006O", "AccountId": "001A", "Name": "O", "IsClosed": 0}])
+    tasks = frame("tasks", [
+        {"Id": "00T1", "WhoId": "00QL", "Subject": "call"},
+        {"Id": "00T2", "Subject": "note"},
+        {"Id": "00T3", "WhoId": "003D", "Subject": "to a deleted contact"},
+        {"Id": "00T4", "WhatId": "006O", "AccountId": "001B", "Subject": "two accounts"},
+    ])
+    leads = frame("leads", [{"Id": "00QL", "ConvertedAccountId": "001A"}], OPTIONAL_SCHEMAS)
+    relations = frame("task_relations", [{"Id": "0RE1", "TaskId": "00T2", "RelationId": "003C"},
+                                         {"Id": "0RE2", "TaskId": "00T2", "RelationId": "003D"}], OPTIONAL_SCHEMAS)
+    got = sorted((r["account_id"], r["record_id"]) for r in touches.touch_tasks(
+        accounts, contacts, opps, tasks, leads=leads, task_relations=relations).collect())
+    assert got == [("001A", "00T1"), ("001A", "00T2"), ("001A", "00T4"), ("001B", "00T4")]
+    plain = sorted((r["account_id"], r["record_id"]) for r in touches.touch_tasks(accounts, contacts, opps, tasks).collect())
+    assert plain == [("001A", "00T4"), ("001B", "00T4")]
