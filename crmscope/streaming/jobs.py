@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from crmscope.functions.columns import count_true, utc_date
 from crmscope.functions.kinds import with_task_kind
+from crmscope.operators.contacts import ENGAGEMENT_SUMS
 from crmscope.operators.touches import TASK_KINDS_CTE
 from crmscope.sources.snapshot import SCHEMAS, table_path
 from crmscope.streaming.runner import read_stream, run_keyed_aggregate
@@ -36,11 +37,6 @@ EMAIL_SENDS_SCHEMA = T.StructType(
      T.StructField("bounced", T.LongType())]
 )
 
-ENGAGEMENT_SUMS = (
-    ("sent", "EmailsSent"), ("opens", "EmailsOpened"), ("clicks", "EmailsClicked"), ("replies", "EmailsReplied"),
-    ("connected", "CallsConnect"), ("voicemails", "CallsLeftVoicemail"),
-)
-
 CONTACT_ENGAGEMENT_SCHEMA = T.StructType(
     [T.StructField("contact_id", T.StringType()), T.StructField("months", T.LongType())]
     + [T.StructField(name, T.LongType()) for name, _ in ENGAGEMENT_SUMS]
