@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crmscope.operators import accounts as acc_ops
 from crmscope.operators import activity, contacts as con_ops, hierarchy, history, pipeline, quality, radar, reach
+from crmscope import records
 from crmscope.operators import scoring, touches
 from crmscope.plans.account_360 import account_360 as build_account_360
 from crmscope.plans.candidates import snapshot_candidates
@@ -408,6 +409,116 @@ def win_probability(spark: SparkSession, base: str) -> DataFrame:
     return scoring.win_probability(_snap(spark, base).opportunities)
 
 
+# ---------------------------------------------------------------- optional objects (empty when the export lacks them)
+
+
+def _record_edges(s: Snapshot) -> DataFrame:
+    return records.record_edges(s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets, s.contracts,
+                                s.leads)
+
+
+def account_notes(spark: SparkSession, base: str, author: str | None = None) -> DataFrame:
+    """Live notes on each account, its live contacts or opportunities, with author."""
+    s = _snap(spark, base)
+    return records.account_notes(s.notes, s.users, _record_edges(s), author)
+
+
+def notes_by_author(spark: SparkSession, base: str) -> DataFrame:
+    """Notes per account and author."""
+    s = _snap(spark, base)
+    return records.notes_by_author(s.notes, s.users, _record_edges(s))
+
+
+def activity_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Latest 500 feed posts, tracked changes and comments per account."""
+    s = _snap(spark, base)
+    return records.activity_feed(_record_edges(s), s.feed_posts, s.news_feed, s.feed_tracked_change,
+                                 s.feed_comments, s.users)
+
+
+def account_files(spark: SparkSession, base: str) -> DataFrame:
+    """Files on each account or its records, with parent label and storage path."""
+    s = _snap(spark, base)
+    return records.account_files(s.file_blobs, _record_edges(s))
+
+
+def legacy_attachments(spark: SparkSession, base: str) -> DataFrame:
+    """Live legacy attachments on each account or its records."""
+    s = _snap(spark, base)
+    return records.legacy_attachments(s.attachments, _record_edges(s))
+
+
+def account_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes on each account or its opportunities, with the creating user."""
+    s = _snap(spark, base)
+    return records.account_quotes(s.quotes, _record_edges(s), s.users)
+
+
+def stage_history(spark: SparkSession, base: str) -> DataFrame:
+    """Ordered stage, amount and close-date changes of each opportunity."""
+    s = _snap(spark, base)
+    return records.stage_history(s.opp_history, s.opportunities)
+
+
+def serial_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Live extra serial numbers of each account."""
+    s = _snap(spark, base)
+    return records.serial_numbers(s.serial_numbers, s.accounts)
+
+
+def group_memberships(spark: SparkSession, base: str) -> DataFrame:
+    """Buying-group memberships of each account with the parent's name."""
+    s = _snap(spark, base)
+    return records.group_memberships(s.tvc_memberships, s.accounts)
+
+
+def training_records(spark: SparkSession, base: str) -> DataFrame:
+    """Training reached from each account directly, by opportunity or by live contact."""
+    s = _snap(spark, base)
+    return records.training_records(s.training_records, _record_edges(s), s.contacts, s.opportunities)
+
+
+def contract_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Live contracts of each account with their milestones."""
+    return records.contract_timeline(_snap(spark, base).contracts)
+
+
+def web_behavior(spark: SparkSession, base: str) -> DataFrame:
+    """Live contacts with web tracking, per account."""
+    s = _snap(spark, base)
+    return records.web_behavior(s.contacts, s.web_tracking)
+
+
+def campaign_touches(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign memberships reached by each account's live contacts or converted leads."""
+    s = _snap(spark, base)
+    return records.campaign_touches(s.campaign_members, s.campaigns, s.contacts, s.leads, _record_edges(s))
+
+
+def touch_sms(spark: SparkSession, base: str) -> DataFrame:
+    """SMS reaching each account as timeline touches."""
+    s = _snap(spark, base)
+    return records.touch_sms(s.accounts, s.contacts, s.opportunities, s.sms_logs)
+
+
+def touch_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Demo bookings matched to each account's contacts by address."""
+    s = _snap(spark, base)
+    return records.touch_bookings(s.accounts, s.contacts, s.calendly_actions)
+
+
+def touch_events(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar events on each account with rep and marks."""
+    s = _snap(spark, base)
+    return records.touch_events(s.accounts, s.calendar_events, s.users)
+
+
+def touch_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Rep visits to each account with rep, route and times."""
+    s = _snap(spark, base)
+    return records.touch_visits(s.accounts, s.waypoints, s.users, s.maps_routes)
+
+
 __all__ = [
     name for name, value in list(globals().items())
     if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__
