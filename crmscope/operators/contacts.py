@@ -65,7 +65,8 @@ def contact_flags(contacts: DataFrame) -> DataFrame:
         value = F.when(is_real("Confirmed_Date"), cut("Confirmed_Date", 10)) if name == "confirmed" else none
         entries.append(F.when(text_flag(c), F.struct(F.lit(name).alias("flag"), value.alias("value"))))
     entries.append(F.when(is_real("EmailBouncedDate"), F.struct(F.lit("bounced").alias("flag"), none.alias("value"))))
-    entries.append(F.when(is_real("pi_grade"), F.struct(F.lit("grade").alias("flag"), F.col("pi_grade").alias("value"))))
+    grade = F.struct(F.lit("grade").alias("flag"), F.col("pi_grade").alias("value"))
+    entries.append(F.when(is_real("pi_grade"), grade))
     rows = live_contacts(contacts).select(F.col("Id").alias("contact_id"), F.explode(F.array(*entries)).alias("e"))
     return rows.where(F.col("e").isNotNull()).select("contact_id", "e.flag", "e.value")
 

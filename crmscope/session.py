@@ -30,7 +30,8 @@ def build_session(master: str | None = None, app_name: str = "crmscope", shuffle
     for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir and not named:
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

@@ -100,7 +100,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ActivityDate", TS),
         ("CreatedDate", TS),
     ),
-    "email_sends": _schema(*_strings("Id", "RecipientId", "ListEmailId", "EmailAddress", "Result"), ("CreatedDate", TS)),
+    "email_sends": _schema(
+        *_strings("Id", "RecipientId", "ListEmailId", "EmailAddress", "Result"), ("CreatedDate", TS)
+    ),
     "cases": _schema(
         *_strings(
             "Id", "AccountId", "CaseNumber", "Subject", "Status", "Priority", "Level_of_Urgency",
