@@ -64,3 +64,24 @@ def test_csv_export_keeps_empty_text_and_nulls_apart(spark):
     df = spark.createDataFrame([("a", ""), ("b", None), ("c", "x, y")], "id string, street string")
     folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "export")
     assert_same_rows(spark_rows(csv_export.export_csv(df, folder)), spark_rows(df))
+
+
+def test_slices_follow_stored_order_across_files(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from crmscope.sources.snapshot import SCHEMAS
+
+    table = pq.read_table(os.path.join(sf001, "tasks.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    for i in range(3):
+        part = table.slice(cuts[i], cuts[i + 1] - cuts[i])
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"), row_group_size=500)
+    rows = spark.read.schema(SCHEMAS["tasks"]).parquet(folder)
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "target")
+    first = incremental.load_in_slices(spark, rows, "Id", target, 10, stop_after=1)
+    ids = table.column("Id").to_pylist()
+    assert sorted(r["Id"] for r in first.select("Id").collect()) == sorted(set(ids[: n // 10]))
+    second = incremental.load_in_slices(spark, rows, "Id", target, 10, stop_after=1)
+    assert sorted(r["Id"] for r in second.select("Id").collect()) == sorted(set(ids[: 2 * n // 10]))
