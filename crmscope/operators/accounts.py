@@ -249,7 +249,7 @@ def installed_assets(assets: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 ACCOUNT_SEARCH_SQL = """WITH hits AS (
   SELECT * FROM accounts WHERE IsDeleted = 0 AND (

@@ -177,7 +177,7 @@ def contact_last_touch(contacts: DataFrame, tasks: DataFrame, call_logs: DataFra
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 _MISSING = "({c} IS NULL OR lower(trim({c})) IN ('nan', 'nat', 'none', 'null'))"
 _REAL = "(NOT " + _MISSING + " AND trim({c}) <> '')"

@@ -129,7 +129,7 @@ def group_rollup(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 HIERARCHY_CTE = """acc AS (SELECT Id, ParentId FROM accounts WHERE Id IS NOT NULL),
 valid AS (

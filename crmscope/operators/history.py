@@ -51,7 +51,7 @@ def field_history_log(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 FIELD_HISTORY_CTE = """acc AS (SELECT DISTINCT Id FROM accounts WHERE Id IS NOT NULL),
 links AS (

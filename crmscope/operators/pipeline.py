@@ -203,7 +203,7 @@ def stage_transitions(field_history: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 OPPORTUNITY_STATUS_SQL = """WITH won AS (
   SELECT AccountId, sum(Amount) AS w FROM opportunities WHERE IsWon = 1 AND AccountId IS NOT NULL GROUP BY 1

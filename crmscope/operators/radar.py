@@ -212,7 +212,7 @@ def deal_hygiene(in_flight: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 RADAR_CTE = """la AS (
   SELECT *, coalesce(contains(lower(Ultrasound_System), 'velionone'), false) AS legacy

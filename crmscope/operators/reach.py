@@ -115,7 +115,7 @@ def orphan_records(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 ACCOUNT_EDGES_SQL = """WITH a AS (SELECT DISTINCT Id FROM accounts WHERE Id IS NOT NULL)
 SELECT DISTINCT account_id, record_type, record_id FROM (

@@ -47,7 +47,7 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
     Where an export carries them, two more paths count: WhoId naming a lead
     converted into the account (``leads``), and a task relation naming the
     account, one of its live contacts or opportunities (``task_relations``).
-    The task's own columns are computed once per row before the reference
+    The task's own columns are computed once per row before the id
     fan-out and carried through the join, so task copies and several paths
     to one account collapse in a single distinct (one shuffle). With
     ``detail=False`` owner and subject are left empty, so jobs that only count
@@ -379,7 +379,7 @@ def rep_coverage(accounts: DataFrame, recency: DataFrame, users: DataFrame, wind
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 _KIND_SQL = """CASE
   WHEN lower(Type) = 'call' OR CallDurationInSeconds > 0 OR coalesce(CallType, '') <> ''

@@ -54,7 +54,7 @@ def account_360(s: Snapshot) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 ACCOUNT_360_SQL = f"""WITH {touches.TOUCH_CANDIDATES_CTE},
 hlinks AS (

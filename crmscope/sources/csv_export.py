@@ -21,5 +21,5 @@ def export_csv(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).options(**{**options, "nullValue": "\u0000"}).csv(folder)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 # The exported rows are the default upgrade call list; its SQL sits beside the radar jobs.

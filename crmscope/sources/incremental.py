@@ -95,7 +95,7 @@ def load_in_slices(
     return read_target(spark, target, schema)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 # The finished task target holds one row per distinct task (copies share an Id and are identical).
 INCREMENTAL_TASK_LOAD_SQL = "SELECT DISTINCT * FROM tasks"

@@ -70,7 +70,7 @@ def snapshot_load(spark: SparkSession, base: str, out: str, tables: tuple[str, .
     return reduce(DataFrame.unionByName, stats)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 
 _ISO = (
     "(CASE WHEN regexp_matches(substr({c}, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "

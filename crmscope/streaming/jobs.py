@@ -137,7 +137,7 @@ def contact_engagement_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return contact_engagement_stream(spark, table_path(base, "contact_metrics"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
 # The final result of each stream equals a batch aggregate over all rows read.
 
 TOUCH_COUNTS_STREAM_SQL = f"""WITH {TASK_KINDS_CTE}

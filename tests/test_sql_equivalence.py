@@ -1,4 +1,4 @@
-"""Every job with a stated result is compared with its DuckDB reference SQL on the same tables.
+"""Every job with a stated result is compared with its DuckDB DuckDB SQL on the same tables.
 
 Runs on the sf0.01 snapshot and on the small snapshot with NULLs, repeated rows
 and repeated keys.
