@@ -62,19 +62,17 @@ def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
         ).where(F.col("ref_id").isNotNull())
         keyed = keyed.unionByName(keep_known(converted, known_accounts(accounts)))
     details = ["record_id", "kind", "touch_ts", "owner_id", "subject"]
+    # (task column, type of record it may name); the lead path only where converted leads are given.
+    ref_paths = [("AccountId", "account"), ("WhatId", "account"), ("WhatId", "opportunity"), ("WhoId", "contact")]
+    if leads is not None:
+        ref_paths.append(("WhoId", "lead"))
     per_task = with_task_kind(tasks).select(
         F.col("Id").alias("record_id"),
         "kind",
         text_to_timestamp("ActivityDate").alias("touch_ts"),
         (F.col("OwnerId") if detail else F.lit(None).cast("string")).alias("owner_id"),
         (F.col("Subject") if detail else F.lit(None).cast("string")).alias("subject"),
-        F.array(
-            F.struct(F.col("AccountId").alias("ref_id"), F.lit("account").alias("ref_type")),
-            F.struct(F.col("WhatId").alias("ref_id"), F.lit("account").alias("ref_type")),
-            F.struct(F.col("WhatId").alias("ref_id"), F.lit("opportunity").alias("ref_type")),
-            F.struct(F.col("WhoId").alias("ref_id"), F.lit("contact").alias("ref_type")),
-            F.struct(F.col("WhoId").alias("ref_id"), F.lit("lead").alias("ref_type")),
-        ).alias("refs"),
+        F.array(*[F.struct(F.col(c).alias("ref_id"), F.lit(t).alias("ref_type")) for c, t in ref_paths]).alias("refs"),
     )
     # Per-task columns are computed above, once per task; the fan-out only copies them.
     rows = per_task.select(*details, F.explode("refs").alias("ref")).select(

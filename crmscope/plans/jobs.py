@@ -211,8 +211,8 @@ def task_kind(spark: SparkSession, base: str) -> DataFrame:
 def touch_tasks(spark: SparkSession, base: str) -> DataFrame:
     """Tasks reaching each account, with kind, time, owner and subject."""
     s = _snap(spark, base)
-    return touches.touch_tasks(s.accounts, s.contacts, s.opportunities, s.tasks, leads=s.leads,
-                               task_relations=s.task_relations)
+    return touches.touch_tasks(s.accounts, s.contacts, s.opportunities, s.tasks, leads=s.optional("leads"),
+                               task_relations=s.optional("task_relations"))
 
 
 def touch_calls(spark: SparkSession, base: str) -> DataFrame:

@@ -211,6 +211,12 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def optional(self, name: str) -> DataFrame | None:
+        """The table when the snapshot folder holds it, else None (for paths that only exist with it)."""
+        if not _exists(self.spark, table_path(self.base, name)):
+            return None
+        return getattr(self, name)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path`` (any Hadoop file system)."""
