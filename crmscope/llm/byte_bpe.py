@@ -22,27 +22,46 @@ from pyspark.sql import DataFrame, functions as F
 
 #: How the vocabulary's texts were split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000  # words and neighbour pairs that a worker remembers before it starts anew
+REMEMBERED = 250_000  # words and neighbour pairs that a worker remembers before it starts anew
 _WORD_START = re.compile(r" (?=\S)")
 
 
-class ByteBpe:
-    """Encoder and decoder for one rank file (base64 token and rank on each line)."""
+class Vocabulary:
+    """Tokens of one rank file (base64 token and rank on each line)."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        by_rank = sorted(self.ranks.items(), key=lambda item: item[1])
-        self.sizes = np.zeros(by_rank[-1][1] + 1, dtype=np.int64)
+            self.by_rank = sorted(((base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, lines)),
+                                  key=lambda item: item[1])
+        self.sizes = np.zeros(self.by_rank[-1][1] + 1, dtype=np.int64)
         self.starts = np.zeros_like(self.sizes)
-        self.sizes[[rank for _, rank in by_rank]] = [len(token) for token, _ in by_rank]
+        self.sizes[[rank for _, rank in self.by_rank]] = [len(token) for token, _ in self.by_rank]
         self.starts[1:] = np.cumsum(self.sizes)[:-1]
-        self.bytes = np.frombuffer(b"".join(token for token, _ in by_rank), dtype=np.uint8)
+        self.bytes = np.frombuffer(b"".join(token for token, _ in self.by_rank), dtype=np.uint8)
+
+    def token(self, rank: int) -> bytes:
+        return self.bytes[self.starts[rank]:self.starts[rank] + self.sizes[rank]].tobytes()
+
+    def decode(self, packed: bytes) -> bytes:
+        """The UTF-8 bytes behind packed token ids."""
+        ids = np.frombuffer(packed, dtype="<u4")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.bytes[places].tobytes()
+
+
+class ByteBpe(Vocabulary):
+    """Encoder for one rank file."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.ranks = dict(self.by_rank)
         self.size_list = self.sizes.tolist()
         self.joined: dict[tuple[int, int], int] = {}  # the entry that each pair of neighbours is merged to
         self.parts: dict[int, tuple[int, int]] = {}  # and the pair behind each entry
         self.automaton = ahocorasick.Automaton()
-        for token, rank in by_rank:
+        for token, rank in self.by_rank:
             if len(token) == 1 or self._learn_parts(token, rank):  # others can only be whole pieces
                 self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
@@ -95,9 +114,6 @@ class ByteBpe:
             self.shorter[token] = next((self.automaton.get(p) for p in prefixes if p in self.automaton), None)
         return self.shorter[token]
 
-    def token(self, rank: int) -> bytes:
-        return self.bytes[self.starts[rank]:self.starts[rank] + self.sizes[rank]].tobytes()
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split."""
         if piece in self.ranks:
@@ -142,21 +158,19 @@ class ByteBpe:
             self.beside = {}
         return packed
 
-    def decode(self, packed: bytes) -> bytes:
-        """The UTF-8 bytes behind packed token ids."""
-        ids = np.frombuffer(packed, dtype="<u4")
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        places = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())
-        return self.bytes[places].tobytes()
-
 
 @lru_cache(maxsize=4)
 def load(path: str) -> ByteBpe:
-    """The codec of a rank file, built once in each worker."""
+    """The encoder of a rank file, built once in each worker."""
     return ByteBpe(path)
 
 
+@lru_cache(maxsize=4)
+def load_vocabulary(path: str) -> Vocabulary:
+    """The tokens of a rank file, read once in each worker."""
+    return Vocabulary(path)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
@@ -179,7 +193,7 @@ def decode(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids", to: s
 
     @F.pandas_udf("binary")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = load(vocabulary)
+        codec = load_vocabulary(vocabulary)
         for packed in batches:
             yield pd.Series([codec.decode(p or b"") for p in packed], dtype=object)
 
