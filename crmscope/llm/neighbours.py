@@ -139,7 +139,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, projected: int
 
     def meet(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asking.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+            return pd.DataFrame({"query_id": np.array([], dtype=int), "ids": np.array([], dtype=object), "score": np.array([])})
         x, y = np.stack(held["vector"]), np.stack(asking["vector"])
         found, _ = search(x, y, k + 1, projection, confidence)
         query, place = np.nonzero(found >= 0)

@@ -117,7 +117,12 @@ def estimate(voted: DataFrame, max_rounds: int = 100) -> Model:
     """
     rules = list(votes())
     patterns = [(row[:-1], row[-1]) for row in voted.groupBy(*rules).agg(F.count("*")).collect()]
-    start = Model(0.8, {rule: ({1: 0.8, 0: 0.19, -1: 0.01}, {1: 0.6, 0: 0.1, -1: 0.3}) for rule in rules})
+    start = Model(0.8, {})
+    for i, rule in enumerate(rules):
+        # How often a rule votes for texts, where it is not against them, starts out alike in both classes.
+        seen = {v: 1 + sum(n for pattern, n in patterns if pattern[i] == v) for v in VOTES}
+        share = seen[1] / (seen[1] + seen[0])
+        start.chances[rule] = tuple({1: share * (1 - x), 0: (1 - share) * (1 - x), -1: x} for x in (0.01, 0.3))
     model = start
     for _ in range(max_rounds):
         classes = [0.0, 0.0]

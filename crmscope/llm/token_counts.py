@@ -14,7 +14,7 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-REMEMBERED = 600_000  # words whose counts a worker remembers before it starts anew
+REMEMBERED = 400_000  # words whose counts a worker remembers before it starts anew
 
 
 class WordCounts(dict):
