@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from crmscope.functions.columns import (
     ascii_lower,
-    cut,
     direction_mark,
     join_non_empty,
     safe,
@@ -286,7 +285,7 @@ def touch_timeline(candidates: DataFrame, cap: int = 300, kinds: list[str] | Non
     w = Window.partitionBy("account_id").orderBy(F.col("touch_ts").desc_nulls_last(), F.col("record_id").asc())
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= cap).select(
         "account_id", "rank", "record_id", "kind", "touch_ts", utc_date("touch_ts").alias("touch_date"),
-        cut("title", 200).alias("title"),
+        "title",
     )
 
 
@@ -502,7 +501,7 @@ ranked AS (
   FROM candidates
 )
 SELECT account_id, CAST(rnk AS INTEGER) AS rank, record_id, kind, touch_ts, CAST(touch_ts AS DATE) AS touch_date,
-  substr(title, 1, 200) AS title
+  title
 FROM ranked WHERE rnk <= 300"""
 
 ACCOUNT_TOUCH_RECENCY_SQL = f"""WITH {TOUCH_CANDIDATES_CTE},

@@ -67,23 +67,20 @@ def store_keyed(df: DataFrame, name: str, key: str, buckets: int | None = None)
     Bucketing lays rows of one key into one file per bucket, so later joins and
     aggregations on ``key`` read the table without another shuffle. Reading
     back also cuts the lineage: a lost executor recomputes from the files.
-    Without a shared folder (``spark.checkpoint.dir`` unset) the result is
-    returned as a plan, unstored.
+    Every run makes a table of its own, so neither a failed run nor one over
+    another snapshot touches what an earlier run stored.
     """
     spark = df.sparkSession
-    if not has_shared_root(spark):
-        # Nowhere shared to keep it: hand the plan on unstored rather than write to a machine-local folder.
-        return df
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    table = f"{APP_FOLDER}_{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")  # metadata only: the table is external, its files stay
+    path = run_path(spark, name)
+    table = f"{APP_FOLDER}_{name}_{path.rsplit('/', 1)[1]}"
     # Hash-partitioning by the key first puts each bucket in one task, so the write makes one file per
     # bucket instead of one per bucket per task.
     (
         df.repartition(n, key).write.format("parquet")
         .bucketBy(n, key)
         .sortBy(key)
-        .option("path", run_path(spark, name))
+        .option("path", path)
         .saveAsTable(table)
     )
     return spark.table(table)

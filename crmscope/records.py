@@ -10,12 +10,14 @@ equi-join; copies and double paths collapse in a distinct on
 per-partition group limit; uncapped lists are returned unranked, because
 numbering every row of one very large account would gather that account in a
 single task. ``DISPLAY_ORDER`` gives the order a screen shows one account's
-rows in; ``for_account`` applies it after the account filter.
+rows in: most views come sorted that way, and ``for_account`` applies it after
+the account filter.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,6 +66,16 @@ DISPLAY_ORDER = {
 }
 
 
+def in_display_order(view: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Sort a view's rows by account, then as DISPLAY_ORDER says; the range sort spreads a large account over tasks."""
+    @wraps(view)
+    def ordered(*args, **kwargs) -> DataFrame:
+        keys = [F.expr(e).desc_nulls_last() if d == "desc" else F.expr(e).asc() for e, d in DISPLAY_ORDER[view.__name__]]
+        return view(*args, **kwargs).orderBy("account_id", *keys)
+
+    return ordered
+
+
 def record_edges(
     accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, cases: DataFrame, tasks: DataFrame,
     assets: DataFrame, contracts: DataFrame, leads: DataFrame,
@@ -212,6 +224,7 @@ def file_path(bucket: Column, file_id: Column, ext: Column, early_base: str, lat
 FILE_TYPES = ("account", "contact", "opportunity", "task", "case", "contract", "asset")
 
 
+@in_display_order
 def account_files(file_blobs: DataFrame, edges: DataFrame, early_base: str = "files-2026-03-25-",
                   late_base: str = "files-2026-06-22-") -> DataFrame:
     """Files attached to an account or its records: inline first, then by title (case-blind)."""
@@ -231,6 +244,7 @@ def account_files(file_blobs: DataFrame, edges: DataFrame, early_base: str = "fi
     return rows
 
 
+@in_display_order
 def legacy_attachments(attachments: DataFrame, edges: DataFrame) -> DataFrame:
     """Live legacy attachments on an account (by AccountId or ParentId), its opportunities, live contacts or tasks."""
     live = attachments.where(F.col("IsDeleted") == 0)
@@ -279,6 +293,7 @@ def stage_history(opp_history: DataFrame, opportunities: DataFrame) -> DataFrame
     return rows.withColumn("step", F.row_number().over(w))
 
 
+@in_display_order
 def serial_numbers(serials: DataFrame, accounts: DataFrame) -> DataFrame:
     """Live extra serial-number records of each known account, newest first."""
     live = serials.where((F.col("IsDeleted") == 0) & F.col("AccountId").isNotNull()).join(
@@ -299,6 +314,7 @@ def group_memberships(memberships: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows
 
 
+@in_display_order
 def training_records(training: DataFrame, edges: DataFrame, contacts: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Training reached directly, through an opportunity or through a live contact; each once, newest first."""
     direct = training.join(known_accounts_from(edges), F.col("AccountId") == F.col("account_id"))
@@ -318,6 +334,7 @@ def training_records(training: DataFrame, edges: DataFrame, contacts: DataFrame,
     return out
 
 
+@in_display_order
 def contract_timeline(contracts: DataFrame) -> DataFrame:
     """Live contracts with start, co-signed, customer-signed and activated milestones, latest first."""
     live = contracts.where((F.col("IsDeleted") == 0) & F.col("AccountId").isNotNull())
@@ -339,6 +356,7 @@ def contract_timeline(contracts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- people and marketing
 
 
+@in_display_order
 def web_behavior(contacts: DataFrame, web: DataFrame) -> DataFrame:
     """Live contacts with web tracking, most visits first and unknown visits last, per account."""
     people = contacts.where((F.col("IsDeleted") == 0) & F.col("AccountId").isNotNull()).select(
