@@ -2,11 +2,12 @@
 
 Parent chains are resolved by pointer jumping: every round, each unresolved
 account jumps to its current target's target, so a chain of depth d needs
-about log2(d) rounds of one self-join each, for all accounts at once. After r
-rounds an unresolved account has walked 2^r steps; once that exceeds the
-number of accounts, its chain must run into a cycle. Each round's state is
-checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recompute from the last round only.
+about log2(d) rounds of one self-join each, for all accounts at once. Round r
+resolves every account of depth 2^(r-1) to 2^r - 1. An account has an ancestor
+of each smaller depth, so once a round resolves nobody, all that remain run
+into a cycle; no path ever grows past twice the deepest real one. Each round's
+state is checkpointed to the shared checkpoint folder, which cuts the lineage
+and lets a lost executor recompute from the last round only.
 """
 
 from __future__ import annotations
@@ -15,78 +16,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import count_true, equals_one
-from crmscope.plans.storage import has_shared_root, shared_root
+from crmscope.plans.storage import shared_root
 
 SEP = ">"
 
 
 def _initial_state(accounts: DataFrame) -> DataFrame:
-    nodes = accounts.select(F.col("Id").alias("account_id"), F.col("ParentId")).where(
-        F.col("account_id").isNotNull()
+    """Per account: the next account to look at (NULL once resolved), its distance, and the ids before it."""
+    nodes = accounts.where(F.col("Id").isNotNull()).select(
+        F.col("Id").alias("account_id"), F.when(F.col("ParentId") != "", F.col("ParentId")).alias("_parent")
     )
-    ids = nodes.select(F.col("account_id").alias("_pid"))
-    has_parent = F.col("ParentId").isNotNull() & (F.col("ParentId") != "")
-    linked = nodes.join(ids, nodes["ParentId"] == ids["_pid"], "left").withColumn(
-        "_valid", has_parent & F.col("_pid").isNotNull()
-    )
-    return linked.select(
-        "account_id",
-        F.when(F.col("_valid"), F.col("ParentId")).alias("nxt"),
-        F.when(F.col("_valid"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-        F.col("account_id").alias("seg"),
-        F.when(~F.col("_valid"), F.col("account_id")).alias("top_id"),
-        F.when(~F.col("_valid"), F.lit(0)).alias("depth"),
-        F.when(~F.col("_valid"), F.col("account_id")).alias("path"),
+    ids = nodes.select(F.col("account_id").alias("nxt"))
+    return nodes.join(ids, nodes["_parent"] == ids["nxt"], "left").select(
+        "account_id", "nxt",
+        F.when(F.col("nxt").isNull(), F.col("account_id")).alias("top_id"),
+        F.when(F.col("nxt").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
+        F.col("account_id").alias("path"),
     )
 
 
 def _jump(state: DataFrame) -> DataFrame:
+    """One round: unresolved accounts take over their target's way; resolved ones stay out of the join."""
     target = state.select(
-        F.col("account_id").alias("_t_id"), F.col("nxt").alias("_t_nxt"), F.col("dist").alias("_t_dist"),
-        F.col("seg").alias("_t_seg"), F.col("top_id").alias("_t_top"), F.col("depth").alias("_t_depth"),
-        F.col("path").alias("_t_path"),
+        F.col("account_id").alias("_at"), F.col("nxt").alias("_nxt"), F.col("top_id").alias("_top"),
+        F.col("depth").alias("_depth"), F.col("path").alias("_path"),
     )
-    j = state.join(target, state["nxt"] == target["_t_id"], "left")
-    pending = F.col("nxt").isNotNull()
-    lands = pending & F.col("_t_nxt").isNull()
-    return j.select(
-        "account_id",
-        F.when(pending & ~lands, F.col("_t_nxt")).alias("nxt"),
-        F.when(pending & ~lands, F.col("dist") + F.col("_t_dist")).otherwise(F.col("dist")).alias("dist"),
-        F.when(pending & ~lands, F.concat_ws(SEP, F.col("seg"), F.col("_t_seg"))).otherwise(F.col("seg")).alias("seg"),
-        F.when(lands, F.col("_t_top")).otherwise(F.col("top_id")).alias("top_id"),
-        F.when(lands, F.col("dist") + F.col("_t_depth")).otherwise(F.col("depth")).alias("depth"),
-        F.when(lands, F.concat_ws(SEP, F.col("seg"), F.col("_t_path"))).otherwise(F.col("path")).alias("path"),
+    moved = state.where(F.col("nxt").isNotNull()).join(target, F.col("nxt") == F.col("_at")).select(
+        "account_id", F.col("_nxt").alias("nxt"), F.col("_top").alias("top_id"),
+        (F.col("depth") + F.col("_depth")).alias("depth"), F.concat_ws(SEP, "path", "_path").alias("path"),
     )
+    return state.where(F.col("nxt").isNull()).unionByName(moved)
 
 
 def account_hierarchy(accounts: DataFrame) -> DataFrame:
     """Top-level account, depth and id path of every account; NULL for chains that run into a cycle."""
-    spark = accounts.sparkSession
-    durable = has_shared_root(spark)
-    if durable:
-        shared_root(spark)
-
-    def cut(df: DataFrame) -> DataFrame:
-        # Reliable checkpoints go to the shared folder; without one the lineage stays (about log2(depth) joins).
-        return df.checkpoint() if durable else df
-
-    state = cut(_initial_state(accounts))
-    total = state.count()
-    walked = 1
-    while True:
-        pending = state.where(F.col("nxt").isNotNull())
-        if pending.isEmpty():
-            break
-        if walked > total:
-            # Every remaining chain has walked more steps than there are accounts: it is in a cycle.
-            state = state.withColumn("top_id", F.when(F.col("nxt").isNull(), F.col("top_id"))).withColumn(
-                "depth", F.when(F.col("nxt").isNull(), F.col("depth"))
-            ).withColumn("path", F.when(F.col("nxt").isNull(), F.col("path")))
-            break
-        state = cut(_jump(state))
-        walked *= 2
-    return state.select("account_id", "top_id", F.col("depth").cast("int").alias("depth"), "path")
+    shared_root(accounts.sparkSession)
+    state = _initial_state(accounts).checkpoint()
+    pending, before = state.where(F.col("nxt").isNotNull()).count(), None
+    while pending and pending != before:
+        state = _jump(state).checkpoint()
+        pending, before = state.where(F.col("nxt").isNotNull()).count(), pending
+    resolved = F.col("nxt").isNull()
+    return state.select("account_id", "top_id", F.when(resolved, F.col("depth")).cast("int").alias("depth"),
+                        F.when(resolved, F.col("path")).alias("path"))
 
 
 def group_rollup(
