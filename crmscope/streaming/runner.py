@@ -12,6 +12,10 @@ row of the latest batch. Restart safety comes from two facts:
 * Nothing is ever deleted or overwritten: a replay writes a new attempt
   folder, and a batch that already has a finished attempt is skipped.
 
+New files are added to the result. Once a file that was read before has been
+replaced or removed, the job starts anew in a folder of its own, so the result
+always covers the table as it is.
+
 State (seen Ids, running aggregates) lives in the state store; with the
 RocksDB provider it is kept on executor disk and checkpointed to the shared
 folder, so it is not bounded by executor memory.
@@ -35,15 +39,29 @@ def stream_source_path(path: str) -> str:
     return path if path.endswith("/") or "." not in path.rsplit("/", 1)[-1] else f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Read parquet files as a stream in listing order, ``files_per_batch`` files per micro-batch."""
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int = 1 << 40) -> DataFrame:
+    """Read parquet files as a stream, oldest first, about ``bytes_per_batch`` bytes per micro-batch."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(stream_source_path(path))
     )
 
 
+def current_run(spark: SparkSession, root: str, source: str) -> str:
+    """The job's folder for the input as it is: the last one, or a new one if a file read before has changed."""
+    version = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").load(source).select(*version)
+    log, run = f"{root}/inputs", 0
+    if exists(spark, log):
+        seen = spark.read.schema("path string, length long, modificationTime timestamp, run int").parquet(log)
+        run = seen.agg(F.max("run")).first()[0] or 0
+        if not seen.where(F.col("run") == run).join(files, version, "left_anti").isEmpty():
+            run += 1
+    files.withColumn("run", F.lit(run)).write.parquet(f"{log}/start={uuid.uuid4().hex}")
+    return f"{root}/run={run}"
+
+
 def _finished(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
@@ -94,7 +112,7 @@ def run_keyed_aggregate(
     name and the source path, so calling this again resumes where the last
     run stopped: new files are processed, old ones are not counted twice.
     """
-    root = checkpoint or state_path(spark, job, source)
+    root = current_run(spark, checkpoint or state_path(spark, job, source), source)
     sink = f"{root}/result"
     query = (
         updates.writeStream.outputMode("update")
