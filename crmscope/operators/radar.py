@@ -89,13 +89,17 @@ def upgrade_radar(
     )
 
 
-def upgrade_state(radar: DataFrame) -> DataFrame:
-    """Already upgraded: other systems on site, an externally reported system, or an upgrade deal in flight."""
+def with_upgrade_state(radar: DataFrame) -> DataFrame:
+    """Radar rows with already_upgraded and the first reason for it.
+
+    A clinic has upgraded when it has other systems on site, an externally reported system, or an
+    upgrade deal in flight.
+    """
     other = F.coalesce(F.col("other_units") > 0, F.lit(False))
     external = F.col("hs_system").isNotNull()
     in_flight = F.coalesce(F.col("hs_status") == "in_flight", F.lit(False))
     return radar.select(
-        "account_id",
+        "*",
         (other | external | in_flight).alias("already_upgraded"),
         F.when(other, F.lit("other_units"))
         .when(external, F.lit("external_system"))
@@ -104,23 +108,27 @@ def upgrade_state(radar: DataFrame) -> DataFrame:
     )
 
 
-def install_age(radar: DataFrame, as_of: str = "2026-06-23") -> DataFrame:
-    """Years since the first legacy install (else the primary install), to one decimal, halves away from 0."""
+def with_install_age(radar: DataFrame, as_of: str = "2026-06-23") -> DataFrame:
+    """Radar rows with the first legacy install (else the primary one) and the years since, halves away from 0."""
     d = F.coalesce(usable_date("first_install"), usable_date("primary_install"))
     return radar.select(
-        "account_id", d.alias("install_date"), years_between(d, F.lit(as_of).cast("date")).alias("years_installed")
+        "*", d.alias("install_date"), years_between(d, F.lit(as_of).cast("date")).alias("years_installed")
     )
 
 
-def radar_with_state(radar: DataFrame, as_of: str = "2026-06-23") -> DataFrame:
-    """Radar rows with upgrade state and install age beside them (all keyed by account_id)."""
-    return radar.join(upgrade_state(radar), "account_id").join(install_age(radar, as_of), "account_id")
+def upgrade_state(radar: DataFrame) -> DataFrame:
+    """Whether each radar clinic has already upgraded, and why it counts as such."""
+    return with_upgrade_state(radar).select("account_id", "already_upgraded", "reason")
+
+
+def install_age(radar: DataFrame, as_of: str = "2026-06-23") -> DataFrame:
+    """Install date and years since then of each radar clinic."""
+    return with_install_age(radar, as_of).select("account_id", "install_date", "years_installed")
 
 
 def radar_kpis(radar: DataFrame) -> DataFrame:
     """Headline counts of the radar in one row."""
-    rows = radar.join(upgrade_state(radar), "account_id")
-    return rows.agg(
+    return with_upgrade_state(radar).agg(
         F.count(F.lit(1)).alias("clinics"),
         count_true(~F.col("already_upgraded")).alias("need_upgrade"),
         count_true(F.col("hs_status") == "installed").alias("hs_installed"),
@@ -133,7 +141,7 @@ def radar_kpis(radar: DataFrame) -> DataFrame:
 def radar_by_territory(radar: DataFrame, accounts: DataFrame) -> DataFrame:
     """Radar clinics, clinics needing upgrade, legacy units and lifetime won per sales territory."""
     territory = accounts.select(F.col("Id").alias("account_id"), F.col("Territory").alias("territory"))
-    rows = radar.join(upgrade_state(radar), "account_id").join(territory, "account_id", "left")
+    rows = with_upgrade_state(radar).join(territory, "account_id", "left")
     return rows.groupBy("territory").agg(
         F.count(F.lit(1)).alias("clinics"),
         count_true(~F.col("already_upgraded")).alias("need_upgrade"),
@@ -161,7 +169,7 @@ def upgrade_call_list(
         F.col("Id").alias("account_id"), F.col("BillingStreet").alias("street"), F.col("Phone").alias("phone"),
         F.col("Email").alias("email"), F.col("Last_OSR_Call_Visit").alias("last_osr_visit"),
     )
-    rows = radar_with_state(radar, as_of).join(contact, "account_id", "left")
+    rows = with_install_age(with_upgrade_state(radar), as_of).join(contact, "account_id", "left")
     if states:
         rows = rows.where(F.col("state").isin(*states))
     if owners:
