@@ -4,7 +4,8 @@
     python -m crmscope --list
 
 The output folder must not exist yet; the result is written there as Parquet
-(or CSV with a header, ``--format csv``) by the executors.
+(or CSV with a header, ``--format csv``) by the executors. Before the job runs,
+tables and columns that the export lacks are reported on standard error.
 """
 
 from __future__ import annotations
@@ -12,8 +13,12 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
+from crmscope.operators.quality import schema_contract
 from crmscope.plans import jobs
 from crmscope.session import build_session
+from crmscope.sources.csv_export import write_csv
 from crmscope.streaming import jobs as streams
 
 STREAM_JOBS = {
@@ -30,6 +35,12 @@ def available() -> dict:
     return found
 
 
+def missing_columns(spark: SparkSession, snapshot: str) -> list[str]:
+    """Expected columns that the export lacks, as table.column."""
+    lacking = schema_contract(spark, snapshot).where("expected and not present").orderBy("table_name", "column_name")
+    return [f"{r.table_name}.{r.column_name}" for r in lacking.collect()]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="crmscope", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
@@ -49,12 +60,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session()
+    for column in missing_columns(spark, args.snapshot):
+        print(f"missing in the export: {column}", file=sys.stderr)
     result = table[args.job](spark, args.snapshot)
-    writer = result.write
     if args.format == "csv":
-        writer.option("header", True).csv(args.output)
+        write_csv(result, args.output)
     else:
-        writer.parquet(args.output)
+        result.write.parquet(args.output)
     return 0
 
 

@@ -4,9 +4,9 @@
 Here each group's value range is cut into equal-width bins; one pass counts
 rows per bin (with partial aggregation, so a group holding a third of all
 rows is counted on every executor), the bin holding the wanted position is
-kept and cut again. Each round narrows the range by the number of bins, so a
-handful of rounds leaves either a single value or few enough rows to rank
-exactly. Only the per-group state (one row per group) and the per-bin counts
+kept and cut again, until it holds a single value. Each round narrows the
+range by the number of bins, so a handful of rounds is enough for everyday
+values. Only the per-group state (one row per group) and the per-bin counts
 travel; no group's rows are collected anywhere.
 """
 
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 12
+from crmscope.plans.storage import shared_root
 
 
 def _null_safe_on(keys: list[str]):
@@ -27,70 +27,47 @@ def _null_safe_on(keys: list[str]):
 
 def _bin(bins: int):
     """Bin index of ``_v`` within [``_lo``, ``_hi``]: monotone in the value, 0..bins-1."""
-    width = F.col("_hi") - F.col("_lo")
-    raw = F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(bins))
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)).cast("int")
-
-
-def _settle(state: DataFrame) -> DataFrame:
-    """Cut the lineage of the small per-group state (reliable checkpoint when a shared folder is set)."""
-    return state.checkpoint() if state.sparkSession.sparkContext.getCheckpointDir() else state.cache()
+    # Halved before subtracting, so that a range across most of the doubles stays finite.
+    share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+    # The top value has a bin of its own: each round parts the lowest value from the highest.
+    return F.when(F.col("_v") >= F.col("_hi"), F.lit(bins)).otherwise(
+        F.least(F.floor(share * F.lit(bins)), F.lit(bins - 1))).cast("int")
 
 
 def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, bins: int = 1024,
-                   rank_rows: int = 200_000, out: str = "quantile") -> DataFrame:
-    """Per group of ``keys``, the value at position ceil(q * n) in ascending order (NULL values skipped).
+                   out: str = "quantile") -> DataFrame:
+    """Per group of ``keys``, the value at position ceil(q * n) in ascending order (NULL and NaN skipped).
 
     For q = 0.5 this is the lower median. Groups are matched null-safely, so a
     NULL key is a group of its own. Returns ``keys`` + ``out``; groups without
-    values give no row. A group is ranked row by row only once at most
-    ``rank_rows`` of its rows remain in range. ``keys`` must not be empty.
+    values give no row. ``keys`` must not be empty.
     """
     if not keys:
         raise ValueError("lower_quantile needs at least one group key")
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    # Per group: wanted position, rows below the current range, rows inside it, and the range itself.
-    state = _settle(vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_in"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).select(
-        *keys, F.greatest(F.ceil(F.col("_in") * F.lit(q)), F.lit(1)).cast("bigint").alias("_target"),
-        F.lit(0).cast("bigint").alias("_below"), "_in", "_lo", "_hi",
-    ))
+    shared_root(df.sparkSession)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+    # Per group: wanted position within the current range, and the range itself.
+    state = vals.groupBy(*keys).agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) * F.lit(q)), F.lit(1)).cast("bigint").alias("_target"),
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+    ).checkpoint()
     renamed = [F.col(k).alias(f"_k_{k}") for k in keys]
-    for _ in range(MAX_ROUNDS):
-        open_groups = state.where((F.col("_in") > rank_rows) & (F.col("_lo") < F.col("_hi")))
-        if open_groups.isEmpty():
-            break
-        inside = vals.join(open_groups.select(*renamed, "_lo", "_hi"), _null_safe_on(keys), "inner").where(
+    while True:
+        wide = state.where(F.col("_lo") < F.col("_hi"))
+        if wide.isEmpty():
+            return state.select(*keys, F.col("_lo").alias(out))
+        inside = vals.join(wide.select(*renamed, "_lo", "_hi"), _null_safe_on(keys)).where(
             (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
         )
-        hist = inside.groupBy(*keys, _bin(bins).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
+        counts = inside.groupBy(*keys, _bin(bins).alias("_b")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
         )
         upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        reached = F.col("_below") + F.col("_cum")
-        chosen = (
-            hist.join(open_groups.select(*renamed, "_target", "_below"), _null_safe_on(keys), "inner")
-            .withColumn("_cum", F.sum("_c").over(upto))
-            .where((reached >= F.col("_target")) & (reached - F.col("_c") < F.col("_target")))
-            .select(*renamed, (reached - F.col("_c")).alias("_nbelow"), F.col("_c").alias("_nin"),
-                    F.col("_blo").alias("_nlo"), F.col("_bhi").alias("_nhi"))
+        # The bin that holds the wanted position; its own lowest and highest value become the range.
+        narrowed = (
+            counts.withColumn("_upto", F.sum("_n").over(upto))
+            .join(wide.select(*renamed, "_target"), _null_safe_on(keys))
+            .where((F.col("_upto") >= F.col("_target")) & (F.col("_upto") - F.col("_n") < F.col("_target")))
+            .select(*keys, (F.col("_target") - F.col("_upto") + F.col("_n")).alias("_target"), "_lo", "_hi")
         )
-        # The chosen bin's own min and max become the range: bins are monotone in the value, so exactly
-        # that bin's rows fall inside it next round.
-        state = _settle(state.join(chosen, _null_safe_on(keys), "left").select(
-            *keys, "_target",
-            F.coalesce("_nbelow", "_below").alias("_below"), F.coalesce("_nin", "_in").alias("_in"),
-            F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"),
-        ))
-    # A single remaining value is the answer; otherwise rank the few rows left in range.
-    settled = state.where(F.col("_lo") == F.col("_hi")).select(*keys, F.col("_lo").alias(out))
-    pending = state.where(F.col("_lo") < F.col("_hi")).select(
-        *renamed, "_lo", "_hi", (F.col("_target") - F.col("_below")).alias("_pos")
-    )
-    rows = vals.join(pending, _null_safe_on(keys), "inner").where(
-        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    )
-    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_v")))
-    picked = ranked.where(F.col("_r") == F.col("_pos")).select(*keys, F.col("_v").alias(out))
-    return settled.unionByName(picked)
+        state = state.where(F.col("_lo") == F.col("_hi")).unionByName(narrowed).checkpoint()

@@ -16,12 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 APP_FOLDER = "crmscope"
 # Version of the restart-state layout (stream checkpoints, slice logs). A stream's checkpoint only fits
 # the query that wrote it, so a change to a stateful job's query bumps this and starts fresh state.
-STATE_LAYOUT = "3"
-
-
-def has_shared_root(spark: SparkSession) -> bool:
-    """True when the session names a shared checkpoint folder."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+STATE_LAYOUT = "4"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1,25 +1,58 @@
-"""CSV export of a result: every row, a header line, NULL as an empty field."""
+"""CSV export of a result: a header line, then one line per row, NULL as an empty field.
+
+Line breaks inside texts are written as \\n and \\r and backslashes doubled, so
+that a row never spans lines and Spark can split large files when reading.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
+# Values are written as stored: Spark's CSV writer would trim surrounding blanks by default. Quotes are
+# doubled, as spreadsheets expect, so a backslash has no meaning to the CSV format itself.
+OPTIONS = {"header": True, "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+           "escape": '"'}
+_BREAKS = (("\n", "\\n"), ("\r", "\\r"))
 
-def export_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as CSV files with a header into ``folder`` (which must not exist) and read them back.
-
-    The files are written by the executors in parallel, one per partition;
-    nothing passes through the Spark driver. Reading the folder back with the
-    same schema returns exactly the rows that were written.
-    """
-    # Values are written as stored: Spark's CSV writer would trim surrounding blanks by default.
-    options = {"header": True, "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.options(**options).csv(folder)
+
+def _on_one_line(text: Column) -> Column:
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for broken, written in _BREAKS:
+        text = F.replace(text, F.lit(broken), F.lit(written))
+    return text
+
+
+def _as_stored(text: Column) -> Column:
+    def with_breaks(part: Column) -> Column:
+        for broken, written in _BREAKS:
+            part = F.replace(part, F.lit(written), F.lit(broken))
+        return part
+
+    # Between doubled backslashes, a backslash can only belong to a line break.
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), with_breaks), "\\")
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as CSV files into ``folder``, which must not exist; executors write in parallel."""
+    _texts(df, _on_one_line).write.options(**OPTIONS).csv(folder)
+
+
+def read_csv(like: DataFrame, folder: str) -> DataFrame:
+    """Rows of a folder that ``write_csv`` made from a result with the columns of ``like``."""
     # On reading, an unquoted empty field is NULL and a quoted "" is the empty string. The CSV reader
     # reports an unquoted empty field as its null marker, so a marker that never occurs as text keeps
     # the two apart.
-    return df.sparkSession.read.schema(df.schema).options(**{**options, "nullValue": "\u0000"}).csv(folder)
+    stored = like.sparkSession.read.schema(like.schema).options(**{**OPTIONS, "nullValue": "\u0000"}).csv(folder)
+    return _texts(stored, _as_stored)
 
 
-# ---------------------------------------------------------------- the same results in DuckDB SQL (tables as views), for the tests
-# The exported rows are the default upgrade call list; its SQL sits beside the radar jobs.
+def export_csv(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as CSV into a new ``folder`` and return exactly its rows, read back from there."""
+    write_csv(df, folder)
+    return read_csv(df, folder)

@@ -66,6 +66,41 @@ def test_csv_export_keeps_empty_text_and_nulls_apart(spark):
     assert_same_rows(spark_rows(csv_export.export_csv(df, folder)), spark_rows(df))
 
 
+def test_csv_export_writes_one_line_per_row(spark):
+    # Made-up streets with line breaks, quotes and backslashes, also side by side.
+    streets = ["1 Main St\nSuite 2", "a\r\nb", 'say "hi", then', "C:\\new\\road", "\\", "\\\n\\n", 'x\\"', "\n", "", None]
+    df = spark.createDataFrame(list(enumerate(streets)), "id int, street string").coalesce(1)
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "export")
+    assert_same_rows(spark_rows(csv_export.export_csv(df, folder)), spark_rows(df))
+    written = [open(os.path.join(folder, f), newline="").read() for f in os.listdir(folder) if f.endswith(".csv")]
+    assert written[0].count("\n") == len(streets) + 1 and "\r" not in written[0]
+
+
+def test_load_of_a_table_that_grows_between_stops(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, target = os.path.join(folder, "tasks.parquet"), os.path.join(folder, "target")
+
+    def load(stop_after=None):
+        rows = spark.read.schema("Id string").parquet(source)
+        return sorted(r["Id"] for r in incremental.load_in_slices(spark, rows, "Id", target, 10, stop_after).collect())
+
+    ids = [f"{i:05d}" for i in range(2000)]
+    os.makedirs(source)
+    _write_ids(ids[500:1000], os.path.join(source, "b.parquet"))
+    assert load(stop_after=3) == ids[500:650]
+    _write_ids(ids[:500], os.path.join(source, "a.parquet"))  # a new file that sorts first
+    _write_ids(ids[500:], os.path.join(source, "b.parquet"))  # the first file again, with more rows
+    assert load() == ids
+    assert load() == ids
+
+
+def _write_ids(ids, path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.table({"Id": ids}), path)
+
+
 def test_slices_follow_stored_order_across_files(spark, sf001):
     import pyarrow.parquet as pq
 

@@ -109,6 +109,19 @@ def test_hierarchy_resolves_chains_and_marks_cycles(spark):
     assert got["s"] == (None, None, None)
 
 
+def test_cycle_beside_deep_chains_keeps_paths_short(spark):
+    # 2,000 accounts in chains of four, and two accounts that name each other.
+    parents = [(f"a{i}", f"a{i - 1}" if i % 4 else None) for i in range(2000)] + [("x", "y"), ("y", "x")]
+    state = hierarchy._initial_state(spark.createDataFrame(parents, "Id string, ParentId string"))
+    got = {r["account_id"]: r for r in hierarchy.account_hierarchy(
+        spark.createDataFrame(parents, "Id string, ParentId string")).collect()}
+    assert got["a1999"]["path"] == "a1999>a1998>a1997>a1996" and got["a1999"]["depth"] == 3
+    assert got["x"]["top_id"] is None and got["y"]["path"] is None
+    for _ in range(3):  # the rounds that chains of four take, the last of which resolves nobody
+        state = hierarchy._jump(state)
+    assert max(len(r["path"].split(">")) for r in state.collect()) <= 8
+
+
 def test_lower_quantile_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
@@ -117,9 +130,8 @@ def test_lower_quantile_matches_brute_force(spark):
         for _ in range(n):
             rows.append((g, rnd.choice([None, rnd.uniform(-50, 50), float(rnd.randint(0, 5))])))
     df = spark.createDataFrame(rows, "g string, v double")
-    for bins, rank_rows in ((8, 20), (1024, 200_000)):
-        got = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.5, bins=bins,
-                                                                   rank_rows=rank_rows).collect()}
+    for bins in (8, 1024):
+        got = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.5, bins=bins).collect()}
         for g in ["a", "b", None, "skewed"]:
             vals = sorted(v for k, v in rows if k == g and v is not None)
             if not vals:
@@ -127,7 +139,7 @@ def test_lower_quantile_matches_brute_force(spark):
                 continue
             assert got[g] == vals[(len(vals) + 1) // 2 - 1], (bins, g)
     # Other positions too: the 90th percentile with refinement rounds.
-    p90 = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.9, bins=4, rank_rows=10).collect()}
+    p90 = {r["g"]: r["quantile"] for r in stats.lower_quantile(df, ["g"], "v", 0.9, bins=4).collect()}
     vals = sorted(v for k, v in rows if k == "skewed" and v is not None)
     assert p90["skewed"] == vals[-(-len(vals) * 9 // 10) - 1]
 

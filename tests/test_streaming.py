@@ -70,3 +70,23 @@ def test_stream_restart_and_new_files(spark, sf001, table):
     assert_same_rows(spark_rows(job(spark, live + "/", checkpoint=state)), first)
     publish(2)
     assert_same_rows(spark_rows(job(spark, live + "/", checkpoint=state)), expected())
+
+
+def test_stream_starts_anew_when_a_file_was_replaced(spark, sf001):
+    job, sql = CASES["contact_metrics"]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path, state = os.path.join(scratch, "contact_metrics.parquet"), os.path.join(scratch, "state")
+    table = pq.read_table(os.path.join(sf001, "contact_metrics.parquet"))
+    for rows in (table.slice(0, 100), table):
+        pq.write_table(rows, path)
+        assert_same_rows(spark_rows(job(spark, path, checkpoint=state)), duck_rows(duck_for(scratch), sql))
+
+
+def test_many_small_files_take_few_batches(spark, sf001):
+    job, sql = CASES["contact_metrics"]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    live, state = os.path.join(scratch, "input"), os.path.join(scratch, "state")
+    os.makedirs(live)
+    _split(os.path.join(sf001, "contact_metrics.parquet"), live, 40)
+    assert_same_rows(spark_rows(job(spark, live + "/", checkpoint=state)), duck_rows(duck_for(sf001), sql))
+    assert len(os.listdir(os.path.join(state, "run=0", "result"))) <= 3
