@@ -113,13 +113,17 @@ def train(labelled: DataFrame, texts_per_language: int = 200, letters_per_langua
     The fit uses a bounded sample: the ``texts_per_language`` texts of each language that come first
     by hash, up to ``letters_per_language`` characters in all and an eighth of that from one text.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     share = letters_per_language // 8
-    sample = (
-        labelled.where("lang is not null and text is not null").select("lang", "text").distinct()
-        .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts_per_language)
-        .select("lang", "nth", F.substring("text", 1, share).alias("part")).orderBy("lang", "nth").collect()
-    )
+    texts = labelled.where("lang is not null and text is not null").select(
+        "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, share).alias("part"))
+    # Hashes are ranked within parts of a language first, so that no task sorts a whole language, and no
+    # text is shuffled before it is chosen.
+    chosen = texts.select("lang", "hash").distinct()
+    for group in (["lang", F.col("hash") % 64], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= texts_per_language)
+    sample = texts.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "nth", "part").distinct().orderBy(
+        "lang", "nth", "part").collect()
     joined: dict[str, str] = {}
     for lang, _, part in sample:
         joined[lang] = (joined.get(lang, "") + " " + part)[:letters_per_language]
