@@ -18,10 +18,12 @@ BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": r"(?<=[=:]\s?[\"']?)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+             r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)",
     "ip": rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
+    # In one piece or grouped as printed on cards, so that a number beside a card is not taken for its end.
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
 }
 ANY = "|".join(FORMS.values())
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
@@ -145,7 +147,7 @@ def pseudonym(text: Column, key: str) -> Column:
     return (
         F.when(text.contains("@"), _email(text, f"{key},email"))
         .when(text.rlike("^[0-9A-Fa-f]{32,}$"), _secret(text, f"{key},secret"))
-        .when(text.rlike(r"^[+(]"), _phone(text, f"{key},phone"))
+        .when(text.rlike(r"^([+(]|\d{3}[.-]\d{3}[.-]\d{4}$)"), _phone(text, f"{key},phone"))
         .when(text.rlike(r"^\d+(\.\d+){3}$"), _ip(text, f"{key},ip"))
         .when(text.rlike(r"^\d{4}-\d\d-\d\d$"), _date(text, f"{key},date"))
         .otherwise(_card(text, f"{key},card"))

@@ -56,6 +56,10 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert new[2].replace(" ", "") == new[3] != texts[3] and len(new[2]) == len(texts[2])
     assert [new[i] for i in (4, 6, 8, 9, 10)] == [texts[i] for i in (4, 6, 8, 9, 10)]
     assert "10.0.0.7" not in new[5] and "1984-02-29" not in new[5] and new[7].startswith("+1 (")
+    beside = spark.createDataFrame([("4111111111111111 5555555555554444",), ("4111 1111 1111 1111 123 or 212-555-0187",)], "text string")
+    first, second = (r["text"] for r in pseudonyms.pseudonymize(beside, "k").collect())
+    assert first.split()[0] == new[3] and first.split()[1] != "5555555555554444"
+    assert second.startswith(new[2] + " 123 or ") and "212-555-0187" not in second
     numbers = spark.range(1000).select(F.array(*[F.expr(f"id div {10 ** k} % 10").cast("int") for k in range(3)]).alias("d"))
     tens = F.array(*[F.lit(10)] * 3)
     assert numbers.select(pseudonyms.permuted(F.col("d"), tens, "k").alias("p")).distinct().count() == 1000
