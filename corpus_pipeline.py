@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as token ids (packed little-endian unsigned 32-bit integers) that decode to their texts."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    encoded = byte_bpe.encode(docs, vocabulary, decoded="decoded")
     intact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return encoded.select("doc_id", "lang", "source", F.expr("length(token_ids) div 4").alias("n_tokens"), "token_ids",
                           intact.alias("intact"))

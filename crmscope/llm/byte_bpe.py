@@ -171,12 +171,14 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the path of a rank file that every executor can read. Strings that look like
     special tokens are ordinary text. Null texts are encoded as empty ones; a column named ``to`` is
-    replaced.
+    replaced. ``decoded`` may name a column for the bytes that the ids stand for, as ``decode`` gives
+    them: the same Python worker then does both, where two steps would need two workers for each task.
     """
 
     @F.pandas_udf("binary")
@@ -185,7 +187,18 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "toke
         for texts in batches:
             yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
 
-    return docs.withColumn(to, ids(F.col(text)))
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = load(vocabulary)
+        for texts in batches:
+            packed = [codec.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": packed, "decoded": [codec.decode(p) for p in packed]}, dtype=object)
+
+    if decoded is None:
+        return docs.withColumn(to, ids(F.col(text)))
+    kept = [c for c in docs.columns if c not in (to, decoded)]
+    return docs.withColumn("coded_", both(F.col(text))).select(
+        *kept, F.col("coded_.ids").alias(to), F.col("coded_.decoded").alias(decoded))
 
 
 def decode(docs: DataFrame, vocabulary: str, token_ids: str = "token_ids", to: str = "decoded") -> DataFrame:

@@ -48,8 +48,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the bytes decoded from them."""
     vocabulary = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_read(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.encode(docs, vocabulary, decoded="decoded").select(
         "doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

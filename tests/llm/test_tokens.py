@@ -26,7 +26,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, special_tokens={},
                                 mergeable_ranks=dict(byte_bpe.load_vocabulary(RANKS).by_rank))
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts())], "id int, text string")
+    at_once = {r["id"]: r for r in byte_bpe.encode(docs, RANKS, decoded="decoded").collect()}
     for row in byte_bpe.decode(byte_bpe.encode(docs, RANKS), RANKS).collect():
+        assert row == at_once[row["id"]]
         text = row["text"] or ""
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
