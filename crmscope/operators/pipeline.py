@@ -21,6 +21,11 @@ def is_lost_stage(stage: str = "StageName"):
     return F.coalesce(F.lower(F.col(stage)).contains("lost"), F.lit(False))
 
 
+def deal_status():
+    """Won, Lost or Open; a NULL IsWon is not won."""
+    return F.when(is_one("IsWon"), F.lit("Won")).when(is_lost_stage(), F.lit("Lost")).otherwise(F.lit("Open"))
+
+
 def opportunity_status(opportunities: DataFrame) -> DataFrame:
     """Each account's opportunities labelled Won / Lost / Open with the account's won total beside them.
 
@@ -31,7 +36,7 @@ def opportunity_status(opportunities: DataFrame) -> DataFrame:
     rows = opps.select(
         F.col("Id").alias("opportunity_id"),
         F.col("AccountId").alias("account_id"),
-        F.when(is_one("IsWon"), F.lit("Won")).when(lost, F.lit("Lost")).otherwise(F.lit("Open")).alias("status"),
+        deal_status().alias("status"),
         F.col("StageName").alias("stage"),
         F.col("Amount").alias("amount"),
         F.col("CloseDate").alias("close_date"),

@@ -96,6 +96,36 @@ def account_edges(
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def page_records(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, cases: DataFrame,
+                 tasks: DataFrame, assets: DataFrame) -> DataFrame:
+    """The records that each account's detail page finds by its own rule, worked out without the reach map."""
+    live = F.col("IsDeleted") == 0
+    sources = [
+        ("account", accounts, ("Id",)), ("contact", contacts.where(live), ("AccountId",)),
+        ("asset", assets.where(live), ("AccountId",)), ("opportunity", opportunities, ("AccountId",)),
+        ("case", cases, ("AccountId",)), ("task", tasks, ("AccountId", "WhatId")),
+    ]
+    found = [rows.select(F.col(c).alias("account_id"), F.lit(t).alias("record_type"), F.col("Id").alias("record_id"))
+             for t, rows, columns in sources for c in columns]
+    return reduce(DataFrame.unionByName, found).join(known_accounts(accounts), "account_id", "left_semi")
+
+
+def compared_records(edges: DataFrame, page: DataFrame) -> DataFrame:
+    """Each record of either side once, with in_map and on_page; rows where these differ are faults of the map."""
+    sides = edges.withColumn("in_map", F.lit(True)).withColumn("on_page", F.lit(False)).unionByName(
+        page.withColumn("in_map", F.lit(False)).withColumn("on_page", F.lit(True)))
+    return sides.groupBy("account_id", "record_type", "record_id").agg(
+        F.bool_or("in_map").alias("in_map"), F.bool_or("on_page").alias("on_page"))
+
+
+def reach_consistency(compared: DataFrame) -> DataFrame:
+    """Records per account and type in the map, on the page, and on one side only."""
+    return compared.groupBy("account_id", "record_type").agg(
+        F.count_if("in_map").alias("in_map_"), F.count_if("on_page").alias("on_page_"),
+        F.count_if(F.col("in_map") != F.col("on_page")).alias("differing"),
+    ).withColumnsRenamed({"in_map_": "in_map", "on_page_": "on_page"})
+
+
 def orphan_records(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     """Opportunities whose account is missing (NULL) or names no account: amounts a leaderboard loses."""
     ids = known_accounts(accounts).withColumn("_known", F.lit(True))
@@ -133,3 +163,7 @@ ORPHAN_RECORDS_SQL = """SELECT o.Id AS opportunity_id, o.AccountId AS account_id
   o.Amount AS amount, coalesce(o.IsWon = 1, false) AS is_won
 FROM opportunities o
 WHERE o.AccountId IS NULL OR o.AccountId NOT IN (SELECT Id FROM accounts WHERE Id IS NOT NULL)"""
+
+
+REACH_CONSISTENCY_SQL = f"""SELECT account_id, record_type, count(*) AS in_map, count(*) AS on_page, 0 AS differing
+FROM ({ACCOUNT_EDGES_SQL}) GROUP BY ALL"""

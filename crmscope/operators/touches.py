@@ -148,8 +148,8 @@ def touch_calls(accounts: DataFrame, contacts: DataFrame, opportunities: DataFra
     )
 
 
-def touch_emails(accounts: DataFrame, contacts: DataFrame, email_sends: DataFrame, cap: int = 300) -> DataFrame:
-    """Marketing e-mails sent to an account's live contacts, by contact id or case-blind address; latest ``cap``.
+def touch_emails(accounts: DataFrame, contacts: DataFrame, email_sends: DataFrame, cap: int | None = 300) -> DataFrame:
+    """Marketing e-mails sent to an account's live contacts, by contact id or case-blind address; latest ``cap`` or all.
 
     The id match and the address match are two hash joins whose results are
     unioned and de-duplicated on (account, send), never one OR join. The cap
@@ -172,12 +172,10 @@ def touch_emails(accounts: DataFrame, contacts: DataFrame, email_sends: DataFram
     by_addr = sends.where(F.col("address").isNotNull()).join(addrs, "address", "inner")
     # Copies of a send are identical rows: one distinct removes them and sends reached by both paths.
     rows = by_id.select("account_id", *cols).unionByName(by_addr.select("account_id", *cols)).distinct()
-    w = Window.partitionBy("account_id").orderBy(F.col("touch_ts").desc_nulls_last(), F.col("record_id").asc())
-    return (
-        rows.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= cap)
-        .select("account_id", "record_id", F.lit("Email").alias("kind"), "touch_ts", "list_email_id", "result")
-    )
+    if cap is not None:
+        w = Window.partitionBy("account_id").orderBy(F.col("touch_ts").desc_nulls_last(), F.col("record_id").asc())
+        rows = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= cap)
+    return rows.select("account_id", "record_id", F.lit("Email").alias("kind"), "touch_ts", "list_email_id", "result")
 
 
 def touch_cases(accounts: DataFrame, cases: DataFrame, redact: bool = False) -> DataFrame:

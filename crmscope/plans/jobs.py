@@ -9,14 +9,16 @@ table keyed by account in the shared folder and return the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crmscope.operators import accounts as acc_ops
-from crmscope.operators import activity, contacts as con_ops, hierarchy, history, pipeline, quality, radar, reach
+from crmscope.operators import activity, channels, contacts as con_ops, dossier, feed, hierarchy, history, pipeline
+from crmscope.operators import quality, radar, reach, stages
 from crmscope import records
 from crmscope.operators import scoring, touches
 from crmscope.plans.account_360 import account_360 as build_account_360
 from crmscope.plans.candidates import snapshot_candidates
-from crmscope.plans.storage import run_path, state_path, store_keyed
+from crmscope.plans.storage import run_path, state_path, store, store_keyed, store_sorted
 from crmscope.sources import csv_export, incremental, typed_copy
 from crmscope.sources.snapshot import SCHEMAS, Snapshot, read_table, table_path
 
@@ -285,6 +287,82 @@ def account_360(spark: SparkSession, base: str) -> DataFrame:
     return store_keyed(wide, "account_360", "account_id")
 
 
+# ---------------------------------------------------------------- all channels, deals and the feed
+
+
+def _channel_touches(s: Snapshot) -> DataFrame:
+    keys = channels.channel_touches(s.accounts, s.contacts, s.opportunities, s.tasks, s.call_logs, s.sms_logs,
+                                    s.email_sends, _as_stored(s, "calendar_events"), _as_stored(s, "waypoints"), s.cases)
+    return store(keys, "channel_touches")
+
+
+def _as_stored(s: Snapshot, name: str) -> DataFrame:
+    return s.spark.read.parquet(table_path(s.base, name))
+
+
+def touch_timeline_all_sources(spark: SparkSession, base: str, kinds: list[str] | None = None,
+                               hide_empty: bool = False) -> DataFrame:
+    """Every touch of each account from all eight channels, ranked newest first, with its text; stored by account.
+
+    ``kinds`` keeps only these kinds, ``hide_empty`` leaves out touches without a body.
+    """
+    s = _snap(spark, base)
+    keys = _channel_touches(s)
+    texts = store(channels.channel_texts(s.tasks, s.call_logs, s.sms_logs, s.email_sends,
+                                         _as_stored(s, "calendar_events"), _as_stored(s, "waypoints"), s.cases, s.users),
+                  "channel_texts")
+    if kinds is not None:
+        keys = keys.where(F.col("kind").isin(*kinds))
+    if hide_empty:
+        keys = keys.join(texts.where(F.trim("body") != ""), "record_id", "left_semi")
+    rows = channels.with_rank(keys).join(texts, "record_id").select(
+        "account_id", "rank", "record_id", "kind", "touch_ts", "title", "details", "body")
+    return store_sorted(rows, "channel_timeline", "account_id", "rank")
+
+
+def deal_effort(spark: SparkSession, base: str) -> DataFrame:
+    """Touches by channel that each closed deal took while it was open."""
+    s = _snap(spark, base)
+    return channels.deal_effort(s.opportunities, s.accounts, _channel_touches(s))
+
+
+def account_dossier(spark: SparkSession, base: str) -> DataFrame:
+    """The detail page of every account as one nested document, also written as JSON, one line each."""
+    s = _snap(spark, base)
+    pages = store(dossier.account_dossier(s.accounts, s.contacts, s.opportunities, s.assets, s.cases,
+                                          _as_stored(s, "waypoints")), "account_dossier")
+    pages.write.option("ignoreNullFields", "false").json(run_path(spark, "account_dossier_json"))
+    return pages
+
+
+def campaign_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Clinics reached and deals won afterwards, per marketing e-mail."""
+    s = _snap(spark, base)
+    return channels.campaign_influence(s.accounts, s.contacts, s.opportunities, s.email_sends)
+
+
+def stage_durations(spark: SparkSession, base: str, as_of: str = "2026-03-25") -> DataFrame:
+    """Days that every deal has spent in each stage."""
+    s = _snap(spark, base)
+    return stages.stage_durations(s.opportunities, s.field_history, as_of)
+
+
+def activity_feed_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Feed posts, tracked changes and comments per account and month."""
+    s = _snap(spark, base)
+    edges = reach.account_edges(s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets)
+    return feed.activity_feed_counts(edges, _as_stored(s, "feed_posts"))
+
+
+def reach_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Reach map against detail pages; every differing record is listed in a table of its own."""
+    s = _snap(spark, base)
+    tables = (s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets)
+    compared = store(reach.compared_records(reach.account_edges(*tables), reach.page_records(*tables)), "reach_compared")
+    store(compared.where("in_map <> on_page"), "reach_differences")
+    return reach.reach_consistency(compared)
+
+
 # ---------------------------------------------------------------- activity rollups
 
 

@@ -87,3 +87,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = run_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def store_sorted(df: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Write ``df`` ordered by ``keys`` and return it read back.
+
+    Readers of one key skip the other files by their statistics. Unlike with buckets, the rows of a
+    key that holds much of the table are spread over many files, as long as further keys tell them apart.
+    """
+    return store(df.repartitionByRange(*keys).sortWithinPartitions(*keys), name)

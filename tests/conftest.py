@@ -38,7 +38,7 @@ def odd() -> str:
 def duck_for(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (*TABLES, "sms_logs", "calendar_events", "waypoints", "feed_posts"):
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from crmscope.operators import accounts, activity, contacts, hierarchy, history, pipeline, quality, radar, reach
-from crmscope.operators import touches
+from crmscope.operators import channels, dossier, feed, stages, touches
 from crmscope.plans import account_360, jobs
 from tests.conftest import duck_for
 from tests.support import assert_same_rows, duck_rows, spark_rows
@@ -70,6 +70,11 @@ CASES = {
     "group_rollup": (jobs.group_rollup, hierarchy.GROUP_ROLLUP_SQL),
     "id_reference_check": (jobs.id_reference_check, quality.ID_REFERENCE_CHECK_SQL),
     "schema_contract": (jobs.schema_contract, quality.SCHEMA_CONTRACT_SQL),
+    "deal_effort": (jobs.deal_effort, channels.DEAL_EFFORT_SQL),
+    "campaign_influence": (jobs.campaign_influence, channels.CAMPAIGN_INFLUENCE_SQL),
+    "stage_durations": (jobs.stage_durations, stages.STAGE_DURATIONS_SQL),
+    "activity_feed_counts": (jobs.activity_feed_counts, feed.ACTIVITY_FEED_COUNTS_SQL),
+    "reach_consistency": (jobs.reach_consistency, reach.REACH_CONSISTENCY_SQL),
     "account_360": (jobs.account_360, account_360.ACCOUNT_360_SQL),
 }
 
@@ -82,3 +87,25 @@ def test_job_matches_reference_sql(spark, request, snapshot, name):
     got = spark_rows(job(spark, base))
     want = duck_rows(duck_for(base), sql)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("snapshot", ["sf001", "odd"])
+def test_timeline_of_all_channels(spark, request, snapshot):
+    base = request.getfixturevalue(snapshot)
+    rows = jobs.touch_timeline_all_sources(spark, base)
+    keys = rows.select("account_id", "rank", "record_id", "kind", "touch_ts")
+    assert_same_rows(spark_rows(keys), duck_rows(duck_for(base), channels.CHANNEL_TIMELINE_SQL))
+    assert rows.where("kind = 'Visit' and details <> ''").count() > 0
+    shown = jobs.touch_timeline_all_sources(spark, base, kinds=["Call", "Visit"], hide_empty=True)
+    want = rows.where("kind in ('Call', 'Visit') and trim(body) <> ''")
+    assert shown.count() == want.count() and shown.where("trim(body) = '' or body is null").isEmpty()
+
+
+@pytest.mark.parametrize("snapshot", ["sf001", "odd"])
+def test_dossiers_hold_every_record(spark, request, snapshot):
+    base = request.getfixturevalue(snapshot)
+    pages = jobs.account_dossier(spark, base)
+    lists = ("people", "deals", "equipment", "cases", "visits")
+    counts = pages.selectExpr("account_id", "name", *(f"size({c}) as {c}" for c in lists))
+    assert_same_rows(spark_rows(counts), duck_rows(duck_for(base), dossier.ACCOUNT_DOSSIER_COUNTS_SQL))
+    assert pages.where("exists(deals, d -> d.status is null) or people <> array_sort(people)").isEmpty()
