@@ -9,15 +9,16 @@ calibrated verdicts are then combined to score every document.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, Window, functions as F
 
 CONTENT, NAMES, LAYOUT = 512, 64, 6  # features: hashed letter pairs; hashed source and language; layout
 PIECE = 1 << 20  # bytes of a text looked at together
+Verdicts = tuple[np.ndarray, np.ndarray, np.ndarray]  # features of texts, whom each teaches (0: content, 1: page), its class
 _CLASSES = np.zeros(256, dtype=np.int64)  # letters by themselves, the rest by kind
 for _c in range(256):
     _CLASSES[_c] = (_c - 96 if 97 <= _c <= 122 else 27 if 65 <= _c <= 90 else 28 if 48 <= _c <= 57
@@ -94,12 +95,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def co_train(x: np.ndarray, y: np.ndarray, unlabelled: np.ndarray, rounds: int = 3, confident: float = 0.95,
-             exchanged: int = 200) -> QualityModel:
-    """Co-training on labelled features (y: 0 or 1) and unlabelled ones; a fifth of the labels calibrates.
+def co_train(x: np.ndarray, y: np.ndarray, surest: Callable[[tuple[Logistic, Logistic]], Verdicts],
+             rounds: int = 3) -> QualityModel:
+    """Co-training on labelled features (y: 0 or 1); a fifth of the labels calibrates.
 
-    In each round each view passes on up to ``exchanged`` verdicts of each class, the surest first, if
-    they are at least ``confident``. With labels of one class or none, all texts score that share.
+    In each round ``surest`` gets the models of both views and returns what each teaches the other about
+    unlabelled texts. With labels of one class or none, all texts score that share.
     """
     share = (y.sum() + 1) / (len(y) + 2)
     prior = float(np.log(share / (1 - share)))
@@ -109,51 +110,81 @@ def co_train(x: np.ndarray, y: np.ndarray, unlabelled: np.ndarray, rounds: int =
     held = np.arange(len(y)) % 5 == 4
     views = (slice(0, CONTENT), slice(CONTENT, None))
     learned = [(x[~held], y[~held]), (x[~held], y[~held])]
-    free = [np.ones(len(unlabelled), dtype=bool), np.ones(len(unlabelled), dtype=bool)]
     for last in [False] * rounds + [True]:
         models = [fit(known[:, view], labels) for (known, labels), view in zip(learned, views)]
-        if last or not len(unlabelled):
+        if last:
             break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = models[teacher](unlabelled[:, views[teacher]])
-            for label, sure in ((1, p), (0, 1 - p)):
-                chosen = np.flatnonzero(free[pupil] & (sure >= confident))
-                chosen = chosen[np.argsort(-sure[chosen], kind="stable")[:exchanged]]
-                free[pupil][chosen] = False
-                known, labels = learned[pupil]
-                learned[pupil] = np.vstack([known, unlabelled[chosen]]), np.append(labels, np.full(len(chosen), label))
+        found, pupils, verdicts = surest((models[0], models[1]))
+        if not len(found):
+            break
+        learned = [(np.vstack([known, found[pupils == pupil]]), np.append(labels, verdicts[pupils == pupil]))
+                   for pupil, (known, labels) in enumerate(learned)]
     content, page = (calibrated(m, x[held][:, view], y[held]) for m, view in zip(models, views))
     return QualityModel(content, page, prior)
 
 
-def _features(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Features and quality of the documents named in a small table (doc_id, quality)."""
+def _features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, list[Row]]:
+    """Features of the documents named in a small table by doc_id, and their rows of that table."""
 
     @F.pandas_udf("binary")
     def packed(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.Series:
         return pd.Series([features(*row).tobytes() for row in zip(text, source, lang)], dtype=object)
 
-    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(ids), "doc_id").select(
-        "doc_id", "quality", packed("text", "source", "lang").alias("features")).collect()
+    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id").select(
+        *chosen.columns, packed("text", "source", "lang").alias("features")).collect()
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["features"])))
     x = np.frombuffer(b"".join(r["features"] for r in rows), dtype=np.float32).reshape(-1, CONTENT + NAMES + LAYOUT)
-    return x, np.array([r["quality"] for r in rows], dtype=float)
+    return x, rows
+
 
+def surest_verdicts(docs: DataFrame, known: DataFrame, models: tuple[Logistic, Logistic],
+                    taught: tuple[set, set], confident: float = 0.95, exchanged: int = 200) -> DataFrame:
+    """What each view can teach the other (pupil 0: content, 1: page) about documents that are not in ``known``.
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 3000, most_unlabelled: int = 3000) -> QualityModel:
+    Every document is scored. Of the verdicts that are at least ``confident``, the ``exchanged`` surest of
+    each class are returned for each pupil as (doc_id, pupil, verdict), without ids it was ``taught`` before.
+    """
+    least = float(np.log(confident / (1 - confident)))
+
+    def verdicts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.stack([features(*row) for row in zip(batch["text"], batch["source"], batch["lang"])])
+            for pupil, margin in ((1, models[0].margin(x[:, :CONTENT])), (0, models[1].margin(x[:, CONTENT:]))):
+                new = (np.abs(margin) >= least) & ~batch["doc_id"].isin(taught[pupil]).to_numpy()
+                yield pd.DataFrame({"doc_id": batch["doc_id"][new], "pupil": pupil, "verdict": (margin[new] > 0).astype(int),
+                                    "sure": np.abs(margin[new]).round(9)})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.where("doc_id is not null").select("doc_id", "text", "source", "lang").mapInPandas(
+        verdicts, f"doc_id {id_type}, pupil int, verdict int, sure double").join(known, "doc_id", "left_anti")
+    # Ranked within parts first, so that no task sorts all verdicts of a class.
+    order = [F.desc("sure"), F.xxhash64("doc_id"), "doc_id"]
+    for part in ([F.xxhash64("doc_id") % 64], []):
+        nth = F.row_number().over(Window.partitionBy("pupil", "verdict", *part).orderBy(*order))
+        found = found.withColumn("nth", nth).where(F.col("nth") <= exchanged)
+    return found.select("doc_id", "pupil", "verdict").distinct()
+
+
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 3000) -> QualityModel:
     """Learn from documents (doc_id, text, source, lang) and labels (doc_id, quality 0 or 1).
 
-    The fit uses bounded samples, chosen by a hash of the id: at most ``most_labelled`` labelled
-    documents and ``most_unlabelled`` others. Labels other than 0 and 1 are left out; of several labels
-    of a document the lowest counts. Only the samples' ids are broadcast, and only their features
-    reach the driver.
+    The fit uses at most ``most_labelled`` labelled documents, chosen by a hash of the id. All documents
+    without a label are scored in each round of co-training; only the features of the surest reach the
+    driver. Labels other than 0 and 1 are left out; of several labels of a document the lowest counts.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    others = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left_anti")
-    order = F.xxhash64("doc_id")
-    x, y = _features(docs, known.orderBy(order).limit(most_labelled))
-    unlabelled, _ = _features(docs, others.orderBy(order).limit(most_unlabelled).withColumn("quality", F.lit(0)))
-    return co_train(x, y, unlabelled)
+    x, rows = _features(docs, known.orderBy(F.xxhash64("doc_id")).limit(most_labelled))
+    taught: tuple[set, set] = (set(), set())
+
+    def surest(models: tuple[Logistic, Logistic]) -> Verdicts:
+        found, chosen = _features(docs, surest_verdicts(docs, known, models, taught))
+        for row in chosen:
+            taught[row["pupil"]].add(row["doc_id"])
+        return found, np.array([r["pupil"] for r in chosen]), np.array([r["verdict"] for r in chosen])
+
+    return co_train(x, np.array([r["quality"] for r in rows], dtype=float), surest)
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ def test_classifier_on_held_out_labels(spark, sf001):
     assert quality_classifier.train(docs.where(F.lit(False)), labels)(np.zeros((1, 582))).shape == (1,)
 
 
+def test_every_unlabelled_text_can_teach(spark):
+    # Texts made up for the test. Those of the small source come last by hash, behind 3,200 that say nothing.
+    ids = [r[0] for r in spark.range(3640).orderBy(F.xxhash64("id")).collect()]
+    good, bad = "plain words in a calm sentence. " * 9, "$$$ 777 ### WIN 999 !!! " * 9
+    rows = [(i, (good, bad)[n % 2], "main") for n, i in enumerate(ids[:400])]
+    rows += [(i, None, "main") for i in ids[400:3600]] + [(i, good, "small") for i in ids[3600:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([(i, 1 - n % 2) for n, i in enumerate(ids[:400])], "doc_id long, quality int")
+    model = quality_classifier.train(docs, labels)
+    assert model.page.weights[zlib.crc32(b"source=small") % quality_classifier.NAMES] > 0
+
+
 def test_addresses():
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
     judge = url_filter.UrlJudge(rules, url_filter.STRICT_TERMS, url_filter.SOFT_TERMS, 2).judge
