@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmscope.functions.columns import text_to_timestamp
 from crmscope.operators import accounts as acc_ops
 from crmscope.operators import activity, channels, contacts as con_ops, dossier, feed, hierarchy, history, pipeline
 from crmscope.operators import quality, radar, reach, stages
@@ -20,7 +21,7 @@ from crmscope.plans.account_360 import account_360 as build_account_360
 from crmscope.plans.candidates import snapshot_candidates
 from crmscope.plans.storage import run_path, state_path, store, store_keyed, store_sorted
 from crmscope.sources import csv_export, incremental, typed_copy
-from crmscope.sources.snapshot import SCHEMAS, Snapshot, read_table, table_path
+from crmscope.sources.snapshot import SCHEMAS, Snapshot, declared_schema, exists, read_table, table_path
 
 
 def _snap(spark: SparkSession, base: str) -> Snapshot:
@@ -495,6 +496,37 @@ def _record_edges(s: Snapshot) -> DataFrame:
                                 s.leads)
 
 
+#: Objects that an export may keep together: their table, the column that tells them apart, and its value.
+SHARED_TABLES = {
+    "feed_posts": ("feed_posts", "Object", "Post"),
+    "news_feed": ("feed_posts", "Object", "NewsItem"),
+    "feed_tracked_change": ("feed_posts", "Object", "Change"),
+    "feed_comments": ("feed_posts", "Object", "Comment"),
+    "calendar_events": ("calendar_events", "Source", "Calendar"),
+    "calendly_actions": ("calendar_events", "Source", "Booking"),
+}
+SHARED_NAMES = {"EventSubject": "Subject", "PublisherName": "Sales_Rep"}
+
+
+def _object(s: Snapshot, name: str) -> DataFrame:
+    """An optional object, from the table it shares with others or else from its own."""
+    table, column, value = SHARED_TABLES[name]
+    if not exists(s.spark, table_path(s.base, table)) or column not in (rows := _as_stored(s, table)).columns:
+        return s.table(name)
+    fields = [(f, f.name if f.name in rows.columns else SHARED_NAMES.get(f.name)) for f in declared_schema(name)]
+    return rows.where(F.col(column) == value).select(
+        *((F.col(source) if source else F.lit(None)).cast(f.dataType).alias(f.name) for f, source in fields))
+
+
+def _visits(s: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Waypoints and their routes; an export may name the route on each waypoint and hold times as text."""
+    if not exists(s.spark, table_path(s.base, "waypoints")) or "RouteName" not in (rows := _as_stored(s, "waypoints")).columns:
+        return s.waypoints, s.maps_routes
+    routes = rows.groupBy(F.col("RouteId").alias("Id")).agg(
+        F.min("RouteName").alias("Name"), F.min("TravelDistance").alias("TravelDistance"))
+    return rows.withColumns({c: text_to_timestamp(c) for c in ("ArrivalTime", "DepartureTime")}), routes
+
+
 def account_notes(spark: SparkSession, base: str, author: str | None = None) -> DataFrame:
     """Live notes on each account, its live contacts or opportunities, with author."""
     s = _snap(spark, base)
@@ -510,8 +542,8 @@ def notes_by_author(spark: SparkSession, base: str) -> DataFrame:
 def activity_feed(spark: SparkSession, base: str) -> DataFrame:
     """Latest 500 feed posts, tracked changes and comments per account."""
     s = _snap(spark, base)
-    return records.activity_feed(_record_edges(s), s.feed_posts, s.news_feed, s.feed_tracked_change,
-                                 s.feed_comments, s.users)
+    return records.activity_feed(_record_edges(s), _object(s, "feed_posts"), _object(s, "news_feed"),
+                                 _object(s, "feed_tracked_change"), _object(s, "feed_comments"), s.users)
 
 
 def account_files(spark: SparkSession, base: str) -> DataFrame:
@@ -582,19 +614,20 @@ def touch_sms(spark: SparkSession, base: str) -> DataFrame:
 def touch_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Demo bookings matched to each account's contacts by address."""
     s = _snap(spark, base)
-    return records.touch_bookings(s.accounts, s.contacts, s.calendly_actions)
+    return records.touch_bookings(s.accounts, s.contacts, _object(s, "calendly_actions"))
 
 
 def touch_events(spark: SparkSession, base: str) -> DataFrame:
     """Calendar events on each account with rep and marks."""
     s = _snap(spark, base)
-    return records.touch_events(s.accounts, s.calendar_events, s.users)
+    return records.touch_events(s.accounts, _object(s, "calendar_events"), s.users)
 
 
 def touch_visits(spark: SparkSession, base: str) -> DataFrame:
     """Rep visits to each account with rep, route and times."""
     s = _snap(spark, base)
-    return records.touch_visits(s.accounts, s.waypoints, s.users, s.maps_routes)
+    waypoints, routes = _visits(s)
+    return records.touch_visits(s.accounts, waypoints, s.users, routes)
 
 
 __all__ = [

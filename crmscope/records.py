@@ -172,18 +172,18 @@ def activity_feed(
         "account_id", F.lit("Post").alias("kind"), F.col("Id").alias("feed_id"), F.col("Title").alias("subject"),
         F.col("Body").alias("body"), F.col("CreatedDate").alias("created"), F.col("InsertedById").alias("_uid"),
         F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("old_value"),
-        F.lit(None).cast("string").alias("new_value"),
+        F.lit(None).cast("string").alias("new_value"), F.lit(None).cast("string").alias("_change"),
     )
     changes = tracked_changes.where(
         F.col("FieldName").isNotNull() & ~looks_like_id("OldValue") & ~looks_like_id("NewValue")
-    ).select(F.col("FeedItemId").alias("_item"), "FieldName", "OldValue", "NewValue")
+    ).select(F.col("Id").alias("_change"), F.col("FeedItemId").alias("_item"), "FieldName", "OldValue", "NewValue")
     change_rows = items.where(F.col("Type") == "TrackedChange").join(
         changes, F.col("Id") == F.col("_item")
     ).select(
         "account_id", F.lit("Tracked change").alias("kind"), F.col("Id").alias("feed_id"),
         F.col("Title").alias("subject"), F.col("Body").alias("body"), F.col("CreatedDate").alias("created"),
         F.col("InsertedById").alias("_uid"), F.col("FieldName").alias("field"), F.col("OldValue").alias("old_value"),
-        F.col("NewValue").alias("new_value"),
+        F.col("NewValue").alias("new_value"), "_change",
     )
     feed_items = posts.select("account_id", F.col("Id").alias("_item")).unionByName(
         items.select("account_id", F.col("Id").alias("_item"))
@@ -194,9 +194,10 @@ def activity_feed(
         "account_id", F.lit("Comment").alias("kind"), F.col("Id").alias("feed_id"), F.lit("(reply)").alias("subject"),
         F.col("CommentBody").alias("body"), F.col("CreatedDate").alias("created"), F.col("InsertedById").alias("_uid"),
         F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("old_value"),
-        F.lit(None).cast("string").alias("new_value"),
+        F.lit(None).cast("string").alias("new_value"), F.lit(None).cast("string").alias("_change"),
     )
-    rows = post_rows.unionByName(change_rows).unionByName(comment_rows).distinct()
+    # Repeated rows count once; two changes of one item stay two, even from and to the same values.
+    rows = post_rows.unionByName(change_rows).unionByName(comment_rows).distinct().drop("_change")
     ranked = _ranked(rows, [F.col("created").desc_nulls_last(), F.col("feed_id"), F.col("kind"),
                             F.col("field").asc_nulls_first()])
     return ranked.where(F.col("rank") <= cap).join(names, "_uid", "left").drop("_uid")

@@ -1,10 +1,15 @@
-"""Views over optional objects on small made-up rows."""
+"""Views over optional objects on small made-up rows, and over the feed, calendar and visits of an export."""
 
 from __future__ import annotations
 
+import pytest
+
 from crmscope import records
+from crmscope.operators.feed import ACTIVITY_FEED_COUNTS_SQL
+from crmscope.plans import jobs
 from crmscope.sources.optional import OPTIONAL_SCHEMAS
 from crmscope.sources.snapshot import SCHEMAS
+from tests.conftest import duck_for
 
 
 def frame(spark, name, rows):
@@ -77,3 +82,35 @@ def test_feed_comments_reach_through_feed_items(spark):
     assert kinds == [("Comment", "0D7a", ""), ("Comment", "0D7b", ""), ("Post", "0D5p", ""),
                      ("Tracked change", "0D6n", "Phone")]
     assert sorted(r["rank"] for r in feed) == [1, 2, 3, 4]
+
+
+GIVEN = {
+    "touch_bookings": """
+        SELECT DISTINCT c.AccountId, b.Id FROM calendar_events b JOIN contacts c ON lower(b.InviteeEmail) = lower(c.Email)
+        JOIN accounts a ON a.Id = c.AccountId WHERE b.Source = 'Booking' AND c.IsDeleted = 0 AND c.Email <> ''""",
+    "touch_events": """
+        SELECT DISTINCT a.Id, e.Id FROM calendar_events e JOIN accounts a ON a.Id IN (e.AccountId, e.WhatId)
+        WHERE e.Source = 'Calendar'""",
+    "touch_visits": "SELECT DISTINCT a.Id, w.Id FROM waypoints w JOIN accounts a ON w.AccountId = a.Id",
+}
+
+
+@pytest.mark.parametrize("name", sorted(GIVEN))
+def test_touches_of_bookings_events_and_visits_in_the_export(spark, sf001, name):
+    rows = getattr(jobs, name)(spark, sf001).select("account_id", "record_id").collect()
+    want = sorted(duck_for(sf001).execute(GIVEN[name]).fetchall())
+    assert want and sorted(map(tuple, rows)) == want
+
+
+def test_visits_name_route_and_times(spark, sf001):
+    visits = {r["record_id"]: r for r in jobs.touch_visits(spark, sf001).collect()}
+    for row in duck_for(sf001).execute("SELECT Id, RouteName, ArrivalTime, DepartureTime FROM waypoints").fetchall():
+        if row[0] in visits:
+            times = [t[11:16] for t in row[2:] if t and t != "nan"]
+            assert (visits[row[0]]["route"], visits[row[0]]["time_range"]) == (row[1], "–".join(times) or None)
+
+
+def test_feed_holds_the_posts_changes_and_comments_of_the_export(spark, sf001):
+    rows = jobs.activity_feed(spark, sf001).groupBy("kind").count().collect()
+    want = duck_for(sf001).execute(f"SELECT sum(posts), sum(changes), sum(comments) FROM ({ACTIVITY_FEED_COUNTS_SQL})").fetchone()
+    assert {r["kind"]: r["count"] for r in rows} == dict(zip(("Post", "Tracked change", "Comment"), want))
