@@ -142,11 +142,11 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The near-duplicate group of each row: (doc_id, row_hash, fingerprint, component_id).
+    """The near-duplicate group of each row: (doc_id, row_hash, fingerprint, root, component_id).
 
     Rows whose fingerprints differ in at most ``max_distance`` bits are linked; component_id is the
     smallest doc_id that links reach, the row's own included. row_hash (of id and text) tells rows
-    with one doc_id apart. Exact copies meet in one fingerprint and are never compared with each
+    with one doc_id apart, and root, a fingerprint, groups with one component_id. Exact copies meet in one fingerprint and are never compared with each
     other. Null and empty texts have fingerprint 0 and are linked like others; a null doc_id is the
     smallest only where its group has no other. An empty table gives an empty result.
     """
@@ -156,8 +156,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     roots = connected_components(near_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(first, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select("doc_id", "row_hash", "fingerprint", "component_id")
+    labels = rooted.join(first, "root").select("fingerprint", "root", "component_id")
+    return rows.join(labels, "fingerprint").select("doc_id", "row_hash", "fingerprint", "root", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -167,9 +167,9 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int
     hash of the text).
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    # Rows of one group share component_id; groups without any id are told apart by their fingerprint.
+    # Unrelated groups may share component_id where ids are reused, but never their root.
     stays = (
-        groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("print"))
+        groups.groupBy("root")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first"))
         .select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash")).distinct()
     )

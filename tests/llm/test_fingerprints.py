@@ -74,3 +74,10 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in found.values()})
     assert simhash.near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_groups_with_one_smallest_id_stay_apart(spark):
+    # Texts made up for the test: two unrelated ones share id 1, and each has a copy.
+    one, other = "plain words about a quiet harbour town", "seven engines were tested in the cold hall"
+    docs = spark.createDataFrame([(1, one), (2, one), (1, other), (3, other)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == [(1, one), (1, other)]
