@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 UNKNOWN = "und"
 PAD, GAP, FIRST = 0, 1, 2  # symbols: filler of the last block, everything between words, first letter
@@ -25,6 +25,7 @@ SHARED = 8  # symbols for all rarer letters together
 SLICE = 1 << 20  # characters turned into symbols at once
 BLOCK = 256  # symbols parsed in one run; a phrase never crosses a block's end
 BATCH = 1 << 21  # symbols held at once
+PIECES = 20  # places of a long text that training reads
 
 
 @dataclass(frozen=True)
@@ -106,23 +107,36 @@ def text_symbols(text: str, table: np.ndarray) -> Iterator[np.ndarray]:
         yield symbols[letter]
 
 
+def spread_pieces(text: Column, seed: Column, size: int) -> Column:
+    """``text``, or if it is longer than ``size`` that many characters from all over it.
+
+    A long text is cut into equal stretches, and a piece at a hashed place of each is taken.
+    """
+    piece, stretch = size // PIECES, F.floor(F.length(text) / PIECES).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(
+        text, i * stretch + F.pmod(F.xxhash64(seed, i), stretch - piece + 1).cast("int") + 1, F.lit(piece)))
+    return F.when(F.length(text) <= size, text).otherwise(F.array_join(pieces, " "))
+
+
 def train(labelled: DataFrame, texts_per_language: int = 200, letters_per_language: int = 40_000,
           max_symbols: int = 64) -> LanguageModel:
     """Learn from the columns text and lang of labelled rows; rows without either are left out.
 
     The fit uses a bounded sample: the ``texts_per_language`` texts of each language that come first
-    by hash, up to ``letters_per_language`` characters in all and an eighth of that from one text.
+    by hash, up to ``letters_per_language`` characters in all and an eighth of that from one text,
+    spread over its whole length.
     """
     share = letters_per_language // 8
     texts = labelled.where("lang is not null and text is not null").select(
-        "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, share).alias("part"))
+        "lang", F.xxhash64("text").alias("hash"), "text")
     # Hashes are ranked within parts of a language first, so that no task sorts a whole language, and no
     # text is shuffled before it is chosen.
     chosen = texts.select("lang", "hash").distinct()
     for group in (["lang", F.col("hash") % 64], ["lang"]):
         nth = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
         chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= texts_per_language)
-    sample = texts.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "nth", "part").distinct().orderBy(
+    sample = texts.join(F.broadcast(chosen), ["lang", "hash"]).select(
+        "lang", "nth", spread_pieces(F.col("text"), F.col("hash"), share).alias("part")).distinct().orderBy(
         "lang", "nth", "part").collect()
     joined: dict[str, str] = {}
     for lang, _, part in sample:

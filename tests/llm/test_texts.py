@@ -23,6 +23,15 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert language.identify(odd, language.train(docs.where(F.lit(False)))).first()["lang_pred"] == "und"
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Texts made up for the test: every page opens with the same long notice, in neither language.
+    notice, bodies = "please accept all terms before reading " * 200, {"de": "über straße und wald ", "fr": "la forêt près du château "}
+    pages = [(lang, notice + f"{i} " + body * 900) for lang, body in bodies.items() for i in range(8)]
+    model = language.train(spark.createDataFrame(pages, "lang string, text string"))
+    found = language.identify(spark.createDataFrame([(k, v * 5) for k, v in bodies.items()], "lang string, text string"), model)
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.5 for r in found.collect())
+
+
 def test_classifier_on_held_out_labels(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).dropDuplicates(["doc_id"])
