@@ -19,16 +19,18 @@ FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": r"(?<=[=:]\s?[\"']?)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
-             r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)",
+             r"|(?<![\d.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",
     "ip": rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
+    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d.])[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\.?\d)"
+            r"|(?<![\d/])[0-3]?\d/[0-3]?\d/(?:19|20)\d\d(?!/?\d)",
     # In one piece or grouped as printed on cards, so that a number beside a card is not taken for its end.
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
 }
 ANY = "|".join(FORMS.values())
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 #: First day, and two factors of the number of days, of each century; dates stay in theirs.
-CENTURIES = {"19": ("1900-01-01", 92, 397), "20": ("2000-01-01", 75, 487)}
+CENTURIES = (("1900-01-01", 92, 397), ("2000-01-01", 75, 487))
+WALK = 64  # most steps to a day of the wanted kind; each step finds one with a chance of 0.39 or more
 
 
 def _ints(values: Column) -> Column:
@@ -120,15 +122,39 @@ def _ip(text: Column, key: str) -> Column:
     return F.array_join(F.transform(permuted(parts, F.array(*[F.lit(256)] * 4), key), lambda b: b.cast("string")), ".")
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """Another day of the same century."""
+    first, a, b = (F.when(F.year(day) < 2000, F.lit(old)).otherwise(F.lit(new)) for old, new in zip(*CENTURIES))
+    nth = F.datediff(day, first.cast("date"))
+    new = permuted(F.array(F.floor(nth / b).cast("int"), (nth % b).cast("int")), F.array(a, b), key)
+    return let(new, lambda n: F.date_add(first.cast("date"), F.get(n, 0) * b + F.get(n, 1)))
+
+
 def _date(text: Column, key: str) -> Column:
-    """Another day of the same century; texts that are no calendar date stay."""
-    out = F.when(F.try_to_date(text, "yyyy-MM-dd").isNull(), text)
-    for century, (first, a, b) in CENTURIES.items():
-        day = F.datediff(F.try_to_date(text, "yyyy-MM-dd"), F.lit(first).cast("date"))
-        new = permuted(F.array(F.floor(day / b).cast("int"), (day % b).cast("int")), F.array(F.lit(a), F.lit(b)), key)
-        out = out.when(text.startswith(century), let(new, lambda n: F.date_add(
-            F.lit(first).cast("date"), F.get(n, 0) * b + F.get(n, 1)).cast("string")))
-    return out.otherwise(text)
+    """Another day of the same century in the same format; texts that are no calendar date stay.
+
+    One day gets one pseudonym in all formats with a clear order. Slashed dates have the month first
+    where that is possible. Those that could be read both ways get a date that can be, others one that can't.
+    """
+    parts, slashed = F.split(text, r"\D"), text.contains("/")
+    a, b, c = (F.lpad(F.get(parts, i), 2, "0") if i < 2 else F.get(parts, i) for i in range(3))
+    iso, month_first = text.rlike(r"^\d{4}"), slashed & (a <= "12")
+    day = F.try_to_date(F.when(iso, text).when(month_first, F.concat_ws("-", c, a, b)).otherwise(F.concat_ws("-", c, b, a)),
+                        "yyyy-MM-dd")
+    short = text.rlike(r"^\d\D|\D\d\D")
+    number = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+
+    def walked(day: Column) -> Column:
+        late = lambda d: F.dayofmonth(d) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.when(slashed, WALK).otherwise(1)), day, lambda d, i: F.when(
+            (i == 1) | (late(d) != late(day)), _other_day(d, key)).otherwise(d))
+
+    def spelt(new: Column) -> Column:
+        d, m, y = number(F.dayofmonth(new)), number(F.month(new)), F.year(new).cast("string")
+        return (F.when(iso, new.cast("string")).when(month_first, F.concat_ws("/", m, d, y))
+                .when(slashed, F.concat_ws("/", d, m, y)).otherwise(F.concat_ws(".", d, m, y)))
+
+    return let(day, lambda d: F.when(d.isNull(), text).otherwise(let(walked(d), spelt)))
 
 
 def _card(text: Column, key: str) -> Column:
@@ -147,9 +173,9 @@ def pseudonym(text: Column, key: str) -> Column:
     return (
         F.when(text.contains("@"), _email(text, f"{key},email"))
         .when(text.rlike("^[0-9A-Fa-f]{32,}$"), _secret(text, f"{key},secret"))
-        .when(text.rlike(r"^([+(]|\d{3}[.-]\d{3}[.-]\d{4}$)"), _phone(text, f"{key},phone"))
+        .when(text.rlike(r"^([+(]|\d{3}[ .-]\d{3}[ .-]\d{4}$)"), _phone(text, f"{key},phone"))
         .when(text.rlike(r"^\d+(\.\d+){3}$"), _ip(text, f"{key},ip"))
-        .when(text.rlike(r"^\d{4}-\d\d-\d\d$"), _date(text, f"{key},date"))
+        .when(text.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})$"), _date(text, f"{key},date"))
         .otherwise(_card(text, f"{key},card"))
     )
 
@@ -157,8 +183,8 @@ def pseudonym(text: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all else in a text stays.
 
-    Covers e-mail addresses, phone numbers, IPv4 addresses, ISO dates from 1900 to 2099, payment card
-    numbers and assigned hexadecimal secrets. ``key`` is the secret that decides the pseudonyms: runs
+    Covers e-mail addresses, phone numbers, IPv4 addresses, dates from 1900 to 2099 (1984-12-31,
+    31.12.1984, 12/31/1984 or 31/12/1984), payment card numbers and assigned hexadecimal secrets. ``key`` is the secret that decides the pseudonyms: runs
     with one key agree. ``count`` may name a column for the number of replacements. Null texts stay
     null, and rows are handled alone, without a shuffle.
     """

@@ -104,3 +104,18 @@ def test_neighbours_match_brute_force(spark):
         assert q or ids == best  # equal vectors come by id
     assert hits >= 0.9 * 20 * len(got)
     assert neighbours.nearest(vectors.where(F.lit(False)), vectors).count() == 0
+
+
+def test_dates_and_phone_numbers_in_other_formats(spark):
+    # Numbers made up for the test.
+    texts = ["1984-12-31", "31.12.1984", "12/31/1984", "31/12/1984", "3.7.1984", "31.2.1984", "13/32/1984", "212 555 0187", "212-555-0187"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = [r["text"] for r in pseudonyms.pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    year, month, day = new[0].split("-")
+    assert new[1] == f"{day}.{month}.{year}" != texts[1]
+    assert new[2] != texts[2] and new[2].split("/")[1::-1] == new[3].split("/")[:2] and int(new[3][:2]) > 12
+    assert new[4] != texts[4] and new[5:7] == texts[5:7]
+    assert new[7] == new[8].replace("-", " ") != texts[7]
+    days = spark.range(36525).select(F.date_format(F.expr("date_add(date'2000-01-01', int(id))"), "MM/dd/yyyy").alias("text"))
+    moved = pseudonyms.pseudonymize(days, "k", count="n")
+    assert moved.select("text").distinct().count() == 36525 and moved.where("try_to_date(text, 'MM/dd/yyyy') is null").count() == 0
