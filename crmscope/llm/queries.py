@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crmscope.llm import (
-    byte_bpe, language, mixing, neighbours, pseudonyms, quality_classifier, quality_rules, simhash, token_counts,
-    url_filter,
+    byte_bpe, language, mixing, neighbours, periodic_runs, pseudonyms, quality_classifier, quality_rules, simhash,
+    token_counts, url_filter,
 )
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -92,3 +92,22 @@ def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms, and the number of replacements."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "documents"), count="n_replaced")
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """The repeating runs of each document of (doc_id, text): their number, the longest, and digests of all.
+
+    The longest run is null where there is none; of equally long ones it is the first, then that of the
+    shortest period.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n"))))
+    found = periodic_runs.with_runs(docs.select("doc_id", "text")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select(
+        "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
