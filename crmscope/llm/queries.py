@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crmscope.llm import (
-    byte_bpe, language, mixing, neighbours, periodic_runs, pseudonyms, quality_classifier, quality_rules, simhash,
-    token_counts, url_filter,
+    byte_bpe, language, manifest, mixing, neighbours, periodic_runs, pseudonyms, quality_classifier, quality_rules,
+    simhash, token_counts, url_filter,
 )
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -111,3 +111,20 @@ def repetitions(docs: DataFrame) -> DataFrame:
         "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length",
         (-F.col("longest.shorter")).alias("period"),
         F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def received_documents(docs: DataFrame) -> DataFrame:
+    """Whether each document came through unaltered, by its proof in a manifest of the documents as sent.
+
+    ``docs`` holds doc_id, source, lang, n_chars, text as sent, and received, the text as it came.
+    """
+    def leaf(text: str) -> Column:
+        return manifest.digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+
+    sent = docs.select("doc_id", "lang", leaf("text").alias("leaf"), leaf("received").alias("received_leaf"))
+    proven = manifest.with_proofs(sent, leaf="leaf", group="lang", key="doc_id")
+    beside = F.transform("proof", lambda level: F.concat(level["left"], level["right"]))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.concat_ws("", beside), 256).alias("proof_sha256"),
+        manifest.folded(F.col("received_leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
