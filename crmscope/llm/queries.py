@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crmscope.llm import (
     byte_bpe, language, manifest, mixing, neighbours, periodic_runs, pseudonyms, quality_classifier, quality_rules,
-    simhash, token_counts, url_filter,
+    shingle_join, simhash, token_counts, url_filter,
 )
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -128,3 +128,8 @@ def received_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(F.concat_ws("", beside), 256).alias("proof_sha256"),
         manifest.folded(F.col("received_leaf"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their five-word shingles."""
+    return shingle_join.similar_texts(_read(spark, folder, "documents"), words=5, percent=80)
