@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from crmscope.llm.batches import portions, split
+
 SEED = 5  # words that a run of period 1 and six words shares with itself; runs of longer periods share more
 PERIODS, WORDS = 4, 6  # the least a run has
-PORTION = 8 << 20  # bytes of text looked at together
 RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 FOUND = pa.struct([("runs", RUNS), ("collapsed", pa.string())])
 
@@ -109,11 +110,7 @@ def _widths() -> Iterator[int]:
 
 def _find(texts: pa.Array) -> pa.Array:
     """Runs and the text without their repetitions, for each of some texts."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
-    words, row = split.flatten(), pc.list_parent_indices(split)
-    full = pc.greater(pc.binary_length(words), 0)  # a text without words is split into one empty word
-    words, row = words.filter(full), row.filter(full).to_numpy()
-    starts = np.searchsorted(row, np.arange(len(texts) + 1))
+    words, row, starts = split(texts)
     keep = np.ones(len(words), dtype=bool)
     runs: list[tuple[int, int, int]] = []
     if len(words):
@@ -135,17 +132,6 @@ def _find(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([listed, pc.binary_join(kept, " ")], fields=list(FOUND))
 
 
-def _portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of about PORTION bytes, or one text where it is longer."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    start = 0
-    while start < len(texts):
-        before = int(sizes[start - 1]) if start else 0
-        end = max(int(np.searchsorted(sizes, before + PORTION, side="right")), start + 1)
-        yield texts.slice(start, end - start)
-        start = end
-
-
 def with_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with runs (start word, length, period; by start, then period) and collapsed.
 
@@ -158,7 +144,7 @@ def with_runs(docs: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("runs array<struct<start:bigint,length:bigint,period:bigint>>, collapsed string")
     def found(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_find(part) for part in _portions(texts)] or [pa.array([], FOUND)])
+        return pa.concat_arrays([_find(part) for part in portions(texts)] or [pa.array([], FOUND)])
 
     given = [c for c in docs.columns if c not in ("runs", "collapsed")]
     return docs.select(F.struct(*given).alias("row_"), found(text).alias("found_")).select("row_.*", "found_.*")

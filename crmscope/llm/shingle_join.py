@@ -12,34 +12,48 @@ bounded by what their like has in common with those.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from crmscope.llm.batches import portions, split
 from crmscope.llm.components import connected_components
 from crmscope.plans.storage import store
 
 HASH_SEED = 42
 BUCKETS = 1 << 18  # counters that tell frequent shingles from rare ones, however many there are
-_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+MOST_SENT = 2_000_000  # pairs of numbers that every executor may be sent, 16 bytes each
 
 
-def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
-    """The distinct hashes of a text's word n-grams, ascending; A-Z lower-cased.
+def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
+    """The distinct hashes of each text's word n-grams, ascending; A-Z lower-cased.
 
-    A text of fewer words is one n-gram, and one without words has none.
+    A text of fewer words is one n-gram, and one without words has none. An n-gram's hash is a sum of
+    its words' hashes, each times an odd number that belongs to its position.
     """
-    found = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
-    if not found:
-        return np.empty(0, np.int64)
-    width = min(words, len(found))
-    grams = map(b" ".join, zip(*(found[i:] for i in range(width))))
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, grams, repeat(HASH_SEED)), np.uint64)).view(np.int64)
+    factors = np.fromiter((xxhash.xxh64_intdigest(str(i), HASH_SEED) | 1 for i in range(2 * words)), np.uint64)
+    for part in portions(texts):
+        found, row, starts = split(pc.ascii_lower(part))
+        spelled = pc.dictionary_encode(found)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in spelled.dictionary.to_pylist()), np.uint64)
+        hashes = hashes[spelled.indices.to_numpy()]
+        grams = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
+        for i in range(words):
+            grams += factors[i] * hashes[i:i + len(grams)]
+        grams = grams.view(np.int64)
+        for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            if end - start >= words:
+                held = np.sort(grams[start:end - words + 1])
+                yield held[np.r_[True, held[1:] != held[:-1]]]
+            elif end > start:
+                n = end - start
+                yield np.append(factors[:n] * hashes[start:end], factors[words + n]).sum(keepdims=True).view(np.int64)
+            else:
+                yield np.empty(0, np.int64)
 
 
 def _frequencies(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -47,8 +61,8 @@ def _frequencies(docs: DataFrame, text: str, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                np.add.at(counts, shingle_set(value.as_py(), words) & (BUCKETS - 1), 1)
+            for grams in shingle_sets(batch.column(0), words):
+                np.add.at(counts, grams & (BUCKETS - 1), 1)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["bucket", "n"])
 
@@ -64,15 +78,13 @@ def _sets(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
 
     @F.arrow_udf("set_id long, size int, rarest array<long>")
     def described(texts: pa.Array) -> pa.Array:
-        ids, sizes, rarest = [], [], []
-        for value in texts:
-            grams = shingle_set(value.as_py(), words)
+        ids, sizes, rarest = [], [], [np.empty(0, np.int64)]
+        for grams in shingle_sets(texts, words):
             ids.append(xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None)
             sizes.append(len(grams))
-            by_frequency = np.lexsort((grams, frequency[grams & (BUCKETS - 1)]))
+            by_frequency = np.argsort(frequency[grams & (BUCKETS - 1)], kind="stable")
             rarest.append(grams[by_frequency[:len(grams) - -(-percent * len(grams) // 100) + 1]])
-        ends = np.cumsum([0, *map(len, rarest)])
-        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *rarest])))
+        listed = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, rarest)]), pa.int32()), pa.array(np.concatenate(rarest)))
         return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), listed],
                                           ["set_id", "size", "rarest"])
 
@@ -97,7 +109,7 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
     """
     entries = sets.select("set_id", "size", F.posexplode("rarest").alias("place", "gram")).select(
         "gram", "set_id", "size",
-        (F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent) - F.col("size")).alias("reach"))
+        (F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent) - F.col("size")).cast("int").alias("reach"))
     in_list = Window.partitionBy("gram")
     foremost = F.max(F.struct((F.col("reach") / F.col("size")).alias("depth"), "set_id", "size", "reach")).over(in_list)
     return store(entries.withColumn("n", F.count("*").over(in_list)).withColumn("head", foremost).where("n > 1").drop("n"),
@@ -110,11 +122,13 @@ def _in_common(pairs: DataFrame, docs: DataFrame, sets: DataFrame, text: str, wo
     Only the texts of these sets are read again, one for each set.
     """
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    rows = sets.join(wanted, "set_id", "left_semi").select("row_hash", "set_id")
+    rows = store(sets.join(wanted, "set_id", "left_semi").select("row_hash", "set_id"), "shingle_texts")
+    if rows.count() <= MOST_SENT:  # else the texts are shuffled
+        rows = F.broadcast(rows)
 
     @F.arrow_udf("binary")
     def grams(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(value.as_py(), words).tobytes() for value in texts], pa.binary())
+        return pa.array([held.tobytes() for held in shingle_sets(texts, words)], pa.binary())
 
     @F.arrow_udf("long")
     def shared(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crmscope.llm import periodic_runs
+from crmscope.llm.batches import portions
 
 
 def plain_runs(words):
@@ -60,12 +62,9 @@ def test_runs_match_a_plain_search(spark):
     assert periodic_runs.with_runs(docs.where(F.lit(False))).count() == 0
 
 
-def test_long_texts_are_looked_at_in_portions(monkeypatch):
-    import pyarrow as pa
-
-    texts = pa.array([t for t in made_up_texts()])
+def test_portions_of_a_batch_give_the_same_runs():
+    texts = pa.array(made_up_texts())
     whole = periodic_runs._find(texts)
-    monkeypatch.setattr(periodic_runs, "PORTION", 100)
-    parts = list(periodic_runs._portions(texts))
+    parts = list(portions(texts, 100))
     assert len(parts) > 20
     assert pa.concat_arrays([periodic_runs._find(part) for part in parts]).equals(whole)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crmscope.llm import shingle_join
@@ -57,5 +58,9 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
 
 
 def test_shingles_follow_their_definition():
-    for text in made_up_texts(random.Random(3)):
-        assert len(shingle_join.shingle_set(text)) == len(plain_set(text))
+    texts = made_up_texts(random.Random(3))
+    hashes = {}
+    for text, held in zip(texts, shingle_join.shingle_sets(pa.array(texts)), strict=True):
+        assert len(held) == len(plain_set(text)) and (held[1:] > held[:-1]).all()
+        assert hashes.setdefault(frozenset(plain_set(text)), held.tobytes()) == held.tobytes()
+    assert len(set(hashes.values())) == len(hashes)
