@@ -7,7 +7,8 @@ large a partner can be at most; blocks of entries that can't reach each other
 are never opened. By relation: the sets of a list are first compared with its
 foremost one, and those found similar share its answers from then on. They are
 not compared with each other, and what they have in common with other sets is
-bounded by what their like has in common with those.
+bounded by what their like has in common with those. Sets too far apart by
+short parity bitmaps are not compared at all.
 """
 
 from __future__ import annotations
@@ -56,6 +57,21 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.int64)
 
 
+def parity(grams: np.ndarray) -> bytes:
+    """A bit for each hash value modulo the number of bits: whether the set holds an odd number of them."""
+    bits = max(1 << len(grams).bit_length(), 64)
+    return np.packbits(np.bincount(grams & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def apart(left: bytes, right: bytes) -> int:
+    """How many elements stand in one of two sets only, at least, by their parities."""
+    a, b = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+    while len(a) != len(b):  # the longer one is folded to half its length
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _frequencies(docs: DataFrame, text: str, words: int) -> np.ndarray:
     """How often shingles occur, summed over a fixed number of buckets."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,20 +89,21 @@ def _frequencies(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """Each row's doc_id, row_hash and set: its id (equal for equal sets, null without words), size and rarest shingles."""
+    """Each row's doc_id, row_hash and set: its id (equal for equal sets, null without words), size, parity, rarest."""
     frequency = _frequencies(docs, text, words)
 
-    @F.arrow_udf("set_id long, size int, rarest array<long>")
+    @F.arrow_udf("set_id long, size int, parity binary, rarest array<long>")
     def described(texts: pa.Array) -> pa.Array:
-        ids, sizes, rarest = [], [], [np.empty(0, np.int64)]
+        ids, sizes, parities, rarest = [], [], [], [np.empty(0, np.int64)]
         for grams in shingle_sets(texts, words):
             ids.append(xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None)
             sizes.append(len(grams))
+            parities.append(parity(grams))
             by_frequency = np.argsort(frequency[grams & (BUCKETS - 1)], kind="stable")
             rarest.append(grams[by_frequency[:len(grams) - -(-percent * len(grams) // 100) + 1]])
         listed = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, rarest)]), pa.int32()), pa.array(np.concatenate(rarest)))
-        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), listed],
-                                          ["set_id", "size", "rarest"])
+        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()),
+                                           pa.array(parities, pa.binary()), listed], ["set_id", "size", "parity", "rarest"])
 
     return store(docs.select("doc_id", _row_hash(text), described(text).alias("set")).select("doc_id", "row_hash", "set.*"),
                  "shingle_sets")
@@ -101,12 +118,13 @@ def _least_common(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.ceil(percent * (size_a + size_b) / (100 + percent))
 
 
-def _lists(sets: DataFrame, percent: int) -> DataFrame:
+def _lists(rows: DataFrame, percent: int) -> DataFrame:
     """The index: entries (gram, set_id, size, reach) of all shingles that more than one set is listed under.
 
     reach is the size of the largest set for which the entry's shingle can be the first one in common.
     head is the entry whose shingle stands foremost in its set.
     """
+    sets = rows.where("set_id is not null").select("set_id", "size", "rarest").dropDuplicates(["set_id"])
     entries = sets.select("set_id", "size", F.posexplode("rarest").alias("place", "gram")).select(
         "gram", "set_id", "size",
         (F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent) - F.col("size")).cast("int").alias("reach"))
@@ -116,6 +134,20 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
                  "shingle_lists")
 
 
+def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose parities leave it possible that they are similar, with size_a and size_b."""
+    @F.arrow_udf("int")
+    def differ(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([apart(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.int32())
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
+                                       F.col("parity").alias(f"parity_{side}")), side)
+    both = F.col("size_a") + F.col("size_b")
+    return pairs.where(both - differ("parity_a", "parity_b") >= 2 * _least_common(F.col("size_a"), F.col("size_b"), percent)
+                       ).drop("parity_a", "parity_b")
+
+
 def _in_common(pairs: DataFrame, docs: DataFrame, sets: DataFrame, text: str, words: int) -> DataFrame:
     """``pairs`` (a, b) of sets with common, the number of shingles that both hold.
 
@@ -170,23 +202,21 @@ def _similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _links(docs: DataFrame, sets: DataFrame, text: str, words: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, lists: DataFrame, sets: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """Links (a, b) between similar sets that connect all sets which chains of similar ones connect."""
-    lists = _lists(sets, percent)
     heads = lists.where("set_id <> head.set_id and size <= head.reach and head.size <= reach").select(
-        F.col("set_id").alias("b"), F.col("head.set_id").alias("a"), F.col("size").alias("size_b"),
-        F.col("head.size").alias("size_a")).distinct()
-    compared = _in_common(heads, docs, sets, text, words)
+        F.col("head.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    compared = _in_common(store(_may_be_similar(heads, sets, percent), "shingle_pairs"), docs, sets, text, words)
     near_heads = store(compared.where(_similar(F.col("common"), F.col("size_a"), F.col("size_b"), percent)), "shingle_links")
     related = store(connected_components(near_heads.select("a", "b")), "shingle_relations")
 
-    pairs = store(_unrelated(lists, related), "shingle_pairs")
+    pairs = _may_be_similar(_unrelated(lists, related), sets, percent)
     # Each set's like: the most similar head, or the set itself. miss and more: what only the like, or only the set, holds.
     like = near_heads.groupBy("b").agg(F.max(F.struct("common", "a", "size_a", "size_b")).alias("l")).select(
         F.col("b").alias("set_id"), F.col("l.a").alias("like"), (F.col("l.size_a") - F.col("l.common")).alias("miss"),
         (F.col("l.size_b") - F.col("l.common")).alias("more"))
-    likes = sets.select("set_id", "size").join(like, "set_id", "left").select(
-        "set_id", "size", F.coalesce("like", "set_id").alias("like"), F.coalesce("miss", F.lit(0)).alias("miss"),
+    likes = sets.select("set_id").join(like, "set_id", "left").select(
+        "set_id", F.coalesce("like", "set_id").alias("like"), F.coalesce("miss", F.lit(0)).alias("miss"),
         F.coalesce("more", F.lit(0)).alias("more"))
     for side in ("a", "b"):
         pairs = pairs.join(likes.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in likes.columns)), side)
@@ -213,8 +243,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     its group has no other. An empty table gives an empty result.
     """
     rows = _sets(docs.select("doc_id", text), text, words, percent)
-    sets = store(rows.where("set_id is not null").dropDuplicates(["set_id"]).drop("doc_id"), "distinct_shingle_sets")
-    groups = connected_components(_links(docs, sets, text, words, percent))
+    sets = store(rows.where("set_id is not null").select("set_id", "row_hash", "size", "parity").dropDuplicates(["set_id"]),
+                 "distinct_shingle_sets")
+    groups = connected_components(_links(docs, _lists(rows, percent), sets, text, words, percent))
     first_ids = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     rooted = first_ids.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))

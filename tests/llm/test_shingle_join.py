@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -64,3 +65,13 @@ def test_shingles_follow_their_definition():
         assert len(held) == len(plain_set(text)) and (held[1:] > held[:-1]).all()
         assert hashes.setdefault(frozenset(plain_set(text)), held.tobytes()) == held.tobytes()
     assert len(set(hashes.values())) == len(hashes)
+
+
+def test_parities_never_overstate_how_far_sets_are_apart():
+    rng = random.Random(4)
+    for _ in range(300):
+        common = [rng.getrandbits(63) for _ in range(rng.randrange(1, 500))]
+        left, right = (np.array(common + [rng.getrandbits(63) for _ in range(rng.randrange(300))]) for _ in range(2))
+        differ = len(left) + len(right) - 2 * len(common)
+        found = shingle_join.apart(shingle_join.parity(left), shingle_join.parity(right))
+        assert found <= differ
