@@ -42,6 +42,40 @@ def approx_list_reach(email_sends: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+SKETCH_SIZE = 14  # as a power of two: hashes kept for each e-mail; estimates are then off by 0.8 % as a rule
+BLOCK = 100  # e-mails whose summaries are compared together
+
+
+def recipient_summaries(email_sends: DataFrame) -> DataFrame:
+    """A sketch of the recipients of each marketing e-mail: (list_email_id, recipients), 128 KB each at most."""
+    return email_sends.groupBy(F.col("ListEmailId").alias("list_email_id")).agg(
+        F.theta_sketch_agg(recipient_address(), SKETCH_SIZE).alias("recipients"))
+
+
+def with_new_sends(summaries: DataFrame, email_sends: DataFrame) -> DataFrame:
+    """Stored summaries with further sends added; the earlier sends are not read again."""
+    return summaries.unionByName(recipient_summaries(email_sends)).groupBy("list_email_id").agg(
+        F.theta_union_agg("recipients", SKETCH_SIZE).alias("recipients"))
+
+
+def campaign_overlap(summaries: DataFrame) -> DataFrame:
+    """Estimated recipients that any two marketing e-mails share and have together, from their summaries.
+
+    Every pair is part of the result. Summaries are dealt to blocks of about a hundred, and each pair of
+    blocks is compared by itself.
+    """
+    blocks = summaries.count() // BLOCK + 1
+    numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
+    own = F.pmod(F.hash("list_email_id"), F.lit(blocks))
+    a = summaries.select(F.col("list_email_id").alias("list_a"), F.col("recipients").alias("a"), own.alias("row"),
+                         F.explode(numbers).alias("column"))
+    b = summaries.select(F.col("list_email_id").alias("list_b"), F.col("recipients").alias("b"), F.explode(numbers).alias("row"),
+                         own.alias("column"))
+    return a.join(b, ["row", "column"]).where("list_a < list_b").select(
+        "list_a", "list_b", F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_SIZE)).alias("together"))
+
+
 def call_outcome_summary(call_logs: DataFrame) -> DataFrame:
     """Per agent: distinct calls, connected calls, connected talk time and outbound calls."""
     calls = call_logs.select("Id", "AgentName", "ConnectedDuration", "CallType").distinct()

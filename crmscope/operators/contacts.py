@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import cut, is_real, iso_date, safe, text_flag
+from crmscope.functions.columns import cut, is_real, iso_date, safe, text_flag, utc_date
+from crmscope.functions.kinds import with_task_kind
+from crmscope.operators.touches import TASK_KINDS_CTE
 
 ENGAGEMENT_SUMS = (
     ("sent", "EmailsSent"),
@@ -152,6 +154,34 @@ def contact_email_collisions(contacts: DataFrame) -> DataFrame:
     ).where(F.col("contacts") >= 2)
 
 
+def contact_conversations(contacts: DataFrame, tasks: DataFrame, call_logs: DataFrame, sms_logs: DataFrame,
+                          gap_days: int = 7) -> DataFrame:
+    """Calls and text messages with each live contact, grouped wherever more than ``gap_days`` pass without any.
+
+    All touches of a day belong together, so they are summed up first and only days are put in order,
+    however often a number was dialled. Repeated and late rows change nothing.
+    """
+    if gap_days < 1:
+        raise ValueError(f"gap_days must be 1 or more: {gap_days}")
+    logged = [rows.select(F.col("ParentObjectId").alias("contact_id"), "Id", F.lit(kind).alias("kind"),
+                          F.coalesce("ActivityDate", "CreatedDate").alias("at"))
+              for rows, kind in ((call_logs, "Call"), (sms_logs, "SMS"))]
+    noted = with_task_kind(tasks).where(F.col("kind").isin("Call", "SMS")).select(
+        F.col("WhoId").alias("contact_id"), "Id", "kind", F.col("CreatedDate").alias("at"))
+    live = contacts.where(F.col("IsDeleted") == 0).select(F.col("Id").alias("contact_id"))
+    touches = noted.unionByName(logged[0]).unionByName(logged[1]).join(live, "contact_id").distinct()
+    days = touches.groupBy("contact_id", utc_date("at").alias("day")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count_if(F.col("kind") == "Call").alias("calls"),
+        F.count_if(F.col("kind") == "SMS").alias("texts"))
+    in_order = Window.partitionBy("contact_id").orderBy("day")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    parts = days.withColumn("starts", F.when(silence <= gap_days * 86_400_000_000, 0).otherwise(1)).withColumn(
+        "number", F.sum("starts").over(in_order))
+    return parts.groupBy("contact_id", "number").agg(
+        F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("calls").alias("calls"),
+        F.sum("texts").alias("texts")).drop("number")
+
+
 def contact_last_touch(contacts: DataFrame, tasks: DataFrame, call_logs: DataFrame) -> DataFrame:
     """Per live contact: tasks and call logs aimed at the person, counts and latest times."""
     people = live_contacts(contacts).select(F.col("Id").alias("contact_id"), F.col("AccountId").alias("account_id"))
@@ -277,3 +307,19 @@ SELECT c.Id AS contact_id, c.AccountId AS account_id, coalesce(t.n, 0) AS tasks,
   t.last_task, k.last_call, greatest(t.last_task, k.last_call) AS last_touch
 FROM contacts c LEFT JOIN t ON t.WhoId = c.Id LEFT JOIN k ON k.ParentObjectId = c.Id
 WHERE c.IsDeleted = 0"""
+
+
+CONTACT_CONVERSATIONS_SQL = f"""WITH {TASK_KINDS_CTE},
+t AS (
+  SELECT WhoId AS contact_id, task_id AS id, kind, timezone('UTC', CreatedDate) AS ts FROM task_kinds WHERE kind IN ('Call', 'SMS')
+  UNION SELECT ParentObjectId, Id, 'Call', timezone('UTC', coalesce(ActivityDate, CreatedDate)) FROM call_logs
+  UNION SELECT ParentObjectId, Id, 'SMS', timezone('UTC', coalesce(ActivityDate, CreatedDate)) FROM sms_logs
+),
+g AS (
+  SELECT t.*, coalesce(ts > lag(ts) OVER w + INTERVAL 7 DAY, true) AS starts FROM t JOIN contacts c ON c.Id = t.contact_id
+  WHERE c.IsDeleted = 0 WINDOW w AS (PARTITION BY t.contact_id ORDER BY ts, t.id)
+),
+n AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY contact_id ORDER BY ts, id) AS number FROM g)
+SELECT contact_id, min(ts) AS started, max(ts) AS ended, count(*) FILTER (kind = 'Call') AS calls,
+  count(*) FILTER (kind = 'SMS') AS texts
+FROM n GROUP BY contact_id, number"""

@@ -80,6 +80,22 @@ def won_by_year(opportunities: DataFrame) -> DataFrame:
     )
 
 
+def won_amount_cube(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Won deals and amount by territory, owner and close year, with the totals of every combination of these.
+
+    all_territories, all_owners and all_years tell a total from a value that is NULL in the data. Deals
+    are summed up by all three first, so only these sums are repeated for the totals.
+    """
+    territories = accounts.select(F.col("Id").alias("AccountId"), F.col("Territory").alias("territory"))
+    by = ["territory", "owner_id", "year"]
+    cells = opportunities.where(equals_one("IsWon")).join(territories, "AccountId", "left").groupBy(
+        "territory", F.col("OwnerId").alias("owner_id"), F.substring("CloseDate", 1, 4).alias("year")).agg(
+        F.count("*").alias("won"), F.sum("Amount").alias("amount"))
+    return cells.cube(*by).agg(
+        *((F.grouping(c) == 1).alias(name) for c, name in zip(by, ("all_territories", "all_owners", "all_years"))),
+        F.sum("won").alias("won_"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("won_total")).withColumnRenamed("won_", "won")
+
+
 def won_by_account_group(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     """Won amount per account group; deals without a known account form '(unknown clinic)' groups.
 
@@ -240,6 +256,12 @@ WON_BY_YEAR_SQL = """SELECT substr(CloseDate, 1, 4) AS year, CAST(coalesce(sum(A
   count(*) AS n
 FROM opportunities WHERE IsWon = 1 AND CloseDate IS NOT NULL GROUP BY 1"""
 
+WON_AMOUNT_CUBE_SQL = """SELECT a.Territory AS territory, o.OwnerId AS owner_id, substr(o.CloseDate, 1, 4) AS year,
+  grouping(territory) = 1 AS all_territories, grouping(owner_id) = 1 AS all_owners, grouping(year) = 1 AS all_years,
+  count(*) AS won, CAST(coalesce(sum(o.Amount), 0) AS DOUBLE) AS won_total
+FROM opportunities o LEFT JOIN accounts a ON a.Id = o.AccountId WHERE o.IsWon = 1
+GROUP BY CUBE (territory, owner_id, year)"""
+
 TOP_WON_ACCOUNTS_SQL = """WITH g AS (
   SELECT coalesce(o.AccountId, '') AS account_id,
     CASE WHEN a.Id IS NOT NULL THEN a.Name ELSE '(unknown clinic)' END AS clinic,

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from crmscope.functions.columns import text_to_timestamp
 from crmscope.operators import accounts as acc_ops
-from crmscope.operators import activity, channels, contacts as con_ops, dossier, feed, hierarchy, history, pipeline
-from crmscope.operators import quality, radar, reach, stages
+from crmscope.operators import activity, channels, contacts as con_ops, dossier, feed, hierarchy, history, matching, pipeline
+from crmscope.operators import quality, radar, reach, search, stages
 from crmscope import records
 from crmscope.operators import scoring, touches
 from crmscope.plans.account_360 import account_360 as build_account_360
 from crmscope.plans.candidates import snapshot_candidates
-from crmscope.plans.storage import run_path, state_path, store, store_keyed, store_sorted
+from crmscope.plans.storage import recall, remember, run_path, state_path, store, store_keyed, store_sorted
 from crmscope.sources import csv_export, incremental, typed_copy
 from crmscope.sources.snapshot import SCHEMAS, Snapshot, declared_schema, exists, read_table, table_path
 
@@ -70,6 +70,11 @@ def account_name_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return acc_ops.account_name_duplicates(_snap(spark, base).accounts)
 
 
+def similar_accounts(spark: SparkSession, base: str, threshold: float = 0.6) -> DataFrame:
+    """Pairs of live clinics in one city with nearly the same name."""
+    return matching.similar_accounts(_snap(spark, base).accounts, threshold)
+
+
 def installed_assets(spark: SparkSession, base: str) -> DataFrame:
     """Live equipment of every account with serial fallback, contact name and competitor flag."""
     s = _snap(spark, base)
@@ -94,7 +99,23 @@ def account_edges(spark: SparkSession, base: str) -> DataFrame:
     edges = reach.account_edges(s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets)
     # Readers join on the record id (ParentId, WhatId, ... = record_id); bucketing by it lets them skip the
     # shuffle of the reach map, and it never piles one large account into a single writer task.
-    return store_keyed(edges, "account_edges", "record_id")
+    path = run_path(spark, "account_edges")
+    stored = store_keyed(edges, "account_edges", "record_id", path=path)
+    remember(spark, "account_edges", _paths(s, *EDGE_TABLES), path)
+    return stored
+
+
+EDGE_TABLES = ("accounts", "contacts", "opportunities", "cases", "tasks", "assets")
+
+
+def _paths(s: Snapshot, *tables: str) -> list[str]:
+    return [table_path(s.base, t) for t in tables]
+
+
+def _stored_edges(s: Snapshot) -> DataFrame:
+    """The stored reach map of this snapshot; made first if there is none, or none since its tables changed."""
+    path = recall(s.spark, "account_edges", _paths(s, *EDGE_TABLES))
+    return s.spark.read.parquet(path) if path else account_edges(s.spark, s.base)
 
 
 def orphan_records(spark: SparkSession, base: str) -> DataFrame:
@@ -144,6 +165,12 @@ def contact_last_touch(spark: SparkSession, base: str) -> DataFrame:
     return con_ops.contact_last_touch(s.contacts, s.tasks, s.call_logs)
 
 
+def contact_conversations(spark: SparkSession, base: str, gap_days: int = 7) -> DataFrame:
+    """Calls and text messages with each live contact, grouped into conversations."""
+    s = _snap(spark, base)
+    return con_ops.contact_conversations(s.contacts, s.tasks, s.call_logs, s.sms_logs, gap_days)
+
+
 # ---------------------------------------------------------------- pipeline
 
 
@@ -173,6 +200,12 @@ def top_won_accounts(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
     return pipeline.top_won_accounts(s.opportunities, s.accounts, n)
 
 
+def won_amount_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Won amount by territory, owner and year with all subtotals."""
+    s = _snap(spark, base)
+    return pipeline.won_amount_cube(s.opportunities, s.accounts)
+
+
 def open_deals_by_stage(spark: SparkSession, base: str) -> DataFrame:
     """Open deals by stage with amounts."""
     return pipeline.open_deals_by_stage(_snap(spark, base).opportunities)
@@ -260,6 +293,11 @@ def rep_coverage(spark: SparkSession, base: str, as_of: str = "2026-03-25", wind
     return touches.rep_coverage(s.accounts, recency, s.users, window_days)
 
 
+def rep_visit_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Visits of one rep that overlap in time."""
+    return matching.rep_visit_overlaps(_as_stored(_snap(spark, base), "waypoints"))
+
+
 def call_related_ids(spark: SparkSession, base: str) -> DataFrame:
     """Record ids inside each call's related-ids text and the accounts they name."""
     s = _snap(spark, base)
@@ -327,6 +365,12 @@ def deal_effort(spark: SparkSession, base: str) -> DataFrame:
     return channels.deal_effort(s.opportunities, s.accounts, _channel_touches(s))
 
 
+def deal_last_touch(spark: SparkSession, base: str) -> DataFrame:
+    """The last contact with the clinic before each closed deal closed, from all eight channels."""
+    s = _snap(spark, base)
+    return channels.deal_last_touch(s.opportunities, s.accounts, _channel_touches(s))
+
+
 def account_dossier(spark: SparkSession, base: str) -> DataFrame:
     """The detail page of every account as one nested document, also written as JSON, one line each."""
     s = _snap(spark, base)
@@ -351,8 +395,39 @@ def stage_durations(spark: SparkSession, base: str, as_of: str = "2026-03-25") -
 def activity_feed_counts(spark: SparkSession, base: str) -> DataFrame:
     """Feed posts, tracked changes and comments per account and month."""
     s = _snap(spark, base)
-    edges = reach.account_edges(s.accounts, s.contacts, s.opportunities, s.cases, s.tasks, s.assets)
-    return feed.activity_feed_counts(edges, _as_stored(s, "feed_posts"))
+    return feed.activity_feed_counts(_stored_edges(s), _as_stored(s, "feed_posts"))
+
+
+def text_index(spark: SparkSession, base: str) -> DataFrame:
+    """How many records of each account hold each word; stored sorted by word, for ``search.accounts_that_mention``."""
+    s = _snap(spark, base)
+    reached = search.account_texts(s.accounts, s.contacts, s.opportunities, s.tasks, s.call_logs, s.cases, s.sms_logs)
+    index = search.text_index(reached, _stored_edges(s), s.tasks, s.call_logs, s.cases, s.sms_logs, _as_stored(s, "feed_posts"))
+    return store_sorted(index, "text_index", "word", "account_id")
+
+
+def record_search(spark: SparkSession, base: str, term: str = "renewal q") -> DataFrame:
+    """Tasks, calls and cases with a text that contains ``term``, also within words.
+
+    The first search of a snapshot stores its index; later ones only read it.
+    """
+    s = _snap(spark, base)
+    sources = _paths(s, "tasks", "call_logs", "cases")
+    folder = recall(spark, "record_search", sources)
+    if not folder:
+        folder = run_path(spark, "record_search")
+        rows = sum(t.count() for t in (s.tasks, s.call_logs, s.cases))
+        places = search.searched_texts(s.tasks, s.call_logs, s.cases, min(rows // search.ROWS_A_PART + 1, search.MOST_PARTS))
+        places.drop("text").distinct().repartitionByRange("part", "text_key").write.partitionBy("part").parquet(f"{folder}/places")
+        texts = places.select("part", "text_key", "text").dropDuplicates(["part", "text_key"])
+        texts.repartitionByRange("part", "text_key").write.partitionBy("part").parquet(f"{folder}/texts")
+        grams = spark.read.parquet(f"{folder}/texts").select(
+            F.explode(search.trigrams(F.col("text"))).alias("gram"), "part", "text_key")
+        order = ["gram", "part", "text_key"]
+        grams.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/grams")
+        remember(spark, "record_search", sources, folder)
+    grams, texts, places = (spark.read.parquet(f"{folder}/{name}") for name in ("grams", "texts", "places"))
+    return search.record_search(grams, texts, places, term)
 
 
 def reach_consistency(spark: SparkSession, base: str) -> DataFrame:
@@ -377,6 +452,11 @@ def approx_list_reach(spark: SparkSession, base: str) -> DataFrame:
     return activity.approx_list_reach(_snap(spark, base).email_sends)
 
 
+def campaign_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Recipients that any two marketing e-mails share, from stored summaries of each."""
+    return activity.campaign_overlap(store(activity.recipient_summaries(_snap(spark, base).email_sends), "recipient_summaries"))
+
+
 def call_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
     """Calls, connected calls and talk time per agent."""
     return activity.call_outcome_summary(_snap(spark, base).call_logs)

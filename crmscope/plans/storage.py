@@ -11,12 +11,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from crmscope.sources.snapshot import exists
 
 APP_FOLDER = "crmscope"
 # Version of the restart-state layout (stream checkpoints, slice logs). A stream's checkpoint only fits
 # the query that wrote it, so a change to a stateful job's query bumps this and starts fresh state.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,7 +58,25 @@ def run_path(spark: SparkSession, name: str) -> str:
     return app_path(spark, "tables", name, uuid.uuid4().hex)
 
 
-def store_keyed(df: DataFrame, name: str, key: str, buckets: int | None = None) -> DataFrame:
+def _inputs_path(spark: SparkSession, name: str, sources: list[str]) -> str:
+    """Stable folder for what was made of some tables as they are now; any changed file gives another one."""
+    files = spark.read.format("binaryFile").load(sources).select("path", "length", "modificationTime")
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return state_path(spark, name, *sources, *map(str, state))
+
+
+def remember(spark: SparkSession, name: str, sources: list[str], path: str) -> None:
+    """Note that the finished ``path`` holds what ``name`` stands for, made of ``sources`` as they are now."""
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(_inputs_path(spark, name, sources))
+
+
+def recall(spark: SparkSession, name: str, sources: list[str]) -> str | None:
+    """A path noted by ``remember`` for the same unchanged sources, or None."""
+    notes = _inputs_path(spark, name, sources)
+    return spark.read.schema("path string").parquet(notes).first()[0] if exists(spark, notes) else None
+
+
+def store_keyed(df: DataFrame, name: str, key: str, buckets: int | None = None, path: str | None = None) -> DataFrame:
     """Write ``df`` as a table bucketed and sorted by ``key`` and return it read back.
 
     Bucketing lays rows of one key into one file per bucket, so later joins and
@@ -67,7 +87,7 @@ def store_keyed(df: DataFrame, name: str, key: str, buckets: int | None = None)
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    path = run_path(spark, name)
+    path = path or run_path(spark, name)
     table = f"{APP_FOLDER}_{name}_{path.rsplit('/', 1)[1]}"
     # Hash-partitioning by the key first puts each bucket in one task, so the write makes one file per
     # bucket instead of one per bucket per task.

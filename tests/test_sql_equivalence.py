@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from crmscope.operators import accounts, activity, contacts, hierarchy, history, pipeline, quality, radar, reach
-from crmscope.operators import channels, dossier, feed, stages, touches
+from crmscope.operators import channels, dossier, feed, matching, search, stages, touches
 from crmscope.plans import account_360, jobs
 from tests.conftest import duck_for
 from tests.support import assert_same_rows, duck_rows, spark_rows
@@ -75,6 +75,13 @@ CASES = {
     "stage_durations": (jobs.stage_durations, stages.STAGE_DURATIONS_SQL),
     "activity_feed_counts": (jobs.activity_feed_counts, feed.ACTIVITY_FEED_COUNTS_SQL),
     "reach_consistency": (jobs.reach_consistency, reach.REACH_CONSISTENCY_SQL),
+    "text_index": (jobs.text_index, search.TEXT_INDEX_SQL),
+    "record_search": (jobs.record_search, search.RECORD_SEARCH_SQL),
+    "deal_last_touch": (jobs.deal_last_touch, channels.DEAL_LAST_TOUCH_SQL),
+    "rep_visit_overlaps": (jobs.rep_visit_overlaps, matching.REP_VISIT_OVERLAPS_SQL),
+    "similar_accounts": (jobs.similar_accounts, matching.SIMILAR_ACCOUNTS_SQL),
+    "won_amount_cube": (jobs.won_amount_cube, pipeline.WON_AMOUNT_CUBE_SQL),
+    "contact_conversations": (jobs.contact_conversations, contacts.CONTACT_CONVERSATIONS_SQL),
     "account_360": (jobs.account_360, account_360.ACCOUNT_360_SQL),
 }
 
