@@ -123,10 +123,10 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: f
     own = ("size", "source_size", "target", "copies")
     given = [c for c in docs.columns if c not in own]
     sized = docs.select(
-        *given, word_count(F.col(text)).alias("size"), _key(F.col(source)).alias("source_key"),
-        (F.col(prior).cast("double") if prior else F.lit(1.0)).alias("prior"),
+        F.struct(*given).alias("row_"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+        _key(F.col(source)).alias("source_key"), (F.col(prior).cast("double") if prior else F.lit(1.0)).alias("prior"),
         F.xxhash64(doc_id, text).alias("lot")).withColumn("part", F.pmod("lot", F.lit(SPREAD)))
-    parts = store(sized.groupBy("source_key", F.col(source).alias("source"), "prior", "size", "part")
+    parts = store(sized.groupBy("source_key", "source", "prior", "size", "part")
                   .agg(F.count("*").alias("n")), "mix_sizes")
     words = F.col("size") * F.col("n")
     sources = parts.groupBy("source").agg(F.sum(words).alias("source_size"))
@@ -148,12 +148,17 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: f
     return (
         sized.join(shares, [*group, "part"])
         .withColumn("copies", F.col("each") + F.when(nth <= F.col("more"), 1).otherwise(0))
-        .select(*given, *own)
+        .select("row_.*", *own)
     )
 
 
-def mixed(docs: DataFrame, **how) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_copies`` takes it, columns unchanged."""
-    taken = mix_copies(docs, **how)
-    return taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        *docs.columns)
+def mixed(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", prior: str | None = None,
+          **how) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_copies`` takes it, all columns unchanged.
+
+    An empty table gives an empty mix.
+    """
+    read = {"text_": text, "source_": source, "id_": doc_id} | ({"prior_": prior} if prior else {})
+    packed = docs.select(F.struct(*docs.columns).alias("whole_"), *(F.col(c).alias(name) for name, c in read.items()))
+    taken = mix_copies(packed, text="text_", source="source_", doc_id="id_", prior="prior_" if prior else None, **how)
+    return taken.select("whole_", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("whole_.*")

@@ -107,6 +107,12 @@ def posterior(model: Model) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
+def _set_against(chances: dict[int, float], chance: float) -> None:
+    """Set the chance of a vote against a text; the other two share the rest as before."""
+    rest = (1 - chance) / (1 - chances[-1])
+    chances.update({vote: chance if vote == -1 else chances[vote] * rest for vote in VOTES})
+
+
 def estimate(voted: DataFrame, max_rounds: int = 100) -> Model:
     """How each rule votes on good and on bad texts, and the share of good ones, from votes alone.
 
@@ -140,8 +146,8 @@ def estimate(voted: DataFrame, max_rounds: int = 100) -> Model:
             rule: tuple({v: (counts[rule][c][v] + ASSUMED * start.chances[rule][c][v]) / (classes[c] + ASSUMED)
                          for v in VOTES} for c in (0, 1)) for rule in rules})
         for when_good, when_bad in model.chances.values():
-            when_good[-1] = min(when_good[-1], MOST_FALSE_ALARMS)
-            when_bad[-1] = max(when_bad[-1], LEAST_FINDS)
+            _set_against(when_good, min(when_good[-1], MOST_FALSE_ALARMS))
+            _set_against(when_bad, max(when_bad[-1], LEAST_FINDS))
         if abs(model.good - last.good) < 1e-6:
             break
     return model

@@ -63,6 +63,48 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_copies(docs.where(F.lit(False))).count() == 0
 
 
+def test_mix_leaves_all_columns_alone(spark):
+    names = ("size", "copy", "part", "lot", "prior", "each", "source_key", "target", "copies", "source_size", "row_", "more")
+    rows = [(i, "some words " * (i % 9), "ab"[i % 2], *(f"{n} {i}" for n in names)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    mix = mixing.mixed(docs)
+    assert mix.columns == docs.columns
+    found = [tuple(r) for r in mix.collect()]
+    assert set(found) <= set(rows) and len(found) > 60
+    assert mixing.mix_copies(docs).columns[-4:] == ["size", "source_size", "target", "copies"]
+
+
+def test_targets_follow_the_weights(spark):
+    sizes = {"a": 100, "b": 100, "c": 1000, "d": 10, None: 2000}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    weights, limit, left = dict(zip(sizes, (5, 2, 1, 5, 2))), {s: 2 * n for s, n in sizes.items()}, 1.5 * sum(sizes.values())
+    expected, sharing = {}, dict(weights)
+    while sharing:  # whoever is above its limit stops there, and the others share what is left
+        level = left / sum(sharing.values())
+        full = [s for s in sharing if level * weights[s] > limit[s]]
+        for s in full or list(sharing):
+            expected[s] = limit[s] if full else level * weights[s]
+            left -= expected[s]
+            del sharing[s]
+    found = {r["source"]: r["target"] for r in mixing.source_targets(sources, (5, 2, 1), 1.5, 2).collect()}
+    assert found.keys() == expected.keys() and all(abs(found[s] - expected[s]) < 1e-6 for s in expected)
+
+
+def test_chances_of_each_rule_add_up(spark):
+    rng = random.Random(9)
+    rules = list(quality_rules.votes())
+    rows = [tuple(rng.choice([-1, 0, 1, 1, 1]) if i % 5 else -1 for _ in rules) for i in range(500)]
+    voted = spark.createDataFrame(rows, ", ".join(f"{r} int" for r in rules))
+    model = quality_rules.estimate(voted)
+    assert all(abs(sum(chances.values()) - 1) < 1e-9 for pair in model.chances.values() for chances in pair)
+    for row in voted.withColumn("found", quality_rules.posterior(model)).limit(50).collect():
+        good, bad = model.good, 1 - model.good
+        for rule in rules:
+            good *= model.chances[rule][0][row[rule]]
+            bad *= model.chances[rule][1][row[rule]]
+        assert abs(row["found"] - good / (good + bad)) < 1e-9
+
+
 def test_prior_rates_tilt_up_to_the_cap(spark):
     masses = spark.createDataFrame([("a", 0.2, 100), ("a", 1.0, 100), ("a", 3.0, 100)], "source_key string, prior double, words long")
     targets = spark.createDataFrame([("a", 300.0)], "source_key string, target double")
