@@ -1,8 +1,8 @@
-"""How long deals stay in each stage."""
+"""Deals over time: how long they stay in each stage, and how they stood on an earlier day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import utc_day_end
@@ -42,6 +42,50 @@ def stage_durations(opportunities: DataFrame, field_history: DataFrame, as_of: s
         F.bool_or("last").alias("is_current"))
 
 
+TRACKED = {"stage": "StageName", "amount": "Amount", "close_date": "CloseDate", "owner": "OwnerId", "next_step": "NextStep"}
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
+def deals_as_of(opportunities: DataFrame, field_history: DataFrame, as_of: str = "2025-03-25") -> DataFrame:
+    """Every deal that existed at the end of ``as_of`` (UTC), with its fields as they were then.
+
+    A field's first change after that moment says what it held until then; without one it is as today. Only
+    that one change of each field travels, however often a deal was edited.
+    """
+    end = utc_day_end(as_of)
+    change = F.struct("CreatedDate", "Id", "OldValue")
+    later = field_history.where((F.col("CreatedDate") >= end) & F.col("Field").isin(*TRACKED.values())).groupBy(
+        F.col("ParentId").alias("Id")).agg(*(F.min(F.when(F.col("Field") == f, change)).alias(f"next_{name}")
+                                             for name, f in TRACKED.items()))
+    now = opportunities.where(F.col("CreatedDate") < end).select("Id", "AccountId", *TRACKED.values())
+
+    def then(name: str) -> Column:
+        old, known = F.col(f"next_{name}.OldValue"), F.col(f"next_{name}").isNotNull()
+        if name == "amount":
+            old = F.when(F.trim(old).rlike(_NUMBER), F.trim(old).cast("double"))
+        return F.when(known, old).otherwise(F.col(TRACKED[name])).alias(name)
+
+    return now.join(later, "Id", "left").select(F.col("Id").alias("opportunity_id"), F.col("AccountId").alias("account_id"),
+                                                *map(then, TRACKED))
+
+
+DEALS_AS_OF_SQL = """WITH c AS (
+  SELECT ParentId, Field, OldValue FROM (SELECT DISTINCT * FROM field_history) WHERE CreatedDate >= TIMESTAMPTZ '2025-03-26 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY ParentId, Field ORDER BY CreatedDate, Id) = 1
+)
+SELECT o.Id AS opportunity_id, o.AccountId AS account_id,
+  CASE WHEN s.Field IS NULL THEN o.StageName ELSE s.OldValue END AS stage,
+  CASE WHEN a.Field IS NULL THEN o.Amount WHEN regexp_matches(trim(a.OldValue), '^-?[0-9]+([.][0-9]+)?$')
+    THEN CAST(trim(a.OldValue) AS DOUBLE) END AS amount,
+  CASE WHEN d.Field IS NULL THEN o.CloseDate ELSE d.OldValue END AS close_date,
+  CASE WHEN w.Field IS NULL THEN o.OwnerId ELSE w.OldValue END AS owner,
+  CASE WHEN n.Field IS NULL THEN o.NextStep ELSE n.OldValue END AS next_step
+FROM opportunities o
+LEFT JOIN c s ON s.ParentId = o.Id AND s.Field = 'StageName' LEFT JOIN c a ON a.ParentId = o.Id AND a.Field = 'Amount'
+LEFT JOIN c d ON d.ParentId = o.Id AND d.Field = 'CloseDate' LEFT JOIN c w ON w.ParentId = o.Id AND w.Field = 'OwnerId'
+LEFT JOIN c n ON n.ParentId = o.Id AND n.Field = 'NextStep'
+WHERE o.CreatedDate < TIMESTAMPTZ '2025-03-26 00:00:00+00'"""
+
 STAGE_DURATIONS_SQL = """WITH deals AS (
   SELECT Id, StageName, IsClosed, CreatedDate AS created FROM opportunities
   WHERE CreatedDate < TIMESTAMPTZ '2026-03-26 00:00:00+00'

@@ -352,6 +352,28 @@ def touch_kind_by_month(tasks: DataFrame) -> DataFrame:
     )
 
 
+def owner_handover(accounts: DataFrame, users: DataFrame, contacts: DataFrame, opportunities: DataFrame,
+                   tasks: DataFrame) -> DataFrame:
+    """Live accounts without an active owner, each with the active rep who logged most tasks on it.
+
+    Ties go to the rep with the latest task, then to the least id. Only tasks of these accounts are looked at.
+    """
+    active = users.where(F.col("IsActive") == 1).select(F.col("Id").alias("owner_id"))
+    left = accounts.where(F.col("IsDeleted") == 0).join(active.withColumnRenamed("owner_id", "OwnerId"), "OwnerId", "left_anti")
+    known = touch_tasks(left, contacts, opportunities, tasks).join(active, "owner_id").groupBy("account_id", "owner_id").agg(
+        F.count("*").alias("tasks"), F.max("touch_ts").alias("latest"))
+    # Smallest first: most tasks, latest touch (none is earliest), least id.
+    order = F.struct((-F.col("tasks")).alias("fewer"), F.col("latest").isNull().alias("unknown"),
+                     (-F.unix_micros("latest")).alias("age"), "owner_id", "tasks")
+    best = known.groupBy("account_id").agg(F.min(order).alias("best"))
+    open_deals = opportunities.where(F.col("IsClosed") == 0).groupBy(F.col("AccountId").alias("account_id")).agg(
+        F.count("*").alias("open_deals"))
+    return left.select(F.col("Id").alias("account_id"), F.col("OwnerId").alias("old_owner_id")).join(
+        best, "account_id", "left").join(open_deals, "account_id", "left").select(
+        "account_id", "old_owner_id", F.col("best.owner_id").alias("new_owner_id"),
+        F.coalesce("best.tasks", F.lit(0)).alias("tasks"), F.coalesce("open_deals", F.lit(0)).alias("open_deals"))
+
+
 def rep_coverage(accounts: DataFrame, recency: DataFrame, users: DataFrame, window_days: int = 90) -> DataFrame:
     """Per account owner: live accounts owned, touched within ``window_days`` of the as-of day, never touched.
 
@@ -550,3 +572,14 @@ per_owner AS (
 SELECT p.owner_id, u.Name AS owner_name, p.accounts, p.touched_recently, p.never_touched,
   p.touched_recently / p.accounts AS coverage
 FROM per_owner p LEFT JOIN users u ON u.Id = p.owner_id"""
+
+OWNER_HANDOVER_SQL = f"""WITH {TOUCH_CANDIDATES_CTE},
+active AS (SELECT Id FROM users WHERE IsActive = 1),
+known AS (
+  SELECT account_id, owner_id, count(*) AS tasks, max(touch_ts) AS latest FROM tt JOIN active ON owner_id = Id GROUP BY account_id, owner_id
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY count(*) DESC, max(touch_ts) DESC NULLS LAST, owner_id) = 1
+)
+SELECT a.Id AS account_id, a.OwnerId AS old_owner_id, k.owner_id AS new_owner_id, coalesce(k.tasks, 0) AS tasks,
+  (SELECT count(*) FROM opportunities o WHERE o.AccountId = a.Id AND o.IsClosed = 0) AS open_deals
+FROM accounts a LEFT JOIN known k ON k.account_id = a.Id
+WHERE a.IsDeleted = 0 AND (a.OwnerId IS NULL OR a.OwnerId NOT IN (SELECT Id FROM active))"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crmscope.functions.columns import text_to_timestamp
 from crmscope.operators import accounts as acc_ops
-from crmscope.operators import activity, channels, contacts as con_ops, dossier, feed, hierarchy, history, matching, pipeline
+from crmscope.operators import activity, channels, contacts as con_ops, dossier, feed, hierarchy, history, matching, merge, pipeline
 from crmscope.operators import quality, radar, reach, search, stages
 from crmscope import records
 from crmscope.operators import scoring, touches
@@ -75,6 +75,22 @@ def similar_accounts(spark: SparkSession, base: str, threshold: float = 0.6) ->
     return matching.similar_accounts(_snap(spark, base).accounts, threshold)
 
 
+def merge_clinics(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    """Write a copy of the snapshot to ``folder`` in which double entries of a clinic are one; return what was merged."""
+    s = _snap(spark, base)
+    tables = {name: _as_stored(s, name) for name in merge.REFERENCES}
+    merged = store(merge.double_entries(tables["accounts"]), "merged_accounts")
+    spelt = store(merge.listed_ids(tables["accounts"], merged), "merged_spellings")
+    for name, rows in tables.items():
+        merge.merged_copy(name, rows, merged, spelt).write.parquet(table_path(folder, name))
+    return merge.clinic_merge(merged, merge.references(tables, merged, spelt))
+
+
+def clinic_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts merged into others, with the number of records moved; the merged tables are written to a new folder."""
+    return merge_clinics(spark, base, run_path(spark, "clinic_merge"))
+
+
 def installed_assets(spark: SparkSession, base: str) -> DataFrame:
     """Live equipment of every account with serial fallback, contact name and competitor flag."""
     s = _snap(spark, base)
@@ -293,6 +309,12 @@ def rep_coverage(spark: SparkSession, base: str, as_of: str = "2026-03-25", wind
     return touches.rep_coverage(s.accounts, recency, s.users, window_days)
 
 
+def owner_handover(spark: SparkSession, base: str) -> DataFrame:
+    """Clinics whose rep has left, each with the active rep who knows it best."""
+    s = _snap(spark, base)
+    return touches.owner_handover(s.accounts, s.users, s.contacts, s.opportunities, s.tasks)
+
+
 def rep_visit_overlaps(spark: SparkSession, base: str) -> DataFrame:
     """Visits of one rep that overlap in time."""
     return matching.rep_visit_overlaps(_as_stored(_snap(spark, base), "waypoints"))
@@ -392,6 +414,12 @@ def stage_durations(spark: SparkSession, base: str, as_of: str = "2026-03-25") -
     return stages.stage_durations(s.opportunities, s.field_history, as_of)
 
 
+def deals_as_of(spark: SparkSession, base: str, as_of: str = "2025-03-25") -> DataFrame:
+    """Every deal as it stood at the end of an earlier day."""
+    s = _snap(spark, base)
+    return stages.deals_as_of(s.opportunities, s.field_history, as_of)
+
+
 def activity_feed_counts(spark: SparkSession, base: str) -> DataFrame:
     """Feed posts, tracked changes and comments per account and month."""
     s = _snap(spark, base)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from crmscope.operators import accounts, activity, contacts, hierarchy, history, pipeline, quality, radar, reach
-from crmscope.operators import channels, dossier, feed, matching, search, stages, touches
+from crmscope.operators import channels, dossier, feed, matching, merge, search, stages, touches
 from crmscope.plans import account_360, jobs
 from tests.conftest import duck_for
 from tests.support import assert_same_rows, duck_rows, spark_rows
@@ -82,6 +82,9 @@ CASES = {
     "similar_accounts": (jobs.similar_accounts, matching.SIMILAR_ACCOUNTS_SQL),
     "won_amount_cube": (jobs.won_amount_cube, pipeline.WON_AMOUNT_CUBE_SQL),
     "contact_conversations": (jobs.contact_conversations, contacts.CONTACT_CONVERSATIONS_SQL),
+    "clinic_merge": (jobs.clinic_merge, merge.CLINIC_MERGE_SQL),
+    "deals_as_of": (jobs.deals_as_of, stages.DEALS_AS_OF_SQL),
+    "owner_handover": (jobs.owner_handover, touches.OWNER_HANDOVER_SQL),
     "account_360": (jobs.account_360, account_360.ACCOUNT_360_SQL),
 }
 
@@ -116,3 +119,10 @@ def test_dossiers_hold_every_record(spark, request, snapshot):
     counts = pages.selectExpr("account_id", "name", *(f"size({c}) as {c}" for c in lists))
     assert_same_rows(spark_rows(counts), duck_rows(duck_for(base), dossier.ACCOUNT_DOSSIER_COUNTS_SQL))
     assert pages.where("exists(deals, d -> d.status is null) or people <> array_sort(people)").isEmpty()
+
+
+def test_deals_as_of_today_are_the_deals(spark, odd):
+    found = jobs.deals_as_of(spark, odd, as_of="2027-01-01")
+    now = duck_rows(duck_for(odd), """SELECT Id AS opportunity_id, AccountId AS account_id, StageName AS stage, Amount AS amount,
+        CloseDate AS close_date, OwnerId AS owner, NextStep AS next_step FROM opportunities""")
+    assert_same_rows(spark_rows(found), now)
