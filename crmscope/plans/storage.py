@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crmscope.sources.snapshot import exists
 
 APP_FOLDER = "crmscope"
-# Version of the restart-state layout (stream checkpoints, slice logs). A stream's checkpoint only fits
+# Version of the restart-state layout (stream checkpoints, slice logs, notes on stored tables). A stream's checkpoint only fits
 # the query that wrote it, so a change to a stateful job's query bumps this and starts fresh state.
 STATE_LAYOUT = "5"
 
@@ -67,7 +67,8 @@ def _inputs_path(spark: SparkSession, name: str, sources: list[str]) -> str:
 
 def remember(spark: SparkSession, name: str, sources: list[str], path: str) -> None:
     """Note that the finished ``path`` holds what ``name`` stands for, made of ``sources`` as they are now."""
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(_inputs_path(spark, name, sources))
+    note = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"))
+    note.write.mode("append").parquet(_inputs_path(spark, name, sources))
 
 
 def recall(spark: SparkSession, name: str, sources: list[str]) -> str | None:
