@@ -726,9 +726,10 @@ def touch_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def touch_events(spark: SparkSession, base: str) -> DataFrame:
-    """Calendar events on each account with rep and marks."""
+    """Calendar events on each account, its deals and cases, with rep and marks."""
     s = _snap(spark, base)
-    return records.touch_events(s.accounts, _object(s, "calendar_events"), s.users)
+    links = reach.parent_links(s.accounts, s.contacts, s.opportunities, s.cases)
+    return records.touch_events(s.accounts, _object(s, "calendar_events"), s.users, links)
 
 
 def touch_visits(spark: SparkSession, base: str) -> DataFrame:

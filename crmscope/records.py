@@ -458,9 +458,15 @@ def touch_bookings(accounts: DataFrame, contacts: DataFrame, bookings: DataFrame
     )
 
 
-def touch_events(accounts: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
-    """Calendar events on an account (AccountId or WhatId), with rep and no-show / rescheduled / demo-done marks."""
+def touch_events(accounts: DataFrame, events: DataFrame, users: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Calendar events on an account (AccountId or WhatId), with rep and no-show / rescheduled / demo-done marks.
+
+    ``links`` (account_id, record_id), as from ``reach.parent_links``, adds events on the records it names, such as
+    the account's deals and cases.
+    """
     ids = known_accounts(accounts)
+    records = ids.withColumn("record", F.col("account_id")) if links is None else links.select(
+        "account_id", F.col("record_id").alias("record"))
     owners = users.select(F.col("Id").alias("OwnerId"), F.col("Name").alias("_owner"))
     rows = events.join(owners, "OwnerId", "left").select(
         F.col("Id").alias("record_id"), "AccountId", "WhatId",
@@ -474,7 +480,7 @@ def touch_events(accounts: DataFrame, events: DataFrame, users: DataFrame) -> Da
     )
     keep = ["record_id", "touch_ts", "title", "rep", "no_show", "rescheduled", "demo_done", "body"]
     by_account = rows.join(ids, F.col("AccountId") == F.col("account_id")).select("account_id", *keep)
-    by_what = rows.join(ids, F.col("WhatId") == F.col("account_id")).select("account_id", *keep)
+    by_what = rows.join(records, F.col("WhatId") == F.col("record")).select("account_id", *keep)
     return by_account.unionByName(by_what).distinct().select(
         "account_id", "record_id", F.lit("Event").alias("kind"), "touch_ts", "title", "rep", "no_show",
         "rescheduled", "demo_done", "body",

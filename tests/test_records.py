@@ -89,8 +89,10 @@ GIVEN = {
         SELECT DISTINCT c.AccountId, b.Id FROM calendar_events b JOIN contacts c ON lower(b.InviteeEmail) = lower(c.Email)
         JOIN accounts a ON a.Id = c.AccountId WHERE b.Source = 'Booking' AND c.IsDeleted = 0 AND c.Email <> ''""",
     "touch_events": """
-        SELECT DISTINCT a.Id, e.Id FROM calendar_events e JOIN accounts a ON a.Id IN (e.AccountId, e.WhatId)
-        WHERE e.Source = 'Calendar'""",
+        WITH owned AS (SELECT Id AS account_id, Id AS record FROM accounts UNION SELECT AccountId, Id FROM opportunities
+          UNION SELECT AccountId, Id FROM cases)
+        SELECT DISTINCT a.Id, e.Id FROM calendar_events e JOIN owned o ON o.record IN (e.AccountId, e.WhatId)
+        JOIN accounts a ON a.Id = o.account_id WHERE e.Source = 'Calendar'""",
     "touch_visits": "SELECT DISTINCT a.Id, w.Id FROM waypoints w JOIN accounts a ON w.AccountId = a.Id",
 }
 
