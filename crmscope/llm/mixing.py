@@ -3,9 +3,11 @@
 Each document gets a rate, the expected number of its copies in the mix. Among
 all rates that give every source its target number of words, entropy balancing
 takes those closest to the documents' prior rates. They are the prior rates
-tilted by a factor per source, the exponential of the dual variable of that
-source's constraint, up to the largest number of copies allowed. Rates are then
-rounded to whole copies so that each source still meets its target.
+times exp(tilt * words), with one tilt per source, the dual variable of that
+source's constraint, up to the largest number of copies allowed. A source that
+must grow is thus filled up with its longer documents, and one that must shrink
+keeps its shorter ones. Rates are then rounded to whole copies so that each
+source still meets its target.
 """
 
 from __future__ import annotations
@@ -46,33 +48,45 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     return levels.select("source", "source_size", F.least("room", F.col("weight") * level).alias("target"))
 
 
-def balance(masses: DataFrame, targets: DataFrame, max_copies: int, tolerance: float = 1e-9,
-            max_rounds: int = 50) -> DataFrame:
+def balance(sizes: DataFrame, targets: DataFrame, max_copies: int, tolerance: float = 1e-7,
+            max_rounds: int = 60) -> DataFrame:
     """Solve the dual: (source_key, target, tilt) such that the tilted rates meet every source's target.
 
-    ``masses`` holds the words of each (source_key, prior). Each Newton round aggregates, over all
-    masses, what the current rates take and how fast that grows with the tilt (capped documents no
-    longer grow), and moves every source's tilt at once. Rounds approach the solution from below and
-    end when every source is within ``tolerance`` of its target. A source without words keeps rate 0.
+    ``sizes`` holds how many documents (n) have each (source_key, prior, size). Each Newton round
+    aggregates, over all of them, what the current rates take and how fast that grows with the tilt, and
+    moves every source's tilt at once. Steps are taken on the logarithm of what is taken; one that leaves
+    the bounds known so far is replaced by their middle. Rounds end when every source is within
+    ``tolerance`` of its target. Sources without words are left out.
     """
-    start = masses.groupBy("source_key").agg(F.sum(F.col("words") * F.col("prior")).alias("mass"))
-    state = targets.join(start, "source_key").select(
-        "source_key", "target", F.when(F.col("mass") > 0, F.col("target") / F.col("mass")).otherwise(0.0).alias("factor"))
+    most = F.lit(float(max_copies))
+    held = sizes.where("size > 0").withColumn("words", F.col("n") * F.col("size"))
+    sources = held.groupBy("source_key").agg(
+        F.sum("words").alias("words"), F.sum(F.col("words") * F.col("prior")).alias("mass"), F.min("size").alias("least"),
+        F.max(F.log(most / F.col("prior")) / F.col("size")).alias("high"))  # there all documents have the most copies
+    low = F.least(F.lit(0.0), F.log(F.col("target") / F.col("mass")) / F.col("least"))
+    full = F.col("target") >= most * F.col("words") * (1 - 1e-12)
+    state = targets.join(sources, "source_key").select(
+        "source_key", "target", low.alias("low"), "high",
+        F.when(full, F.col("high")).otherwise(F.greatest(low, F.least("high", F.lit(0.0)))).alias("tilt"))
     for _ in range(max_rounds):
-        tilted = F.col("prior") * F.col("factor")
-        state = store(
-            masses.join(state, "source_key").groupBy("source_key").agg(
-                F.first("target").alias("target"), F.first("factor").alias("factor"),
-                F.sum(F.col("words") * F.least(tilted, F.lit(float(max_copies)))).alias("taken"),
-                F.sum(F.when(tilted < max_copies, F.col("words") * F.col("prior")).otherwise(0.0)).alias("slope"),
-            ).select("source_key", "target", (F.col("target") - F.col("taken")).alias("missing"),
-                     (F.col("factor") + F.when(F.col("slope") > 0, (F.col("target") - F.col("taken")) / F.col("slope"))
-                      .otherwise(0.0)).alias("factor"), "slope"),
-            "mix_rates")
-        open_sources = state.where((F.abs("missing") > tolerance * F.greatest("target", F.lit(1.0))) & (F.col("slope") > 0))
-        if open_sources.isEmpty():
+        rate = F.col("prior") * F.exp(F.col("tilt") * F.col("size"))
+        measured = held.select("source_key", "prior", "size", "words").join(state, "source_key").groupBy("source_key").agg(
+            *(F.first(c).alias(c) for c in ("target", "low", "high", "tilt")),
+            F.sum(F.col("words") * F.least(rate, most)).alias("taken"),
+            F.sum(F.when(rate < most, F.col("words") * F.col("size") * rate).otherwise(0.0)).alias("slope"))
+        over = F.col("taken") > F.col("target")
+        bounded = measured.withColumn("low", F.when(over, F.col("low")).otherwise(F.col("tilt"))).withColumn(
+            "high", F.when(over, F.col("tilt")).otherwise(F.col("high")))
+        step = F.col("tilt") - F.log(F.col("taken") / F.col("target")) * F.try_divide("taken", "slope")
+        met = F.abs(F.col("taken") - F.col("target")) <= tolerance * F.greatest("target", F.lit(1.0))
+        state = store(bounded.select(
+            "source_key", "target", "low", "high", met.alias("met"),
+            F.when(met, F.col("tilt")).when((step > F.col("low")) & (step < F.col("high")), step)
+            .otherwise((F.col("low") + F.col("high")) / 2).alias("tilt")), "mix_tilts")
+        if state.where("not met").isEmpty():
             break
-    return state.select("source_key", "target", F.when(F.col("factor") > 0, F.log("factor")).alias("tilt"))
+    # Sums differ in their last digits from run to run; rounded tilts don't.
+    return state.select("source_key", "target", F.round("tilt", 12).alias("tilt"))
 
 
 def _whole_copies(sizes: DataFrame, rates: DataFrame, max_copies: int) -> DataFrame:
@@ -80,44 +94,48 @@ def _whole_copies(sizes: DataFrame, rates: DataFrame, max_copies: int) -> DataFr
 
     Going from the largest documents to the smallest, copies follow the running sum of rates. What
     a source then lacks or has too much, at most about one large document, is made good with smaller
-    ones, largest first. This step sees one entry per distinct size of a source, never its documents.
+    ones, largest first. This step sees one entry per distinct size of a source, whatever its documents
+    and priors: a corpus has at most about the square root of twice its words of those.
     """
-    rate = F.least(F.col("prior") * F.coalesce(F.exp("tilt"), F.lit(0.0)), F.lit(float(max_copies)))
-    groups = sizes.join(rates, "source_key").withColumn("expected", F.col("n") * rate)
+    rate = F.least(F.col("prior") * F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")), F.lit(float(max_copies)))
+    groups = sizes.join(rates, "source_key", "left").withColumn("expected", F.col("n") * rate)
     downward = Window.partitionBy("source_key").orderBy(F.desc("size"), "prior").rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum("expected").over(downward)
     groups = groups.withColumn("copies", F.least(
         F.floor(F.round(running, 6) + 0.5) - F.floor(F.round(running - F.col("expected"), 6) + 0.5),
         F.col("n") * max_copies).cast("long"))
-    entry = F.struct("size", "prior", "n", "copies")
-    by_source = groups.groupBy("source_key").agg(
+    by_size = groups.where("size > 0").groupBy("source_key", "size").agg(
+        F.first("target").alias("target"), F.sum("n").alias("n"), F.sum("copies").alias("copies"))
+    by_source = by_size.groupBy("source_key").agg(
         F.round(F.first("target")).cast("long").alias("goal"), F.sum(F.col("copies") * F.col("size")).alias("taken"),
-        F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
+        F.sort_array(F.collect_list(F.struct("size", "n", "copies")), asc=False).alias("entries"))
 
     def mend(state: Column, entry: Column) -> Column:
         left = state["left"]
         free = F.when(left > 0, entry["n"] * max_copies - entry["copies"]).otherwise(entry["copies"])
-        moved = F.when(entry["size"] > 0, F.least(F.floor(F.abs(left) / F.greatest(entry["size"], F.lit(1))), free)
-                       ).otherwise(0).cast("long") * F.signum(left).cast("long")
-        change = F.struct(entry["size"].alias("size"), entry["prior"].alias("prior"), moved.alias("moved"))
+        moved = F.least(F.floor(F.abs(left) / entry["size"]), free).cast("long") * F.signum(left).cast("long")
+        change = F.struct(entry["size"].alias("size"), moved.alias("moved"))
         return F.struct((left - moved * entry["size"]).alias("left"),
                         F.when(moved != 0, F.concat(state["changes"], F.array(change))).otherwise(state["changes"])
                         .alias("changes"))
 
     nothing = F.struct((F.col("goal") - F.col("taken")).alias("left"),
-                       F.array().cast("array<struct<size:bigint,prior:double,moved:bigint>>").alias("changes"))
+                       F.array().cast("array<struct<size:bigint,moved:bigint>>").alias("changes"))
     changes = by_source.select("source_key", F.explode(F.aggregate("entries", nothing, mend)["changes"]).alias("change"))
-    changes = changes.select("source_key", "change.*")
-    return groups.join(changes, ["source_key", "size", "prior"], "left").select(
-        "source_key", "size", "prior", "n", (F.col("copies") + F.coalesce("moved", F.lit(0))).alias("copies"))
+    # Documents of one size but different priors share a change in order of their priors, each as far as it can.
+    moved = F.coalesce("moved", F.lit(0))
+    free = F.when(moved > 0, F.col("n") * max_copies - F.col("copies")).otherwise(F.col("copies"))
+    earlier = Window.partitionBy("source_key", "size").orderBy("prior").rowsBetween(Window.unboundedPreceding, -1)
+    own = F.least("free", F.greatest(F.abs(moved) - F.coalesce(F.sum("free").over(earlier), F.lit(0)), F.lit(0)))
+    return groups.join(changes.select("source_key", "change.*"), ["source_key", "size"], "left").withColumn("free", free).select(
+        "source_key", "size", "prior", "n", (F.col("copies") + own * F.signum(moved).cast("long")).alias("copies"))
 
 
 def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_copies: int = 2,
                text: str = "text", source: str = "source", doc_id: str = "doc_id", prior: str | None = None) -> DataFrame:
     """``docs`` with size (words), source_size, target and copies (how often the mix takes the row).
 
-    ``prior`` may name a column of positive preferred rates; without it all documents of a source are
-    alike. Equal documents share copies by a hash of their id, so reruns agree. Null and empty texts
+    ``prior`` may name a column of positive preferred rates; without it each document counts once. Equal documents share copies by a hash of their id, so reruns agree. Null and empty texts
     have size 0 and change no total. A null source is a source. Columns of the result's names are replaced.
     """
     own = ("size", "source_size", "target", "copies")
@@ -132,9 +150,8 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: f
     sources = parts.groupBy("source").agg(F.sum(words).alias("source_size"))
     targets = store(source_targets(sources, weights, share, max_copies).withColumn("source_key", _key(F.col("source"))),
                     "mix_targets")
-    rates = balance(parts.groupBy("source_key", "prior").agg(F.sum(words).alias("words")),
-                    targets.select("source_key", "target"), max_copies)
-    groups = _whole_copies(parts.groupBy("source_key", "prior", "size").agg(F.sum("n").alias("n")), rates, max_copies)
+    sizes = store(parts.groupBy("source_key", "prior", "size").agg(F.sum("n").alias("n")), "mix_groups")
+    groups = _whole_copies(sizes, balance(sizes, targets.select("source_key", "target"), max_copies), max_copies)
     # Of a group's n documents each takes copies div n, and the first copies mod n of them one more.
     group = ["source_key", "prior", "size"]
     earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -105,8 +106,37 @@ def test_chances_of_each_rule_add_up(spark):
         assert abs(row["found"] - good / (good + bad)) < 1e-9
 
 
-def test_prior_rates_tilt_up_to_the_cap(spark):
-    masses = spark.createDataFrame([("a", 0.2, 100), ("a", 1.0, 100), ("a", 3.0, 100)], "source_key string, prior double, words long")
-    targets = spark.createDataFrame([("a", 300.0)], "source_key string, target double")
-    factor = mixing.balance(masses, targets, 2).select(F.exp("tilt")).first()[0]
-    assert abs(sum(100 * min(2.0, p * factor) for p in (0.2, 1.0, 3.0)) - 300) < 1e-3
+def test_tilts_equal_those_of_a_plain_solver(spark):
+    rng = random.Random(6)
+    groups = {(s, rng.choice([0.3, 1.0, 2.5]), size): rng.randrange(1, 9)
+              for s in "abcd" for size in (0, 1, 2, 7, 30, 200, 900, 20_000)}
+    shares = {"a": 0.1, "b": 0.9, "c": 1.7, "d": 2.0}  # of the words of each source; d is taken whole, twice
+    words = {s: sum(size * n for (source, _, size), n in groups.items() if source == s) for s in shares}
+
+    def taken(source, tilt):
+        return sum(n * size * min(2.0, prior * math.exp(min(tilt * size, 700.0)))
+                   for (s, prior, size), n in groups.items() if s == source)
+
+    sizes = spark.createDataFrame([(*key, n) for key, n in groups.items()], "source_key string, prior double, size long, n long")
+    targets = spark.createDataFrame([(s, share * words[s]) for s, share in shares.items()], "source_key string, target double")
+    found = {r["source_key"]: r["tilt"] for r in mixing.balance(sizes, targets, 2).collect()}
+    for source, share in shares.items():
+        assert abs(taken(source, found[source]) - share * words[source]) <= 1e-6 * words[source]
+        if share < 2:
+            low, high = -10.0, 10.0
+            for _ in range(200):
+                middle = (low + high) / 2
+                low, high = (low, middle) if taken(source, middle) > share * words[source] else (middle, high)
+            assert abs(found[source] - low) <= 1e-6 * abs(low) + 1e-11
+
+
+def test_prior_rates_steer_the_mix(spark):
+    rows = [(i, "w " * (i % 50), "ab"[i % 2], 0.2 + i % 7) for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    mix = mixing.mix_copies(docs, prior="liked").collect()
+    assert len(mix) == len(rows) and {r["copies"] for r in mix} <= {0, 1, 2}
+    for source in "ab":
+        own = [r for r in mix if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 1
+        liked, others = ([r["copies"] for r in own if (r["liked"] > 1) == kind] for kind in (True, False))
+        assert sum(liked) / len(liked) > sum(others) / len(others)
