@@ -8,6 +8,10 @@ equal pseudonyms in every document and different values stay different.
 
 from __future__ import annotations
 
+import os
+import secrets
+import warnings
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crmscope.llm.words import let
@@ -18,6 +22,9 @@ BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": r"(?<=[=:]\s?[\"']?)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
+    # International bank account numbers, in one piece or in groups of four.
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+    "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
              r"|(?<![\d.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",
     "ip": rf"(?<![\d.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\d)",
@@ -27,6 +34,7 @@ FORMS = {
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
 }
 ANY = "|".join(FORMS.values())
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 #: First day, and two factors of the number of days, of each century; dates stay in theirs.
 CENTURIES = (("1900-01-01", 92, 397), ("2000-01-01", 75, 487))
@@ -37,7 +45,7 @@ def _ints(values: Column) -> Column:
     return F.transform(values, lambda v: v.cast("int"))
 
 
-def permuted(values: Column, sizes: Column, key: str) -> Column:
+def permuted(values: Column, sizes: Column, key: Column) -> Column:
     """A keyed permutation of mixed-radix numbers: digit i runs from 0 to ``sizes[i]`` - 1.
 
     Each round adds a keyed hash of one half, digit by digit, to the other half and swaps them.
@@ -48,7 +56,7 @@ def permuted(values: Column, sizes: Column, key: str) -> Column:
                      F.slice(digits, half + 1, F.size(values) - half).alias("right"))
 
     def swap(state: Column, nth: Column) -> Column:
-        seed = F.concat_ws(",", F.lit(key), nth.cast("string"),
+        seed = F.concat_ws(",", key, nth.cast("string"),
                            F.array_join(F.transform(state["right"], lambda d: d["value"].cast("string")), ","))
         moved = F.transform(state["left"], lambda d, i: F.struct(
             F.pmod(d["value"] + F.conv(F.substring(F.sha2(F.concat_ws(",", seed, i.cast("string")), 256), 1, 12), 16, 10)
@@ -82,7 +90,7 @@ def _check_sum(digits: Column) -> Column:
                        F.lit(0), lambda total, d: total + d)
 
 
-def _spelt(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
+def _spelt(text: Column, alphabets: tuple[str, ...], key: Column) -> Column:
     """``text`` with its characters permuted within their alphabets; others stay."""
     def choose(c: Column, use, other) -> Column:
         out = F.when(F.lit(False), other)
@@ -99,30 +107,64 @@ def _spelt(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
     return let(_characters(text), spell)
 
 
-def _email(text: Column, key: str) -> Column:
+def _email(text: Column, key: Column) -> Column:
     """Letters and digits change, but for the top-level domain; case is not kept."""
     name = F.regexp_extract(text, r"^(.*)\.", 1)
     return F.concat(_spelt(F.lower(name), (LETTERS, DIGITS), key), F.substring(text, F.length(name) + 1, F.length(text)))
 
 
-def _secret(text: Column, key: str) -> Column:
+def _secret(text: Column, key: Column) -> Column:
     new = _spelt(F.lower(text), (HEX,), key)
     return F.when(text == F.upper(text), F.upper(new)).otherwise(new)
 
 
-def _phone(text: Column, key: str) -> Column:
+def _phone(text: Column, key: Column) -> Column:
     """The last ten digits change, or all but the first; a country code stays."""
     return let(_digits(text), lambda d: let(
         F.slice(d, F.greatest(F.size(d) - 9, F.when(text.startswith("+"), 2).otherwise(1)), 10),
         lambda own: _refilled(text, permuted(own, F.transform(own, lambda _: F.lit(10)), key))))
 
 
-def _ip(text: Column, key: str) -> Column:
+def _remainder(number: Column) -> Column:
+    """What is left of an account number divided by 97, where letters stand for 10 to 35."""
+    return F.aggregate(_characters(number), F.lit(0), lambda rest, c: F.when(
+        c >= "A", rest * 100 + F.ascii(c) - 55).otherwise(rest * 10 + F.ascii(c) - 48) % 97)
+
+
+def _iban(text: Column, key: Column) -> Column:
+    """Bank account numbers with right check digits get another such number of their country; others stay."""
+    def renumber(whole: Column) -> Column:
+        country, account = F.substring(whole, 1, 2), F.substring(whole, F.lit(5), F.length(whole))
+
+        def regrouped(new: Column) -> Column:
+            check = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+            number = F.concat(country, check, new)
+            return F.when(text.contains(" "), F.rtrim(F.regexp_replace(number, "(.{4})", "$1 "))).otherwise(number)
+
+        valid = _remainder(F.concat(account, F.substring(whole, 1, 4))) == 1
+        return F.when(valid, let(_spelt(account, (CAPITALS, DIGITS), key), regrouped)).otherwise(text)
+
+    return let(F.replace(text, F.lit(" "), F.lit("")), renumber)
+
+
+def _social(text: Column, key: Column) -> Column:
+    """Social security numbers that can be issued get another such number; others stay.
+
+    Areas run from 001 to 899 without 666, groups from 01 and serials from 0001.
+    """
+    area, group, serial = (F.get(F.split(text, "-"), i).cast("int") for i in range(3))
+    places = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
+    new = let(permuted(places, F.array(*map(F.lit, (898, 99, 9999))), key), lambda n: F.format_string(
+        "%03d-%02d-%04d", F.get(n, 0) + F.when(F.get(n, 0) >= 665, 2).otherwise(1), F.get(n, 1) + 1, F.get(n, 2) + 1))
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), new).otherwise(text)
+
+
+def _ip(text: Column, key: Column) -> Column:
     parts = _ints(F.split(text, r"\."))
     return F.array_join(F.transform(permuted(parts, F.array(*[F.lit(256)] * 4), key), lambda b: b.cast("string")), ".")
 
 
-def _other_day(day: Column, key: str) -> Column:
+def _other_day(day: Column, key: Column) -> Column:
     """Another day of the same century."""
     first, a, b = (F.when(F.year(day) < 2000, F.lit(old)).otherwise(F.lit(new)) for old, new in zip(*CENTURIES))
     nth = F.datediff(day, first.cast("date"))
@@ -130,7 +172,7 @@ def _other_day(day: Column, key: str) -> Column:
     return let(new, lambda n: F.date_add(first.cast("date"), F.get(n, 0) * b + F.get(n, 1)))
 
 
-def _date(text: Column, key: str) -> Column:
+def _date(text: Column, key: Column) -> Column:
     """Another day of the same century in the same format; texts that are no calendar date stay.
 
     One day gets one pseudonym in all formats with a clear order. Slashed dates have the month first
@@ -157,7 +199,7 @@ def _date(text: Column, key: str) -> Column:
     return let(day, lambda d: F.when(d.isNull(), text).otherwise(let(walked(d), spelt)))
 
 
-def _card(text: Column, key: str) -> Column:
+def _card(text: Column, key: Column) -> Column:
     """Numbers whose check digit is right get another valid one; others stay."""
     def renumber(d: Column) -> Column:
         body = F.slice(d, 1, F.size(d) - 1)
@@ -168,30 +210,45 @@ def _card(text: Column, key: str) -> Column:
     return let(_digits(text), renumber)
 
 
-def pseudonym(text: Column, key: str) -> Column:
+def pseudonym(text: Column, key: Column) -> Column:
     """The pseudonym of one match of ANY; matches that fail their form's check stay as they are."""
+    own = lambda form: F.concat(key, F.lit(f",{form}"))
     return (
-        F.when(text.contains("@"), _email(text, f"{key},email"))
-        .when(text.rlike("^[0-9A-Fa-f]{32,}$"), _secret(text, f"{key},secret"))
-        .when(text.rlike(r"^([+(]|\d{3}[ .-]\d{3}[ .-]\d{4}$)"), _phone(text, f"{key},phone"))
-        .when(text.rlike(r"^\d+(\.\d+){3}$"), _ip(text, f"{key},ip"))
-        .when(text.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})$"), _date(text, f"{key},date"))
-        .otherwise(_card(text, f"{key},card"))
+        F.when(text.contains("@"), _email(text, own("email")))
+        .when(text.rlike(r"^[A-Z]{2}\d\d[ A-Z\d]+$"), _iban(text, own("iban")))
+        .when(text.rlike("^[0-9A-Fa-f]{32,}$"), _secret(text, own("secret")))
+        .when(text.rlike(r"^([+(]|\d{3}[ .-]\d{3}[ .-]\d{4}$)"), _phone(text, own("phone")))
+        .when(text.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(text, own("social")))
+        .when(text.rlike(r"^\d+(\.\d+){3}$"), _ip(text, own("ip")))
+        .when(text.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})$"), _date(text, own("date")))
+        .otherwise(_card(text, own("card")))
     )
 
 
+def secret_key() -> str:
+    """The key in PSEUDONYM_KEY; where none is set, a new random one, with a warning."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        warnings.warn("PSEUDONYM_KEY is not set: this run's pseudonyms come from a random key and match no other run's")
+    return key or secrets.token_hex(16)
+
+
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all else in a text stays.
 
     Covers e-mail addresses, phone numbers, IPv4 addresses, dates from 1900 to 2099 (1984-12-31,
-    31.12.1984, 12/31/1984 or 31/12/1984), payment card numbers and assigned hexadecimal secrets. ``key`` is the secret that decides the pseudonyms: runs
-    with one key agree. ``count`` may name a column for the number of replacements. Null texts stay
-    null, and rows are handled alone, without a shuffle.
+    31.12.1984, 12/31/1984 or 31/12/1984), payment card numbers, international bank account numbers, US
+    social security numbers and assigned hexadecimal secrets. ``key`` is the secret that decides the
+    pseudonyms: runs with one key agree. It comes from a one-row table, so that plans and event logs don't
+    show it. ``count`` may name a column for the number of replacements. Null texts stay null, empty ones
+    empty, and whole texts are searched, however long. Rows are handled alone, without a shuffle.
     """
-    whole = F.col(text)
+    spare = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so it replaces none
+    whole, secret = F.col(text), F.col(f"{spare}secret")
+    keyed = docs.withColumn(f"{spare}secret", docs.sparkSession.createDataFrame([(key,)], "secret string").scalar())
 
     def replace(found: Column) -> Column:
-        new = F.transform(found, lambda m: pseudonym(m, key))
+        new = F.transform(found, lambda m: pseudonym(m, secret))
         pieces = let(new, lambda n: F.struct(
             F.array_join(F.transform(F.split(whole, ANY, -1), lambda gap, i: F.concat(gap, F.coalesce(F.get(n, i), F.lit("")))),
                          "").alias("text"),
@@ -201,6 +258,6 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
     replaced = let(F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)), replace)
     kept = [c for c in docs.columns if c != count]
     # A generator's output is a column of its own, so its two parts are worked out together.
-    out = docs.withColumn("replaced_", F.explode(F.array(replaced)))
-    columns = [F.col("replaced_.text").alias(text) if c == text else F.col(c) for c in kept]
-    return out.select(*columns, *([F.coalesce("replaced_.n", F.lit(0)).alias(count)] if count else []))
+    out = keyed.withColumn(f"{spare}replaced", F.explode(F.array(replaced)))
+    columns = [F.col(f"{spare}replaced.text").alias(text) if c == text else F.col(c) for c in kept]
+    return out.select(*columns, *([F.coalesce(f"{spare}replaced.n", F.lit(0)).alias(count)] if count else []))

@@ -91,7 +91,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms, and the number of replacements."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "documents"), count="n_replaced")
+    return pseudonyms.pseudonymize(docs, key=pseudonyms.secret_key(), count="n_replaced")
 
 
 def repetitions(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crmscope.llm import language, neighbours, pseudonyms, quality_classifier, url_filter
@@ -84,7 +85,7 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert second.startswith(new[2] + " 123 or ") and "212-555-0187" not in second
     numbers = spark.range(1000).select(F.array(*[F.expr(f"id div {10 ** k} % 10").cast("int") for k in range(3)]).alias("d"))
     tens = F.array(*[F.lit(10)] * 3)
-    assert numbers.select(pseudonyms.permuted(F.col("d"), tens, "k").alias("p")).distinct().count() == 1000
+    assert numbers.select(pseudonyms.permuted(F.col("d"), tens, F.lit("k")).alias("p")).distinct().count() == 1000
 
 
 def test_neighbours_match_brute_force(spark):
@@ -106,6 +107,47 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(vectors.where(F.lit(False)), vectors).count() == 0
 
 
+def test_neighbours_across_cells_and_blocks(spark, monkeypatch):
+    for name, most in {"CELL": 100, "TASK_VECTORS": 60, "TASK_QUERIES": 20}.items():
+        monkeypatch.setattr(neighbours, name, most)
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((60, 24))[rng.integers(0, 60, 3000)] + 0.05 * rng.standard_normal((3000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(3001, [1.0] * 5), (3020, [9.0] * 30)]  # two of other lengths
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.candidates(vectors, vectors.where("vec_id % 20 = 0"), 20, 12, 0.98, 7, "vec_id", "embedding").cache()
+    assert found.agg(F.sum("computed")).first()[0] < 0.4 * 3000 * 150
+    got = {}
+    for row in neighbours.ranked(found.where("ids is not null"), 20).collect():
+        got.setdefault(row["query_id"], []).append(row["vec_id"])
+    best = {q: {i for i in np.argsort(-(x @ x[q]))[:21] if i != q} for q in range(0, 3000, 20)}
+    assert got.keys() == best.keys() and {len(ids) for ids in got.values()} == {20}
+    assert sum(len(best[q] & set(got[q])) for q in best) >= 0.9 * 20 * len(best)
+
+
+def test_the_key_stays_out_of_plans_and_account_numbers_stay_valid(spark, monkeypatch):
+    # Numbers made up for the test, with right check digits but for the second account number.
+    texts = ["pay DE89 3704 0044 0532 0130 00 now", "DE88370400440532013000", "GB82WEST12345698765432", "ssn 123-45-6789.",
+             "000-45-6789", "666-45-6789", "DE89370400440532013000"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr("*", "'x' secret_", "'y' replaced_")
+    hidden = pseudonyms.pseudonymize(docs, "a-very-secret-key", count="n")
+    assert hidden.columns == [*docs.columns, "n"] and hidden.where("secret_ = 'x' and replaced_ = 'y'").count() == len(texts)
+    rows = hidden.orderBy("doc_id").collect()
+    assert "a-very-secret-key" not in hidden._jdf.queryExecution().toString()
+    assert [r["n"] for r in rows] == [1, 0, 1, 1, 0, 0, 1]
+    first, last = rows[0]["text"][4:-4], rows[6]["text"]
+    assert first.replace(" ", "") == last != texts[6] and [len(g) for g in first.split()] == [4, 4, 4, 4, 4, 2]
+    for number in (last, rows[2]["text"]):
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    area, group, serial = rows[3]["text"][4:-1].split("-")
+    assert 0 < int(area) < 900 and area != "666" and int(group) and int(serial)
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    with pytest.warns(UserWarning, match="PSEUDONYM_KEY"):
+        assert pseudonyms.secret_key() != pseudonyms.secret_key()
+    monkeypatch.setenv("PSEUDONYM_KEY", "own")
+    assert pseudonyms.secret_key() == "own"
+
+
 def test_dates_and_phone_numbers_in_other_formats(spark):
     # Numbers made up for the test.
     texts = ["1984-12-31", "31.12.1984", "12/31/1984", "31/12/1984", "3.7.1984", "31.2.1984", "13/32/1984", "212 555 0187", "212-555-0187"]
