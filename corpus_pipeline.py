@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with pseudonyms for personal data; n_chars, where there is one, follows the new text."""
-    hidden = pseudonyms.pseudonymize(docs, key=os.environ.get("PSEUDONYM_KEY", "documents"))
+    hidden = pseudonyms.pseudonymize(docs, key=pseudonyms.secret_key())
     if "n_chars" not in docs.columns:
         return hidden
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
