@@ -45,3 +45,7 @@ def limits_addresses_first(df) -> bool:
 
 def test_an_address_is_cut_to_its_latest_sends_before_it_meets_its_accounts(spark, sf001):
     assert limits_addresses_first(jobs.touch_emails(spark, sf001))
+
+
+def test_recency_reads_no_more_sends_of_an_address_than_can_count(spark, sf001):
+    assert limits_addresses_first(jobs.account_touch_recency(spark, sf001))
