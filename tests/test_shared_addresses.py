@@ -49,3 +49,7 @@ def test_an_address_is_cut_to_its_latest_sends_before_it_meets_its_accounts(spar
 
 def test_recency_reads_no_more_sends_of_an_address_than_can_count(spark, sf001):
     assert limits_addresses_first(jobs.account_touch_recency(spark, sf001))
+
+
+def test_counts_read_no_more_sends_of_an_address_than_can_count(spark, sf001):
+    assert limits_addresses_first(jobs.touch_counts(spark, sf001))
