@@ -16,6 +16,7 @@ WORD = r"[\p{L}\p{Nd}]+"
 BREAKS = r"<br>|</?p>"
 SHORTEST_TERM = 3
 ROWS_A_PART, MOST_PARTS = 50_000, 4096  # searched texts are dealt to folders, of which a search reads those it needs
+INDEX_PAGES = {"parquet.page.row.count.limit": "500000", "parquet.dictionary.page.size": str(4 << 20)}
 
 CALL_TEXTS = ("AICallPurpose", "AISummary", "AIActionItems", "CallDispositionNotes", "Comments")
 SEARCHED = {
@@ -93,6 +94,11 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), F.lit(1)))
 
 
+def text_grams(texts: DataFrame) -> DataFrame:
+    """Which trigrams each text holds: (gram, part, text_key)."""
+    return texts.select(F.explode(trigrams(F.col("text"))).alias("gram"), "part", "text_key")
+
+
 def record_search(grams: DataFrame, texts: DataFrame, places: DataFrame, term: str) -> DataFrame:
     """Records with a text that contains ``term``: (record_type, record_id, column_name).
 

@@ -143,3 +143,15 @@ def test_summaries_take_new_sends_and_stay_within_the_error(spark):
     for r in found:
         a, b = exact[r["list_a"]], exact[r["list_b"]]
         assert abs(r["shared"] - len(a & b)) <= 0.05 * len(a | b) and abs(r["together"] - len(a | b)) <= 0.05 * len(a | b)
+
+
+def test_the_stored_index_takes_few_bytes_for_each_trigram_of_a_text(spark, tmp_path):
+    ids = spark.range(60000).select(F.col("id").cast("string").alias("Id"))
+    ids.withColumn("Subject", F.concat(F.lit("renewal quote of clinic "), "Id")).write.parquet(f"{tmp_path}/tasks.parquet")
+    for name in ("call_logs", "cases"):
+        ids.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.record_search(spark, str(tmp_path), "clinic 5999")
+    assert found.count() == 11
+    files = [f for f in found.inputFiles() if "/grams/" in f]
+    size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    assert size < 4 * spark.read.parquet(*files).count()
