@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from crmscope.operators import touches
+from crmscope.operators import channels, touches
 from crmscope.plans import jobs
 
 
@@ -53,3 +54,18 @@ def test_recency_reads_no_more_sends_of_an_address_than_can_count(spark, sf001):
 
 def test_counts_read_no_more_sends_of_an_address_than_can_count(spark, sf001):
     assert limits_addresses_first(jobs.touch_counts(spark, sf001))
+
+
+def sends_by_day(spark, values):
+    """Sends of each account's days, one by one and as summed up before addresses meet their accounts."""
+    accounts, contacts, email_sends, *_ = shared_mailboxes(spark)
+    single = touches.touch_emails(accounts, contacts, email_sends, cap=None)
+    summed = touches.touch_emails(accounts, contacts, email_sends, cap=None, daily=values)
+    assert summed.count() < single.count()
+    return touches.by_day(single, values), summed
+
+
+def test_last_sends_by_day_before_they_meet_accounts_are_the_accounts_last(spark):
+    expected, summed = sends_by_day(spark, channels.last_of_day())
+    found = summed.groupBy("account_id", "kind", "day").agg(F.min("last").alias("last"))
+    assert sorted(found.collect()) == sorted(expected.collect())
