@@ -65,6 +65,12 @@ def sends_by_day(spark, values):
     return touches.by_day(single, values), summed
 
 
+def test_sends_counted_by_day_before_they_meet_accounts_add_up(spark):
+    expected, summed = sends_by_day(spark, channels.touches_by_day())
+    found = summed.groupBy("account_id", "kind", "day").agg(F.sum("n").alias("n"))
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_last_sends_by_day_before_they_meet_accounts_are_the_accounts_last(spark):
     expected, summed = sends_by_day(spark, channels.last_of_day())
     found = summed.groupBy("account_id", "kind", "day").agg(F.min("last").alias("last"))
