@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from crmscope.operators import channels, touches
 from crmscope.plans import jobs
+from crmscope.plans.storage import app_path
+from crmscope.sources.snapshot import exists
 
 
 def shared_mailboxes(spark):
@@ -75,3 +77,8 @@ def test_last_sends_by_day_before_they_meet_accounts_are_the_accounts_last(spark
     expected, summed = sends_by_day(spark, channels.last_of_day())
     found = summed.groupBy("account_id", "kind", "day").agg(F.min("last").alias("last"))
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_the_timeline_keeps_no_second_copy_of_its_texts(spark, sf001):
+    assert jobs.touch_timeline_all_sources(spark, sf001).where("body <> ''").count() > 0
+    assert not exists(spark, app_path(spark, "tables", "channel_texts"))
