@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crmscope.operators import accounts as acc_ops
 from crmscope.operators import history, touches
 from crmscope.operators.pipeline import won_totals_by_account
-from crmscope.plans.candidates import snapshot_candidates
+from crmscope.plans.candidates import snapshot_totals
 from crmscope.sources.snapshot import Snapshot
 
 COUNT_COLUMNS = ("opportunities", "live_contacts", "live_assets", "cases", "touches", "history_changes")
@@ -27,9 +27,8 @@ def account_360(s: Snapshot) -> DataFrame:
     )
     parents = s.accounts.select(F.col("Id").alias("ParentId"), F.col("Name").alias("parent_name"))
     owners = s.users.select(F.col("Id").alias("OwnerId"), F.col("Name").alias("owner_name"))
-    candidates = snapshot_candidates(s, detail=False)
-    touch_stats = candidates.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("touches"), F.max("touch_ts").alias("last_touch")
+    touch_stats = snapshot_totals(s).groupBy("account_id").agg(
+        F.sum("n").alias("touches"), F.max("last_touch").alias("last_touch")
     )
     changes = history.field_history_matches(
         s.accounts, s.opportunities, s.contacts, s.cases, s.field_history

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crmscope.operators import channels, touches
 from crmscope.plans import jobs
 from crmscope.plans.storage import app_path
-from crmscope.sources.snapshot import exists
+from crmscope.sources.snapshot import SCHEMAS, exists
 
 
 def shared_mailboxes(spark):
@@ -58,6 +58,26 @@ def test_counts_read_no_more_sends_of_an_address_than_can_count(spark, sf001):
     assert limits_addresses_first(jobs.touch_counts(spark, sf001))
 
 
+def meets_accounts_one_by_one(df) -> bool:
+    """Whether single sends are ranked for each account, which takes a row for each account that shares an address."""
+    return "WindowGroupLimit [account_id" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_recency_sums_up_an_address_before_it_meets_its_accounts(spark, sf001):
+    assert not meets_accounts_one_by_one(jobs.account_touch_recency(spark, sf001))
+
+
+@pytest.mark.parametrize("cap", [1, 3, 8, 300])
+@pytest.mark.parametrize("until", [None, "2025-01-04", "2025-01-09"])
+def test_totals_are_those_of_the_latest_sends_of_each_account(spark, cap, until):
+    accounts, contacts, email_sends, *_ = shared_mailboxes(spark)
+    none = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("opportunities", "tasks", "call_logs", "cases")}
+    single = touches.touch_emails(accounts, contacts, email_sends, cap)
+    summed = touches.touch_totals(accounts, contacts, email_sends=email_sends, email_cap=cap, until=until, **none)
+    expected = touches.totals(single, until).drop("later")
+    assert sorted(summed.collect(), key=str) == sorted(expected.select(*summed.columns).collect(), key=str)
+
+
 def sends_by_day(spark, values):
     """Sends of each account's days, one by one and as summed up before addresses meet their accounts."""
     accounts, contacts, email_sends, *_ = shared_mailboxes(spark)
