@@ -67,6 +67,10 @@ def test_recency_sums_up_an_address_before_it_meets_its_accounts(spark, sf001):
     assert not meets_accounts_one_by_one(jobs.account_touch_recency(spark, sf001))
 
 
+def test_counts_sum_up_an_address_before_it_meets_its_accounts(spark, sf001):
+    assert not meets_accounts_one_by_one(jobs.touch_counts(spark, sf001))
+
+
 @pytest.mark.parametrize("cap", [1, 3, 8, 300])
 @pytest.mark.parametrize("until", [None, "2025-01-04", "2025-01-09"])
 def test_totals_are_those_of_the_latest_sends_of_each_account(spark, cap, until):
