@@ -97,6 +97,15 @@ def test_sends_counted_by_day_before_they_meet_accounts_add_up(spark):
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
+def test_sends_kept_with_their_address_count_for_each_account_that_shares_it(spark):
+    accounts, contacts, email_sends, *_ = shared_mailboxes(spark)
+    single = touches.touch_emails(accounts, contacts, email_sends, cap=None)
+    apart = touches.touch_emails(accounts, contacts, email_sends, cap=None, daily=channels.touches_by_day(), apart=True)
+    assert apart.agg(F.sum("n")).first()[0] < single.count()
+    found = apart.join(touches.parties(accounts, contacts), "party").groupBy("account_id", "kind", "day").agg(F.sum("n").alias("n"))
+    assert sorted(found.collect()) == sorted(touches.by_day(single, channels.touches_by_day()).collect())
+
+
 def test_last_sends_by_day_before_they_meet_accounts_are_the_accounts_last(spark):
     expected, summed = sends_by_day(spark, channels.last_of_day())
     found = summed.groupBy("account_id", "kind", "day").agg(F.min("last").alias("last"))
