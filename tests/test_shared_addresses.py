@@ -101,7 +101,7 @@ def test_sends_kept_with_their_address_count_for_each_account_that_shares_it(spa
     accounts, contacts, email_sends, *_ = shared_mailboxes(spark)
     single = touches.touch_emails(accounts, contacts, email_sends, cap=None)
     apart = touches.touch_emails(accounts, contacts, email_sends, cap=None, daily=channels.touches_by_day(), apart=True)
-    assert apart.agg(F.sum("n")).first()[0] < single.count()
+    assert apart.where("party = 'address desk@x'").agg(F.sum("n")).first()[0] == 8
     found = apart.join(touches.parties(accounts, contacts), "party").groupBy("account_id", "kind", "day").agg(F.sum("n").alias("n"))
     assert sorted(found.collect()) == sorted(touches.by_day(single, channels.touches_by_day()).collect())
 
