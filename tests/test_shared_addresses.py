@@ -82,6 +82,24 @@ def test_totals_are_those_of_the_latest_sends_of_each_account(spark, cap, until)
     assert sorted(summed.collect(), key=str) == sorted(expected.select(*summed.columns).collect(), key=str)
 
 
+def rows_by_part(df) -> list[int]:
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_tasks_of_one_large_account_are_counted_once_in_many_parts(spark):
+    accounts, contacts, *_ = shared_mailboxes(spark)
+    # Made up: each task names the account twice and half of them are stored twice.
+    tasks = spark.createDataFrame([{"Id": f"t{i}", "AccountId": "a0", "WhatId": "a0"} for i in [*range(400), *range(200)]], SCHEMAS["tasks"])
+    parts = rows_by_part(touches.touch_tasks(accounts, contacts, spark.createDataFrame([], SCHEMAS["opportunities"]), tasks))
+    assert sum(parts) == 400 and max(parts) < 100
+
+
+def test_copies_of_sends_are_removed_in_many_parts(spark):
+    accounts, contacts, email_sends, _, sends = shared_mailboxes(spark)
+    parts = rows_by_part(touches.email_paths(accounts, contacts, email_sends)[0])
+    assert sum(parts) == sum(s[2] is not None for s in sends) and max(parts) < 30
+
+
 def sends_by_day(spark, values):
     """Sends of each account's days, one by one and as summed up before addresses meet their accounts."""
     accounts, contacts, email_sends, *_ = shared_mailboxes(spark)
