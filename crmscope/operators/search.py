text_index: count words where an account's records are together

Symptom: text_index sorts and spills while it counts words, most of all where many accounts are in the export.
Evidence: each task counted the words of records from all accounts, so nearly every pair of word and account was a new entry. Over 1 GB of tables (6 cores, 4.8 GB heap) that stage used 1045 CPU seconds and spilled 2000 MB to disk (28 GB of rows in memory), with 914 MB in its largest task.
Fix: words travel as one string for each record, meet by account and are counted there; accounts with many records are shared among tasks. The last sort goes to as many tasks as the session names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1955 -> 1340 s, shuffle 4.99 -> 4.24 GB, spill 1.69 -> 0.00 GB, read 1.12 -> 1.53 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 1099 -> 126 MB; at 6 GB of input CPU 9773 -> 6007 s, shuffle 34.06 -> 26.13 GB, spill 10.59 -> 0.00 GB, read 6.59 -> 9.12 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 965 -> 570 MB; with hot keys, at 1 GB of input CPU 1796 -> 1407 s, shuffle 4.78 -> 4.30 GB, spill 1.37 -> 0.00 GB, read 1.11 -> 1.50 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 1032 -> 143 MB.

@@ -15,6 +15,7 @@ from crmscope.operators.touches import TOUCH_CANDIDATES_CTE
 WORD = r"[\p{L}\p{Nd}]+"
 BREAKS = r"<br>|</?p>"
 SHORTEST_TERM = 3
+RECORDS_A_SHARE = 2_000  # accounts with more records are shared among tasks; so many records repeat most of their words
 ROWS_A_PART, MOST_PARTS = 50_000, 4096  # searched texts are dealt to folders, of which a search reads those it needs
 INDEX_PAGES = {"parquet.page.row.count.limit": "500000", "parquet.dictionary.page.size": str(4 << 20)}
 
@@ -51,7 +52,9 @@ def text_index(reached: DataFrame, edges: DataFrame, tasks: DataFrame, call_logs
 
     ``reached`` is as from ``account_texts``; posts of the feed belong to the accounts that the reach
     map ``edges`` ties their parent record to. Each record's words are cut out once and then travel
-    instead of its texts, so repeated rows and words cost no more than one.
+    instead of its texts, as one string, which takes less room than a list. They are counted where the
+    records of an account are together, so that a task holds each word of an account once. Accounts with
+    many records are shared among tasks, and only their counts are added up after that.
     """
     posts = feed.where((F.col("Object") == "Post") & (F.col("IsDeleted") == 0))
     of_posts = posts.select(F.col("ParentId").alias("parent"), F.col("Id").alias("record_id")).distinct().join(
@@ -61,11 +64,17 @@ def text_index(reached: DataFrame, edges: DataFrame, tasks: DataFrame, call_logs
         (sms_logs, ("Body",), None), (posts, ("Title", "Body"), BREAKS),
     ]
     words = reduce(DataFrame.unionByName, [
-        rows.select(F.col("Id").alias("record_id"), words_of(*(
-            F.regexp_replace(c, blanks, " ") if blanks else F.col(c) for c in columns)).alias("words"))
-        for rows, columns, blanks in written]).where(F.size("words") > 0).dropDuplicates(["record_id"])
-    return reached.unionByName(of_posts).join(words, "record_id").select(
-        "account_id", F.explode("words").alias("word")).groupBy("word", "account_id").agg(F.count("*").alias("records"))
+        rows.select(F.col("Id").alias("record_id"), F.array_join(words_of(*(
+            F.regexp_replace(c, blanks, " ") if blanks else F.col(c) for c in columns)), " ").alias("words"))
+        for rows, columns, blanks in written]).where(F.col("words") != "")
+    pairs = reached.unionByName(of_posts)
+    large = pairs.groupBy("account_id").agg(F.ceil(F.count("*") / RECORDS_A_SHARE).alias("shares")).where("shares > 1")
+    shared = pairs.join(F.broadcast(large), "account_id", "left").select(
+        "account_id", "record_id", F.pmod(F.xxhash64("record_id"), F.coalesce("shares", F.lit(1))).alias("share"))
+    told = shared.join(touches.in_parts(words, "record_id").dropDuplicates(["record_id"]), "record_id").drop("record_id")
+    counts = touches.in_parts(told, "account_id", "share").select(
+        "account_id", "share", F.explode(F.split("words", " ")).alias("word")).groupBy("word", "account_id", "share").count()
+    return touches.in_parts(counts, "word", "account_id").groupBy("word", "account_id").agg(F.sum("count").alias("records"))
 
 
 def accounts_that_mention(index: DataFrame, phrase: str) -> DataFrame:

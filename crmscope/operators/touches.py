@@ -39,13 +39,13 @@ def task_kinds(tasks: DataFrame) -> DataFrame:
     return with_task_kind(tasks).select(F.col("Id").alias("task_id"), "kind").distinct()
 
 
-def in_parts(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` dealt out by ``key`` to as many tasks as the session names for a shuffle.
+def in_parts(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to as many tasks as the session names for a shuffle.
 
     Left to itself, Spark merges parts up to a compressed size. Record ids compress so well that
     the rows of one such part take ten times that in a task's memory when copies are removed.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def touch_tasks(accounts: DataFrame, contacts: DataFrame, opportunities: DataFrame, tasks: DataFrame,

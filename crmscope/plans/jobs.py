@@ -427,7 +427,7 @@ def text_index(spark: SparkSession, base: str) -> DataFrame:
     """How many records of each account hold each word; stored sorted by word, for ``search.accounts_that_mention``."""
     s = _snap(spark, base)
     reached = search.account_texts(s.accounts, s.contacts, s.opportunities, s.tasks, s.call_logs, s.cases, s.sms_logs)
-    index = search.text_index(reached, _stored_edges(s), s.tasks, s.call_logs, s.cases, s.sms_logs, _as_stored(s, "feed_posts"))
+    index = search.text_index(store(reached, "account_texts"), _stored_edges(s), s.tasks, s.call_logs, s.cases, s.sms_logs, _as_stored(s, "feed_posts"))
     return store_sorted(index, "text_index", "word", "account_id")
 
 

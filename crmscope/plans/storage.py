@@ -115,5 +115,8 @@ def store_sorted(df: DataFrame, name: str, *keys: str) -> DataFrame:
 
     Readers of one key skip the other files by their statistics. Unlike with buckets, the rows of a
     key that holds much of the table are spread over many files, as long as further keys tell them apart.
+    There are as many files as the session names parts for a shuffle: merged up to a compressed size, rows
+    in order would be too many for one task to sort in memory.
     """
-    return store(df.repartitionByRange(*keys).sortWithinPartitions(*keys), name)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return store(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), name)

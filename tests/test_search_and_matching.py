@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crmscope.operators import activity, contacts, matching, search
 from crmscope.plans import jobs
+from crmscope.plans.storage import store_sorted
 from tests.conftest import duck_for
 from tests.support import duck_rows
 
@@ -56,6 +57,29 @@ def test_accounts_are_found_by_what_was_said(spark, odd):
     assert "In(word" in search.accounts_that_mention(index, f"{word} quote")._jdf.queryExecution().toString()
 
 
+def test_words_are_counted_where_the_records_of_an_account_are_together(spark, monkeypatch):
+    monkeypatch.setattr(search, "RECORDS_A_SHARE", 3)
+    # Texts made up for the test; a1 has more records than one task takes, and some rows come twice.
+    texts = [(f"t{i}", "Quote sent", "quote" if i % 2 else None) for i in range(10)] + [("t0", "Quote sent", None), ("u", None, None), (None, "lost", "")]
+    tasks = spark.createDataFrame(texts, "Id string, Subject string, Description string")
+    calls = spark.createDataFrame([("c", None, "ÄRZTE-haus 7", "", "haus", None)], "Id string, " + ", ".join(f"{c} string" for c in search.CALL_TEXTS))
+    texted = spark.createDataFrame([("s", " - ")], "Id string, Body string")
+    feed = spark.createDataFrame([("p", "Post", 0, "d", None, "sent<br>sent"), ("q", "Post", 1, "d", "gone", "gone")],
+                                 "Id string, Object string, IsDeleted int, ParentId string, Title string, Body string")
+    links = "account_id string, record_id string"
+    reached = spark.createDataFrame([("a1", f"t{i}") for i in range(10)] + [("a2", r) for r in ("t1", "c", "s", "u", "nowhere", None)], links)
+    index = search.text_index(reached, spark.createDataFrame([("a2", "d")], links), tasks, calls, tasks.limit(0), texted, feed)
+    assert sorted(map(tuple, index.collect())) == [
+        ("7", "a2", 1), ("haus", "a2", 1), ("quote", "a1", 10), ("quote", "a2", 1), ("sent", "a1", 10), ("sent", "a2", 2), ("ärzte", "a2", 1)]
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [account_id" in plan[plan.index("Generate explode"):]
+
+
+def test_a_sorted_table_is_not_merged_into_few_large_sorts(spark):
+    stored = store_sorted(spark.range(1000).selectExpr("id % 10 word", "id"), "sorted", "word", "id")
+    assert len(stored.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_jobs_reuse_the_stored_reach_map(spark, odd):
     jobs.account_edges(spark, odd)
     plan = jobs.activity_feed_counts(spark, odd)._jdf.queryExecution().toString()
