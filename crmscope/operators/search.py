record_search: index few texts at a time

Symptom: the first record_search of a snapshot spills to disk while it builds its index of trigrams.
Evidence: one task sorted a row for each trigram of a whole folder of texts. Over ten times the sf0.1 tables (3 cores, 2.3 GB heap) that stage spilled 751 MB to disk and held up to 386 MB in a task.
Fix: texts are dealt to tasks in lots of at most about 3 million characters or 25,000 texts, each with a sorted file of its own. Pages are shorter, so that a search still skips most of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2350 -> 2013 s, shuffle 2.66 -> 2.66 GB, spill 0.13 -> 0.00 GB, read 3.54 -> 4.02 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 772 -> 278 MB; at 6 GB of input CPU 12260 -> 10196 s, shuffle 16.02 -> 16.03 GB, spill 0.26 -> 0.00 GB, read 21.11 -> 24.14 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 772 -> 713 MB; with hot keys, at 1 GB of input CPU 2035 -> 2270 s, shuffle 2.66 -> 2.66 GB, spill 0.13 -> 0.00 GB, read 3.54 -> 4.02 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 772 -> 278 MB.

@@ -17,7 +17,8 @@ BREAKS = r"<br>|</?p>"
 SHORTEST_TERM = 3
 RECORDS_A_SHARE = 2_000  # accounts with more records are shared among tasks; so many records repeat most of their words
 ROWS_A_PART, MOST_PARTS = 50_000, 4096  # searched texts are dealt to folders, of which a search reads those it needs
-INDEX_PAGES = {"parquet.page.row.count.limit": "500000", "parquet.dictionary.page.size": str(4 << 20)}
+CHARACTERS_A_LOT, TEXTS_A_LOT = 3_000_000, 25_000  # at most, of the texts that one task indexes at a time
+INDEX_PAGES = {"parquet.page.row.count.limit": str(2 * TEXTS_A_LOT), "parquet.dictionary.page.size": str(4 << 20)}
 
 CALL_TEXTS = ("AICallPurpose", "AISummary", "AIActionItems", "CallDispositionNotes", "Comments")
 SEARCHED = {

@@ -447,9 +447,12 @@ def record_search(spark: SparkSession, base: str, term: str = "renewal q") -> Da
         places.drop("text").distinct().repartitionByRange("part", "text_key").write.partitionBy("part").parquet(f"{folder}/places")
         texts = places.select("part", "text_key", "text").dropDuplicates(["part", "text_key"])
         texts.repartitionByRange("part", "text_key").write.partitionBy("part").parquet(f"{folder}/texts")
-        # Each part has an index of its own: a text's key repeats within one file, which Parquet's dictionary keeps as
-        # a few bits each time. Pages must be long enough for keys to repeat, or the dictionary is given up.
-        grams = search.text_grams(spark.read.parquet(f"{folder}/texts").repartitionByRange(parts, "part"))
+        # Few texts at a time are indexed, as a task sorts a row for nearly each of their characters. Each lot has a file of
+        # its own: a text's key repeats within it, which Parquet's dictionary keeps as a few bits each time. Pages must be
+        # longer than a lot has texts, or keys don't repeat there and the dictionary is given up.
+        stored = spark.read.parquet(f"{folder}/texts")
+        lots = stored.agg(F.greatest(F.count("*") / search.TEXTS_A_LOT, F.sum(F.length("text")) / search.CHARACTERS_A_LOT)).first()[0]
+        grams = search.text_grams(stored.repartitionByRange(int(lots) + 1, "part", "text_key"))
         grams.sortWithinPartitions("part", "gram").write.partitionBy("part").options(**search.INDEX_PAGES).parquet(f"{folder}/grams")
         remember(spark, "record_search", sources, folder)
     grams, texts, places = (spark.read.parquet(f"{folder}/{name}") for name in ("grams", "texts", "places"))

@@ -179,3 +179,15 @@ def test_the_stored_index_takes_few_bytes_for_each_trigram_of_a_text(spark, tmp_
     files = [f for f in found.inputFiles() if "/grams/" in f]
     size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
     assert size < 4 * spark.read.parquet(*files).count()
+
+
+def test_few_texts_are_indexed_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "CHARACTERS_A_LOT", 1000)
+    rows = [(f"{i % 40}", f"text {i % 40} " + "x" * 90, None) for i in range(45)]
+    tasks = spark.createDataFrame(rows, "Id string, Subject string, Description string")
+    tasks.write.parquet(f"{tmp_path}/tasks.parquet")
+    for name in ("call_logs", "cases"):
+        tasks.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.record_search(spark, str(tmp_path), "Text 3")
+    assert sorted(r["record_id"] for r in found.collect()) == ["3", *(f"{i}" for i in range(30, 40))]
+    assert len([f for f in found.inputFiles() if "/grams/" in f]) >= 3
