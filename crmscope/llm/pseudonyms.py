op10_pseudonyms: pass over places where nothing personal can start

Symptom: replacing personal data takes far more CPU time than its few matches need.
Evidence: on the 10,000 documents of sf0.1 (6 cores) the search for matches alone took 4.3 to 5.9 s, as it tried every form at every letter. Pseudonyms of phone and card numbers were worked out anew for each of their characters.
Fix: the search first looks at whether a form can start at a place at all. Each permutation and each seed is worked out once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1162 -> 344 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 93 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10539 -> 2198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 252 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 622 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,7 +20,7 @@ ROUNDS = 8  # even, so that both halves are back in their places
 BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Forms by name. Each match is checked further before it is replaced.
 FORMS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": r"(?<=[=:]\s?[\"']?)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
     # International bank account numbers, in one piece or in groups of four.
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
@@ -33,7 +33,9 @@ FORMS = {
     # In one piece or grouped as printed on cards, so that a number beside a card is not taken for its end.
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
 }
-ANY = "|".join(FORMS.values())
+#: Any form. Few of them start with a letter, and none inside a word, so most places of a text are passed over at once.
+ANY = (f"(?<![A-Za-z0-9])(?=[A-Za-z])(?:{'|'.join(FORMS[f] for f in ('email', 'secret', 'iban'))})"
+       f"|(?=[0-9(+])(?:{'|'.join(form for name, form in FORMS.items() if name != 'iban')})")
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 #: First day, and two factors of the number of days, of each century; dates stay in theirs.
@@ -50,21 +52,23 @@ def permuted(values: Column, sizes: Column, key: Column) -> Column:
 
     Each round adds a keyed hash of one half, digit by digit, to the other half and swaps them.
     """
-    half = F.floor(F.size(values) / 2).cast("int")
-    digits = F.transform(values, lambda v, i: F.struct(v.cast("int").alias("value"), F.get(sizes, i).cast("int").alias("size")))
-    start = F.struct(F.slice(digits, 1, half).alias("left"),
-                     F.slice(digits, half + 1, F.size(values) - half).alias("right"))
-
     def swap(state: Column, nth: Column) -> Column:
         seed = F.concat_ws(",", key, nth.cast("string"),
                            F.array_join(F.transform(state["right"], lambda d: d["value"].cast("string")), ","))
-        moved = F.transform(state["left"], lambda d, i: F.struct(
-            F.pmod(d["value"] + F.conv(F.substring(F.sha2(F.concat_ws(",", seed, i.cast("string")), 256), 1, 12), 16, 10)
-                   .cast("long"), d["size"]).cast("int").alias("value"), d["size"].alias("size")))
+        moved = let(seed, lambda own: F.transform(state["left"], lambda d, i: F.struct(
+            F.pmod(d["value"] + F.conv(F.substring(F.sha2(F.concat_ws(",", own, i.cast("string")), 256), 1, 12), 16, 10)
+                   .cast("long"), d["size"]).cast("int").alias("value"), d["size"].alias("size"))))
         return F.struct(state["right"].alias("left"), moved.alias("right"))
 
-    done = F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, swap)
-    return F.transform(F.concat(done["left"], done["right"]), lambda d: d["value"])
+    def shuffled(digits: Column) -> Column:
+        half = F.floor(F.size(digits) / 2).cast("int")
+        start = F.struct(F.slice(digits, 1, half).alias("left"),
+                         F.slice(digits, half + 1, F.size(digits) - half).alias("right"))
+        return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, swap,
+                           lambda done: F.transform(F.concat(done["left"], done["right"]), lambda d: d["value"]))
+
+    return let(F.zip_with(values, sizes, lambda v, size: F.struct(v.cast("int").alias("value"), size.cast("int").alias("size"))),
+               shuffled)
 
 
 def _characters(text: Column) -> Column:
@@ -77,10 +81,13 @@ def _digits(text: Column) -> Column:
 
 def _refilled(text: Column, digits: Column) -> Column:
     """``text`` with its last digits replaced in order by ``digits``."""
-    kept = F.length(F.regexp_replace(text, r"\D", "")) - F.size(digits)
-    before = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), r"\D", "")) - kept
-    return F.array_join(F.transform(_characters(text), lambda c, i: F.when(
-        c.rlike(r"\d") & (before(i) > 0), F.get(digits, before(i) - 1).cast("string")).otherwise(c)), "")
+    def refill(digits: Column) -> Column:
+        kept = F.length(F.regexp_replace(text, r"\D", "")) - F.size(digits)
+        before = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), r"\D", "")) - kept
+        return F.array_join(F.transform(_characters(text), lambda c, i: F.when(
+            c.rlike(r"\d") & (before(i) > 0), F.get(digits, before(i) - 1).cast("string")).otherwise(c)), "")
+
+    return let(digits, refill)
 
 
 def _check_sum(digits: Column) -> Column:

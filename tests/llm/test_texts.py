@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -161,3 +162,18 @@ def test_dates_and_phone_numbers_in_other_formats(spark):
     days = spark.range(36525).select(F.date_format(F.expr("date_add(date'2000-01-01', int(id))"), "MM/dd/yyyy").alias("text"))
     moved = pseudonyms.pseudonymize(days, "k", count="n")
     assert moved.select("text").distinct().count() == 36525 and moved.where("try_to_date(text, 'MM/dd/yyyy') is null").count() == 0
+
+
+def test_personal_data_is_found_as_by_each_form_alone_and_worked_out_once(spark):
+    # Pieces made up for the test, put together at random so that forms touch each other, words and marks.
+    pieces = ["a.b@mail.example.com", "x", "Z9", " ", ".", "-", "=", ": '", "+", "(", "ä", "\n", "7", "10.0.0.7", "1984-02-29", "3/7/1984", "0f" * 16,
+              "ab" * 16, "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "123-45-6789", "+1 (523) 555-1055", "212 555 0187", "4111111111111111"]
+    rng = random.Random(3)
+    texts = [None, ""] + ["".join(rng.choices(pieces, k=rng.randrange(1, 9))) for _ in range(20_000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(8)
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    one_by_one = found("|".join(pseudonyms.FORMS.values()))
+    assert docs.where(F.size(one_by_one) > 0).count() > 10_000 and docs.where(~found(pseudonyms.ANY).eqNullSafe(one_by_one)).count() == 0
+    hidden = pseudonyms.pseudonymize(docs, "k", count="n")
+    assert hidden.where("text is null and n = 0").count() == 1
+    assert hidden._jdf.queryExecution().analyzed().toString().count("sha2(") <= 2 * len(pseudonyms.FORMS)
